@@ -30,6 +30,7 @@ _MARKUP = re.compile(
            | [!?/a-zA-Z][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -106,7 +107,7 @@ class Page:
             while name in ENDED_BY and open_names and open_names[-1] in ENDED_BY[name]:
                 ends[open_tags.pop()] = tag
                 open_names.pop()
-            if name in VOID_ELEMENTS or self._attributes[tag].endswith("/"):
+            if name in VOID_ELEMENTS or self._attributes[tag][-2:] in _SELF_CLOSING:
                 ends[tag] = tag
             else:
                 open_tags.append(tag)

@@ -25,7 +25,10 @@ FIXED_RATES = {
 WHOLE_DIGITS = 12
 DECIMALS = 16
 
-_READABLE = rf"\A(?=[^0-9]*+[0-9])[^1-9.]*+(?:[0-9][^0-9.]*+){{0,{WHOLE_DIGITS}}}+(?:\.[^.]*+)?\z"
+# Any text with a digit, at most one point, and few enough digits before it; the usual shape is tried first.
+_USUAL_PRICE = rf"[^0-9.]*+[0-9][0-9,]{{0,{WHOLE_DIGITS - 1}}}+"
+_ANY_PRICE = rf"(?=[^0-9]*+[0-9])[^1-9.]*+(?:[0-9][^0-9.]*+){{0,{WHOLE_DIGITS}}}+"
+_READABLE = rf"\A(?:{_USUAL_PRICE}|{_ANY_PRICE})(?:\.[^.]*+)?\z"
 
 
 def has_amount(price: Column) -> Column:
@@ -38,9 +41,9 @@ def amount(price: Column) -> Column:
 
     Commas always count as thousands separators, and a range such as ``$1.00 to $2.00`` is unreadable.
     """
-    number = F.regexp_replace(F.when(has_amount(price), price), "[^0-9.]+", "")
-    whole_length = F.length(F.substring_index(number, ".", 1))
-    return F.left(number, whole_length + 1 + DECIMALS).cast(f"decimal({WHOLE_DIGITS + DECIMALS},{DECIMALS})")
+    number = F.regexp_replace(price, "[^0-9.]+", "")
+    cut = F.regexp_replace(number, rf"(\.[0-9]{{{DECIMALS}}})[0-9]+", "$1")
+    return F.when(has_amount(price), cut.cast(f"decimal({WHOLE_DIGITS + DECIMALS},{DECIMALS})"))
 
 
 def first_token(price: Column, tokens: Sequence[str]) -> Column:
@@ -64,6 +67,19 @@ def usd_price(price: Column) -> Column:
     return converted(price, F.coalesce(*rates, F.lit(Decimal("1.00")))).cast(MONEY)
 
 
+def misreading(price: Column) -> Column:
+    """Why the fixed rules probably get a readable price wrong; null if nothing speaks against them."""
+    taken_for = currency(price)
+    doubt = (
+        F.when(price.rlike(r"\A[^0-9]*\p{L}\."), "abbreviation_point")
+        .when(price.rlike(r",[0-9]{1,2}[^0-9.,]*\z"), "decimal_comma")
+        .when(price.rlike(r"[0-9][^0-9]*\p{L}[^0-9]*[0-9]"), "several_numbers")
+        .when((taken_for == "C") & ~price.rlike(r"CAD|C ?\$"), "not_canadian_dollars")
+        .when((taken_for == US_DOLLAR) & ~price.rlike(r"USD|\$"), "not_us_dollars")
+    )
+    return F.when(has_amount(price), doubt)
+
+
 def promotion_label(is_discounted: Column) -> Column:
     """The text that records use for a promotion flag."""
     return F.when(is_discounted, DISCOUNT).otherwise(NO_DISCOUNT)

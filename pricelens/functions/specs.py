@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import SPACE, strip, without, without_words
+from pricelens.functions.text import SPACE, non_empty, strip, without, without_words
 from pricelens.schema import NO_MODEL
 
 # A marketing phrase that one shop appends to model names.
@@ -21,6 +21,10 @@ LEADING_CLOCK_SPEED = r"\A[0-9]+.[0-9]+"
 SIZE_WORDING = f"Up to|{SPACE}?GB"
 
 SIZE_LIMIT_GB = 1e9
+GB_PER_TB = 1024
+
+_STATED_SIZE = rf"(?i)\A(?:up to)?{SPACE}*([0-9]{{1,6}})(?:\.0+)?{SPACE}*(?:([gt])[bo](?:{SPACE}[^,]*)?)?\z"
+_USUAL_SIZE = r"\A[0-9]++ ?GB\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -51,11 +55,17 @@ def standard_processor(processor: Column) -> Column:
 
 def gigabytes(size: Column) -> Column:
     """The number in a size such as ``8 GB``, ``16GB`` or ``Up to 1.5 GB``; null for any other unit or text."""
-    bare = strip(F.regexp_replace(size, SIZE_WORDING, ""))
-    number = F.regexp_substr(bare, F.lit(_DECIMAL_NUMBER)).cast("double")
+    any_number = F.regexp_substr(strip(F.regexp_replace(size, SIZE_WORDING, "")), F.lit(_DECIMAL_NUMBER))
+    number = F.when(size.rlike(_USUAL_SIZE), F.substring_index(size, "G", 1)).otherwise(any_number).cast("double")
     return F.when((number > -SIZE_LIMIT_GB) & (number < SIZE_LIMIT_GB), number)
 
 
+def stated_gigabytes(size: Column) -> Column:
+    """The whole size that a person would read from the text, also from ``1 TB``, ``8 Go`` or ``12 gb DDR5``."""
+    number = non_empty(F.regexp_extract(size, _STATED_SIZE, 1)).cast("int")
+    return number * F.when(F.regexp_extract(size, _STATED_SIZE, 2).isin("t", "T"), GB_PER_TB).otherwise(1)
+
+
 def size_text(size_gb: Column, unit: str = "gb") -> Column:
     """A size cut to whole gigabytes and written with its unit."""
     return F.concat(size_gb.cast("int").cast("string"), F.lit(f" {unit}"))

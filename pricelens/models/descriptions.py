@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.prices import usd_price
-from pricelens.functions.specs import standard_model, standard_processor
-from pricelens.functions.text import SPACE, non_empty, null_if_missing
+from pricelens.functions.specs import standard_model, standard_processor, stated_gigabytes
+from pricelens.functions.text import non_empty, null_if_missing
 
 # What sellers enter when they don't state a brand.
 NO_BRAND = "unbranded"
@@ -13,8 +13,6 @@ NO_BRAND = "unbranded"
 # Prices within about a quarter of each other share a band.
 PRICE_BANDS_PER_DOUBLING = 3
 
-_STATED_SIZE = rf"(?i)\A(?:up to)?{SPACE}*([0-9]{{1,6}})(?:\.0+)?{SPACE}*(?:[gt][bo]\b[^,]*)?\z"
-
 
 def describe(listings: DataFrame, *kept: Column | str) -> DataFrame:
     """The ``kept`` columns and each listing's facts, null where it doesn't state one.
@@ -30,16 +28,11 @@ def describe(listings: DataFrame, *kept: Column | str) -> DataFrame:
         _letters_and_digits(standard_model(F.coalesce(brand, F.lit("")), model)).alias("model"),
         non_empty(F.regexp_extract(chip_name, r"(?:\A| )([^ 0-9]*+[0-9].*)", 1)).alias("chip"),
         non_empty(F.regexp_replace(chip_name, r"(?:\A| )[^ 0-9]*+[0-9].*", "")).alias("chip_family"),
-        _stated_size(F.col("ram")).alias("ram_gb"),
-        _stated_size(F.col("storage")).alias("storage_gb"),
+        stated_gigabytes(F.col("ram")).alias("ram_gb"),
+        stated_gigabytes(F.col("storage")).alias("storage_gb"),
         F.floor(F.log2(usd_price(F.col("price"))) * PRICE_BANDS_PER_DOUBLING).alias("price_band"),
     )
 
 
 def _letters_and_digits(text: Column) -> Column:
     return non_empty(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}+]+", ""))
-
-
-def _stated_size(size: Column) -> Column:
-    number = non_empty(F.regexp_extract(size, _STATED_SIZE, 1)).cast("int")
-    return number * F.when(size.rlike(rf"(?i)[0-9]{SPACE}*t[bo]\b"), 1024).otherwise(1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.text import fingerprint
 from pricelens.models.descriptions import describe
 from pricelens.operators.joins import join_back
-from pricelens.operators.spellings import cluster_spellings
+from pricelens.operators.spellings import most_used_neighbours
 from pricelens.sources.scratch import materialize
 
 NAME = ("brand", "model")
@@ -63,9 +63,9 @@ def _fill_brands(descriptions: DataFrame) -> DataFrame:
 
 def _correct_models(descriptions: DataFrame) -> DataFrame:
     names = descriptions.dropna(subset="brand").groupBy(*NAME).agg(F.sum("n_offers").alias("n_offers"))
-    slips = cluster_spellings(names, ["brand"]).where(F.col("n_offers") * SLIP_RATIO <= F.col("canonical_offers"))
-    corrected = join_back(descriptions, slips.select(*NAME, "canonical_model"), NAME, "left")
-    return corrected.withColumn("model", F.coalesce("canonical_model", "model")).drop("canonical_model")
+    slips = most_used_neighbours(names, ["brand"]).where(F.col("n_offers") * SLIP_RATIO <= F.col("usual_offers"))
+    corrected = join_back(descriptions, slips.select(*NAME, "usual_model"), NAME, "left")
+    return corrected.withColumn("model", F.coalesce("usual_model", "model")).drop("usual_model")
 
 
 def _fill_variants(descriptions: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from pricelens.operators.joins import join_back
 
 RESAMPLES = 1000
 TAIL_SHARE = 0.025
-PRICES_PER_SHARD = 2000
+PRICES_PER_SHARD = 1000
+
+# Up to this many rows per distinct price, picking rows one by one is quicker than a multinomial draw.
+ROWS_PER_PRICE_TO_PICK = 8
 
 
 def mean_intervals(counts: DataFrame, keys: Sequence[str], resamples: int = RESAMPLES) -> DataFrame:
@@ -63,8 +66,12 @@ def _resampled_sums(seed: Column, resamples: int) -> Column:
     def draw(group_seed: int, shard: int, shard_sizes: np.ndarray, prices: np.ndarray, weights: np.ndarray):
         group_seed, n = group_seed % 2**64, shard_sizes.sum()
         picks = np.random.default_rng([group_seed, 0]).multinomial(n, shard_sizes / n, size=resamples)[:, shard]
-        drawn = np.random.default_rng([group_seed, shard + 1]).multinomial(picks, weights / weights.sum())
-        return np.einsum("rp,p->r", drawn, prices.astype(float))
+        generator = np.random.default_rng([group_seed, shard + 1])
+        if weights.sum() > ROWS_PER_PRICE_TO_PICK * len(weights):
+            return np.einsum("rp,p->r", generator.multinomial(picks, weights / weights.sum()), prices.astype(float))
+        rows = np.repeat(prices, weights)
+        picked = rows.take(generator.integers(len(rows), size=(resamples, picks.max()), dtype=np.uint16))
+        return picked.sum(axis=1, where=np.arange(picks.max()) < picks[:, None]).astype(float)
 
     @F.arrow_udf("array<double>")
     def resample(seeds: pa.Array, shards: pa.Array, sizes: pa.Array, prices: pa.Array, weights: pa.Array) -> pa.Array:

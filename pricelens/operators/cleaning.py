@@ -16,6 +16,7 @@ from pricelens.functions.text import is_missing, null_if_missing
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import first_per
 from pricelens.schema import NO_MODEL, OFFER_KEY, RECORD, SHELF, SIZE_FIELDS
+from pricelens.sources.tables import spread
 
 NO_SIZE = "no_size"
 MODE_COLUMNS = tuple(f"{size}_mode" for size in SIZE_FIELDS)
@@ -50,7 +51,7 @@ def size_modes(counts: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
 
 def with_size_modes(listings: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
     """Add the modes of each listing's scope. All rows count, also those that cleaning will reject."""
-    return join_back(listings, size_modes(size_counts(listings, scope), scope), scope, "left")
+    return join_back(spread(listings), size_modes(size_counts(listings, scope), scope), scope, "left")
 
 
 def rejection_reason() -> Column:

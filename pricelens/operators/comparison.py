@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import cents, mean_price
@@ -11,7 +11,7 @@ from pricelens.operators.history import day_prices, priced
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import first_per, top_per
 from pricelens.operators.tallies import QUARTILES, quantiles, tally
-from pricelens.schema import DISCOUNT, MODEL_NAME, PRODUCT, SERIES, SHELF
+from pricelens.schema import DISCOUNT, MODEL_NAME, PRODUCT, SERIES, SHELF, model_first
 from pricelens.sources.scratch import materialize
 
 PRODUCT_DAY = (*PRODUCT, "scraping_date")
@@ -32,7 +32,7 @@ def best_prices(days: DataFrame) -> DataFrame:
     """For each product and day with two or more websites, where it is cheapest and what that saves."""
     first_cheapest = F.min_by("website", F.struct("price", "website"))
     last_cheapest = F.max_by("website", F.struct(-F.col("price"), "website"))
-    compared = days.groupBy(*PRODUCT_DAY).agg(
+    compared = _by_product_day(days).agg(
         F.count("*").alias("n_websites"),
         first_cheapest.alias("best_website"),
         F.min("price").alias("best_price"),
@@ -40,7 +40,7 @@ def best_prices(days: DataFrame) -> DataFrame:
         (F.max("price") - F.min("price")).alias("saving"),
         (first_cheapest != last_cheapest).alias("is_tie"),
     )
-    return compared.where("n_websites > 1")
+    return compared.where("n_websites > 1").select(*PRODUCT_DAY, *compared.columns[len(PRODUCT_DAY) :])
 
 
 def head_to_head(days: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def head_to_head(days: DataFrame) -> DataFrame:
 
     A product has one day price per website, so the pairs are pairs of websites, never of offers.
     """
-    quotes = days.groupBy(*PRODUCT_DAY).agg(
+    quotes = _by_product_day(days).agg(
         F.sort_array(F.collect_list(F.struct("website", cents(F.col("price")).alias("cents")))).alias("quotes")
     )
     first, second = F.col("first.cents"), F.col("second.cents")
@@ -158,3 +158,8 @@ def discount_effect(offers: DataFrame) -> DataFrame:
     )
     medians = quantiles(ratios.dropna(subset="ratio"), SHELF, "ratio", {"median_ratio": QUARTILES["p50"]})
     return shelves.join(medians, list(SHELF), "left")
+
+
+def _by_product_day(days: DataFrame) -> GroupedData:
+    """A group has one row per website, too few to gain from combining rows before the shuffle."""
+    return days.repartition(*PRODUCT_DAY).groupBy(model_first(PRODUCT_DAY))

@@ -8,8 +8,8 @@ is found by aggregation, so no task holds all edges of a busy node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import broadcast_if_small
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.extraction import HTTP_OK, links
-from pricelens.operators.joins import broadcast_if_small, join_back
+from pricelens.functions.text import strip
+from pricelens.operators.extraction import links
+from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import first_per, with_last_known, with_previous
+from pricelens.schema import HTTP_OK
 from pricelens.sites import site_setting
 from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import broadcast_if_small
 
 CACHE_LINE = ["target_id", "url"]
 TARGET_RUN = ["run_id", "target_id"]
@@ -71,6 +74,11 @@ def pages_read(walked: DataFrame) -> DataFrame:
     return walked.where(F.col("outcome") == "read")
 
 
+def arrived(product_pages: DataFrame) -> DataFrame:
+    """The product pages that came with status 200. Only these mark their URL as visited."""
+    return product_pages.where(F.col("status") == HTTP_OK)
+
+
 def unvisited(rows: DataFrame, visited: DataFrame) -> DataFrame:
     """The rows whose URL isn't in their target's cache. URLs compare exactly."""
     return rows.join(visited.select(CACHE_LINE).distinct(), CACHE_LINE, "left_anti")
@@ -98,7 +106,7 @@ def coverage(targets: DataFrame, walked: DataFrame, product_pages: DataFrame) ->
         F.count_distinct(F.when(F.col("outcome") == "read", F.col("run_id")), "page_no").alias("pages_read"),
     )
     linked = links(pages_read(walked)).select(*CACHE_LINE, F.lit(True).alias("is_link"))
-    stored = _arrived(product_pages).select(*CACHE_LINE, F.lit(False).alias("is_link"))
+    stored = arrived(product_pages).select(*CACHE_LINE, F.lit(False).alias("is_link"))
     followed = (
         linked.union(stored)
         .groupBy(CACHE_LINE)
@@ -119,7 +127,7 @@ def coverage(targets: DataFrame, walked: DataFrame, product_pages: DataFrame) ->
 def next_cache(visited: DataFrame, product_pages: DataFrame, clearings: DataFrame) -> DataFrame:
     """The cache after a series of runs: whatever each target has visited since its last clearing."""
     last_clearing = clearings.groupBy("target_id").agg(F.max("run_id").alias("cleared_after"))
-    lines = _arrived(product_pages).select(VISIT).unionByName(visited, allowMissingColumns=True)
+    lines = arrived(product_pages).select(VISIT).unionByName(visited, allowMissingColumns=True)
     return (
         join_back(lines, last_clearing, ["target_id"], "left")
         .where("cleared_after IS NULL OR run_id > cleared_after")
@@ -134,7 +142,7 @@ def resumed_visits(visited: DataFrame, product_pages: DataFrame, clearings: Data
     Runs are not replayed one by one. The cache holds a URL exactly if the target met it since its last
     clearing, so all runs are decided at once from each URL's previous visit.
     """
-    pages = _arrived(product_pages).select(*VISIT, "fetched_at", "page_id")
+    pages = arrived(product_pages).select(*VISIT, "fetched_at", "page_id")
     visits = materialize(first_per(pages, VISIT, ("fetched_at", "page_id")).drop("fetched_at"))
     run_id = F.col("run_id")
     stretch = F.floor(run_id / RUNS_PER_STRETCH)
@@ -157,5 +165,12 @@ def resumed_visits(visited: DataFrame, product_pages: DataFrame, clearings: Data
     )
 
 
-def _arrived(product_pages: DataFrame) -> DataFrame:
-    return product_pages.where(F.col("status") == HTTP_OK)
+def cache_health(visited: DataFrame) -> DataFrame:
+    """Per target: its cache lines, the distinct ones, and those that no trimmed, non-empty link can equal."""
+    url = F.col("url")
+    lines = visited.groupBy(CACHE_LINE).agg(F.count("*").alias("n"))
+    return lines.groupBy("target_id").agg(
+        F.sum("n").alias("n_lines"),
+        F.count("*").alias("n_distinct"),
+        F.count_if((url == "") | (url != strip(url))).alias("n_unusable"),
+    )

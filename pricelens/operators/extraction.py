@@ -12,12 +12,10 @@ from pricelens.functions.dates import period_number, utc_date
 from pricelens.functions.page_readers import LABELLED, SPEC_TABLE, product_content, search_content
 from pricelens.functions.prices import promotion_label
 from pricelens.functions.text import non_empty, strip
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.sequences import with_previous
-from pricelens.schema import ATTRIBUTES
+from pricelens.schema import ATTRIBUTES, HTTP_OK
 from pricelens.sites import has_layout, site_setting
-
-HTTP_OK = 200
+from pricelens.sources.tables import broadcast_if_small
 
 # A URL's fetches are compared in pieces of this length, since one URL may be fetched very often.
 FETCH_STRETCH_SECONDS = 600

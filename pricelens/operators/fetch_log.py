@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.extraction import HTTP_OK
 from pricelens.operators.joins import join_back
+from pricelens.schema import FIRST_ERROR_STATUS, HTTP_OK
 from pricelens.sites import site_setting
 
-FIRST_ERROR_STATUS = 400
 REQUEST = ("run_id", "target_id", "website", "category", "kind", "page_no", "url")
 ERROR_LOG_SCHEMA = (
     "run_id bigint, target_id bigint, website string, category string, kind string, page_no int, "

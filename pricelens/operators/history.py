@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.dates import week_start
 from pricelens.functions.exact import cents, ratio_order
 from pricelens.operators.sequences import first_per, top_per
-from pricelens.schema import DISCOUNT, OFFER_KEY, SERIES, SHELF
+from pricelens.schema import DISCOUNT, OFFER_KEY, SERIES, SHELF, model_first
 
 DISCOUNT_LOOKBACK_DAYS = 30
 RECORD_LOW_SHARE = Decimal("0.9")
@@ -78,7 +78,7 @@ def fill_gaps(days: DataFrame, max_age_days: int) -> DataFrame:
 
 def false_discounts(offers_by_day: DataFrame) -> DataFrame:
     """The day offers that start a discount without undercutting the lowest price of the 30 days before."""
-    by_day = Window.partitionBy(*SERIES).orderBy("day_number")
+    by_day = Window.partitionBy(model_first(SERIES)).orderBy("day_number")
     compared = offers_by_day.withColumn("day_number", F.unix_date("scraping_date")).withColumns(
         {
             "previous_promotion": F.lag("promotion").over(by_day),
@@ -136,7 +136,7 @@ def against_archive(new_offers: DataFrame, archive: DataFrame) -> DataFrame:
     is_archived = F.col("listing_id").isNull()
     archived_price = F.when(is_archived, F.struct("scraping_date", "price"))
     # On a shared day the new offer sorts first, which leaves only earlier days in front of it.
-    earlier = Window.partitionBy(*SERIES).orderBy("scraping_date", is_archived).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(model_first(SERIES)).orderBy("scraping_date", is_archived).rowsBetween(Window.unboundedPreceding, -1)
     price, previous_price = F.col("price"), F.col("previous.price")
     movement = (
         F.when(price < previous_price, "down")
@@ -199,8 +199,8 @@ def weekly_assortment(offers: DataFrame) -> DataFrame:
 
 
 def _days_since_previous_week(keys: tuple[str, ...]) -> Column:
-    return F.date_diff("week_start", F.lag("week_start").over(Window.partitionBy(*keys).orderBy("week_start")))
+    return F.date_diff("week_start", F.lag("week_start").over(Window.partitionBy(model_first(keys)).orderBy("week_start")))
 
 
 def _by_day() -> WindowSpec:
-    return Window.partitionBy(*SERIES).orderBy("scraping_date")
+    return Window.partitionBy(model_first(SERIES)).orderBy("scraping_date")

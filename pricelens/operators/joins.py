@@ -6,20 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.sources.scratch import materialize
-
-# The most that a table may take in storage and still be sent to every executor.
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
-
-
-def is_small(stored: DataFrame) -> bool:
-    """Whether the files behind a DataFrame are within the broadcast limit. An unknown size is not."""
-    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(stored) if is_small(stored) else stored
+from pricelens.sources.tables import broadcast_if_small, is_small
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

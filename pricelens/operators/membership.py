@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import broadcast_if_small
+from pricelens.sources.tables import broadcast_if_small
 
 WORDS = tuple(f"word_{index}" for index in range(8))
 BITS_PER_POSITION = 6

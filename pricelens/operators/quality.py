@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import wide
+from pricelens.functions.specs import gigabytes, stated_gigabytes
 from pricelens.functions.text import is_missing
-from pricelens.operators.cleaning import with_real_dates
-from pricelens.schema import RECORD, SCRAPED_FIELDS, SHELF
+from pricelens.operators.cleaning import size_modes, with_real_dates
+from pricelens.operators.joins import join_back
+from pricelens.schema import RECORD, SCRAPED_FIELDS, SHELF, SIZE_FIELDS
+from pricelens.sources.scratch import materialize
 
 BASELINE_DAYS = 7
 
@@ -46,6 +49,28 @@ def field_losses(listings: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_sizes(listings: DataFrame) -> DataFrame:
+    """The spellings of a size that cleaning can't read and replaces with a mode that contradicts them."""
+    spelling, mode = F.col("spelling"), F.when(F.col("field_name") == "ram", F.col("ram_mode"))
+    spellings = materialize(
+        listings.unpivot(list(SHELF), list(SIZE_FIELDS), "field_name", "spelling")
+        .groupBy(*SHELF, "field_name", "spelling")
+        .agg(F.count("*").alias("n"))
+        .withColumn("gb", gigabytes(spelling))
+    )
+    readable = spellings.dropna(subset="gb").groupBy(*SHELF, "field_name", "gb").agg(F.sum("n").alias("n"))
+    return (
+        join_back(spellings.where(F.col("gb").isNull()), size_modes(readable), SHELF)
+        .select(
+            *("website", "category", "field_name", "spelling"),
+            stated_gigabytes(spelling).alias("stated_gb"),
+            mode.otherwise(F.col("storage_mode")).cast("int").alias("filled_gb"),
+            F.col("n").alias("n_listings"),
+        )
+        .where("stated_gb != filled_gb")
+    )
+
+
 def frequent_values(rows: DataFrame, fields: tuple[str, ...], min_share: float) -> DataFrame:
     """The non-null values that about ``min_share`` of all rows or more hold in one of the text fields.
 
@@ -56,7 +81,8 @@ def frequent_values(rows: DataFrame, fields: tuple[str, ...], min_share: float)
         F.count("*").alias("total"),
         *[F.expr(f"approx_top_k_accumulate({name}, {SKETCH_ITEMS}) AS {name}") for name in fields],
     )
-    merged = partial.agg(
+    # Without a grouping, a task that gets no sketch would have to combine none, which Spark can't do.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("total").alias("total"),
         *[F.expr(f"approx_top_k_combine({name}, {SKETCH_ITEMS}) AS {name}") for name in fields],
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.schema import model_first
+
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more: Column) -> DataFrame:
     """Each group's first row in ascending ``order``, with any further aggregates of the group.
@@ -13,7 +15,7 @@ def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *more:
     The order columns must not be null.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    groups = rows.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("first_row"), *more)
+    groups = rows.groupBy(model_first(keys)).agg(F.min(F.struct(*order, *rest)).alias("first_row"), *more)
     return groups.select("*", "first_row.*").drop("first_row")
 
 

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from pricelens.functions.exact import quotient
 from pricelens.functions.text import fingerprint
 from pricelens.operators.components import component_roots
-from pricelens.operators.joins import broadcast_if_small, join_back
+from pricelens.operators.joins import join_back
 from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import broadcast_if_small, spread
 
 # Names of up to this many trigrams are matched by pairs of trigrams, longer ones by single trigrams.
 PAIRED_UP_TO = 40
 
+# Two hashes stand in for the text around a slot, which keeps very long names cheap to shuffle.
+SLOT = ("slot_a", "slot_b")
+
 
 def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """All pairs of distinct ``model`` names in a scope whose trigram sets have at least that Jaccard similarity.
@@ -23,86 +27,116 @@ def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -
     trigrams of their overlap near the front of both, so only names that share such a pair are compared.
     No true pair is missed.
     """
-    model = F.col("model")
-    grams = F.array_distinct(F.regexp_extract_all(model, F.lit("(?s)(?=(...))."), 1))
-    occurrences = materialize(names).select(*scope, model, F.explode(grams).alias("gram"))
+    occurrences = spread(materialize(names)).select(*scope, "model", F.explode(_trigrams("model")).alias("gram"))
     frequencies = occurrences.groupBy(*scope, "gram").agg(F.count("*").alias("frequency"))
     ordered = materialize(
         join_back(occurrences, frequencies, (*scope, "gram"))
-        .groupBy(*scope, model)
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"))
+        .groupBy(*scope, "model")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"].alias("grams"),
+            F.count("*").cast("int").alias("size"),
+            F.expr("bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS bits"),
+        )
     )
-    signed = _with_signatures(ordered, threshold)
-    first = signed.selectExpr(*scope, "signature", "model AS first_model", "grams AS first_grams", "room AS first_room")
-    second = signed.selectExpr(
-        *scope, "signature", "model AS second_model", "grams AS second_grams", "room AS second_room"
+    signed = _with_signatures(spread(ordered), scope, threshold)
+    first, second = (
+        signed.selectExpr(*scope, "signature", *[f"{name} AS {side}_{name}" for name in ("model", "size", "bits", "room")])
+        for side in ("first", "second")
     )
-    sizes = F.size("first_grams") + F.size("second_grams")
+    sizes, shared = F.col("first_size") + F.col("second_size"), F.col("shared")
 
     def is_enough(overlap: Column) -> Column:
-        return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
-
-    shared = F.size(F.array_intersect("first_grams", "second_grams"))
+        return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+
+    # Each bit in which two names differ stands for at least one trigram that only one of them has.
+    at_most = F.least("first_room", "second_room", F.shiftright(sizes - F.expr("bit_count(first_bits ^ second_bits)"), 1))
+    candidates = materialize(
+        first.join(second, ["signature", *scope])
+        .where(is_enough(at_most) & F.expr("first_model < second_model"))
+        .select(*scope, "first_model", "second_model", "first_size", "second_size")
+        .distinct()
+    )
     return (
-        first.join(second, [*scope, "signature"])
-        .where(F.expr("first_model < second_model") & is_enough(F.least("first_room", "second_room")) & is_enough(shared))
+        spread(candidates)
+        .withColumn("shared", F.size(F.array_intersect(_trigrams("first_model"), _trigrams("second_model"))))
+        .where(is_enough(shared))
         .select(*scope, "first_model", "second_model", (shared / (sizes - shared)).alias("similarity"))
-        .distinct()
     )
 
 
-def _with_signatures(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+
+
+def _with_signatures(ordered: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """One row per name and signature, with the largest overlap (``room``) that could begin with it."""
-    grams, size, at, before = F.col("grams"), F.size("grams"), F.col("at"), F.col("before")
+    grams, size, at, before = F.col("grams"), F.col("size"), F.col("at"), F.col("before")
     needed = quotient(size * threshold.numerator + threshold.denominator - 1, F.lit(threshold.denominator)).cast("int")
     # Single trigrams serve where one shared trigram is enough, and for every possible partner of a long name.
     singles = (
         ordered.where((needed == 1) | (size > int(PAIRED_UP_TO * threshold)))
         .withColumn("at", F.explode(F.sequence(F.lit(0), size - needed)))
-        .withColumns({"signature": grams[at], "room": size - at})
+        .withColumns({"signature": F.xxhash64(*scope, grams[at]), "room": size - at})
     )
     pairs = (
         ordered.where(size.between(2, PAIRED_UP_TO))
         .withColumn("at", F.explode(F.sequence(F.lit(1), F.least(size - needed + 1, size - 1))))
         .withColumn("before", F.explode(F.sequence(F.lit(0), at - 1)))
-        .withColumns({"signature": F.concat(grams[before], grams[at]), "room": size - at + 1})
+        .withColumns({"signature": F.xxhash64(*scope, grams[before], grams[at]), "room": size - at + 1})
     )
     return singles.unionByName(pairs.drop("before"))
 
 
-def one_edit_links(names: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Edges that connect the names of a scope that differ by one character other than a digit.
+def most_used_neighbours(names: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """For distinct names with ``n_offers``: ``usual_model`` and ``usual_offers`` of the most used name one slip away.
 
-    A name is filed under each way of opening one slot in it, on a character or between two. Names
-    under the same slot differ only in what fills it, so linking each to the first connects them all.
+    Only names that have a more used neighbour get a row.
     """
-    model, at, filler = F.col("model"), F.col("at"), F.col("filler")
-    before, after = F.left(model, at), F.substr(model, at + 1 + F.length(filler))
-    # Two hashes stand in for the text around the slot, which keeps very long names cheap to shuffle.
-    slot = [F.xxhash64(F.lit(seed), *scope, before, after).alias(f"slot_{seed}") for seed in (1, 2)]
-    filed = (
-        names.select("*", F.posexplode(F.regexp_extract_all(model, F.lit("(?s).?"), 0)).alias("at", "character"))
-        .withColumn("filler", F.explode(F.array_distinct(F.array("character", F.lit("")))))
-        .where(~filler.between("0", "9"))
-        .select("name_id", *slot)
+    leader = F.max(F.struct(F.col("n_offers").alias("usual_offers"), "name_id")).over(Window.partitionBy(*SLOT))
+    identified = materialize(names.withColumn("name_id", fingerprint(*scope, "model")))
+    usual = (
+        _slots(identified, scope, "name_id", "n_offers")
+        .withColumn("leader", leader)
+        .where("leader.usual_offers > n_offers")
+        .groupBy("name_id")
+        .agg(F.max("leader").alias("leader"))
+        .selectExpr("name_id", "leader.usual_offers", "leader.name_id AS usual_id")
+        .join(identified.selectExpr("name_id AS usual_id", "model AS usual_model"), "usual_id")
     )
-    first = F.min("name_id").over(Window.partitionBy("slot_1", "slot_2"))
-    return filed.select("name_id", first.alias("first_id")).where("name_id != first_id")
+    return identified.join(usual, "name_id").drop("name_id", "usual_id")
 
 
 def cluster_spellings(names: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Group distinct names with ``n_offers`` through chains of one-character differences that keep the digits.
 
-    Adds ``canonical_model``, the cluster's most used spelling, its ``canonical_offers``, and ``n_spellings``.
+    Adds ``canonical_model``, the cluster's most used spelling, and ``n_spellings``.
     """
     identified = materialize(names.withColumn("name_id", fingerprint(*scope, "model")))
-    roots = broadcast_if_small(component_roots(one_edit_links(identified, scope)))
+    first_in_slot = F.min("name_id").over(Window.partitionBy(*SLOT))
+    links = _slots(identified, scope, "name_id").select("name_id", first_in_slot.alias("first_id"))
+    roots = broadcast_if_small(component_roots(links))
     clustered = identified.join(roots.withColumnRenamed("node", "name_id"), "name_id", "left").withColumn(
         "root", F.coalesce("root", "name_id")
     )
     clusters = clustered.groupBy("root").agg(
         F.min_by("model", F.struct(-F.col("n_offers"), "model")).alias("canonical_model"),
-        F.max("n_offers").alias("canonical_offers"),
         F.count("*").alias("n_spellings"),
     )
     return join_back(clustered, clusters, ["root"]).drop("root", "name_id")
+
+
+def _slots(names: DataFrame, scope: Sequence[str], *kept: str) -> DataFrame:
+    """One row per name and way of opening a slot in it: between two characters, or on one that isn't a digit.
+
+    Names that share a slot differ only in what fills it, so they are one slip apart, and there can't be
+    more of them than there are characters.
+    """
+    model, at, filler = F.col("model"), F.col("at"), F.col("filler")
+    before, after = F.left(model, at), F.substr(model, at + 1 + F.length(filler))
+    return (
+        spread(names)
+        .select("*", F.posexplode(F.regexp_extract_all(model, F.lit("(?s).?"), 0)).alias("at", "character"))
+        .withColumn("filler", F.explode(F.array_distinct(F.array("character", F.lit("")))))
+        .where(~filler.between("0", "9"))
+        .select(*kept, *[F.xxhash64(F.lit(part), *scope, before, after).alias(part) for part in SLOT])
+    )

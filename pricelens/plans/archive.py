@@ -13,7 +13,7 @@ from pricelens.session import run_together
 from pricelens.sources.formats import PARQUET
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.tables import load_table
 
 __all__ = ["price_history_compact", "price_history_upsert", "price_periods"]
 
@@ -35,7 +35,7 @@ def price_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A new archive starts from the price history. Offers with an unreadable date go to ``bad_dates/``.
     """
-    listings, exports = load_spread(spark, data_dir, "raw_listings"), load_table(spark, data_dir, "price_history")
+    listings, exports = load_table(spark, data_dir, "raw_listings"), load_table(spark, data_dir, "price_history")
     archive = PriceArchive(spark, output_folder(spark, output_dir))
     offers, _ = run_together(spark, lambda: materialize(cleaning.clean(listings)), lambda: archive.start_from(exports))
     return money_as_double(archive.merge(offers))
@@ -59,6 +59,7 @@ class PriceArchive:
         self._ledger = Ledger(spark, folder)
         schema = f"{DAY_OFFER_SCHEMA}, merge_action string, merge_no int"
         self._offers = KeyedTable(self._ledger, "archive", schema, ["category"], key=OFFER_KEY)
+        self._bad_dates = AppendTable(self._ledger, "bad_dates", f"listing_id bigint, {CLEANED_SCHEMA}")
 
     def start_from(self, exports: DataFrame) -> None:
         """Fill a new archive with earlier exports; an archive that exists is left as it is."""
@@ -82,12 +83,11 @@ class PriceArchive:
             .where(is_new | (F.col("price") < F.col("stored_price")))
             .withColumns({"merge_action": F.when(is_new, "inserted").otherwise("updated"), "merge_no": F.lit(merge_no)})
         )
-        bad_dates = AppendTable(self._ledger, "bad_dates", f"listing_id bigint, {CLEANED_SCHEMA}")
         with self._ledger.commit(merge_no) as commit:
             run_together(
                 self._ledger.spark,
                 lambda: self._offers.upsert(commit, changes),
-                lambda: bad_dates.append_new(commit, undated, (*OFFER_KEY, "price")),
+                lambda: self._bad_dates.append_new(commit, undated, (*OFFER_KEY, "price")),
             )
         action = F.when(F.col("merge_no") == merge_no, F.col("merge_action")).otherwise("unchanged")
         return self._offers.read().withColumn("merge_action", action).drop("merge_no")
@@ -96,6 +96,10 @@ class PriceArchive:
         """The archive as the last complete merge left it."""
         return self._offers.read().drop("merge_action", "merge_no")
 
+    def bad_dates(self) -> DataFrame:
+        """The cleaned offers that were set aside because their date is unreadable."""
+        return self._bad_dates.read()
+
 
 class PeriodTable:
     """Stored price periods, with the day offers behind them so that late rows can split or correct a period."""

@@ -12,7 +12,7 @@ from pricelens.session import run_together
 from pricelens.sources.deliveries import load_listing_files
 from pricelens.sources.formats import CSV, PARQUET
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_spread
+from pricelens.sources.tables import load_table
 
 __all__ = ["clean_listings", "clean_listing_files", "listing_quarantine", "cleaning_reconciliation"]
 
@@ -24,7 +24,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The offers go to CSV files per category, and the rejected listings to the quarantine.
     """
-    listings = load_spread(spark, data_dir, "raw_listings")
+    listings = load_table(spark, data_dir, "raw_listings")
     return money_as_double(write_cleaned(listings, "listing_id", output_folder(spark, output_dir)))
 
 
@@ -48,13 +48,13 @@ def clean_listing_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def listing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every raw listing that cleaning rejects, unchanged and with the reason, for inspection and replay."""
-    screened = cleaning.screen(load_spread(spark, data_dir, "raw_listings"))
+    screened = cleaning.screen(load_table(spark, data_dir, "raw_listings"))
     return _write_quarantine(cleaning.rejected(screened, "listing_id"), output_folder(spark, output_dir))
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw listing of each shelf: rejected, an exact repeat, beaten by another offer, or kept."""
-    return cleaning.reconcile(cleaning.screen(load_spread(spark, data_dir, "raw_listings")))
+    return cleaning.reconcile(cleaning.screen(load_table(spark, data_dir, "raw_listings")))
 
 
 def write_cleaned(listings: DataFrame, id_column: str, folder: str) -> DataFrame:
@@ -74,5 +74,4 @@ def _publish(offers: DataFrame, key: Sequence[str], lost: DataFrame, folder: str
 
 
 def _write_quarantine(lost: DataFrame, folder: str) -> DataFrame:
-    shelf = ("website", "category")
-    return PARQUET.publish(lost.hint("rebalance", *shelf), f"{folder}/quarantine", folders=shelf)
+    return PARQUET.publish(lost, f"{folder}/quarantine", folders=("website", "category"))

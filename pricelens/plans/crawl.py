@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import crawl, extraction, fetch_log, membership
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.schema import TABLES
 from pricelens.session import run_together
 from pricelens.sources.formats import CSV, PARQUET
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.tables import broadcast_if_small, load_spread, load_table
 from pricelens.sources.visited_cache import load_visited, read_cache, write_cache
 
 __all__ = [
@@ -23,6 +22,7 @@ __all__ = [
     "run_status",
     "scrape_error_log",
     "visited_cache_update",
+    "visited_cache_audit",
     "scrape_resume_runs",
 ]
 
@@ -93,6 +93,11 @@ def visited_cache_update(spark: SparkSession, data_dir: str, output_dir: str | N
     return read_cache(spark, path)
 
 
+def visited_cache_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each target's visited cache, with its repeated lines and those that can never skip a link."""
+    return crawl.cache_health(load_visited(spark, data_dir))
+
+
 def scrape_resume_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry each target's cache from run to run, and tell which product URLs each run reads and which it skips.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import cleaning, comparison, history
 from pricelens.operators.report import money_as_double
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.tables import load_table
 
 __all__ = [
     "cross_site_best_price",
@@ -85,7 +85,7 @@ def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_offers_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each newly cleaned offer is above or below the last earlier archived price of its product."""
-    new_offers = cleaning.with_real_dates(cleaning.clean(load_spread(spark, data_dir, "raw_listings")))
+    new_offers = cleaning.with_real_dates(cleaning.clean(load_table(spark, data_dir, "raw_listings")))
     return money_as_double(history.against_archive(new_offers, _offers(spark, data_dir)))
 
 

@@ -12,7 +12,7 @@ from pricelens.sites import SITES
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.tables import InputError, load_spread
+from pricelens.sources.tables import InputError, load_table
 
 __all__ = ["raw_to_price_report", "pages_to_price_trend"]
 
@@ -22,7 +22,7 @@ STAGES = {"scrape": None, "clean": "data", "trend": "cleaned"}
 
 def raw_to_price_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw listings and summarise their prices in US dollars per category and website."""
-    listings, folder = load_spread(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
+    listings, folder = load_table(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
     offers = write_cleaned(listings, "listing_id", folder)
     return write_report_table(report.summary(tally(offers, SHELF)), folder, "summary", ["website"])
 

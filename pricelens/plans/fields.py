@@ -19,6 +19,8 @@ __all__ = [
     "memory_size_fill",
     "distinct_listings",
     "field_loss_alerts",
+    "price_parse_warnings",
+    "size_fill_conflicts",
     "approx_frequent_values",
 ]
 
@@ -62,7 +64,7 @@ def processor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def memory_size_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAM and storage in whole gigabytes, with unreadable ones filled from their shelf's mode and flagged."""
     read = {size: specs.gigabytes(F.col(size)) for size in SIZE_FIELDS}
-    return cleaning.with_size_modes(load_spread(spark, data_dir, "raw_listings")).withColumns(read).select(
+    return cleaning.with_size_modes(load_table(spark, data_dir, "raw_listings")).withColumns(read).select(
         "listing_id",
         *[specs.size_text(F.coalesce(size, f"{size}_mode"), "GB").alias(size) for size in SIZE_FIELDS],
         *[F.col(size).isNull().alias(f"{size}_filled") for size in SIZE_FIELDS],
@@ -79,6 +81,22 @@ def field_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_losses(load_table(spark, data_dir, "raw_listings"))
 
 
+def price_parse_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that cleaning accepts but probably misreads, such as a decimal comma or an unknown currency."""
+    price = F.col("price")
+    judged = load_spread(spark, data_dir, "raw_listings").select(
+        *("listing_id", "website", "price"),
+        prices.usd_price(price).cast("double").alias("price_usd"),
+        prices.misreading(price).alias("warning"),
+    )
+    return judged.dropna(subset="warning")
+
+
+def size_fill_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes such as 1 TB that cleaning overwrites with a different mode, and how many listings that affects."""
+    return quality.overwritten_sizes(load_table(spark, data_dir, "raw_listings"))
+
+
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent raw spellings of each attribute: what cleaning must handle, and which keys are hot."""
     return quality.frequent_values(load_table(spark, data_dir, "raw_listings"), ATTRIBUTES, FREQUENT_SHARE)

@@ -11,7 +11,7 @@ from pricelens.sources.deliveries import load_listing_files
 from pricelens.sources.formats import CSV, PARQUET
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_spread
+from pricelens.sources.tables import load_table, spread
 
 __all__ = ["read_listing_files", "listing_file_audit", "append_raw_listings"]
 
@@ -41,8 +41,8 @@ def append_raw_listings(
     The table is appended in several deliveries, each of which appears whole or not at all.
     """
     store = raw_store(spark, output_folder(spark, output_dir))
-    for delivery in split_by_id(load_spread(spark, data_dir, "raw_listings"), "listing_id", deliveries):
-        append_delivery(store, delivery)
+    for delivery in split_by_id(load_table(spark, data_dir, "raw_listings"), "listing_id", deliveries):
+        append_delivery(store, spread(delivery))
     return store.read()
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pricelens.functions.cards import card_defect
 from pricelens.functions.page_readers import CARDS, LABELLED, SPEC_TABLE
 from pricelens.operators import crawl, extraction, fetch_log
-from pricelens.operators.joins import broadcast_if_small
 from pricelens.plans.crawl import log_errors, stored_target_runs
 from pricelens.schema import RECORD_SCHEMA
 from pricelens.session import run_together
@@ -24,7 +23,7 @@ from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.tables import broadcast_if_small, load_spread, load_table
 from pricelens.sources.visited_cache import load_visited, write_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
@@ -71,14 +70,14 @@ def scrape(spark: SparkSession, data_dir: str, websites: Sequence[str], output_d
     folder = output_folder(spark, output_dir)
     for part in ("data", "cache", "logs"):
         Location(spark, f"{folder}/{part}").make_folder()
-    failures, clearings = run_together(
+    failures, caches = run_together(
         spark,
         partial(append_listings, spark, data_dir, websites, folder),
         partial(_review_runs, spark, data_dir, websites, folder),
     )
     # A URL may count as visited only once its listing is stored.
-    finished = [website for website in websites if SITES[website].has_product_pages and website not in failures]
-    failures |= _for_each_site(spark, finished, partial(_write_site_cache, spark, data_dir, clearings, folder))
+    finished = [website for website in caches if website not in failures]
+    failures |= _for_each_site(spark, finished, lambda website: write_cache(caches[website], f"{folder}/cache/{website}"))
     if failures:
         raise ScrapeError(failures)
     return stored_listings(spark, websites, folder)
@@ -109,19 +108,20 @@ def _for_each_site(spark: SparkSession, websites: Sequence[str], work: Callable[
     return failures
 
 
-def _review_runs(spark: SparkSession, data_dir: str, websites: Sequence[str], folder: str) -> DataFrame:
-    """Log the websites' abandoned targets, and return the runs after which caches are cleared."""
+def _review_runs(spark: SparkSession, data_dir: str, websites: Sequence[str], folder: str) -> dict[str, DataFrame]:
+    """Log the websites' abandoned targets, and return the next cache of each website that keeps one."""
     target_runs = stored_target_runs(spark, data_dir)
     log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(*websites)), folder)
-    return fetch_log.clearings(target_runs)
+    clearings = fetch_log.clearings(target_runs)
+    cached = (website for website in websites if SITES[website].has_product_pages)
+    return {website: _next_site_cache(spark, data_dir, clearings, website) for website in cached}
 
 
-def _write_site_cache(spark: SparkSession, data_dir: str, clearings: DataFrame, folder: str, website: str) -> None:
+def _next_site_cache(spark: SparkSession, data_dir: str, clearings: DataFrame, website: str) -> DataFrame:
     of_site = F.col("website") == website
     targets = broadcast_if_small(load_table(spark, data_dir, "crawl_targets")).where(of_site)
     visited = load_visited(spark, data_dir).join(targets, "target_id", "left_semi")
-    pages = load_table(spark, data_dir, "product_pages").where(of_site)
-    write_cache(crawl.next_cache(visited, pages, clearings), f"{folder}/cache/{website}")
+    return crawl.next_cache(visited, load_table(spark, data_dir, "product_pages").where(of_site), clearings)
 
 
 def _append_site(spark: SparkSession, data_dir: str, ledger: Ledger, website: str) -> None:

@@ -1,5 +1,7 @@
 """Column groups shared by all jobs, and the layout of the input tables."""
 
+from collections.abc import Sequence
+
 ATTRIBUTES = ("brand", "model", "processor", "ram", "storage")
 SCRAPED_FIELDS = (*ATTRIBUTES, "price")
 SIZE_FIELDS = ("ram", "storage")
@@ -20,6 +22,9 @@ OFFER_KEY = (*SERIES, "scraping_date")
 MONEY = "decimal(15,2)"
 CLEANED_SCHEMA = ", ".join(f"{name} {MONEY if name == 'price' else 'string'}" for name in RECORD)
 
+HTTP_OK = 200
+FIRST_ERROR_STATUS = 400
+
 DISCOUNT = "discount"
 NO_DISCOUNT = "no discount"
 
@@ -58,3 +63,8 @@ TABLES = {
 def column_names(schema: str) -> list[str]:
     """The column names of a flat schema written as ``name type, name type``."""
     return [column.split()[0] for column in schema.split(", ")]
+
+
+def model_first(keys: Sequence[str]) -> list[str]:
+    """The keys with ``model`` in front. Spark sorts fastest when the first key tells most rows apart."""
+    return sorted(keys, key=lambda name: name != "model")

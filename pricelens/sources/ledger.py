@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pricelens.schema import column_names
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import PARQUET, FileFormat
-from pricelens.sources.tables import empty_table
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import broadcast_if_small, empty_table
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,15 @@ class AppendTable(_Table):
         self._write(self._conform(rows), self.name, commit)
 
     def append_new(self, commit: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those rows whose key the table doesn't hold yet, so that a rerun adds nothing twice."""
-        self.append(commit, rows.join(self.read(), list(key), "left_anti"))
+        """Add those rows whose key the table doesn't hold yet, so that a rerun adds nothing twice.
+
+        The table is first narrowed to the new rows' keys, so a small delivery doesn't shuffle a large table.
+        """
+        if self.ledger.partitions(self.name):
+            rows = materialize(rows)
+            held = self.read().join(broadcast_if_small(rows).select(*key), list(key), "left_semi")
+            rows = rows.join(held, list(key), "left_anti")
+        self.append(commit, rows)
 
     def read(self) -> DataFrame:
         """The rows of all complete deliveries."""

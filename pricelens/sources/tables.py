@@ -1,10 +1,17 @@
 """The Parquet input tables, checked before any work starts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.schema import TABLES, column_names
 from pricelens.sources.filesystem import Location
 
+# The most that a table may take in storage and still be sent to every executor.
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+
+# With less than this per core, Spark makes too few input splits to keep half of the cores busy.
+SPLIT_BYTES = 2 * 1024 * 1024
+
 
 class InputError(Exception):
     """An input is absent or lacks a column that the jobs need."""
@@ -38,9 +45,24 @@ def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep half the cores busy. Large scans are left alone."""
+    """Deal out a scan that is too small for Spark to split among the cores. Large scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if stored_bytes(scan) < cores * SPLIT_BYTES else scan
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files behind a DataFrame are within the broadcast limit."""
+    return stored_bytes(stored) <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its size allows; otherwise leave it to a shuffle join."""
+    return F.broadcast(stored) if is_small(stored) else stored
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a DataFrame, from Spark's listing. An unknown size counts as huge."""
+    return int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs compute, in DuckDB's dialect, for checking results on small data.
 
 They lie in the ``sql`` folders beside the jobs and read views named like the input tables. A statement
-uses another as a subquery by writing ``${name}``.
+uses another as a subquery by writing ``${name}``; a plain dollar sign is written twice.
 """
 
 from importlib.resources import files

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import cleaning
-from pricelens.operators.joins import broadcast_if_small, join_back
+from pricelens.operators.joins import join_back
 from pricelens.operators.report import money_as_double
 from pricelens.schema import CLEANED_SCHEMA, MONEY, OFFER_KEY, RECORD, RECORD_SCHEMA, SHELF
 from pricelens.session import run_together
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
+from pricelens.sources.tables import broadcast_if_small
 from pricelens.streaming.runner import apply_batches, replay_table
 
 __all__ = ["stream_clean_listings"]
@@ -32,7 +33,7 @@ def stream_clean_listings(
     """
     ledger = Ledger(spark, output_folder(spark, output_dir))
     table = CleanedTable(ledger)
-    apply_batches(replay_table(spark, data_dir, "raw_listings", batches, ledger.root), ledger, table.add, every)
+    apply_batches("clean_listings", replay_table(spark, data_dir, "raw_listings", batches, ledger.root), ledger, table.add, every)
     return money_as_double(table.read())
 
 

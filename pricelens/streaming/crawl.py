@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import crawl, extraction
-from pricelens.operators.fetch_log import FIRST_ERROR_STATUS
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import with_last_known
+from pricelens.schema import FIRST_ERROR_STATUS
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.visited_cache import load_visited
-from pricelens.streaming.runner import apply_batches, watch_table
+from pricelens.streaming.runner import apply_batches, first_arrivals, watch_table
 
 __all__ = ["stream_first_visits", "stream_fetch_error_rates", "stream_link_page_match"]
 
@@ -34,9 +34,9 @@ def stream_first_visits(
     """Let each product URL into ``first_visits/`` once per target, unless the visited cache holds it."""
     ledger = Ledger(spark, output_folder(spark, output_dir))
     table = AppendTable(ledger, "first_visits", "target_id bigint, url string, page_id bigint, fetched_at timestamp")
-    pages = watch_table(spark, data_dir, "product_pages").where(F.col("status") == extraction.HTTP_OK)
-    firsts = pages.select(*crawl.CACHE_LINE, "page_id", "fetched_at").dropDuplicates(crawl.CACHE_LINE)
-    apply_batches(crawl.unvisited(firsts, load_visited(spark, data_dir)), ledger, table.append, every)
+    pages = crawl.arrived(watch_table(spark, data_dir, "product_pages"))
+    firsts = first_arrivals(pages.select(*crawl.CACHE_LINE, "page_id", "fetched_at"), crawl.CACHE_LINE)
+    apply_batches("first_visits", crawl.unvisited(firsts, load_visited(spark, data_dir)), ledger, table.append, every, large_state=True)
     return table.read()
 
 
@@ -47,10 +47,9 @@ def stream_fetch_error_rates(
     ledger = Ledger(spark, output_folder(spark, output_dir))
     table = KeyedTable(ledger, "error_rates", RATE_SCHEMA, key=("website", "period_start"))
     status = F.col("status")
+    attempts = watch_table(spark, data_dir, "fetch_log").select("fetch_id", "website", "fetched_at", status)
     rates = (
-        watch_table(spark, data_dir, "fetch_log")
-        .select("fetch_id", "website", "fetched_at", status)
-        .dropDuplicates(["fetch_id"])
+        first_arrivals(attempts, ["fetch_id"])
         .groupBy("website", F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("n_attempts"),
@@ -59,7 +58,7 @@ def stream_fetch_error_rates(
         )
         .selectExpr("*", "window.start AS period_start", "n_failed / n_attempts AS failure_rate")
     )
-    apply_batches(rates, ledger, table.upsert, every)
+    apply_batches("fetch_error_rates", rates, ledger, table.upsert, every, large_state=True)
     return table.read()
 
 
@@ -88,8 +87,8 @@ def stream_link_page_match(
 
     event = (*crawl.VISIT, F.unix_micros("fetched_at").alias("at"), "page_id")
     links = extraction.page_links(watch_table(spark, data_dir, "search_pages")).select(*event, "link_no")
-    answers = watch_table(spark, data_dir, "product_pages").where(F.col("status") == extraction.HTTP_OK).select(*event)
-    apply_batches(links.unionByName(answers, allowMissingColumns=True), ledger, pair_again, every)
+    answers = crawl.arrived(watch_table(spark, data_dir, "product_pages")).select(*event)
+    apply_batches("link_page_match", links.unionByName(answers, allowMissingColumns=True), ledger, pair_again, every)
     return pairs.read()
 
 

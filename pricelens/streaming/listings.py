@@ -45,7 +45,7 @@ def stream_listing_files(
         deliveries = watch_table(spark, data_dir, "listing_files")
     else:
         deliveries = csv_folder(spark, spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH), data_dir)
-    apply_batches(deliveries, ledger, ingest, every)
+    apply_batches("listing_files", deliveries, ledger, ingest, every)
     return raw.read()
 
 
@@ -81,5 +81,5 @@ def stream_page_extraction(
             spark, lambda: append_listings(commit, pages), lambda: quarantine.append_new(commit, unusable, ["page_id"])
         )
 
-    apply_batches(watch_table(spark, data_dir, "product_pages"), ledger, extract, every)
+    apply_batches("page_extraction", watch_table(spark, data_dir, "product_pages"), ledger, extract, every)
     return raw.read()

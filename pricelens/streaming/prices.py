@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import history, report
 from pricelens.operators.joins import join_back
-from pricelens.schema import MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA
+from pricelens.schema import MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import output_folder
 from pricelens.streaming.runner import apply_batches, watch_table
@@ -29,7 +29,7 @@ def stream_price_trend(
     """Keep ``trend/``, the daily prices per category and website, rewriting only the days that a batch changes."""
     ledger = Ledger(spark, output_folder(spark, output_dir))
     trend = KeyedTable(ledger, "trend", TREND_SCHEMA, key=report.SHELF_DAY)
-    apply_batches(report.daily_prices(watch_table(spark, data_dir, "price_history")), ledger, trend.upsert, every)
+    apply_batches("price_trend", report.daily_prices(watch_table(spark, data_dir, "price_history")), ledger, trend.upsert, every)
     return trend.read()
 
 
@@ -40,14 +40,14 @@ def stream_current_prices(
     ledger = Ledger(spark, output_folder(spark, output_dir))
     table = KeyedTable(ledger, "current_prices", CURRENT_PRICE_SCHEMA, key=SERIES)
     newest_then_cheapest = F.struct((-F.unix_date("scraping_date")).alias("age"), "price", "offer_id", "promotion")
-    current = watch_table(spark, data_dir, "price_history").groupBy(*SERIES).agg(
+    current = watch_table(spark, data_dir, "price_history").groupBy(model_first(SERIES)).agg(
         F.min(newest_then_cheapest).alias("offer"),
         F.min("scraping_date").alias("first_seen"),
         F.max("scraping_date").alias("last_seen"),
         F.min("price").alias("lowest_price"),
         F.count("*").alias("n_offers"),
     )
-    apply_batches(current.select("*", "offer.*"), ledger, table.upsert, every)
+    apply_batches("current_prices", current.select("*", "offer.*"), ledger, table.upsert, every, large_state=True)
     return table.read()
 
 
@@ -71,7 +71,7 @@ def stream_record_low_alerts(
             known = join_back(known, arrived.select(*SERIES).distinct(), SERIES, "left_semi")
         alerts.upsert(commit, _alert_changes(known, arrived))
 
-    apply_batches(history.priced(watch_table(spark, data_dir, "price_history")), ledger, revise, every)
+    apply_batches("record_low_alerts", history.priced(watch_table(spark, data_dir, "price_history")), ledger, revise, every)
     return alerts.read()
 
 

@@ -1,9 +1,11 @@
 """Reading input tables as streams, and applying each micro-batch to stored tables exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.filesystem import Location
@@ -47,13 +49,33 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, fo
     return reader.parquet(f"{ledger.root}/{name}/{ledger.partitions(name)[0]}")
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Let each key through once, for the whole life of the stream.
+
+    Spark's stateful de-duplication sends all rows of a key to one task, so repeats within each Arrow
+    batch are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def apply_batches(
-    stream: DataFrame, ledger: Ledger, apply: Callable[[str, DataFrame], None], every: str | None = None
+    name: str,
+    stream: DataFrame,
+    ledger: Ledger,
+    apply: Callable[[str, DataFrame], None],
+    every: str | None = None,
+    large_state: bool = False,
 ) -> None:
     """Call ``apply(commit, rows)`` for the new and changed rows of each micro-batch.
 
     A batch is one commit under the batch's number. If Spark repeats a batch after a stop, the ledger
-    shows whether it has to be applied again.
+    shows whether it has to be applied again. With ``large_state``, the stream's state is kept off the heap.
     """
 
     def commit_batch(rows: DataFrame, number: int) -> None:
@@ -64,12 +86,12 @@ def apply_batches(
         with short_lived_scratch(), ledger.commit(number) as commit:
             apply(commit, rows)
 
-    checkpoint = f"{ledger.root}/_checkpoint"
+    checkpoint = f"{ledger.root}/_checkpoint/{name}"
     if ledger.next_number() and not Location(ledger.spark, checkpoint).exists():
         raise ValueError(f"{ledger.root} holds another job's tables; a stream needs an output folder of its own.")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _state_on_disk(ledger.spark):
+    with _state_on_disk(ledger.spark) if large_state else nullcontext():
         query = writer.foreachBatch(commit_batch).start()
     try:
         query.awaitTermination()
@@ -79,7 +101,7 @@ def apply_batches(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark keeps growing, so it goes to RocksDB unless the session names a store."""
+    """Streams started in the block keep their state in RocksDB, unless the session names another store."""
     if spark.conf.get(STATE_STORE_SETTING, None):
         yield
         return

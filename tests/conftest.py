@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pricelens.session import run_together
 from tests import awkward
 from tests.tables import Tables
 
@@ -53,10 +55,22 @@ def empty_dir(tmp_path_factory):
     return Tables(tmp_path_factory.mktemp("empty")).complete().dir
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    """Ordinary, awkward and empty tables in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_all_tables(spark, sample_dir, awkward_dir, empty_dir):
+    """Runs a check on the ordinary, the awkward and the empty tables, side by side."""
+
+    def noting_folder(check, data_dir):
+        try:
+            check(data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    def run(check, *more_folders):
+        folders = (sample_dir, awkward_dir, empty_dir, *more_folders)
+        run_together(spark, *[partial(noting_folder, check, folder) for folder in folders])
+
+    return run
 
 
 @pytest.fixture

@@ -72,7 +72,8 @@ class Tables:
         folder = Path(self.dir) / f"{name}.parquet"
         folder.mkdir(exist_ok=True)
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-        pq.write_table(pa.Table.from_pylist(full, schema), folder / f"part-{next(self._files):05d}.parquet")
+        pq.write_table(pa.Table.from_pylist(full, schema), folder / "_incomplete")
+        (folder / "_incomplete").rename(folder / f"part-{next(self._files):05d}.parquet")
         return self
 
     def complete(self):

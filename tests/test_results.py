@@ -1,6 +1,7 @@
 """Every job with an exact result, against its SQL statement or a version worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -12,42 +13,49 @@ from pricelens.plans.end_to_end import pages_to_price_trend
 from pricelens.schema import RECORD
 from tests import by_hand
 from tests.compare import assert_matches_statement, assert_same, run_sql
+from tests.tables import Tables
 
 JOBS = all_jobs()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & statements.names()))
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_statement(spark, on_all_tables, name):
+    on_all_tables(lambda data_dir: assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & vars(by_hand).keys()))
-def test_job_matches_the_version_by_hand(spark, data_dir, name):
-    assert_same(JOBS[name](spark, data_dir), getattr(by_hand, name)(data_dir))
+def test_job_matches_the_version_by_hand(spark, on_all_tables, name):
+    on_all_tables(lambda data_dir: assert_same(JOBS[name](spark, data_dir), getattr(by_hand, name)(data_dir)))
 
 
-def cleaned_by_sql(tables, records):
-    tables.add("raw_listings", *[{name: record[name] for name in RECORD} for record in records])
+def cleaned_by_sql(folder, records):
+    tables = Tables(folder).add("raw_listings", *[{name: record[name] for name in RECORD} for record in records])
     return run_sql(statements.statement("clean_listings"), tables.dir).to_pylist()
 
 
-def test_each_file_is_cleaned_like_a_shelf_of_its_own(spark, data_dir, tables):
-    records = by_hand.read_listing_files(data_dir)
-    as_shelves = [record | {"website": str(record["file_id"]), "category": ""} for record in records]
-    expected = []
-    for offer in cleaned_by_sql(tables, as_shelves):
-        record = records[offer["listing_id"] - 1]
-        if record["scraping_date"] is not None:
-            shelf = {name: record[name] and record[name].lower() for name in ("website", "category")}
-            expected.append(record | offer | shelf)
-    assert_same(clean_listing_files(spark, data_dir), expected)
-
-
-def test_pages_become_the_trend_of_their_cleaned_listings(spark, data_dir, tables):
-    offers = cleaned_by_sql(tables, by_hand.scrape_all_sites(data_dir))
-    expected = []
-    for day in by_hand.grouped(offers, "category", "website", "scraping_date").values():
-        prices = [offer["price"] for offer in day]
-        figures = {"n": len(day), "mean_price": mean(prices), "min_price": min(prices), "max_price": max(prices)}
-        expected.append(day[0] | figures | {"scraping_date": date.fromisoformat(day[0]["scraping_date"])})
-    assert_same(pages_to_price_trend(spark, data_dir), expected)
+def test_each_file_is_cleaned_like_a_shelf_of_its_own(spark, on_all_tables, tmp_path):
+    def check(data_dir):
+        records = by_hand.read_listing_files(data_dir)
+        as_shelves = [record | {"website": str(record["file_id"]), "category": ""} for record in records]
+        expected = []
+        for offer in cleaned_by_sql(tmp_path / Path(data_dir).name, as_shelves):
+            record = records[offer["listing_id"] - 1]
+            if record["scraping_date"] is not None:
+                shelf = {name: record[name] and record[name].lower() for name in ("website", "category")}
+                expected.append(record | offer | shelf)
+        assert_same(clean_listing_files(spark, data_dir), expected)
+
+    on_all_tables(check)
+
+
+def test_pages_become_the_trend_of_their_cleaned_listings(spark, on_all_tables, tmp_path):
+    def check(data_dir):
+        offers = cleaned_by_sql(tmp_path / Path(data_dir).name, by_hand.scrape_all_sites(data_dir))
+        expected = []
+        for day in by_hand.grouped(offers, "category", "website", "scraping_date").values():
+            prices = [offer["price"] for offer in day]
+            figures = {"n": len(day), "mean_price": mean(prices), "min_price": min(prices), "max_price": max(prices)}
+            expected.append(day[0] | figures | {"scraping_date": date.fromisoformat(day[0]["scraping_date"])})
+        assert_same(pages_to_price_trend(spark, data_dir), expected)
+
+    on_all_tables(check)
