@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.specs import gigabytes
 from pricelens.models.decision_list import predict_held_out
 from pricelens.models.descriptions import describe
-from pricelens.operators.cleaning import size_counts
+from pricelens.operators.cleaning import size_counts, size_spellings
 from pricelens.schema import SHELF
 
 RAM_CLUES = (
@@ -41,8 +41,8 @@ def ram_accuracy(predictions: DataFrame, listings: DataFrame) -> DataFrame:
         F.count_if(F.col("ram_gb") == F.col("predicted_gb")).alias("n_right"),
     )
     by_mode = (
-        size_counts(listings)
-        .where(F.col("field_name") == "ram")
+        size_counts(size_spellings(listings))
+        .where("field_name = 'ram' AND gb IS NOT NULL")
         .groupBy(*SHELF)
         .agg(F.sum("n").alias("n_labelled"), F.max("n").alias("n_right"))
         .agg(F.lit("mode"), F.zeroifnull(F.sum("n_labelled")), F.zeroifnull(F.sum("n_right")))

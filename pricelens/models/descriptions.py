@@ -26,7 +26,7 @@ def describe(listings: DataFrame, *kept: Column | str) -> DataFrame:
         *kept,
         F.nullif(_letters_and_digits(brand), F.lit(NO_BRAND)).alias("brand"),
         _letters_and_digits(standard_model(F.coalesce(brand, F.lit("")), model)).alias("model"),
-        non_empty(F.regexp_extract(chip_name, r"(?:\A| )([^ 0-9]*+[0-9].*)", 1)).alias("chip"),
+        non_empty(F.regexp_extract(chip_name, r"(?:\A| )([^ 0-9]*+[0-9][^ ]*)", 1)).alias("chip"),
         non_empty(F.regexp_replace(chip_name, r"(?:\A| )[^ 0-9]*+[0-9].*", "")).alias("chip_family"),
         stated_gigabytes(F.col("ram")).alias("ram_gb"),
         stated_gigabytes(F.col("storage")).alias("storage_gb"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.dates import week_start
 from pricelens.functions.text import fingerprint
-from pricelens.operators.joins import state_join
+from pricelens.operators.joins import join_stored
 from pricelens.schema import PRODUCT, SERIES, SHELF
 from pricelens.sources.scratch import materialize
 
@@ -13,7 +13,7 @@ CELL = (*SHELF, "week_start")
 PASSES = 10
 
 
-def price_levels(offers: DataFrame, passes: int = PASSES) -> DataFrame:
+def price_levels(offers: DataFrame) -> DataFrame:
     """Split log prices into a product effect and a shelf-week effect, and return the latter as a factor.
 
     The two are fitted in turn, each as the mean of what the other leaves over. The offers are reduced
@@ -31,12 +31,12 @@ def price_levels(offers: DataFrame, passes: int = PASSES) -> DataFrame:
     product = Window.partitionBy("product")
     product_effect = F.sum(n * (log_price - F.col("effect"))).over(product) / F.sum(n).over(product)
     cell_effect = F.sum(n * (log_price - F.col("product_effect"))) / F.sum(n)
+    with_effects = observed.withColumn("effect", F.lit(0.0))
     try:
-        cells = materialize(observed.groupBy(*CELL).agg(F.sum(n).alias("n_offers"), F.lit(0.0).alias("effect")))
-        join = state_join(cells, CELL)
-        for _ in range(passes):
-            fitted = join(observed, cells).withColumn("product_effect", product_effect)
-            cells = fitted.groupBy(*CELL).agg(F.sum(n).alias("n_offers"), cell_effect.alias("effect"))
-        return materialize(cells.selectExpr(*CELL, "n_offers AS n", "exp(effect) AS price_level"))
+        for _ in range(PASSES):
+            fitted = with_effects.withColumn("product_effect", product_effect)
+            cells = materialize(fitted.groupBy(*CELL).agg(F.sum(n).alias("n"), cell_effect.alias("effect")))
+            with_effects = join_stored(observed, cells, CELL, columns=["effect"])
+        return cells.select(*CELL, n, F.exp("effect").alias("price_level"))
     finally:
         observed.unpersist()

@@ -11,30 +11,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import cents, quotient, wide
-from pricelens.operators.joins import state_join
+from pricelens.operators.joins import join_stored
 from pricelens.operators.tallies import values_at
 from pricelens.sources.scratch import materialize
 
 TIERS = (1, 2, 3)
 ASSIGNMENTS = 20
-PASSES_PER_CHECK = 5
+PASSES_PER_CHECK = 3
 
 
 def price_tiers(counts: DataFrame, assignments: int = ASSIGNMENTS) -> DataFrame:
     """Per category, tier and website of a shelf tally: the tier's ``centre`` and the website's offers in it."""
     counts = counts.withColumn("cents", wide(cents(F.col("price"))))
     centres = materialize(_starting_centres(counts))
-    join, nearest, moves = state_join(centres, ["category"]), _nearest_tier(), _moved_centres()
+    nearest, moves = _nearest_tier(), _moved_centres()
     for done in range(1, assignments):
-        centres = join(counts, centres).withColumn("tier", nearest).groupBy("category").agg(*moves)
-        if done % PASSES_PER_CHECK == 0:
-            centres = materialize(centres)
-            if centres.where("has_moved").isEmpty():
-                break
+        assigned = join_stored(counts, centres, ["category"]).withColumn("tier", nearest)
+        centres = materialize(assigned.groupBy("category").agg(*moves))
+        if done % PASSES_PER_CHECK == 0 and centres.where("has_moved").isEmpty():
+            break
 
     tier = Window.partitionBy("category", "tier")
     return (
-        join(counts, centres)
+        join_stored(counts, centres, ["category"])
         .groupBy("category", nearest.alias("tier"), "website")
         .agg(
             F.sum(F.col("cents") * F.col("n")).alias("centre"),

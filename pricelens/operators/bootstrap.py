@@ -10,11 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import cents, mean_price
 from pricelens.operators.joins import join_back
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import spread
 
 RESAMPLES = 1000
 TAIL_SHARE = 0.025
@@ -27,9 +29,7 @@ ROWS_PER_PRICE_TO_PICK = 8
 def mean_intervals(counts: DataFrame, keys: Sequence[str], resamples: int = RESAMPLES) -> DataFrame:
     """Per group of a price tally: ``n``, ``mean_price``, and the repeatable 95 % band ``ci_low``, ``ci_high``."""
     sizes = counts.groupBy(*keys).agg(F.ceil(F.count("*") / PRICES_PER_SHARD).alias("n_shards"))
-    group = Window.partitionBy(*keys).orderBy("shard")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shards = (
+    shards = materialize(
         join_back(counts, sizes, keys)
         .groupBy(*keys, F.pmod(F.xxhash64("price"), "n_shards").alias("shard"))
         .agg(
@@ -37,17 +37,16 @@ def mean_intervals(counts: DataFrame, keys: Sequence[str], resamples: int = RESA
             F.sum(F.col("price") * F.col("n")).alias("total"),
             F.sort_array(F.collect_list(F.struct(cents(F.col("price")).alias("cents"), "n"))).alias("prices"),
         )
-        .withColumns({"shard": F.row_number().over(group) - 1, "shard_sizes": F.collect_list("n").over(whole_group)})
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *keys, "shard")
-        .withColumn("sums", _resampled_sums(F.xxhash64(*keys), resamples))
     )
+    layouts = shards.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("layout"))
+    drawn = join_back(spread(shards), layouts, keys).withColumn("sums", _resampled_sums(F.xxhash64(*keys), resamples))
     in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "sums")))["sums"]
     added = F.aggregate(
         in_shard_order,
         F.array_repeat(F.lit(0.0), resamples),
         lambda so_far, sums: F.zip_with(so_far, sums, lambda left, right: left + right),
     )
-    groups = shards.groupBy(*keys).agg(
+    groups = drawn.groupBy(*keys).agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.sort_array(added).alias("sums")
     )
     n, sums, tail = F.col("n"), F.col("sums"), int(resamples * TAIL_SHARE)
@@ -78,4 +77,5 @@ def _resampled_sums(seed: Column, resamples: int) -> Column:
         lists = (column.to_numpy(zero_copy_only=False) for column in (sizes, prices, weights))
         return pa.array(list(map(draw, seeds.to_pylist(), shards.to_pylist(), *lists)), pa.list_(pa.float64()))
 
-    return resample(seed, "shard", "shard_sizes", F.col("prices.cents"), F.col("prices.n"))
+    place = F.array_position("layout.shard", F.col("shard")) - 1
+    return resample(seed, place, "layout.n", "prices.cents", "prices.n")

@@ -22,25 +22,27 @@ NO_SIZE = "no_size"
 MODE_COLUMNS = tuple(f"{size}_mode" for size in SIZE_FIELDS)
 
 
-def size_counts(listings: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
-    """How often each readable size occurs in each scope: ``field_name``, ``gb`` and ``n``.
+def size_spellings(listings: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
+    """Per scope and size field, each ``spelling`` with its count ``n`` and its reading ``gb``.
 
     Spellings are counted before they are read, so each is parsed once rather than once per row.
     """
-    sizes = [F.struct(F.lit(size).alias("field_name"), gigabytes(F.col(size)).alias("gb")) for size in SIZE_FIELDS]
     return (
-        listings.groupBy(*scope, *SIZE_FIELDS)
+        listings.unpivot(list(scope), list(SIZE_FIELDS), "field_name", "spelling")
+        .groupBy(*scope, "field_name", "spelling")
         .agg(F.count("*").alias("n"))
-        .select(*scope, "n", F.inline(F.array(*sizes)))
-        .where(F.col("gb").isNotNull())
-        .groupBy(*scope, "field_name", "gb")
-        .agg(F.sum("n").alias("n"))
+        .withColumn("gb", gigabytes(F.col("spelling")))
     )
 
 
+def size_counts(spellings: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
+    """Add up the counts of all spellings of the same size. Unreadable ones share a null ``gb``."""
+    return spellings.groupBy(*scope, "field_name", "gb").agg(F.sum("n").alias("n"))
+
+
 def size_modes(counts: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
     """Each scope's most frequent sizes, the smallest on ties: ``ram_mode`` and ``storage_mode``."""
-    preference = F.struct(-F.col("n"), "gb")
+    preference = F.when(F.col("gb").isNotNull(), F.struct(-F.col("n"), "gb"))
     return counts.groupBy(*scope).agg(
         *[
             F.min_by("gb", F.when(F.col("field_name") == size, preference)).alias(mode)
@@ -51,7 +53,8 @@ def size_modes(counts: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
 
 def with_size_modes(listings: DataFrame, scope: Sequence[str] = SHELF) -> DataFrame:
     """Add the modes of each listing's scope. All rows count, also those that cleaning will reject."""
-    return join_back(spread(listings), size_modes(size_counts(listings, scope), scope), scope, "left")
+    counts = size_counts(size_spellings(listings, scope), scope)
+    return join_back(spread(listings), size_modes(counts, scope), scope, "left")
 
 
 def rejection_reason() -> Column:

@@ -8,8 +8,8 @@ is found by aggregation, so no task holds all edges of a busy node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.joins import join_stored
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
     while True:
         links = materialize(links.distinct())
-        lower = materialize(links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_lower")))
-        raised = links.join(broadcast_if_small(lower).selectExpr("node AS root", "least"), "root", "left")
-        if lower.where("n_lower > 1").select("node").union(raised.dropna(subset="least").select("node")).isEmpty():
+        lower = links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_lower"))
+        lower = materialize(lower.withColumnRenamed("node", "root"))
+        raised = join_stored(links, lower, ["root"], "left")
+        # The links form stars once no node has two lower neighbours and no root has any.
+        if lower.where("n_lower > 1").select("root").union(raised.dropna(subset="least").select("root")).isEmpty():
             return links
         links = _small_star(raised.select("node", F.coalesce("least", "root").alias("root")))
 
@@ -31,5 +33,5 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the least of them."""
     lower = materialize(links.groupBy("node").agg(F.min("root").alias("least")))
-    neighbours = links.join(broadcast_if_small(lower), "node").where("root != least").select("root", "least")
+    neighbours = join_stored(links, lower, ["node"]).where("root != least").select("root", "least")
     return lower.union(neighbours).toDF("node", "root")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.text import strip
 from pricelens.operators.extraction import links
-from pricelens.operators.joins import join_back
+from pricelens.operators.joins import join_back, join_stored
 from pricelens.operators.sequences import first_per, with_last_known, with_previous
 from pricelens.schema import HTTP_OK
 from pricelens.sites import site_setting
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small
+from pricelens.sources.tables import spread
 
 CACHE_LINE = ["target_id", "url"]
 TARGET_RUN = ["run_id", "target_id"]
@@ -55,7 +55,7 @@ def walk(read_pages: DataFrame, targets: DataFrame) -> DataFrame:
     offset = F.col("page_no").cast("bigint") - F.col("first_page")
     in_range = (offset >= 0) & (offset < F.col("max_pages"))
     judged = (
-        pages.join(broadcast_if_small(targets).select("target_id", "first_page", "max_pages"), "target_id", "left")
+        join_stored(pages, targets, ["target_id"], "left", columns=("first_page", "max_pages"))
         .withColumn("outcome", F.when(in_range, F.col("outcome")).otherwise("out_of_range"))
         .drop("first_page", "max_pages")
     )
@@ -69,6 +69,14 @@ def walk(read_pages: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+def pages_deciding_on(search_pages: DataFrame, website: str) -> DataFrame:
+    """A website's search pages, and any others that could stop its walks by sharing a run and a target."""
+    is_own = F.col("website") == website
+    shared = search_pages.groupBy(TARGET_RUN).agg((F.bool_or(is_own) & F.bool_or(~is_own)).alias("is_shared"))
+    foreign = join_back(search_pages.where(~is_own), shared.where("is_shared"), TARGET_RUN, "left_semi")
+    return spread(search_pages.where(is_own)).unionByName(foreign)
+
+
 def pages_read(walked: DataFrame) -> DataFrame:
     """The pages that a walk takes listings from."""
     return walked.where(F.col("outcome") == "read")
@@ -128,12 +136,9 @@ def next_cache(visited: DataFrame, product_pages: DataFrame, clearings: DataFram
     """The cache after a series of runs: whatever each target has visited since its last clearing."""
     last_clearing = clearings.groupBy("target_id").agg(F.max("run_id").alias("cleared_after"))
     lines = arrived(product_pages).select(VISIT).unionByName(visited, allowMissingColumns=True)
-    return (
-        join_back(lines, last_clearing, ["target_id"], "left")
-        .where("cleared_after IS NULL OR run_id > cleared_after")
-        .select(CACHE_LINE)
-        .distinct()
-    )
+    last_visits = lines.groupBy(CACHE_LINE).agg(F.max("run_id").alias("run_id"))
+    dated = join_back(last_visits, last_clearing, ["target_id"], "left")
+    return dated.where("cleared_after IS NULL OR run_id > cleared_after").select(CACHE_LINE)
 
 
 def resumed_visits(visited: DataFrame, product_pages: DataFrame, clearings: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def fill_gaps(days: DataFrame, max_age_days: int) -> DataFrame:
 
 def false_discounts(offers_by_day: DataFrame) -> DataFrame:
     """The day offers that start a discount without undercutting the lowest price of the 30 days before."""
-    by_day = Window.partitionBy(model_first(SERIES)).orderBy("day_number")
+    by_day = _series().orderBy("day_number")
     compared = offers_by_day.withColumn("day_number", F.unix_date("scraping_date")).withColumns(
         {
             "previous_promotion": F.lag("promotion").over(by_day),
@@ -136,7 +136,7 @@ def against_archive(new_offers: DataFrame, archive: DataFrame) -> DataFrame:
     is_archived = F.col("listing_id").isNull()
     archived_price = F.when(is_archived, F.struct("scraping_date", "price"))
     # On a shared day the new offer sorts first, which leaves only earlier days in front of it.
-    earlier = Window.partitionBy(model_first(SERIES)).orderBy("scraping_date", is_archived).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _series().orderBy("scraping_date", is_archived).rowsBetween(Window.unboundedPreceding, -1)
     price, previous_price = F.col("price"), F.col("previous.price")
     movement = (
         F.when(price < previous_price, "down")
@@ -185,7 +185,7 @@ def weekly_assortment(offers: DataFrame) -> DataFrame:
     present = offers.select(*SERIES, week_start(F.col("scraping_date")).alias("week_start")).distinct()
     away = F.col("days_away")
     weeks = (
-        present.withColumn("days_away", _days_since_previous_week(SERIES))
+        present.withColumn("days_away", _days_since_previous_week(_series()))
         .groupBy(*SHELF, "week_start")
         .agg(
             F.count("*").alias("n_products"),
@@ -193,14 +193,18 @@ def weekly_assortment(offers: DataFrame) -> DataFrame:
             F.count_if(away > 7).alias("n_returned"),
         )
     )
-    last_week = F.lag("n_products").over(Window.partitionBy(*SHELF).orderBy("week_start"))
-    stayed = F.expr("n_products - n_new - n_returned")
-    return weeks.withColumn("n_gone", F.when(_days_since_previous_week(SHELF) == 7, last_week - stayed).otherwise(0))
+    shelf = Window.partitionBy(*SHELF)
+    gone = F.lag("n_products").over(shelf.orderBy("week_start")) - F.expr("n_products - n_new - n_returned")
+    return weeks.withColumn("n_gone", F.when(_days_since_previous_week(shelf) == 7, gone).otherwise(0))
 
 
-def _days_since_previous_week(keys: tuple[str, ...]) -> Column:
-    return F.date_diff("week_start", F.lag("week_start").over(Window.partitionBy(model_first(keys)).orderBy("week_start")))
+def _days_since_previous_week(group: WindowSpec) -> Column:
+    return F.date_diff("week_start", F.lag("week_start").over(group.orderBy("week_start")))
 
 
 def _by_day() -> WindowSpec:
-    return Window.partitionBy(model_first(SERIES)).orderBy("scraping_date")
+    return _series().orderBy("scraping_date")
+
+
+def _series() -> WindowSpec:
+    return Window.partitionBy(model_first(SERIES))

@@ -1,29 +1,47 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small, is_small
+from pricelens.sources.tables import is_small
+
+# The share of rows that is counted to find hot keys. It only decides where rows meet, never which do.
+HOT_KEY_SAMPLE = 0.01
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a per-key summary to rows whose keys may be very uneven.
+    """Join a per-key summary to rows. The summary is stored first, so that its size is known."""
+    return join_stored(rows, materialize(summary), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", columns: Sequence[str] | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of rows with uneven keys to a stored table with few rows per key.
 
-    The summary is stored first, so its size is known. A small one is broadcast and the rows don't
-    move. A large one meets the rows in a plain shuffle join, where adaptive execution splits a hot
-    key over many tasks, which it can't do while one side is still an aggregation.
+    A small table is broadcast and the rows don't move. With a large one both sides are shuffled, the rows
+    of each hot key are dealt out over many tasks, and the key's few lookup rows are repeated for each.
+    ``columns`` limits what the table adds.
     """
-    return rows.join(broadcast_if_small(materialize(summary)), list(keys), how)
+    keys = list(keys)
+    lookup = table if columns is None else table.select(*keys, *columns)
+    if is_small(table):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def state_join(stored_state: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """How an iteration should join rows to a state that keeps the size of its stored first version.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that would fill over a quarter of a shuffle partition, with the number of parts to cut them into.
 
-    Knowing the size once spares a small state from being stored again in every pass.
+    There are fewer than four such keys per shuffle partition, whatever the size of the data.
     """
-    if is_small(stored_state):
-        return lambda rows, state: rows.join(F.broadcast(state), list(keys))
-    return lambda rows, state: join_back(rows, state, keys)
+    counts = materialize(rows.select(keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(keys).count())
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_part = max((counts.agg(F.sum("count")).first()[0] or 0) / parts, 1)
+    return counts.select(*keys, F.ceil(F.col("count") / per_part).alias("_salts")).where("_salts > 1")

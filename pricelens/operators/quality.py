@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import wide
-from pricelens.functions.specs import gigabytes, stated_gigabytes
+from pricelens.functions.specs import stated_gigabytes
 from pricelens.functions.text import is_missing
-from pricelens.operators.cleaning import size_modes, with_real_dates
+from pricelens.operators.cleaning import size_counts, size_modes, size_spellings, with_real_dates
 from pricelens.operators.joins import join_back
-from pricelens.schema import RECORD, SCRAPED_FIELDS, SHELF, SIZE_FIELDS
+from pricelens.schema import RECORD, SCRAPED_FIELDS, SHELF
 from pricelens.sources.scratch import materialize
 
 BASELINE_DAYS = 7
@@ -51,20 +51,14 @@ def field_losses(listings: DataFrame) -> DataFrame:
 
 def overwritten_sizes(listings: DataFrame) -> DataFrame:
     """The spellings of a size that cleaning can't read and replaces with a mode that contradicts them."""
-    spelling, mode = F.col("spelling"), F.when(F.col("field_name") == "ram", F.col("ram_mode"))
-    spellings = materialize(
-        listings.unpivot(list(SHELF), list(SIZE_FIELDS), "field_name", "spelling")
-        .groupBy(*SHELF, "field_name", "spelling")
-        .agg(F.count("*").alias("n"))
-        .withColumn("gb", gigabytes(spelling))
-    )
-    readable = spellings.dropna(subset="gb").groupBy(*SHELF, "field_name", "gb").agg(F.sum("n").alias("n"))
+    spellings = materialize(size_spellings(listings))
+    mode = F.when(F.col("field_name") == "ram", F.col("ram_mode")).otherwise(F.col("storage_mode"))
     return (
-        join_back(spellings.where(F.col("gb").isNull()), size_modes(readable), SHELF)
+        join_back(spellings.where(F.col("gb").isNull()), size_modes(size_counts(spellings)), SHELF)
         .select(
             *("website", "category", "field_name", "spelling"),
-            stated_gigabytes(spelling).alias("stated_gb"),
-            mode.otherwise(F.col("storage_mode")).cast("int").alias("filled_gb"),
+            stated_gigabytes(F.col("spelling")).alias("stated_gb"),
+            mode.cast("int").alias("filled_gb"),
             F.col("n").alias("n_listings"),
         )
         .where("stated_gb != filled_gb")

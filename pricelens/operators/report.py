@@ -192,13 +192,14 @@ def estimated_quartiles(offers: DataFrame) -> DataFrame:
 def estimated_product_counts(offers: DataFrame) -> DataFrame:
     """Distinct products per shelf and week; a null week holds the shelf's total, merged from the weeks."""
     sketch = F.hll_union_agg("sketch")
+    # United with itself, a sketch gives an estimate that doesn't depend on the order of the rows.
+    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
     return (
         offers.groupBy(*SHELF, week_start(F.col("scraping_date")).alias("week_start"))
         .agg(F.count("*").alias("n_offers"), F.hll_sketch_agg(F.xxhash64(*PRODUCT), HLL_PRECISION).alias("sketch"))
         .withColumn("week_start", F.explode(F.array("week_start", F.lit(None))))
         .groupBy(*SHELF, "week_start")
-        # United with itself, a sketch gives an estimate that doesn't depend on the order of the rows.
-        .agg(F.sum("n_offers").alias("n_offers"), F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("n_products"))
+        .agg(F.sum("n_offers").alias("n_offers"), estimate.alias("n_products"))
     )
 
 

@@ -39,8 +39,9 @@ def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -
         )
     )
     signed = _with_signatures(spread(ordered), scope, threshold)
+    compared = ("model", "size", "bits", "room")
     first, second = (
-        signed.selectExpr(*scope, "signature", *[f"{name} AS {side}_{name}" for name in ("model", "size", "bits", "room")])
+        signed.selectExpr(*scope, "signature", *[f"{name} AS {side}_{name}" for name in compared])
         for side in ("first", "second")
     )
     sizes, shared = F.col("first_size") + F.col("second_size"), F.col("shared")
@@ -49,7 +50,8 @@ def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -
         return overlap * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
 
     # Each bit in which two names differ stands for at least one trigram that only one of them has.
-    at_most = F.least("first_room", "second_room", F.shiftright(sizes - F.expr("bit_count(first_bits ^ second_bits)"), 1))
+    differing = F.expr("bit_count(first_bits ^ second_bits)")
+    at_most = F.least("first_room", "second_room", F.shiftright(sizes - differing, 1))
     candidates = materialize(
         first.join(second, ["signature", *scope])
         .where(is_enough(at_most) & F.expr("first_model < second_model"))

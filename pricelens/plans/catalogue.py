@@ -49,7 +49,8 @@ def ram_size_model(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     listings, folder = load_spread(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
     predictions = PARQUET.publish(attributes.predict_ram(listings), f"{folder}/ram_predictions")
-    write_metrics(attributes.ram_accuracy(predictions, listings), f"{folder}/ram_accuracy")
+    accuracy = attributes.ram_accuracy(predictions, load_table(spark, data_dir, "raw_listings"))
+    write_metrics(accuracy, f"{folder}/ram_accuracy")
     return predictions
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import crawl, extraction, fetch_log, membership
+from pricelens.operators.joins import join_stored
 from pricelens.schema import TABLES
 from pricelens.session import run_together
 from pricelens.sources.formats import CSV, PARQUET
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import broadcast_if_small, load_spread, load_table
+from pricelens.sources.tables import load_spread, load_table
 from pricelens.sources.visited_cache import load_visited, read_cache, write_cache
 
 __all__ = [
@@ -26,6 +27,8 @@ __all__ = [
     "scrape_resume_runs",
 ]
 
+RUN_SCHEMA = "run_id bigint, target_id bigint"
+
 
 def target_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every search page that the target catalogue asks for."""
@@ -35,7 +38,8 @@ def target_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored search page is read, failed, empty, after a stop, or outside its target's range."""
     pages = load_spread(spark, data_dir, "search_pages").drop("url", "category", "fetched_at")
-    walked = crawl.walk(extraction.read_search_pages(pages, with_items=False), load_table(spark, data_dir, "crawl_targets"))
+    targets = load_table(spark, data_dir, "crawl_targets")
+    walked = crawl.walk(extraction.read_search_pages(pages, with_items=False), targets)
     return walked.select("page_id", "run_id", "target_id", "page_no", "outcome")
 
 
@@ -67,8 +71,8 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One outcome per HTTP request, in ``requests/``; those that never succeeded also go to ``quarantine/``."""
-    folder = output_folder(spark, output_dir)
-    outcomes = PARQUET.publish(fetch_log.request_outcomes(load_table(spark, data_dir, "fetch_log")), f"{folder}/requests")
+    attempts, folder = load_table(spark, data_dir, "fetch_log"), output_folder(spark, output_dir)
+    outcomes = PARQUET.publish(fetch_log.request_outcomes(attempts), f"{folder}/requests")
     PARQUET.write(outcomes.where(F.col("outcome") != "ok"), f"{folder}/quarantine", replace=True)
     return outcomes
 
@@ -105,12 +109,12 @@ def scrape_resume_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     and commits its visits and the new cache together. Start it when no scraper run is under way.
     """
     ledger = Ledger(spark, output_folder(spark, output_dir))
-    visits = AppendTable(ledger, "visits", "run_id bigint, target_id bigint, url string, page_id bigint, outcome string")
-    done = AppendTable(ledger, "runs", "run_id bigint, target_id bigint")
+    visits = AppendTable(ledger, "visits", f"{RUN_SCHEMA}, url string, page_id bigint, outcome string")
+    done = AppendTable(ledger, "runs", RUN_SCHEMA)
     cache = KeyedTable(ledger, "cache", TABLES["visited_urls"], key=crawl.CACHE_LINE)
 
     def unseen(rows: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(done.read()), crawl.TARGET_RUN, "left_anti")
+        return join_stored(rows, done.read(), crawl.TARGET_RUN, "left_anti")
 
     visited = cache.read() if ledger.next_number() else load_visited(spark, data_dir)
     target_runs = stored_target_runs(spark, data_dir)

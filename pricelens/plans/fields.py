@@ -38,7 +38,9 @@ def price_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's currency and its price in US dollars at the fixed rates."""
     price = F.col("price")
     return load_spread(spark, data_dir, "raw_listings").select(
-        "listing_id", prices.currency(price).alias("currency"), prices.usd_price(price).cast("double").alias("price_usd")
+        "listing_id",
+        prices.currency(price).alias("currency"),
+        prices.usd_price(price).cast("double").alias("price_usd"),
     )
 
 

@@ -77,7 +77,7 @@ def scrape(spark: SparkSession, data_dir: str, websites: Sequence[str], output_d
     )
     # A URL may count as visited only once its listing is stored.
     finished = [website for website in caches if website not in failures]
-    failures |= _for_each_site(spark, finished, lambda website: write_cache(caches[website], f"{folder}/cache/{website}"))
+    failures |= _for_each_site(spark, finished, lambda site: write_cache(caches[site], f"{folder}/cache/{site}"))
     if failures:
         raise ScrapeError(failures)
     return stored_listings(spark, websites, folder)
@@ -125,8 +125,9 @@ def _next_site_cache(spark: SparkSession, data_dir: str, clearings: DataFrame, w
 
 
 def _append_site(spark: SparkSession, data_dir: str, ledger: Ledger, website: str) -> None:
-    pages = load_spread(spark, data_dir, "search_pages").where(F.col("website") == website).drop("url")
+    pages = crawl.pages_deciding_on(load_table(spark, data_dir, "search_pages"), website).drop("url")
     walked = crawl.walk(extraction.read_search_pages(pages), load_table(spark, data_dir, "crawl_targets"))
+    walked = walked.where(F.col("website") == website)
     if SITES[website].has_product_pages:
         outputs = [(_listing_store(ledger, website), _product_page_listings(spark, data_dir, website, walked))]
     else:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import cleaning
-from pricelens.operators.joins import join_back
+from pricelens.operators.joins import join_back, join_stored
 from pricelens.operators.report import money_as_double
 from pricelens.schema import CLEANED_SCHEMA, MONEY, OFFER_KEY, RECORD, RECORD_SCHEMA, SHELF
 from pricelens.session import run_together
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
-from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import broadcast_if_small
-from pricelens.streaming.runner import apply_batches, replay_table
+from pricelens.sources.scratch import materialize
+from pricelens.streaming.runner import StreamJob, replay_table
 
 __all__ = ["stream_clean_listings"]
 
@@ -31,9 +30,9 @@ def stream_clean_listings(
 
     The listings that are there at the start are worked off in about ``batches`` batches.
     """
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    table = CleanedTable(ledger)
-    apply_batches("clean_listings", replay_table(spark, data_dir, "raw_listings", batches, ledger.root), ledger, table.add, every)
+    job = StreamJob(spark, "clean_listings", output_dir, every)
+    table = CleanedTable(job.ledger)
+    job.run(replay_table(spark, data_dir, "raw_listings", batches, job.ledger.root), table.add)
     return money_as_double(table.read())
 
 
@@ -66,14 +65,10 @@ class CleanedTable:
     def add(self, commit: str, batch: DataFrame) -> None:
         """Take in a batch of raw listings as part of a commit."""
         listings = _with_raw_shelf(batch)
-        counts = materialize(
-            self._counts.read()
-            .unionByName(cleaning.size_counts(listings, RAW_SHELF))
-            .groupBy(*RAW_SHELF, "field_name", "gb")
-            .agg(F.sum("n").alias("n"))
-        )
-        modes = broadcast_if_small(materialize(self._modes_with_changes(counts)))
-        screened = listings.join(modes, RAW_SHELF, "left").withColumn("reason", cleaning.rejection_reason())
+        spellings = cleaning.size_spellings(listings, RAW_SHELF).drop("spelling")
+        counts = materialize(cleaning.size_counts(spellings.unionByName(self._counts.read()), RAW_SHELF))
+        modes = materialize(self._modes_with_changes(counts))
+        screened = join_stored(listings, modes, RAW_SHELF, "left").withColumn("reason", cleaning.rejection_reason())
         usable = screened.where(F.col("reason").isNull() | (F.col("reason") == cleaning.NO_SIZE))
         changed = modes.where("has_changed").select(*[F.lower(f"raw_{name}").alias(name) for name in SHELF])
         *_, modes_hold = run_together(
@@ -87,7 +82,8 @@ class CleanedTable:
         if modes_hold:
             self._offers.upsert(commit, self._improvements(arrived, modes))
         else:
-            elsewhere = self._improvements(arrived.join(changed, list(SHELF), "left_anti"), modes)
+            changed = materialize(changed)
+            elsewhere = self._improvements(join_stored(arrived, changed, SHELF, "left_anti"), modes)
             self._offers.upsert(commit, elsewhere.unionByName(self._chosen_again(changed, arrived, modes)))
 
     def _modes_with_changes(self, counts: DataFrame) -> DataFrame:
@@ -111,8 +107,8 @@ class CleanedTable:
 
     def _chosen_again(self, shelves: DataFrame, arrived: DataFrame, modes: DataFrame) -> DataFrame:
         """How the shelves' offers under the new modes differ from the stored ones, removals included."""
-        candidates = self._candidates.read().unionByName(arrived).join(shelves, list(SHELF), "left_semi")
-        stored = self.read().join(shelves, list(SHELF), "left_semi").selectExpr(*OFFER_KEY, "listing_id AS stored_id")
+        candidates = join_stored(self._candidates.read().unionByName(arrived), shelves, SHELF, "left_semi")
+        stored = join_stored(self.read(), shelves, SHELF, "left_semi").selectExpr(*OFFER_KEY, "listing_id AS stored_id")
         return (
             _cheapest(candidates, modes)
             .join(stored, list(OFFER_KEY), "full")
@@ -126,5 +122,5 @@ def _with_raw_shelf(listings: DataFrame) -> DataFrame:
 
 
 def _cheapest(candidates: DataFrame, modes: DataFrame) -> DataFrame:
-    filled = cleaning.fill_sizes(candidates.join(modes, RAW_SHELF).where(~cleaning.lacks_size_modes()))
+    filled = cleaning.fill_sizes(join_stored(candidates, modes, RAW_SHELF).where(~cleaning.lacks_size_modes()))
     return cleaning.cheapest_offers(filled.select("listing_id", *RECORD), "listing_id")

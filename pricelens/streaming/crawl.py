@@ -7,10 +7,9 @@ from pricelens.operators import crawl, extraction
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import with_last_known
 from pricelens.schema import FIRST_ERROR_STATUS
-from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
-from pricelens.sources.scratch import output_folder
+from pricelens.sources.ledger import AppendTable, KeyedTable
 from pricelens.sources.visited_cache import load_visited
-from pricelens.streaming.runner import apply_batches, first_arrivals, watch_table
+from pricelens.streaming.runner import StreamJob, first_arrivals, watch_table
 
 __all__ = ["stream_first_visits", "stream_fetch_error_rates", "stream_link_page_match"]
 
@@ -19,6 +18,7 @@ TOO_MANY_REQUESTS = 429
 MINUTE_MICROS = 60_000_000
 ANSWER_WAIT_MICROS = 60 * MINUTE_MICROS
 
+VISIT_SCHEMA = "target_id bigint, url string, page_id bigint, fetched_at timestamp"
 RATE_SCHEMA = (
     "website string, period_start timestamp, n_attempts bigint, n_failed bigint, n_throttled bigint, "
     "failure_rate double"
@@ -32,11 +32,11 @@ def stream_first_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Let each product URL into ``first_visits/`` once per target, unless the visited cache holds it."""
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    table = AppendTable(ledger, "first_visits", "target_id bigint, url string, page_id bigint, fetched_at timestamp")
+    job = StreamJob(spark, "first_visits", output_dir, every)
+    table = AppendTable(job.ledger, "first_visits", VISIT_SCHEMA)
     pages = crawl.arrived(watch_table(spark, data_dir, "product_pages"))
     firsts = first_arrivals(pages.select(*crawl.CACHE_LINE, "page_id", "fetched_at"), crawl.CACHE_LINE)
-    apply_batches("first_visits", crawl.unvisited(firsts, load_visited(spark, data_dir)), ledger, table.append, every, large_state=True)
+    job.run(crawl.unvisited(firsts, load_visited(spark, data_dir)), table.append, large_state=True)
     return table.read()
 
 
@@ -44,8 +44,8 @@ def stream_fetch_error_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``error_rates/``: each website's failures and throttling per sliding hour, to notice a block."""
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    table = KeyedTable(ledger, "error_rates", RATE_SCHEMA, key=("website", "period_start"))
+    job = StreamJob(spark, "fetch_error_rates", output_dir, every)
+    table = KeyedTable(job.ledger, "error_rates", RATE_SCHEMA, key=("website", "period_start"))
     status = F.col("status")
     attempts = watch_table(spark, data_dir, "fetch_log").select("fetch_id", "website", "fetched_at", status)
     rates = (
@@ -58,7 +58,7 @@ def stream_fetch_error_rates(
         )
         .selectExpr("*", "window.start AS period_start", "n_failed / n_attempts AS failure_rate")
     )
-    apply_batches("fetch_error_rates", rates, ledger, table.upsert, every, large_state=True)
+    job.run(rates, table.upsert, large_state=True)
     return table.read()
 
 
@@ -70,9 +70,9 @@ def stream_link_page_match(
     Either side may come first or late, so both are logged as events. A batch pairs again only those links
     that share a URL with it and lie within an hour of it.
     """
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    log = AppendTable(ledger, "events", EVENT_SCHEMA)
-    pairs = KeyedTable(ledger, "link_pages", PAIR_SCHEMA, key=("page_id", "link_no"))
+    job = StreamJob(spark, "link_page_match", output_dir, every)
+    log = AppendTable(job.ledger, "events", EVENT_SCHEMA)
+    pairs = KeyedTable(job.ledger, "link_pages", PAIR_SCHEMA, key=("page_id", "link_no"))
 
     def pair_again(commit: str, batch: DataFrame) -> None:
         log.append(commit, batch)
@@ -82,13 +82,14 @@ def stream_link_page_match(
             return
         if pairs.exists():
             nearby = log.read().where(at.between(earliest - ANSWER_WAIT_MICROS, latest + ANSWER_WAIT_MICROS))
-            events = events.unionByName(join_back(nearby, events.select(crawl.VISIT).distinct(), crawl.VISIT, "left_semi"))
+            touched = events.select(crawl.VISIT).distinct()
+            events = events.unionByName(join_back(nearby, touched, crawl.VISIT, "left_semi"))
         pairs.upsert(commit, _answered_links(events).where(at <= latest))
 
     event = (*crawl.VISIT, F.unix_micros("fetched_at").alias("at"), "page_id")
     links = extraction.page_links(watch_table(spark, data_dir, "search_pages")).select(*event, "link_no")
     answers = crawl.arrived(watch_table(spark, data_dir, "product_pages")).select(*event)
-    apply_batches("link_page_match", links.unionByName(answers, allowMissingColumns=True), ledger, pair_again, every)
+    job.run(links.unionByName(answers, allowMissingColumns=True), pair_again)
     return pairs.read()
 
 

@@ -9,14 +9,16 @@ from pricelens.schema import RECORD_SCHEMA
 from pricelens.session import run_together
 from pricelens.sites import has_layout
 from pricelens.sources.deliveries import csv_folder
-from pricelens.sources.ledger import AppendTable, Ledger
-from pricelens.sources.scratch import materialize, output_folder
+from pricelens.sources.ledger import AppendTable
+from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import has_table, load_table, spread
-from pricelens.streaming.runner import FILES_PER_BATCH, apply_batches, watch_table
+from pricelens.streaming.runner import FILES_PER_BATCH, StreamJob, watch_table
 
 __all__ = ["stream_listing_files", "stream_page_extraction"]
 
 RAW_FOLDERS = ("website", "category")
+MALFORMED_SCHEMA = "file_id bigint, file_path string, line_no int, reason string, line string"
+UNUSABLE_PAGE_SCHEMA = "page_id bigint, website string, url string, fetched_at timestamp, status int, reason string"
 
 
 def stream_listing_files(
@@ -27,11 +29,9 @@ def stream_listing_files(
     ``data_dir`` is the watched folder of CSV files, or holds the ``listing_files`` table. A file must be
     complete when it appears there, so deliver it under another ending and rename it.
     """
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    raw = AppendTable(ledger, "raw", f"file_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
-    quarantine = AppendTable(
-        ledger, "quarantine", "file_id bigint, file_path string, line_no int, reason string, line string"
-    )
+    job = StreamJob(spark, "listing_files", output_dir, every)
+    raw = AppendTable(job.ledger, "raw", f"file_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
+    quarantine = AppendTable(job.ledger, "quarantine", MALFORMED_SCHEMA)
 
     def ingest(commit: str, files: DataFrame) -> None:
         lines = materialize(listing_files.split_lines(spread(files)))
@@ -45,7 +45,7 @@ def stream_listing_files(
         deliveries = watch_table(spark, data_dir, "listing_files")
     else:
         deliveries = csv_folder(spark, spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH), data_dir)
-    apply_batches("listing_files", deliveries, ledger, ingest, every)
+    job.run(deliveries, ingest)
     return raw.read()
 
 
@@ -56,11 +56,9 @@ def stream_page_extraction(
 
     A page that is delivered twice counts once, however far apart the deliveries are.
     """
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    raw = AppendTable(ledger, "raw", f"page_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
-    quarantine = AppendTable(
-        ledger, "quarantine", "page_id bigint, website string, url string, fetched_at timestamp, status int, reason string"
-    )
+    job = StreamJob(spark, "page_extraction", output_dir, every)
+    raw = AppendTable(job.ledger, "raw", f"page_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
+    quarantine = AppendTable(job.ledger, "quarantine", UNUSABLE_PAGE_SCHEMA)
     labels = load_table(spark, data_dir, "attribute_labels")
     reason = (
         F.when(~F.col("status").eqNullSafe(extraction.HTTP_OK), "not_200")
@@ -81,5 +79,5 @@ def stream_page_extraction(
             spark, lambda: append_listings(commit, pages), lambda: quarantine.append_new(commit, unusable, ["page_id"])
         )
 
-    apply_batches("page_extraction", watch_table(spark, data_dir, "product_pages"), ledger, extract, every)
+    job.run(watch_table(spark, data_dir, "product_pages"), extract)
     return raw.read()

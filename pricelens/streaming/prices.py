@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pricelens.operators import history, report
 from pricelens.operators.joins import join_back
 from pricelens.schema import MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
-from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
-from pricelens.sources.scratch import output_folder
-from pricelens.streaming.runner import apply_batches, watch_table
+from pricelens.sources.ledger import AppendTable, KeyedTable
+from pricelens.streaming.runner import StreamJob, watch_table
 
 __all__ = ["stream_price_trend", "stream_current_prices", "stream_record_low_alerts"]
 
@@ -27,9 +26,9 @@ def stream_price_trend(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``trend/``, the daily prices per category and website, rewriting only the days that a batch changes."""
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    trend = KeyedTable(ledger, "trend", TREND_SCHEMA, key=report.SHELF_DAY)
-    apply_batches("price_trend", report.daily_prices(watch_table(spark, data_dir, "price_history")), ledger, trend.upsert, every)
+    job = StreamJob(spark, "price_trend", output_dir, every)
+    trend = KeyedTable(job.ledger, "trend", TREND_SCHEMA, key=report.SHELF_DAY)
+    job.run(report.daily_prices(watch_table(spark, data_dir, "price_history")), trend.upsert)
     return trend.read()
 
 
@@ -37,8 +36,8 @@ def stream_current_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``current_prices/``, each product's latest price per website. A late offer never overwrites a newer one."""
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    table = KeyedTable(ledger, "current_prices", CURRENT_PRICE_SCHEMA, key=SERIES)
+    job = StreamJob(spark, "current_prices", output_dir, every)
+    table = KeyedTable(job.ledger, "current_prices", CURRENT_PRICE_SCHEMA, key=SERIES)
     newest_then_cheapest = F.struct((-F.unix_date("scraping_date")).alias("age"), "price", "offer_id", "promotion")
     current = watch_table(spark, data_dir, "price_history").groupBy(model_first(SERIES)).agg(
         F.min(newest_then_cheapest).alias("offer"),
@@ -47,7 +46,7 @@ def stream_current_prices(
         F.min("price").alias("lowest_price"),
         F.count("*").alias("n_offers"),
     )
-    apply_batches("current_prices", current.select("*", "offer.*"), ledger, table.upsert, every, large_state=True)
+    job.run(current.select("*", "offer.*"), table.upsert, large_state=True)
     return table.read()
 
 
@@ -59,9 +58,9 @@ def stream_record_low_alerts(
     A late offer can raise, change or withdraw alerts, so the series that a batch touches are judged
     both with and without it, and only the differences are written.
     """
-    ledger = Ledger(spark, output_folder(spark, output_dir))
-    day_prices = AppendTable(ledger, "day_prices", f"{SERIES_SCHEMA}, scraping_date date, price {MONEY}")
-    alerts = KeyedTable(ledger, "alerts", ALERT_SCHEMA, key=OFFER_KEY)
+    job = StreamJob(spark, "record_low_alerts", output_dir, every)
+    day_prices = AppendTable(job.ledger, "day_prices", f"{SERIES_SCHEMA}, scraping_date date, price {MONEY}")
+    alerts = KeyedTable(job.ledger, "alerts", ALERT_SCHEMA, key=OFFER_KEY)
 
     def revise(commit: str, offers: DataFrame) -> None:
         day_prices.append(commit, history.day_prices(offers))
@@ -71,7 +70,7 @@ def stream_record_low_alerts(
             known = join_back(known, arrived.select(*SERIES).distinct(), SERIES, "left_semi")
         alerts.upsert(commit, _alert_changes(known, arrived))
 
-    apply_batches("record_low_alerts", history.priced(watch_table(spark, data_dir, "price_history")), ledger, revise, every)
+    job.run(history.priced(watch_table(spark, data_dir, "price_history")), revise)
     return alerts.read()
 
 

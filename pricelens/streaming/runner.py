@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import Ledger
-from pricelens.sources.scratch import short_lived_scratch
-from pricelens.sources.tables import load_table, table_path
+from pricelens.sources.scratch import output_folder, short_lived_scratch
+from pricelens.sources.tables import InputError, load_table, table_path
 
 # A backlog is worked off in batches of at most this many files, so a failure loses little work.
 FILES_PER_BATCH = 10_000
@@ -59,44 +59,44 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
-            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
-def apply_batches(
-    name: str,
-    stream: DataFrame,
-    ledger: Ledger,
-    apply: Callable[[str, DataFrame], None],
-    every: str | None = None,
-    large_state: bool = False,
-) -> None:
-    """Call ``apply(commit, rows)`` for the new and changed rows of each micro-batch.
-
-    A batch is one commit under the batch's number. If Spark repeats a batch after a stop, the ledger
-    shows whether it has to be applied again. With ``large_state``, the stream's state is kept off the heap.
-    """
-
-    def commit_batch(rows: DataFrame, number: int) -> None:
-        if number < ledger.next_number():
-            # Stateful operators save their state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        with short_lived_scratch(), ledger.commit(number) as commit:
-            apply(commit, rows)
-
-    checkpoint = f"{ledger.root}/_checkpoint/{name}"
-    if ledger.next_number() and not Location(ledger.spark, checkpoint).exists():
-        raise ValueError(f"{ledger.root} holds another job's tables; a stream needs an output folder of its own.")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    with _state_on_disk(ledger.spark) if large_state else nullcontext():
-        query = writer.foreachBatch(commit_batch).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+class StreamJob:
+    """One stream with its output folder, which holds its checkpoint and the ledger of its tables."""
+
+    def __init__(self, spark: SparkSession, name: str, output_dir: str | None, every: str | None):
+        self.ledger = Ledger(spark, output_folder(spark, output_dir))
+        self._checkpoint = f"{self.ledger.root}/_checkpoint/{name}"
+        self._trigger = {"processingTime": every} if every else {"availableNow": True}
+        if self.ledger.next_number() and not Location(spark, self._checkpoint).exists():
+            raise InputError(f"{self.ledger.root} holds another job's tables; a stream needs a folder of its own.")
+
+    def run(self, stream: DataFrame, apply: Callable[[str, DataFrame], None], large_state: bool = False) -> None:
+        """Call ``apply(commit, rows)`` for the new and changed rows of each micro-batch.
+
+        A batch is one commit under the batch's number. If Spark repeats a batch after a stop, the ledger
+        shows whether it has to be applied again. With ``large_state``, state is kept off the heap.
+        """
+
+        def commit_batch(rows: DataFrame, number: int) -> None:
+            if number < self.ledger.next_number():
+                # Stateful operators save their state only when the batch is computed.
+                rows.write.format("noop").mode("append").save()
+                return
+            with short_lived_scratch(), self.ledger.commit(number) as commit:
+                apply(commit, rows)
+
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", self._checkpoint)
+        with _state_on_disk(self.ledger.spark) if large_state else nullcontext():
+            query = writer.trigger(**self._trigger).foreachBatch(commit_batch).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

@@ -52,7 +52,8 @@ def raw_listings(rng, n):
         "brand": ["Acmo"] * 6 + ["ACMO", " acmo\xa0", "Élan", " ", "N/A", "none", None],
         "model": ["Zed 1"] * 4 + ["Acmo Zed 1, Grey", "acmoZed 1", "ÉLAN 2 (2024) with Touch screen", "Acmo", "nan"]
         + ['Zed "1"\r\nnew ', None],
-        "processor": ["Kern X1"] * 4 + ["2.4 GHz Kern X1 CPU", '"Kern: X1".', "Kern X1 (a\nb) (c)", "ab, Kern X1", "CPU"]
+        "processor": ["Kern X1"] * 4
+        + ["2.4 GHz Kern X1 CPU", '"Kern: X1".', "Kern X1 (a\nb) (c)", "ab, Kern X1", "CPU"]
         + ["13900K", "NULL", None],
         "ram": sizes,
         "storage": ["128 GB"] * 9 + sizes,
@@ -82,7 +83,8 @@ def offers(rng, n):
         "promotion": ["discount", "no discount", "no discount", "Discount"],
     }
     archive = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(n)]
-    one_price = [{"category": "cables", "website": website, "price": "0.10"} for website in ("site_a",) * 3 + ("site_b",)]
+    sellers = ["site_a"] * 3 + ["site_b"]
+    one_price = [{"category": "cables", "website": website, "price": "0.10"} for website in sellers]
     return archive + one_price
 
 
@@ -107,7 +109,7 @@ def _targets(rng):
             "target_id": target_id,
             "website": WEBSITES[target_id % 4],
             "category": CATEGORIES[target_id % 3],
-            "url": rng.choice(["https://s.example/?a&page=1&x&page=12", "https://s.example/?a&page=0", "https://s.example"]),
+            "url": "https://s.example" + rng.choice(["/?a&page=1&x&page=12", "/?a&page=0", ""]),
             "first_page": rng.choice([0, 1]),
             "max_pages": rng.choice([-1, 0, 2, 3, 4, 5, 5, 5, 5]),
         }
@@ -154,7 +156,8 @@ def _page(rng, body):
 
 
 def _search_pages(rng, targets):
-    titles = ["Acmo Zed 15 (Blue)", " Élan&nbsp;Été 5 <b>Pro</b> x", "Acmo 15-fq Zed 5 Laptop", "Acmo 105", "A\nB C D", ""]
+    titles = ["Acmo Zed 15 (Blue)", " Élan&nbsp;Été 5 <b>Pro</b> x", "Acmo 15-fq Zed 5 Laptop"]
+    titles += ["Acmo 105", "A\nB C D", ""]
     bullets = ["8 GB RAM | 128 GB ROM", "RAM|64GB ROM", "4&nbsp;GB RAM | ROM RAM | 1 TB ROM", "Kern Processor ", "16GB"]
     bullets += ["Processor: Kern", " 8 GB", "512 GB SSD", "1 TB SSD", ""]
 
@@ -163,9 +166,10 @@ def _search_pages(rng, targets):
         return _element(rng, rng.choice(["a"] * 6 + ["span"]), "item-link", "item", href)
 
     def card():
+        features = rng.sample(bullets, rng.randint(0, 6))
         parts = [
             _element(rng, "div", "card-title", rng.choice(titles)),
-            _element(rng, "ul", "features", "".join(f"<li>{text}</li>" for text in rng.sample(bullets, rng.randint(0, 6)))),
+            _element(rng, "ul", "features", "".join(f"<li>{text}</li>" for text in features)),
             _element(rng, "div", "price", rng.choice([" &#8377;9,999\n", "₹5,000", ""])),
             _element(rng, "div", "old-price", "₹1"),
             "<ul><li>Top pick</li></ul><img src='x'>",
@@ -173,23 +177,28 @@ def _search_pages(rng, targets):
         return _element(rng, "div", "card", "".join(rng.sample(parts, rng.choice([4, 5, 5, 5]))))
 
     def results():
-        return _element(rng, "div", "results", "".join(f"<div>{link()}{card()}</div>" for _ in range(rng.randint(0, 4))))
+        items = [f"<div>{link()}{card()}</div>" for _ in range(rng.randint(0, 4))]
+        return _element(rng, "div", "results", "".join(items))
 
-    return [
-        _fetch(rng, target) | {"page_no": rng.randint(0, 4), "html": _page(rng, link() + results() + results() + card())}
-        for target in rng.choices(targets, k=600)
-    ]
+    def page(target):
+        misfiled = {"website": rng.choice(WEBSITES)} if rng.random() < 0.1 else {}
+        body = link() + results() + results() + card()
+        return _fetch(rng, target) | misfiled | {"page_no": rng.randint(0, 4), "html": _page(rng, body)}
+
+    return [page(target) for target in rng.choices(targets, k=600)]
 
 
 def _product_pages(rng, targets):
-    labels = ["Brand", "Marke", "Model", " Mod&egrave;le\xa0", "model", "Series", "Processor", "Memory (RAM)", "Hard Drive"]
-    labels += ["Internal Storage", ""]
+    labels = ["Brand", "Marke", "Model", " Mod&egrave;le\xa0", "model", "Series", "Processor", "Memory (RAM)"]
+    labels += ["Hard Drive", "Internal Storage", ""]
     texts = ["Acmo", " <b>Zed</b> <!-- x -->1 ", "8 GB", "16 GB", "a &lt; b,\r\n&quot;c&quot;", "", "N/A"]
 
     def entry():
         label, text = rng.choice(labels), rng.choice(texts)
-        pair = rng.choice([f"<dt>{label}</dt><dd>{text}</dd>"] * 5 + [f"<dd>{text}</dd><dd>x</dd><dt>{label}</dt>", "<dt>Brand</dt>"])
-        cells = rng.choice([f"<div>{label}</div> <div><div>{text}</div></div>"] * 5 + [f"<i>{label}</i>", "<i>Brand</i><br><i>x</i>"])
+        odd_pairs = [f"<dd>{text}</dd><dd>x</dd><dt>{label}</dt>", "<dt>Brand</dt>"]
+        pair = rng.choice([f"<dt>{label}</dt><dd>{text}</dd>"] * 5 + odd_pairs)
+        odd_cells = [f"<i>{label}</i>", "<i>Brand</i><br><i>x</i>"]
+        cells = rng.choice([f"<div>{label}</div> <div><div>{text}</div></div>"] * 5 + odd_cells)
         return _element(rng, "dl", "attr", pair) + _element(rng, "div", "spec-row", cells)
 
     def amount(css):
@@ -198,7 +207,8 @@ def _product_pages(rng, targets):
     def body():
         lines = "".join(f"<li>{amount('amount')}</li>" for _ in range(rng.randint(0, 4)))
         table = _element(rng, "div", "specs", "".join(entry() for _ in range(rng.randint(0, 20))))
-        return amount("price") + amount("price") + amount("promo") + _element(rng, "ul", "prices", lines) + table + entry()
+        buy_box = amount("price") + amount("price") + amount("promo")
+        return buy_box + _element(rng, "ul", "prices", lines) + table + entry()
 
     return [
         _fetch(rng, target) | {"url": _url(rng, target), "html": _page(rng, body())}

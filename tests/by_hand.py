@@ -97,7 +97,8 @@ def product_links(data_dir):
     for page, root in _answered(data_dir, "search_pages", "site_a", "site_c"):
         hrefs = [(link.attributes.get("href") or "").strip() for link in root.inside_first("results", "item-link", "a")]
         prefix = "https://www.site-c.example" if page["website"] == "site_c" else ""
-        links += [page | {"link_no": number, "url": prefix + href} for number, href in enumerate(filter(None, hrefs), 1)]
+        for number, href in enumerate(filter(None, hrefs), 1):
+            links.append(page | {"link_no": number, "url": prefix + href})
     return links
 
 
@@ -212,7 +213,8 @@ def stream_page_extraction(data_dir):
 
 def page_offer_changes(data_dir):
     changes = []
-    for pages in grouped([page for page in stream_page_extraction(data_dir) if page["price"]], "website", "url").values():
+    priced = [page for page in stream_page_extraction(data_dir) if page["price"]]
+    for pages in grouped(priced, "website", "url").values():
         pages.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
         changes += [
             page | {f"previous_{name}": value for name, value in before.items()}

@@ -22,7 +22,8 @@ from tests.tables import Tables, day, read_rows
 
 
 def with_weeks(offers):
-    return [offer | {"week_start": offer["scraping_date"] - timedelta(offer["scraping_date"].weekday())} for offer in offers]
+    dated = ((offer, offer["scraping_date"]) for offer in offers)
+    return [offer | {"week_start": date - timedelta(date.weekday())} for offer, date in dated]
 
 
 def metrics(folder):
@@ -69,7 +70,8 @@ def test_repeats_and_order_leave_a_large_product_count_unchanged(spark, tmp_path
 def assert_frequent_values_hold(spark, data_dir):
     listings = read_rows(data_dir, "raw_listings")
     true = Counter((name, listing[name]) for listing in listings for name in ATTRIBUTES if listing[name] is not None)
-    found = {(row["field_name"], row["field_value"]): row["n_rows"] for row in rows(fields.approx_frequent_values(spark, data_dir))}
+    result = rows(fields.approx_frequent_values(spark, data_dir))
+    found = {(row["field_name"], row["field_value"]): row["n_rows"] for row in result}
     assert {value for value, n in true.items() if n >= 0.002 * len(listings)} <= found.keys()
     for value, n in found.items():
         assert true[value] >= 0.001 * len(listings) and abs(n - true[value]) <= math.ceil(0.0005 * len(listings))
@@ -99,8 +101,10 @@ def test_the_screened_frontier_is_nearly_all_of_the_true_one(spark, on_all_table
 def test_bootstrap_bands_agree_with_plain_resampling(spark, tables, monkeypatch, prices_per_shard):
     monkeypatch.setattr(bootstrap, "PRICES_PER_SHARD", prices_per_shard)
     rng = np.random.default_rng(4)
-    days = [[7], [3] * 7, [1, 9], [1, 2, 3, 50], [*range(100, 160), 100_000], [10] * 300 + [20] * 90 + [35] * 40 + [99] * 9]
-    tables.add("price_history", *[{"scraping_date": day(at), "price": price} for at, each in enumerate(days) for price in each])
+    few_prices = [10] * 300 + [20] * 90 + [35] * 40 + [99] * 9
+    days = [[7], [3] * 7, [1, 9], [1, 2, 3, 50], [*range(100, 160), 100_000], few_prices]
+    for at, prices in enumerate(days):
+        tables.add("price_history", *[{"scraping_date": day(at), "price": price} for price in prices])
     columns = ("scraping_date", "n", "mean_price", "ci_low", "ci_high")
     bands = values(report.bootstrap_trend_bands(spark, tables.dir), *columns)
     for prices, (_, n, mean_price, low, high) in zip(days, bands, strict=True):
@@ -120,7 +124,8 @@ def misspelt_dir(tmp_path_factory):
             at = rng.randint(0, len(model))
             model = model[:at] + rng.choice(["", "a", "é", "2"]) + model[at + rng.randint(0, 1) :]
             models += [model] * rng.randint(1, 3)
-    offers = [{"model": model, "brand": rng.choice(["acmo"] * 5 + ["qzv"])} for model in [*models, "aaa", "aaaa", "nan"]]
+    models += ["aaa", "aaaa", "nan"]
+    offers = [{"model": model, "brand": rng.choice(["acmo"] * 5 + ["qzv"])} for model in models]
     return Tables(tmp_path_factory.mktemp("misspelt")).add("price_history", *offers).dir
 
 
@@ -138,7 +143,8 @@ def test_similar_names_are_all_pairs_above_the_threshold(spark, on_all_tables, m
             for first, second in combinations(sorted(grams), 2):
                 similarity = Fraction(len(grams[first] & grams[second]), len(grams[first] | grams[second]))
                 if similarity >= Fraction(3, 5):
-                    expected.append(brand | {"first_model": first, "second_model": second, "similarity": float(similarity)})
+                    pair = {"first_model": first, "second_model": second, "similarity": float(similarity)}
+                    expected.append(brand | pair)
         assert_same(catalogue.similar_model_names(spark, data_dir), expected)
 
     on_all_tables(check, misspelt_dir)
@@ -218,12 +224,14 @@ def test_fair_prices_beat_the_category_median_on_later_offers(spark, sample_dir,
     training = grouped([offer for offer in offers if offer["scraping_date"] <= as_of], "category")
     medians = {category: float(median(offer["price"] for offer in group)) for (category,), group in training.items()}
     scored = rows(estimates.fair_price_model(spark, sample_dir, out))
-    assert {row["offer_id"] for row in scored} == {offer["offer_id"] for offer in offers if offer["scraping_date"] > as_of}
+    later = [offer["offer_id"] for offer in offers if offer["scraping_date"] > as_of]
+    assert sorted(row["offer_id"] for row in scored) == sorted(later)
     error = median(abs(math.log(row["predicted_price"] / row["price"])) for row in scored)
     baseline = median(abs(math.log(medians[row["category"]] / row["price"])) for row in scored)
     assert error <= 0.6 * baseline
     (reported,) = metrics(out / "fair_price_errors")
-    assert [float(reported["model_error"]), float(reported["baseline_error"])] == pytest.approx([error, baseline], rel=0.02)
+    assert float(reported["model_error"]) == pytest.approx(error, rel=0.02)
+    assert float(reported["baseline_error"]) == pytest.approx(baseline, rel=0.02)
 
 
 def test_fair_prices_need_training_rows_but_not_familiar_ones(spark, tables):
@@ -248,7 +256,8 @@ def test_the_forecast_keeps_up_with_last_weeks_mean(spark, sample_dir, out):
 
 
 def test_the_forecast_never_sees_its_week(spark, tables):
-    tables.add("price_history", {"price": 50}, {"scraping_date": day(7), "price": 900}, {"scraping_date": day(1), "website": "new"})
+    last_week = [{"scraping_date": day(7), "price": 900}, {"scraping_date": day(1), "website": "new"}]
+    tables.add("price_history", {"price": 50}, *last_week)
     expected = [(day(ahead), 900 if ahead == 7 else None, 50) for ahead in range(1, 8)]
     forecast = estimates.price_trend_forecast(spark, tables.dir)
     assert values(forecast, "scraping_date", "actual_price", "forecast_price") == expected
@@ -258,7 +267,8 @@ def test_learned_ram_sizes_beat_the_mode(spark, sample_dir, out):
     listings = {listing["listing_id"]: listing for listing in read_rows(sample_dir, "raw_listings")}
     result = [listings[row["listing_id"]] | row for row in rows(catalogue.ram_size_model(spark, sample_dir, out))]
     labelled = [row for row in result if row["ram_gb"] is not None]
-    assert len(result) == len(listings) and {row["predicted_gb"] for row in result} <= {row["ram_gb"] for row in labelled}
+    assert len(result) == len(listings)
+    assert {row["predicted_gb"] for row in result} <= {row["ram_gb"] for row in labelled}
     by_model = mean(row["predicted_gb"] == row["ram_gb"] for row in labelled)
     by_mode = sum(max(map(len, grouped(shelf, "ram_gb").values())) for shelf in grouped(labelled, *SHELF).values())
     assert by_model >= by_mode / len(labelled) + 0.2
@@ -269,9 +279,11 @@ def test_learned_ram_sizes_beat_the_mode(spark, sample_dir, out):
 def test_learned_categories_mostly_agree_with_the_stored_ones(spark, sample_dir, out):
     result = rows(catalogue.category_classifier(spark, sample_dir, out))
     assert all(row["is_suspect"] == (row["predicted_category"] != row["category"]) for row in result)
-    agreement = {name: mean(not row["is_suspect"] for row in group) for (name,), group in grouped(result, "category").items()}
+    categories = grouped(result, "category").items()
+    agreement = {name: mean(not row["is_suspect"] for row in group) for (name,), group in categories}
     assert len(result) == len(read_rows(sample_dir, "raw_listings")) and min(agreement.values()) >= 0.88
-    assert {row["category"]: float(row["agreement"]) for row in metrics(out / "category_agreement")} == pytest.approx(agreement)
+    reported = {row["category"]: float(row["agreement"]) for row in metrics(out / "category_agreement")}
+    assert reported == pytest.approx(agreement)
 
 
 def test_neither_a_listing_nor_its_copies_vouch_for_its_category(spark, tables):
@@ -309,7 +321,8 @@ def test_reworded_listings_of_a_made_up_catalogue_find_their_products(spark, tab
         truth.append(product)
         listings.append({name: rng.choice(options) for name, options in wordings.items()})
     tables.add("raw_listings", *listings, {"model": "N/A"})
-    *found, nameless = values(catalogue.cross_site_product_matching(spark, tables.dir), "listing_id", "product_id", "match_kind")
+    matched = catalogue.cross_site_product_matching(spark, tables.dir)
+    *found, nameless = values(matched, "listing_id", "product_id", "match_kind")
     products_of = defaultdict(Counter)
     for product, (_, product_id, _) in zip(truth, found, strict=True):
         products_of[product_id][product] += 1

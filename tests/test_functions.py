@@ -26,7 +26,9 @@ def evaluate(spark, function, inputs, *types):
     table = pa.table({f"c{at}": pa.array(column, kind) for at, (column, kind) in enumerate(zip(arguments, types))})
     frame = spark.createDataFrame(table).coalesce(1)
     result = function(*map(F.col, frame.columns))
-    return [row[0] for row in frame.select(F.struct(*result.values()) if isinstance(result, dict) else result).collect()]
+    if isinstance(result, dict):
+        result = F.struct(*result.values())
+    return [row[0] for row in frame.select(result).collect()]
 
 
 def check(spark, function, cases, *types):
@@ -54,7 +56,8 @@ def test_prices_convert_by_the_first_currency_token(spark):
 
 
 def test_unreadable_prices_are_null(spark):
-    unreadable = ["Rs.1,299.00", "US $10.00 to US $20.00", "See price", ".", " ", "", None, "1.#IND", "٣", "1" + "0" * 12]
+    unreadable = ["Rs.1,299.00", "US $10.00 to US $20.00", "1" + "0" * 12]
+    unreadable += ["See price", ".", " ", "", None, "1.#IND", "٣"]
     check(spark, prices.usd_price, dict.fromkeys(unreadable))
     check(spark, prices.has_amount, dict.fromkeys(unreadable, False))
 
@@ -112,8 +115,10 @@ def test_processors_lose_speeds_notes_and_filler_words(spark):
 
 
 def test_sizes_are_read_only_in_gigabytes(spark):
-    readable = {"8 GB": 8, "Up to 16 GB": 16, "16GB": 16, "\xa01.5\xa0GB ": 1.5, "+.5e1": 5, "1 GB2": 12, "1e-999999": 0}
-    unreadable = ["8 gb", "12 GB DDR5", "1 TB", "8d", "Infinity", "NaN", "1_000", "1e9", "1000000000 GB", "GB", "", None]
+    readable = {"8 GB": 8, "Up to 16 GB": 16, "16GB": 16, "\xa01.5\xa0GB ": 1.5}
+    readable |= {"+.5e1": 5, "1 GB2": 12, "1e-999999": 0}
+    unreadable = ["8 gb", "12 GB DDR5", "1 TB", "GB", "", None]
+    unreadable += ["8d", "Infinity", "NaN", "1_000", "1e9", "1000000000 GB"]
     check(spark, specs.gigabytes, readable | dict.fromkeys(unreadable))
 
 
@@ -123,11 +128,13 @@ def test_stated_sizes_cover_other_spellings(spark):
 
 
 def test_only_exact_markers_are_missing(spark):
-    check(spark, text.null_if_missing, dict.fromkeys(text.MISSING_MARKERS) | {kept: kept for kept in (" NA ", "none", " ")})
+    kept = {value: value for value in (" NA ", "none", " ")}
+    check(spark, text.null_if_missing, dict.fromkeys(text.MISSING_MARKERS) | kept)
 
 
 def test_only_real_iso_dates_are_dates(spark):
-    wrong = ["2025-02-30", "2025-1-06", "2025-01-06\n", " 2025-01-06", "2025-01-06T00", "06/01/2025", "0000-01-01", None]
+    wrong = ["2025-02-30", "0000-01-01", None]
+    wrong += ["2025-1-06", "2025-01-06\n", " 2025-01-06", "2025-01-06T00", "06/01/2025"]
     check(spark, dates.strict_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(wrong))
 
 

@@ -38,7 +38,8 @@ def test_work_in_pieces_equals_one_window_per_group(steps, stretch_length):
         }
     )
     how = (value, ["key"], ["step"], F.floor(F.col("step") / stretch_length))
-    assert_same(sequences.with_last_known(sequences.with_previous(steps, "previous", *how), "known", *how), rows(expected))
+    in_pieces = sequences.with_last_known(sequences.with_previous(steps, "previous", *how), "known", *how)
+    assert_same(in_pieces, rows(expected))
 
 
 def test_deliveries_cover_all_ids_once(spark):
@@ -58,7 +59,8 @@ def test_quantiles_and_moments_are_exact_for_extreme_prices(spark):
     prices = [(name, Decimal(cents) / 100) for name, group in groups.items() for cents in group]
     counts = tallies.tally(spark.createDataFrame(prices, "name string, price decimal(14,2)"), ["name"])
     for row in rows(tallies.quantiles(counts, ["name"], "price", tallies.QUARTILES)):
-        assert [row[name] * 100 for name in tallies.QUARTILES] == list(np.quantile(groups[row["name"]], [0.25, 0.5, 0.75]))
+        expected = np.quantile(groups[row["name"]], [0.25, 0.5, 0.75])
+        assert [row[name] * 100 for name in tallies.QUARTILES] == list(expected)
     for name, deviation in values(tallies.price_moments(counts, ["name"]), "name", "std_price"):
         centred = np.array(groups[name]) - min(groups[name])
         assert deviation == (None if name == "single" else pytest.approx(centred.std(ddof=1) / 100, rel=1e-12))
@@ -84,7 +86,8 @@ def test_aggregated_cleaning_equals_its_formulation_with_windows(spark, awkward_
     shelf = Window.partitionBy(*SHELF)
     modes = {f"{size}_mode": F.mode(gigabytes(F.col(size)), True).over(shelf) for size in ("ram", "storage")}
     screened = listings.withColumns(modes).withColumn("reason", cleaning.rejection_reason())
-    cheapest = sequences.top_per(cleaning.accepted(screened, "listing_id"), OFFER_KEY, ("price", "listing_id"), 1, "place")
+    offers = cleaning.accepted(screened, "listing_id")
+    cheapest = sequences.top_per(offers, OFFER_KEY, ("price", "listing_id"), 1, "place")
     assert_same(cleaning.clean(listings.orderBy(F.desc("listing_id"))), rows(cheapest))
 
 

@@ -180,7 +180,8 @@ def test_the_cache_can_be_a_folder_per_target_and_cleared_targets_vanish(spark,
     cache = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c\nd")], "target_id bigint, url string")
     for kept, lines in ((cache, {"from_target=2": "2 c\\nd\n"}), (cache.where("target_id = 1"), {})):
         visited_cache.write_cache(kept, str(out), targets_per_folder=1)
-        assert {path.parent.name: path.read_text() for path in out.rglob("*.txt")} == lines | {"from_target=1": "1 a\n1 b\n"}
+        written = {path.parent.name: path.read_text() for path in out.rglob("*.txt")}
+        assert written == lines | {"from_target=1": "1 a\n1 b\n"}
 
 
 def test_a_stopped_merge_leaves_the_archive_readable_and_a_repeat_changes_nothing(spark, tables, out):
@@ -219,7 +220,8 @@ def test_a_keyed_table_follows_upserts_and_removals_through_snapshots(spark, out
     ledger, expected = Ledger(spark, str(out)), {}
     table = KeyedTable(ledger, "table", "id int, step int", key=["id"], changes_per_snapshot=2)
     for step in range(5):
-        changes = spark.range(step, step + 3, numPartitions=1).selectExpr("id", f"{step} AS step", f"(id + {step}) % 4 = 0 AS is_removed")
+        ids = spark.range(step, step + 3, numPartitions=1)
+        changes = ids.selectExpr("id", f"{step} AS step", f"(id + {step}) % 4 = 0 AS is_removed")
         with ledger.commit() as commit:
             table.upsert(commit, changes)
         expected |= {row["id"]: row for row in rows(changes)}

@@ -10,7 +10,7 @@ from pricelens.jobs import all_jobs
 from pricelens.operators import cleaning
 from pricelens.operators.joins import join_back
 from pricelens.sources import tables as input_tables
-from tests.compare import assert_matches_statement
+from tests.compare import assert_matches_statement, assert_same, rows, values
 
 JOBS = all_jobs()
 
@@ -45,18 +45,19 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(spark, as_if_large, plan_of):
-    rows = spark.range(300_000, numPartitions=16).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
-    rows = rows.withColumn("payload", F.md5(F.col("id").cast("string")))
-    small_thresholds = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_thresholds):
-        joined = join_back(rows, rows.groupBy("key").count(), ["key"], "left")
-        assert joined.toArrow().num_rows == 300_000
-        assert "skew=true" in plan_of(joined)
+def test_a_hot_key_is_dealt_out_when_the_summary_is_too_large_to_broadcast(spark, as_if_large):
+    keyed = spark.range(300_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_back(keyed, keyed.groupBy("key").agg(F.max("id").alias("last_id")), ["key"])
+        per_task = values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == 300_000 and max(per_task) < 2.5 * 300_000 / 32
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_leaves_a_join_unchanged(spark, as_if_large, how):
+    keyed = spark.range(9000).withColumn("key", F.expr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END"))
+    lookup = spark.range(500).selectExpr("nullif(id DIV 2, 7) AS key", "id AS value")
+    assert_same(join_back(keyed, lookup, ["key"], how), rows(keyed.join(lookup, "key", how)))
 
 
 @pytest.mark.parametrize("name", ["clean_listings", "price_outliers", "best_value_offers", "scrape_resume_runs"])

@@ -14,6 +14,7 @@ from pricelens.jobs import all_jobs
 from pricelens.plans.files import append_raw_listings
 from pricelens.session import run_together
 from pricelens.sources.ledger import Ledger
+from pricelens.sources.tables import InputError
 from pricelens.streaming.cleaning import CleanedTable, stream_clean_listings
 from pricelens.streaming.listings import stream_listing_files
 from pricelens.streaming.prices import stream_price_trend, stream_record_low_alerts
@@ -123,5 +124,5 @@ def test_a_stream_refuses_the_folder_of_another_job(spark, tables, tmp_path):
     tables.add("raw_listings", {}).add("price_history", {})
     for other in (append_raw_listings, stream_record_low_alerts):
         other(spark, tables.dir, tmp_path / other.__name__)
-        with pytest.raises(ValueError, match="folder of its own"):
+        with pytest.raises(InputError, match="folder of its own"):
             stream_price_trend(spark, tables.dir, tmp_path / other.__name__)
