@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pricelens import jobs
 from pricelens.plans.scraping import ScrapeError
 from pricelens.session import build_session
-from pricelens.sources.formats import PARQUET
+from pricelens.sources.editions import publish
 from pricelens.sources.tables import InputError
 
 
@@ -28,7 +28,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(f"{given.job}: {problem}", file=sys.stderr)
         return 1
     if given.output_dir and "output_dir" not in options:
-        result = PARQUET.publish(result, f"{given.output_dir}/{given.job}")
+        result = publish(result, f"{given.output_dir}/{given.job}")
     if given.show:
         result.show(given.show, truncate=40)
     return 0

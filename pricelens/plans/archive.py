@@ -10,10 +10,10 @@ from pricelens.operators.report import money_as_double
 from pricelens.operators.sequences import split_by_id
 from pricelens.schema import CLEANED_SCHEMA, MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA
 from pricelens.session import run_together
-from pricelens.sources.formats import PARQUET
+from pricelens.sources.editions import publish
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_table
+from pricelens.sources.stages import load_listings, load_offers
 
 __all__ = ["price_history_compact", "price_history_upsert", "price_periods"]
 
@@ -25,9 +25,9 @@ PERIOD_SCHEMA = (
 
 def price_history_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the overlapping exports to ``compacted/``, keeping the cheapest offer per product, website and day."""
-    compacted = history.day_offers(load_table(spark, data_dir, "price_history"))
+    compacted = history.day_offers(load_offers(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/compacted"
-    return money_as_double(PARQUET.publish(compacted, path, folders=["category"]))
+    return money_as_double(publish(compacted, path, folders=["category"]))
 
 
 def price_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def price_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
     A new archive starts from the price history. Offers with an unreadable date go to ``bad_dates/``.
     """
-    listings, exports = load_table(spark, data_dir, "raw_listings"), load_table(spark, data_dir, "price_history")
+    listings, exports = load_listings(spark, data_dir), load_offers(spark, data_dir)
     archive = PriceArchive(spark, output_folder(spark, output_dir))
     offers, _ = run_together(spark, lambda: materialize(cleaning.clean(listings)), lambda: archive.start_from(exports))
     return money_as_double(archive.merge(offers))
@@ -47,7 +47,7 @@ def price_periods(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The price history is merged in several deliveries, in the order in which it was appended.
     """
     table = PeriodTable(spark, output_folder(spark, output_dir))
-    for delivery in split_by_id(load_table(spark, data_dir, "price_history"), "offer_id", deliveries):
+    for delivery in split_by_id(load_offers(spark, data_dir), "offer_id", deliveries):
         table.merge(delivery)
     return money_as_double(table.read())
 

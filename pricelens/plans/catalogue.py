@@ -10,9 +10,10 @@ from pricelens.models import attributes, matching
 from pricelens.operators import spellings
 from pricelens.plans.estimates import write_metrics
 from pricelens.schema import MODEL_NAME
-from pricelens.sources.formats import PARQUET
+from pricelens.sources.editions import publish
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.stages import load_listings, load_offers
+from pricelens.sources.tables import spread
 
 __all__ = [
     "similar_model_names",
@@ -39,7 +40,7 @@ def model_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_site_product_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give raw listings of the same product one id across websites, despite other wording, slips and gaps."""
-    return matching.match_products(load_spread(spark, data_dir, "raw_listings"))
+    return matching.match_products(spread(load_listings(spark, data_dir)))
 
 
 def ram_size_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,9 +48,9 @@ def ram_size_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``ram_predictions/``, and the accuracy of the model and of the mode to ``ram_accuracy/``.
     """
-    listings, folder = load_spread(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
-    predictions = PARQUET.publish(attributes.predict_ram(listings), f"{folder}/ram_predictions")
-    accuracy = attributes.ram_accuracy(predictions, load_table(spark, data_dir, "raw_listings"))
+    listings, folder = spread(load_listings(spark, data_dir)), output_folder(spark, output_dir)
+    predictions = publish(attributes.predict_ram(listings), f"{folder}/ram_predictions")
+    accuracy = attributes.ram_accuracy(predictions, load_listings(spark, data_dir))
     write_metrics(accuracy, f"{folder}/ram_accuracy")
     return predictions
 
@@ -59,12 +60,12 @@ def category_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
 
     Writes ``category_predictions/``, and the agreement per category to ``category_agreement/``.
     """
-    listings, folder = load_spread(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
-    predictions = PARQUET.publish(attributes.predict_category(listings), f"{folder}/category_predictions")
+    listings, folder = spread(load_listings(spark, data_dir)), output_folder(spark, output_dir)
+    predictions = publish(attributes.predict_category(listings), f"{folder}/category_predictions")
     write_metrics(attributes.category_agreement(predictions), f"{folder}/category_agreement")
     return predictions
 
 
 def _model_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    named = load_table(spark, data_dir, "price_history").where(names_a_model(F.col("model")))
+    named = load_offers(spark, data_dir).where(names_a_model(F.col("model")))
     return named.groupBy(*MODEL_NAME).agg(F.count("*").alias("n_offers"))

@@ -1,4 +1,4 @@
-"""The cleaning stage. It writes ``cleaned/`` and ``quarantine/``, and a rerun replaces both."""
+"""The cleaning stage. It writes ``cleaned/`` and ``quarantine/listings/``, and a rerun replaces both."""
 
 from collections.abc import Sequence
 
@@ -10,9 +10,10 @@ from pricelens.operators.report import money_as_double
 from pricelens.schema import OFFER_KEY, RECORD
 from pricelens.session import run_together
 from pricelens.sources.deliveries import load_listing_files
-from pricelens.sources.formats import CSV, PARQUET
+from pricelens.sources.editions import publish
+from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_table
+from pricelens.sources.stages import load_listings
 
 __all__ = ["clean_listings", "clean_listing_files", "listing_quarantine", "cleaning_reconciliation"]
 
@@ -24,8 +25,8 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The offers go to CSV files per category, and the rejected listings to the quarantine.
     """
-    listings = load_table(spark, data_dir, "raw_listings")
-    return money_as_double(write_cleaned(listings, "listing_id", output_folder(spark, output_dir)))
+    listings = load_listings(spark, data_dir)
+    return money_as_double(write_cleaned(listings, output_folder(spark, output_dir)))
 
 
 def clean_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,30 +49,30 @@ def clean_listing_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def listing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every raw listing that cleaning rejects, unchanged and with the reason, for inspection and replay."""
-    screened = cleaning.screen(load_table(spark, data_dir, "raw_listings"))
+    screened = cleaning.screen(load_listings(spark, data_dir))
     return _write_quarantine(cleaning.rejected(screened, "listing_id"), output_folder(spark, output_dir))
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw listing of each shelf: rejected, an exact repeat, beaten by another offer, or kept."""
-    return cleaning.reconcile(cleaning.screen(load_table(spark, data_dir, "raw_listings")))
+    return cleaning.reconcile(cleaning.screen(load_listings(spark, data_dir)))
 
 
-def write_cleaned(listings: DataFrame, id_column: str, folder: str) -> DataFrame:
+def write_cleaned(listings: DataFrame, folder: str) -> DataFrame:
     """Run the stage on any raw listings and return the offers as they were written."""
     screened = cleaning.screen(listings)
-    offers = cleaning.cheapest_offers(cleaning.accepted(screened, id_column), id_column)
-    return _publish(offers, OFFER_KEY, cleaning.rejected(screened, id_column), folder)
+    offers = cleaning.cheapest_offers(cleaning.accepted(screened, "listing_id"), "listing_id")
+    return _publish(offers, OFFER_KEY, cleaning.rejected(screened, "listing_id"), folder)
 
 
 def _publish(offers: DataFrame, key: Sequence[str], lost: DataFrame, folder: str) -> DataFrame:
     written, _ = run_together(
         offers.sparkSession,
-        lambda: CSV.publish(offers, f"{folder}/cleaned", folders=["category"], order=key),
+        lambda: publish(offers, f"{folder}/cleaned", CSV, folders=["category"], order=key),
         lambda: _write_quarantine(lost, folder),
     )
     return written
 
 
 def _write_quarantine(lost: DataFrame, folder: str) -> DataFrame:
-    return PARQUET.publish(lost, f"{folder}/quarantine", folders=("website", "category"))
+    return publish(lost, f"{folder}/quarantine/listings", folders=("website", "category"))

@@ -7,7 +7,8 @@ from pricelens.operators import crawl, extraction, fetch_log, membership
 from pricelens.operators.joins import join_stored
 from pricelens.schema import TABLES
 from pricelens.session import run_together
-from pricelens.sources.formats import CSV, PARQUET
+from pricelens.sources.editions import publish
+from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.tables import load_spread, load_table
@@ -54,7 +55,7 @@ def approx_crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str |
 
     The filter takes four bytes per cache line and is written to ``visited_filter/`` for later screenings.
     """
-    summary = PARQUET.publish(
+    summary = publish(
         membership.summarize(load_visited(spark, data_dir), crawl.CACHE_LINE),
         f"{output_folder(spark, output_dir)}/visited_filter",
     )
@@ -70,10 +71,10 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_outcomes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One outcome per HTTP request, in ``requests/``; those that never succeeded also go to ``quarantine/``."""
+    """One outcome per HTTP request, in ``requests/``; those that failed also go to ``quarantine/requests/``."""
     attempts, folder = load_table(spark, data_dir, "fetch_log"), output_folder(spark, output_dir)
-    outcomes = PARQUET.publish(fetch_log.request_outcomes(attempts), f"{folder}/requests")
-    PARQUET.write(outcomes.where(F.col("outcome") != "ok"), f"{folder}/quarantine", replace=True)
+    outcomes = publish(fetch_log.request_outcomes(attempts), f"{folder}/requests")
+    publish(outcomes.where(F.col("outcome") != "ok"), f"{folder}/quarantine/requests")
     return outcomes
 
 
@@ -111,12 +112,12 @@ def scrape_resume_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
     ledger = Ledger(spark, output_folder(spark, output_dir))
     visits = AppendTable(ledger, "visits", f"{RUN_SCHEMA}, url string, page_id bigint, outcome string")
     done = AppendTable(ledger, "runs", RUN_SCHEMA)
-    cache = KeyedTable(ledger, "cache", TABLES["visited_urls"], key=crawl.CACHE_LINE)
+    cache = KeyedTable(ledger, "carried_cache", TABLES["visited_urls"], key=crawl.CACHE_LINE)
 
     def unseen(rows: DataFrame) -> DataFrame:
         return join_stored(rows, done.read(), crawl.TARGET_RUN, "left_anti")
 
-    visited = cache.read() if ledger.next_number() else load_visited(spark, data_dir)
+    visited = cache.read() if cache.exists() else load_visited(spark, data_dir)
     target_runs = stored_target_runs(spark, data_dir)
     clearings = unseen(fetch_log.clearings(target_runs))
     pages = unseen(load_table(spark, data_dir, "product_pages"))

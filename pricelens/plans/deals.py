@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import cleaning, comparison, history
 from pricelens.operators.report import money_as_double
-from pricelens.sources.tables import load_table
+from pricelens.sources.stages import load_listings, load_offers
 
 __all__ = [
     "cross_site_best_price",
@@ -25,12 +25,12 @@ __all__ = [
 
 def cross_site_best_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product that several websites offer on a day, where it is cheapest and what that saves."""
-    return money_as_double(comparison.best_prices(comparison.comparable_day_prices(_offers(spark, data_dir))))
+    return money_as_double(comparison.best_prices(comparison.comparable_day_prices(load_offers(spark, data_dir))))
 
 
 def site_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of two websites is cheaper, judged only on identical products on the same days."""
-    return comparison.head_to_head(comparison.comparable_day_prices(_offers(spark, data_dir)))
+    return comparison.head_to_head(comparison.comparable_day_prices(load_offers(spark, data_dir)))
 
 
 def cheapest_by_spec(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
@@ -45,7 +45,7 @@ def best_value_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers priced far from the rest of their model, such as misread amounts and bulk lots."""
-    return money_as_double(comparison.outliers(_offers(spark, data_dir)))
+    return money_as_double(comparison.outliers(load_offers(spark, data_dir)))
 
 
 def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,21 +80,17 @@ def chained_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assortment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each website added, brought back and dropped per week, which shift its mean price."""
-    return history.weekly_assortment(_offers(spark, data_dir))
+    return history.weekly_assortment(load_offers(spark, data_dir))
 
 
 def new_offers_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each newly cleaned offer is above or below the last earlier archived price of its product."""
-    new_offers = cleaning.with_real_dates(cleaning.clean(load_table(spark, data_dir, "raw_listings")))
-    return money_as_double(history.against_archive(new_offers, _offers(spark, data_dir)))
-
-
-def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "price_history")
+    new_offers = cleaning.with_real_dates(cleaning.clean(load_listings(spark, data_dir)))
+    return money_as_double(history.against_archive(new_offers, load_offers(spark, data_dir)))
 
 
 def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.priced(_offers(spark, data_dir))
+    return history.priced(load_offers(spark, data_dir))
 
 
 def _day_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricelens.operators import cleaning, report
+from pricelens.operators import report
 from pricelens.operators.tallies import tally
 from pricelens.plans.cleaning import write_cleaned
 from pricelens.plans.report import write_report_table
-from pricelens.plans.scraping import ScrapeError, append_listings, stored_listings
-from pricelens.schema import CLEANED_SCHEMA, SHELF
+from pricelens.plans.scraping import ScrapeError, append_listings
+from pricelens.schema import SHELF
 from pricelens.sites import SITES
-from pricelens.sources.filesystem import Location
-from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.tables import InputError, load_table
+from pricelens.sources.stages import cleaned_offers, load_listings, scraped_listings
+from pricelens.sources.tables import InputError
 
 __all__ = ["raw_to_price_report", "pages_to_price_trend"]
 
-# Each stage with the output of the stage before, which must exist for a run to start there.
-STAGES = {"scrape": None, "clean": "data", "trend": "cleaned"}
+STAGES = ("scrape", "clean", "trend")
 
 
 def raw_to_price_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw listings and summarise their prices in US dollars per category and website."""
-    listings, folder = load_table(spark, data_dir, "raw_listings"), output_folder(spark, output_dir)
-    offers = write_cleaned(listings, "listing_id", folder)
+    listings, folder = load_listings(spark, data_dir), output_folder(spark, output_dir)
+    offers = write_cleaned(listings, folder)
     return write_report_table(report.summary(tally(offers, SHELF)), folder, "summary", ["website"])
 
 
@@ -35,17 +33,12 @@ def pages_to_price_trend(
     With ``start_at`` set to ``clean`` or ``trend``, the earlier stages' output in ``output_dir`` is reused.
     """
     if start_at not in STAGES:
-        raise ValueError(f"start_at must be one of {', '.join(STAGES)}.")
+        raise InputError(f"start_at must be one of {', '.join(STAGES)}.")
     folder = output_folder(spark, output_dir)
-    if STAGES[start_at] and not Location(spark, f"{folder}/{STAGES[start_at]}").exists():
-        raise InputError(f"The {start_at} stage needs {folder}/{STAGES[start_at]}, which was not found.")
-
     if start_at == "scrape" and (failures := append_listings(spark, data_dir, list(SITES), folder)):
         raise ScrapeError(failures)
     if start_at != "trend":
-        write_cleaned(stored_listings(spark, list(SITES), folder), "page_id", folder)
-    offers = CSV.read(spark, f"{folder}/cleaned", f"page_id bigint, {CLEANED_SCHEMA}")
-    trend = report.daily_prices(cleaning.with_real_dates(offers)).select(
-        *report.SHELF_DAY, "n", "mean_price", "min_price", "max_price"
-    )
+        write_cleaned(scraped_listings(spark, folder), folder)
+    days = report.daily_prices(cleaned_offers(spark, folder))
+    trend = days.select(*report.SHELF_DAY, "n", "mean_price", "min_price", "max_price")
     return write_report_table(trend, folder, "trend", ["scraping_date", "website"])

@@ -10,9 +10,10 @@ from pricelens.models import fair_price, forecast, levels, tiers
 from pricelens.operators import history, report
 from pricelens.operators.tallies import tally
 from pricelens.schema import SHELF
-from pricelens.sources.formats import CSV, PARQUET
+from pricelens.sources.editions import new_edition, publish
+from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_table
+from pricelens.sources.stages import load_offers
 
 __all__ = ["site_price_levels", "price_tiers", "fair_price_model", "price_trend_forecast"]
 
@@ -21,12 +22,12 @@ SCORED_DAYS = 14
 
 def site_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each website's weekly price level as a factor, with the effect of its product mix taken out."""
-    return levels.price_levels(history.priced(load_table(spark, data_dir, "price_history")))
+    return levels.price_levels(history.priced(load_offers(spark, data_dir)))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, middle and premium tiers found in each category's prices, with each website's offers per tier."""
-    return tiers.price_tiers(tally(load_table(spark, data_dir, "price_history"), SHELF))
+    return tiers.price_tiers(tally(load_offers(spark, data_dir), SHELF))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -35,17 +36,18 @@ def fair_price_model(spark: SparkSession, data_dir: str, output_dir: str | None
     Saves ``fair_price_model/`` and scores with the saved model into ``fair_prices/``. The errors of the
     model and of the category median go to ``fair_price_errors/``. Without older offers the prices are null.
     """
-    offers, folder = history.priced(load_table(spark, data_dir, "price_history")), output_folder(spark, output_dir)
+    offers, folder = history.priced(load_offers(spark, data_dir)), output_folder(spark, output_dir)
     as_of = _last_training_day(offers, SCORED_DAYS)
     is_training = F.col("scraping_date") <= F.lit(as_of)
     training, recent = offers.where(is_training), offers.where(~is_training)
     if training.isEmpty():
         scored = recent.withColumn("predicted_price", F.lit(None).cast("double"))
     else:
-        fair_price.fit(training, as_of).write().overwrite().save(f"{folder}/fair_price_model")
-        scored = fair_price.predict(LinearRegressionModel.load(f"{folder}/fair_price_model"), recent, as_of)
+        with new_edition(spark, f"{folder}/fair_price_model") as model_path:
+            fair_price.fit(training, as_of).save(model_path)
+        scored = fair_price.predict(LinearRegressionModel.load(model_path), recent, as_of)
     scored = report.money_as_double(scored.select("offer_id", "category", "price", "predicted_price"))
-    scored = PARQUET.publish(scored, f"{folder}/fair_prices")
+    scored = publish(scored, f"{folder}/fair_prices")
     write_metrics(fair_price.errors(scored, training), f"{folder}/fair_price_errors")
     return scored
 
@@ -56,18 +58,18 @@ def price_trend_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     Writes ``forecast/``, and the errors of the forecast and of last week's mean to ``forecast_errors/``.
     """
     folder = output_folder(spark, output_dir)
-    days = materialize(report.daily_prices(load_table(spark, data_dir, "price_history")))
+    days = materialize(report.daily_prices(load_offers(spark, data_dir)))
     as_of = _last_training_day(days, forecast.HORIZON_DAYS)
     actual = days.selectExpr(*report.SHELF_DAY, "mean_price AS actual_price")
     compared = actual.join(forecast.forecast(days, as_of), list(report.SHELF_DAY), "right")
-    compared = PARQUET.publish(compared, f"{folder}/forecast")
+    compared = publish(compared, f"{folder}/forecast")
     write_metrics(forecast.errors(compared, days, as_of), f"{folder}/forecast_errors")
     return compared
 
 
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Write the few rows that say how good a model is, as CSV."""
-    CSV.write(metrics.hint("rebalance"), path, replace=True)
+    publish(metrics.hint("rebalance"), path, CSV)
 
 
 def _last_training_day(rows: DataFrame, held_out_days: int) -> date:

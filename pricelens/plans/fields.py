@@ -8,7 +8,8 @@ from pricelens.functions.text import null_if_missing
 from pricelens.operators import cleaning, exchange, quality
 from pricelens.operators.report import money_as_double
 from pricelens.schema import ATTRIBUTES, SCRAPED_FIELDS, SIZE_FIELDS
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.stages import load_listings
+from pricelens.sources.tables import load_table, spread
 
 __all__ = [
     "mark_missing_values",
@@ -30,14 +31,14 @@ FREQUENT_SHARE = 0.0015
 
 def mark_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped fields with placeholders such as N/A turned into real nulls."""
-    listings = load_table(spark, data_dir, "raw_listings")
+    listings = load_listings(spark, data_dir)
     return listings.select("listing_id", *[_scraped(name).alias(name) for name in SCRAPED_FIELDS])
 
 
 def price_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's currency and its price in US dollars at the fixed rates."""
     price = F.col("price")
-    return load_spread(spark, data_dir, "raw_listings").select(
+    return spread(load_listings(spark, data_dir)).select(
         "listing_id",
         prices.currency(price).alias("currency"),
         prices.usd_price(price).cast("double").alias("price_usd"),
@@ -46,7 +47,7 @@ def price_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_to_usd_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices in US dollars at the maintained rate that was in force on the day they were scraped."""
-    readable = load_spread(spark, data_dir, "raw_listings").where(prices.has_amount(F.col("price")))
+    readable = spread(load_listings(spark, data_dir)).where(prices.has_amount(F.col("price")))
     converted = exchange.convert_on_date(cleaning.with_real_dates(readable), load_table(spark, data_dir, "fx_rates"))
     return money_as_double(converted.select("listing_id", "token", "rate_date", "rate", "price_usd"))
 
@@ -54,19 +55,19 @@ def price_to_usd_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's model without trailing details, marketing phrase and leading brand."""
     model = specs.standard_model(_scraped("brand"), _scraped("model"))
-    return load_spread(spark, data_dir, "raw_listings").select("listing_id", model.alias("model"))
+    return spread(load_listings(spark, data_dir)).select("listing_id", model.alias("model"))
 
 
 def processor_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's processor without clock speeds, bracketed notes and filler words."""
     processor = specs.standard_processor(_scraped("processor"))
-    return load_spread(spark, data_dir, "raw_listings").select("listing_id", processor.alias("processor"))
+    return spread(load_listings(spark, data_dir)).select("listing_id", processor.alias("processor"))
 
 
 def memory_size_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """RAM and storage in whole gigabytes, with unreadable ones filled from their shelf's mode and flagged."""
     read = {size: specs.gigabytes(F.col(size)) for size in SIZE_FIELDS}
-    return cleaning.with_size_modes(load_table(spark, data_dir, "raw_listings")).withColumns(read).select(
+    return cleaning.with_size_modes(load_listings(spark, data_dir)).withColumns(read).select(
         "listing_id",
         *[specs.size_text(F.coalesce(size, f"{size}_mode"), "GB").alias(size) for size in SIZE_FIELDS],
         *[F.col(size).isNull().alias(f"{size}_filled") for size in SIZE_FIELDS],
@@ -75,18 +76,18 @@ def memory_size_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw listings without the exact repeats that restarted scrapes append, and how many copies each had."""
-    return quality.count_copies(load_table(spark, data_dir, "raw_listings"))
+    return quality.count_copies(load_listings(spark, data_dir))
 
 
 def field_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field is missing per shelf and day, flagging jumps that point to changed markup."""
-    return quality.field_losses(load_table(spark, data_dir, "raw_listings"))
+    return quality.field_losses(load_listings(spark, data_dir))
 
 
 def price_parse_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices that cleaning accepts but probably misreads, such as a decimal comma or an unknown currency."""
     price = F.col("price")
-    judged = load_spread(spark, data_dir, "raw_listings").select(
+    judged = spread(load_listings(spark, data_dir)).select(
         *("listing_id", "website", "price"),
         prices.usd_price(price).cast("double").alias("price_usd"),
         prices.misreading(price).alias("warning"),
@@ -96,12 +97,12 @@ def price_parse_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_fill_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes such as 1 TB that cleaning overwrites with a different mode, and how many listings that affects."""
-    return quality.overwritten_sizes(load_table(spark, data_dir, "raw_listings"))
+    return quality.overwritten_sizes(load_listings(spark, data_dir))
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent raw spellings of each attribute: what cleaning must handle, and which keys are hot."""
-    return quality.frequent_values(load_table(spark, data_dir, "raw_listings"), ATTRIBUTES, FREQUENT_SHARE)
+    return quality.frequent_values(load_listings(spark, data_dir), ATTRIBUTES, FREQUENT_SHARE)
 
 
 def _scraped(name: str) -> Column:

@@ -8,10 +8,12 @@ from pricelens.operators import listing_files
 from pricelens.operators.sequences import split_by_id
 from pricelens.schema import RECORD, RECORD_SCHEMA
 from pricelens.sources.deliveries import load_listing_files
-from pricelens.sources.formats import CSV, PARQUET
+from pricelens.sources.editions import publish
+from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
-from pricelens.sources.tables import load_table, spread
+from pricelens.sources.stages import load_listings
+from pricelens.sources.tables import spread
 
 __all__ = ["read_listing_files", "listing_file_audit", "append_raw_listings"]
 
@@ -20,11 +22,11 @@ def read_listing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Read delivered CSV files into one table of text columns that remembers each record's file.
 
     ``data_dir`` is a folder of CSV files or holds the ``listing_files`` table. Malformed records are
-    written to ``quarantine/`` with their file.
+    written to ``quarantine/records/`` with their file.
     """
     lines = materialize(listing_files.split_lines(load_listing_files(spark, data_dir)))
     malformed = listing_files.malformed_records(lines).hint("rebalance")
-    PARQUET.write(malformed, f"{output_folder(spark, output_dir)}/quarantine", replace=True)
+    publish(malformed, f"{output_folder(spark, output_dir)}/quarantine/records")
     return listing_files.good_records(lines).select("file_id", *RECORD)
 
 
@@ -41,7 +43,7 @@ def append_raw_listings(
     The table is appended in several deliveries, each of which appears whole or not at all.
     """
     store = raw_store(spark, output_folder(spark, output_dir))
-    for delivery in split_by_id(load_table(spark, data_dir, "raw_listings"), "listing_id", deliveries):
+    for delivery in split_by_id(load_listings(spark, data_dir), "listing_id", deliveries):
         append_delivery(store, spread(delivery))
     return store.read()
 

@@ -10,9 +10,10 @@ from pricelens.operators import bootstrap, report
 from pricelens.operators.tallies import tally
 from pricelens.schema import SHELF
 from pricelens.session import run_together
+from pricelens.sources.editions import publish
 from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import output_folder
-from pricelens.sources.tables import load_table
+from pricelens.sources.stages import load_offers
 
 __all__ = [
     "price_report",
@@ -36,7 +37,7 @@ def price_report(
     ``report/`` gets the tables ``summary``, ``histogram``, ``density``, ``means`` and ``trend``, and a
     rerun replaces them. The offers are scanned twice: for the tally of prices and for the daily means.
     """
-    offers = load_table(spark, data_dir, "price_history")
+    offers = load_offers(spark, data_dir)
     if category is not None:
         offers = offers.where(F.col("category") == category)
     folder, counts = output_folder(spark, output_dir), tally(offers, SHELF)
@@ -72,39 +73,39 @@ def site_mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart: each website's daily mean price with its 95 % interval."""
-    return report.trend(load_table(spark, data_dir, "price_history"))
+    return report.trend(load_offers(spark, data_dir))
 
 
 def bootstrap_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart with bootstrap bands, which hold up better than normal ones on days with few offers."""
-    counts = tally(load_table(spark, data_dir, "price_history"), report.SHELF_DAY)
+    counts = tally(load_offers(spark, data_dir), report.SHELF_DAY)
     return bootstrap.mean_intervals(counts, report.SHELF_DAY)
 
 
 def price_trend_moving(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend smoothed over seven days and set against the seven days before."""
-    return report.moving_trend(load_table(spark, data_dir, "price_history"))
+    return report.moving_trend(load_offers(spark, data_dir))
 
 
 def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, range and discount figures by category, brand and website, with every subtotal."""
-    return report.cube(load_table(spark, data_dir, "price_history"))
+    return report.cube(load_offers(spark, data_dir))
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's quartiles from a sketch: one pass and one small shuffle, however many prices there are."""
-    return report.estimated_quartiles(load_table(spark, data_dir, "price_history"))
+    return report.estimated_quartiles(load_offers(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct products each website offers, per week and over the whole archive."""
-    return report.estimated_product_counts(load_table(spark, data_dir, "price_history"))
+    return report.estimated_product_counts(load_offers(spark, data_dir))
 
 
 def write_report_table(table: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
     """Write an aggregated table as one sorted CSV file per category, and return it as it was written."""
-    return CSV.publish(table.repartition("category"), f"{folder}/report/{name}", folders=["category"], order=order)
+    return publish(table.repartition("category"), f"{folder}/report/{name}", CSV, folders=["category"], order=order)
 
 
 def _shelf_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally(load_table(spark, data_dir, "price_history"), SHELF)
+    return tally(load_offers(spark, data_dir), SHELF)

@@ -7,7 +7,7 @@ isn't stored yet, so the stage can be stopped and started again at any point.
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +16,17 @@ from pricelens.functions.cards import card_defect
 from pricelens.functions.page_readers import CARDS, LABELLED, SPEC_TABLE
 from pricelens.operators import crawl, extraction, fetch_log
 from pricelens.plans.crawl import log_errors, stored_target_runs
-from pricelens.schema import RECORD_SCHEMA
 from pricelens.session import run_together
 from pricelens.sites import SITES, websites_with_layout
 from pricelens.sources.filesystem import Location
-from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import output_folder
+from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings
 from pricelens.sources.tables import broadcast_if_small, load_spread, load_table
 from pricelens.sources.visited_cache import load_visited, write_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
 
-ORIGIN_SCHEMA = "page_id bigint, card_no int, run_id bigint, target_id bigint"
 RECORD_ID = ("page_id", "card_no")
 
 logger = logging.getLogger(__name__)
@@ -80,7 +78,7 @@ def scrape(spark: SparkSession, data_dir: str, websites: Sequence[str], output_d
     failures |= _for_each_site(spark, finished, lambda site: write_cache(caches[site], f"{folder}/cache/{site}"))
     if failures:
         raise ScrapeError(failures)
-    return stored_listings(spark, websites, folder)
+    return stored_listings(spark, folder, websites)
 
 
 def append_listings(spark: SparkSession, data_dir: str, websites: Sequence[str], folder: str) -> dict[str, Exception]:
@@ -88,12 +86,6 @@ def append_listings(spark: SparkSession, data_dir: str, websites: Sequence[str],
     return _for_each_site(spark, websites, partial(_append_site, spark, data_dir, Ledger(spark, folder)))
 
 
-def stored_listings(spark: SparkSession, websites: Sequence[str], folder: str) -> DataFrame:
-    """All listings that the stage has stored for the websites, with the page that each came from."""
-    ledger = Ledger(spark, folder)
-    return reduce(DataFrame.unionByName, [_listing_store(ledger, website).read() for website in websites])
-
-
 def _for_each_site(spark: SparkSession, websites: Sequence[str], work: Callable[[str], None]) -> dict[str, Exception]:
     failures = {}
 
@@ -129,12 +121,12 @@ def _append_site(spark: SparkSession, data_dir: str, ledger: Ledger, website: st
     walked = crawl.walk(extraction.read_search_pages(pages), load_table(spark, data_dir, "crawl_targets"))
     walked = walked.where(F.col("website") == website)
     if SITES[website].has_product_pages:
-        outputs = [(_listing_store(ledger, website), _product_page_listings(spark, data_dir, website, walked))]
+        outputs = [(listing_store(ledger, website), _product_page_listings(spark, data_dir, website, walked))]
     else:
         cards = extraction.cards(crawl.pages_read(walked))
         cards = cards.withColumn("reason", card_defect(F.col("category"), F.col("title"), F.col("bullets")))
         outputs = [
-            (_listing_store(ledger, website), extraction.card_fields(cards.where(F.col("reason").isNull()))),
+            (listing_store(ledger, website), extraction.card_fields(cards.where(F.col("reason").isNull()))),
             (_broken_card_store(ledger, website), cards.dropna(subset="reason")),
         ]
     with ledger.commit() as commit:
@@ -153,10 +145,6 @@ def _product_page_listings(spark: SparkSession, data_dir: str, website: str, wal
     return listings.withColumn("card_no", F.lit(0))
 
 
-def _listing_store(ledger: Ledger, website: str) -> AppendTable:
-    return AppendTable(ledger, f"data/{website}", f"{ORIGIN_SCHEMA}, {RECORD_SCHEMA}", ("category",), CSV)
-
-
 def _broken_card_store(ledger: Ledger, website: str) -> AppendTable:
     schema = f"{ORIGIN_SCHEMA}, reason string, category string, title string, bullets array<string>, price string"
     return AppendTable(ledger, f"broken_cards/{website}", schema)

@@ -23,38 +23,23 @@ class FileFormat:
     write_options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)
 
-    def write(
-        self,
-        rows: DataFrame,
-        path: str,
-        folders: Sequence[str] = (),
-        order: Sequence[str] = (),
-        replace: bool = False,
-    ) -> None:
+    def write(self, rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> None:
         """Write the rows with a subfolder ``of_<column>=<value>`` for each column in ``folders``.
 
         Those columns also stay in the files, so every file is complete on its own. Each file holds
-        its rows in ``order``. Unless ``replace`` is set, the path must be new.
+        its rows in ``order``. The path must be new.
         """
         labels = {f"of_{name}": _folder_label(F.col(name)) for name in folders}
         labelled = rows.withColumns(labels)
         if order:
             labelled = labelled.sortWithinPartitions(*labels, *order)
-        writer = labelled.write.format(self.name).options(**self.write_options).partitionBy(*labels)
-        writer.mode("overwrite" if replace else "errorifexists").save(path)
+        labelled.write.format(self.name).options(**self.write_options).partitionBy(*labels).save(path)
 
     def read(self, spark: SparkSession, path: str, schema: str, parts: Sequence[str] = ()) -> DataFrame:
         """Read a written folder, or only the named subfolders of it, with a fixed schema."""
         reader = spark.read.format(self.name).schema(schema).options(basePath=path, **self.read_options)
         return reader.load([f"{path}/{part}" for part in parts] or path).selectExpr(*column_names(schema))
 
-    def publish(
-        self, rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> DataFrame:
-        """Write a job's output in place of its earlier output, and return the rows read back."""
-        self.write(rows, path, folders, order, replace=True)
-        return self.read(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
-
 
 def _folder_label(value: Column) -> Column:
     """A value spelt with characters that every file system accepts."""

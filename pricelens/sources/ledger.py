@@ -35,14 +35,18 @@ class Ledger:
         yield partition
         Location(self.spark, f"{self._markers}/{partition}").make_empty_file()
 
+    def commits(self) -> list[str]:
+        """The partition names of the complete deliveries, oldest first."""
+        return Location(self.spark, self._markers).names()
+
     def next_number(self) -> int:
         """One more than the number of the last complete delivery; 0 for a new ledger."""
-        done = Location(self.spark, self._markers).names()
+        done = self.commits()
         return int(done[-1].removeprefix("commit=").split("-")[0]) + 1 if done else 0
 
     def partitions(self, table: str) -> list[str]:
         """The table's partitions from complete deliveries, oldest first."""
-        done = set(Location(self.spark, self._markers).names())
+        done = set(self.commits())
         return [name for name in Location(self.spark, f"{self.root}/{table}").names() if name in done]
 
     @property
@@ -75,6 +79,10 @@ class _Table:
 class AppendTable(_Table):
     """A table that deliveries only add rows to."""
 
+    def exists(self) -> bool:
+        """Whether a complete delivery has written the table."""
+        return bool(self.ledger.partitions(self.name))
+
     def append(self, commit: str, rows: DataFrame) -> None:
         """Add rows as part of a delivery."""
         self._write(self._conform(rows), self.name, commit)
@@ -84,7 +92,7 @@ class AppendTable(_Table):
 
         The table is first narrowed to the new rows' keys, so a small delivery doesn't shuffle a large table.
         """
-        if self.ledger.partitions(self.name):
+        if self.exists():
             rows = materialize(rows)
             held = self.read().join(broadcast_if_small(rows).select(*key), list(key), "left_semi")
             rows = rows.join(held, list(key), "left_anti")

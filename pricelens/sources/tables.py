@@ -14,7 +14,7 @@ SPLIT_BYTES = 2 * 1024 * 1024
 
 
 class InputError(Exception):
-    """An input is absent or lacks a column that the jobs need."""
+    """An input is absent, lacks a column, or can't be used as it was given."""
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.schema import TABLES
-from pricelens.sources.filesystem import Location
+from pricelens.sources.editions import current_edition, new_edition
 from pricelens.sources.tables import empty_table, has_table, load_table
 
 # How characters that would break a line are spelt in the cache files.
@@ -27,23 +27,23 @@ def write_cache(cache: DataFrame, path: str, targets_per_folder: int = 1000) ->
     url = F.col("url")
     for character, spelling in _ESCAPES.items():
         url = F.replace(url, F.lit(character), F.lit(spelling))
-    (
+    lines = (
         cache.withColumn("from_target", F.col("target_id") - F.pmod("target_id", F.lit(targets_per_folder)))
         .hint("rebalance", "from_target")
         .sortWithinPartitions("from_target", "target_id", "url")
         .select("from_target", F.concat_ws(" ", "target_id", url).alias("line"))
-        .write.mode("overwrite")
-        .partitionBy("from_target")
-        .text(path)
     )
+    with new_edition(cache.sparkSession, path) as edition:
+        lines.write.partitionBy("from_target").text(edition)
 
 
 def read_cache(spark: SparkSession, path: str) -> DataFrame:
     """The ``target_id`` and ``url`` of a stored cache. An absent cache counts as empty."""
-    if not Location(spark, path).exists():
+    edition = current_edition(spark, path)
+    if edition is None:
         return empty_table(spark, TABLES["visited_urls"])
     parts = F.split("value", " ", 2)
     url = parts[1]
     for character, spelling in reversed(_ESCAPES.items()):
         url = F.replace(url, F.lit(spelling), F.lit(character))
-    return spark.read.text(path).select(parts[0].cast("bigint").alias("target_id"), url.alias("url"))
+    return spark.read.text(edition).select(parts[0].cast("bigint").alias("target_id"), url.alias("url"))

@@ -8,6 +8,7 @@ import duckdb
 
 from pricelens import statements
 from pricelens.schema import TABLES
+from pricelens.sources.editions import current_edition
 
 
 def rows(result):
@@ -49,6 +50,11 @@ def run_sql(sql, data_dir):
         return connection.sql(sql).to_arrow_table()
 
 
+def edition(spark, path):
+    """The folder that holds a published result now."""
+    return Path(current_edition(spark, str(path)))
+
+
 def _plain(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

@@ -2,7 +2,8 @@ import pytest
 
 from pricelens.cli import main
 from pricelens.jobs import all_jobs
-from tests.compare import values
+from pricelens.sources.stages import load_offers
+from tests.compare import edition, values
 
 
 def test_help_lists_every_job(capsys):
@@ -15,9 +16,17 @@ def test_a_job_takes_its_options_and_its_result_is_written(spark, tables, out, c
     tables.add("price_history", {"model": "dear", "price": 9}, {"model": "cheap", "price": 5})
     assert main(["cheapest_by_spec", "--data-dir", tables.dir, "--output-dir", str(out), "--top", "1"], spark) == 0
     assert "cheap" in capsys.readouterr().out
-    assert values(spark.read.parquet(str(out / "cheapest_by_spec")), "model") == ["cheap"]
+    assert values(spark.read.parquet(str(edition(spark, out / "cheapest_by_spec"))), "model") == ["cheap"]
 
 
 def test_a_missing_input_is_reported_without_a_traceback(spark, tables, capsys):
     assert main(["price_trend", "--data-dir", tables.dir], spark) == 1
-    assert "price_history was not found" in capsys.readouterr().err
+    assert "price_history.parquet was not found" in capsys.readouterr().err
+
+
+def test_each_stage_runs_on_the_output_folder_of_the_one_before(spark, small_dir, out):
+    for job, data_dir in (("scrape_card_site", small_dir), ("clean_listings", out), ("price_report", out)):
+        assert main([job, "--data-dir", str(data_dir), "--output-dir", str(out), "--show", "0"], spark) == 0
+    summary = spark.read.csv(str(edition(spark, out / "report" / "summary")), header=True)
+    assert set(values(summary, "website")) == {"site_b"}
+    assert sum(map(int, values(summary, "n"))) == load_offers(spark, str(out)).count() > 0

@@ -17,7 +17,7 @@ from pricelens.plans import catalogue, crawl, estimates, fields, report
 from pricelens.schema import ATTRIBUTES, MODEL_NAME, PRODUCT, SHELF
 from tests import by_hand
 from tests.by_hand import grouped
-from tests.compare import assert_same, rows, values
+from tests.compare import assert_same, edition, rows, values
 from tests.tables import Tables, day, read_rows
 
 
@@ -26,8 +26,9 @@ def with_weeks(offers):
     return [offer | {"week_start": date - timedelta(date.weekday())} for offer, date in dated]
 
 
-def metrics(folder):
-    return [row for file in folder.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+def metrics(spark, path):
+    files = edition(spark, path).glob("*.csv")
+    return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
 
 def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, on_all_tables):
@@ -229,7 +230,7 @@ def test_fair_prices_beat_the_category_median_on_later_offers(spark, sample_dir,
     error = median(abs(math.log(row["predicted_price"] / row["price"])) for row in scored)
     baseline = median(abs(math.log(medians[row["category"]] / row["price"])) for row in scored)
     assert error <= 0.6 * baseline
-    (reported,) = metrics(out / "fair_price_errors")
+    (reported,) = metrics(spark, out / "fair_price_errors")
     assert float(reported["model_error"]) == pytest.approx(error, rel=0.02)
     assert float(reported["baseline_error"]) == pytest.approx(baseline, rel=0.02)
 
@@ -251,7 +252,7 @@ def test_the_forecast_keeps_up_with_last_weeks_mean(spark, sample_dir, out):
     error = mean(abs(row["forecast_price"] - row["actual_price"]) for row in known)
     baseline = mean(abs(baselines[row["category"], row["website"]] - row["actual_price"]) for row in known)
     assert len(result) == 7 * len(baselines) and error <= 1.5 * baseline
-    (reported,) = metrics(out / "forecast_errors")
+    (reported,) = metrics(spark, out / "forecast_errors")
     assert [float(reported["forecast_error"]), float(reported["baseline_error"])] == pytest.approx([error, baseline])
 
 
@@ -272,7 +273,7 @@ def test_learned_ram_sizes_beat_the_mode(spark, sample_dir, out):
     by_model = mean(row["predicted_gb"] == row["ram_gb"] for row in labelled)
     by_mode = sum(max(map(len, grouped(shelf, "ram_gb").values())) for shelf in grouped(labelled, *SHELF).values())
     assert by_model >= by_mode / len(labelled) + 0.2
-    reported = {row["method"]: float(row["accuracy"]) for row in metrics(out / "ram_accuracy")}
+    reported = {row["method"]: float(row["accuracy"]) for row in metrics(spark, out / "ram_accuracy")}
     assert reported == pytest.approx({"model": by_model, "mode": by_mode / len(labelled)}, abs=0.005)
 
 
@@ -282,7 +283,7 @@ def test_learned_categories_mostly_agree_with_the_stored_ones(spark, sample_dir,
     categories = grouped(result, "category").items()
     agreement = {name: mean(not row["is_suspect"] for row in group) for (name,), group in categories}
     assert len(result) == len(read_rows(sample_dir, "raw_listings")) and min(agreement.values()) >= 0.88
-    reported = {row["category"]: float(row["agreement"]) for row in metrics(out / "category_agreement")}
+    reported = {row["category"]: float(row["agreement"]) for row in metrics(spark, out / "category_agreement")}
     assert reported == pytest.approx(agreement)
 
 

@@ -12,11 +12,13 @@ from pricelens.operators import cleaning as cleaning_rules
 from pricelens.plans import archive, cleaning, crawl, end_to_end, files, report, scraping
 from pricelens.schema import OFFER_KEY, RECORD, RECORD_SCHEMA
 from pricelens.sources import scratch, visited_cache
+from pricelens.sources.editions import publish
 from pricelens.sources.ledger import KeyedTable, Ledger
+from pricelens.sources.stages import stored_listings
 from pricelens.sources.tables import InputError, empty_table, load_table
 from tests import by_hand
 from tests.awkward import HEADER
-from tests.compare import assert_matches_statement, assert_same, rows, values
+from tests.compare import assert_matches_statement, assert_same, edition, rows, values
 from tests.stops import Stop, stopping_before_commit
 from tests.tables import day, read_rows
 
@@ -32,6 +34,10 @@ def csv_files(folder):
     return found
 
 
+def quarantined(spark, out, name):
+    return spark.read.parquet(str(edition(spark, out / "quarantine" / name)))
+
+
 def copy_tables(source, tables, *names):
     for name in names:
         tables.add(name, *read_rows(source, name))
@@ -40,20 +46,30 @@ def copy_tables(source, tables, *names):
 
 def test_cleaned_files_are_per_category_in_key_order_and_replaced_by_a_rerun(spark, small_dir, tables, out):
     cleaning.clean_listings(spark, small_dir, out)
-    for path, (header, records) in csv_files(out / "cleaned").items():
+    for path, (header, records) in csv_files(edition(spark, out / "cleaned")).items():
         keys = [[record[name] for name in OFFER_KEY] for record in records]
         assert header == ["listing_id", *RECORD] and keys == sorted(keys)
         assert {f"of_category={record['category']}" for record in records} == {path.parent.name}
-    quarantine = spark.read.parquet(str(out / "quarantine")).drop("of_website", "of_category")
+    quarantine = quarantined(spark, out, "listings").drop("of_website", "of_category")
     assert_matches_statement(quarantine, "listing_quarantine", small_dir)
 
     cleaning.clean_listings(spark, tables.add("raw_listings", {}).dir, out)
-    assert [len(records) for _, records in csv_files(out / "cleaned").values()] == [1]
-    assert not list((out / "quarantine").rglob("*.parquet"))
+    assert [len(records) for _, records in csv_files(edition(spark, out / "cleaned")).values()] == [1]
+    assert not list(edition(spark, out / "quarantine" / "listings").rglob("*.parquet"))
+
+
+def test_a_stopped_rerun_leaves_the_last_result_and_foreign_files_in_place(spark, out):
+    out.mkdir()
+    (out / "notes.txt").write_text("not ours")
+    publish(spark.range(2), str(out))
+    with stopping_before_commit(), pytest.raises(Stop):
+        publish(spark.range(5), str(out))
+    assert values(spark.read.parquet(str(edition(spark, out))), "id") == [0, 1]
+    assert (out / "notes.txt").read_text() == "not ours"
 
 
 def test_a_missing_table_or_column_is_named(spark, tables):
-    with pytest.raises(InputError, match="raw_listings was not found"):
+    with pytest.raises(InputError, match="raw_listings.parquet was not found"):
         cleaning.clean_listings(spark, tables.dir)
     with pytest.raises(InputError, match="CSV files"):
         cleaning.clean_listing_files(spark, tables.dir)
@@ -75,7 +91,7 @@ def test_a_folder_of_csv_files_is_cleaned_and_every_loss_is_quarantined(spark, t
         (tmp_path / "drop" / name).write_bytes(text.encode())
     offers = cleaning.clean_listing_files(spark, str(tmp_path / "drop"), out)
     assert values(offers, "brand", "model", "price") == [("élan", "zed 1", 5)] * 2
-    lost = values(spark.read.parquet(str(out / "quarantine")), "file_path", "line_no", "reason")
+    lost = values(quarantined(spark, out, "listings"), "file_path", "line_no", "reason")
     assert [(Path(path).parent.name, *rest) for path, *rest in lost] == [
         ("one", 4, "field_count"),
         ("one", 5, "no_brand"),
@@ -88,7 +104,7 @@ def test_a_huge_field_is_read_whole(spark, tables, out):
     model = 'a "quoted", line\n' * 20_000
     tables.add("listing_files", {"csv_text": 'Acmo,"' + model.replace('"', '""') + '"' + ",x" * 8 + "\nshort\n"})
     assert values(files.read_listing_files(spark, tables.dir, out), "model") == [model]
-    assert values(spark.read.parquet(str(out / "quarantine")), "file_id", "line") == [(1, "short")]
+    assert values(quarantined(spark, out, "records"), "file_id", "line") == [(1, "short")]
 
 
 @settings(max_examples=3, deadline=None, derandomize=True, database=None)
@@ -121,11 +137,13 @@ def test_the_report_has_all_its_tables_in_order(spark, small_dir, out):
     report.price_report(spark, small_dir, out)
     sizes = {"summary": 9, "means": 9, "histogram": 9 * 30, "density": 9 * 200}
     for name, order in (dict.fromkeys(sizes, "website") | {"trend": "scraping_date"}).items():
-        written = [[record[order] for record in records] for _, records in csv_files(out / "report" / name).values()]
+        found = csv_files(edition(spark, out / "report" / name))
+        written = [[record[order] for record in records] for _, records in found.values()]
         assert len(written) == 3 and all(column == sorted(column) for column in written)
         assert sum(map(len, written)) == sizes.get(name) or name == "trend"
     assert set(values(report.price_report(spark, small_dir, out, category="tablets"), "category")) == {"tablets"}
-    assert {path.parent.name for path in csv_files(out / "report")} == {"of_category=tablets"}
+    for table in (out / "report").iterdir():
+        assert {path.parent.name for path in csv_files(edition(spark, table))} == {"of_category=tablets"}
 
 
 def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spark, awkward_dir, tables, out):
@@ -134,7 +152,7 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
     with pytest.raises(scraping.ScrapeError, match="attribute_labels") as failure:
         scraping.scrape_all_sites(spark, tables.dir, out)
     assert list(failure.value.failures) == ["site_a"] and not (out / "cache" / "site_a").exists()
-    stored = scraping.stored_listings(spark, ["site_a", "site_b", "site_c"], str(out))
+    stored = stored_listings(spark, str(out))
     assert_same(stored, [listing for listing in expected if listing["website"] != "site_a"])
 
     copy_tables(awkward_dir, tables, "attribute_labels")
@@ -155,7 +173,7 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
 
 
 def test_later_stages_start_from_stored_output_and_an_absent_cache_is_empty(spark, small_dir, tables, out):
-    with pytest.raises(InputError, match="clean stage"):
+    with pytest.raises(InputError, match="scraped listings"):
         end_to_end.pages_to_price_trend(spark, small_dir, out, start_at="clean")
     copy_tables(small_dir, tables, "crawl_targets", "search_pages", "product_pages", "attribute_labels")
     trend = rows(end_to_end.pages_to_price_trend(spark, tables.dir, out))
@@ -180,7 +198,7 @@ def test_the_cache_can_be_a_folder_per_target_and_cleared_targets_vanish(spark,
     cache = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c\nd")], "target_id bigint, url string")
     for kept, lines in ((cache, {"from_target=2": "2 c\\nd\n"}), (cache.where("target_id = 1"), {})):
         visited_cache.write_cache(kept, str(out), targets_per_folder=1)
-        written = {path.parent.name: path.read_text() for path in out.rglob("*.txt")}
+        written = {path.parent.name: path.read_text() for path in edition(spark, out).rglob("*.txt")}
         assert written == lines | {"from_target=1": "1 a\n1 b\n"}
 
 
