@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from html import unescape
+from html.entities import html5
 
 # Every character with the Unicode property White_Space.
 WHITE_SPACE = (
@@ -31,6 +33,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
+_REFERENCE = re.compile(r"&(#\w+;?|[a-zA-Z0-9]+[;=]?)", re.ASCII)
+_CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -46,14 +50,14 @@ class Page:
         self._text_before = pieces[0::3]
         self._names = [name and name.lower() for name in pieces[1::3]]
         self._attributes = pieces[2::3]
-        self._ends = self._match_tags()
 
     def of_class(self, name: str, inside: int | None = None) -> Iterator[int]:
         """The elements that have the class, in document order."""
+        usual = f' class="{name}"'
         for tag in self._tags(inside):
             written = self._attributes[tag]
-            if written and (name in written or "&" in written) and tag in self._ends:
-                if name in self.attribute(tag, "class").split():
+            if written and (name in written or "&" in written) and self._names[tag][0] != "/":
+                if written == usual or name in _CLASS_NAME.findall(self.attribute(tag, "class")):
                     yield tag
 
     def first(self, class_name: str, inside: int | None = None) -> int | None:
@@ -80,7 +84,7 @@ class Page:
         """An attribute's decoded value; empty if the element doesn't have it."""
         for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self._attributes[element]):
             if found.lower() == name:
-                return unescape(double_quoted or single_quoted or bare)
+                return _REFERENCE.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
         return ""
 
     def text(self, element: int | None, trim: bool = True) -> str | None:
@@ -93,7 +97,8 @@ class Page:
     def _tags(self, inside: int | None) -> range:
         return range(len(self._names)) if inside is None else range(inside + 1, self._ends[inside])
 
-    def _match_tags(self) -> dict[int, int]:
+    @cached_property
+    def _ends(self) -> dict[int, int]:
         """For each element, the position of the tag at which it ends."""
         ends, open_tags, open_names = {}, [], []
         for tag, name in enumerate(self._names):
@@ -113,3 +118,8 @@ class Page:
                 open_tags.append(tag)
                 open_names.append(name)
         return ends | dict.fromkeys(open_tags, len(self._names))
+
+
+def _decode_in_attribute(found: re.Match) -> str:
+    """Only whole names are character references here, so that ``&region=`` survives in a URL."""
+    return unescape(found[0]) if found[1][0] == "#" or found[1] in html5 else found[0]

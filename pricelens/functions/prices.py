@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricelens.functions.exact import quotient
 from pricelens.functions.text import is_missing
 from pricelens.schema import DISCOUNT, MONEY, NO_DISCOUNT
 
@@ -21,9 +22,12 @@ FIXED_RATES = {
     "₹": Decimal("0.01"),
 }
 
-# Amounts stay below 10^12. Sixteen decimals is what a 38-digit product with a rate has room for.
+# Amounts stay below 10^12, and rates have at most four decimals.
 WHOLE_DIGITS = 12
-DECIMALS = 16
+RATE_DECIMALS = 4
+
+# An amount is multiplied as a decimal with this many places; any further digits only add a carry.
+PLAIN_DECIMALS = 6
 
 # Any text with a digit, at most one point, and few enough digits before it; the usual shape is tried first.
 _USUAL_PRICE = rf"[^0-9.]*+[0-9][0-9,]{{0,{WHOLE_DIGITS - 1}}}+"
@@ -36,16 +40,6 @@ def has_amount(price: Column) -> Column:
     return ~is_missing(price) & price.rlike(_READABLE)
 
 
-def amount(price: Column) -> Column:
-    """The number left when all but digits and points is deleted; null if there is none.
-
-    Commas always count as thousands separators, and a range such as ``$1.00 to $2.00`` is unreadable.
-    """
-    number = F.regexp_replace(price, "[^0-9.]+", "")
-    cut = F.regexp_replace(number, rf"(\.[0-9]{{{DECIMALS}}})[0-9]+", "$1")
-    return F.when(has_amount(price), cut.cast(f"decimal({WHOLE_DIGITS + DECIMALS},{DECIMALS})"))
-
-
 def first_token(price: Column, tokens: Sequence[str]) -> Column:
     """The first of the tokens that occurs anywhere in the text, case-sensitive; null if none does."""
     return F.coalesce(*[F.when(price.contains(token), token) for token in tokens], F.lit(None).cast("string"))
@@ -57,8 +51,16 @@ def currency(price: Column) -> Column:
 
 
 def converted(price: Column, rate: Column) -> Column:
-    """The price's amount times the rate, rounded half up to cents."""
-    return F.round(amount(price) * rate, 2)
+    """The price's amount times the rate, exactly, rounded half up to cents; null if there is no amount.
+
+    The amount is what remains when all but digits and points is deleted. So commas always count as
+    thousands separators, and a range such as ``$1.00 to $2.00`` is unreadable.
+    """
+    number = F.regexp_replace(price, "[^0-9.]+", "")
+    plain_length = F.length(F.substring_index(number, ".", 1)) + 1 + PLAIN_DECIMALS
+    plain = F.left(number, plain_length).cast(f"decimal({WHOLE_DIGITS + PLAIN_DECIMALS},{PLAIN_DECIMALS})")
+    carry = F.when(F.length(number) > plain_length, _carry(F.substr(number, plain_length + 1), rate)).otherwise(0)
+    return F.round(carry + F.when(has_amount(price), plain * rate), 2)
 
 
 def usd_price(price: Column) -> Column:
@@ -83,3 +85,14 @@ def misreading(price: Column) -> Column:
 def promotion_label(is_discounted: Column) -> Column:
     """The text that records use for a promotion flag."""
     return F.when(is_discounted, DISCOUNT).otherwise(NO_DISCOUNT)
+
+
+def _carry(further_digits: Column, rate: Column) -> Column:
+    """What digits beyond the plain decimals add to the last places of the product, by long multiplication."""
+    units = (rate * 10**RATE_DECIMALS).cast("bigint")
+    carried = F.aggregate(
+        F.reverse(F.split(further_digits, "")),
+        F.lit(0).cast("bigint"),
+        lambda so_far, digit: quotient(digit.try_cast("int") * units + so_far, F.lit(10)),
+    )
+    return carried.cast("decimal(10,0)") * Decimal(1).scaleb(-PLAIN_DECIMALS - RATE_DECIMALS)

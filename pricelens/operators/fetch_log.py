@@ -77,10 +77,14 @@ def runs(targets: DataFrame) -> DataFrame:
     )
 
 
+def clean_runs(targets: DataFrame) -> DataFrame:
+    """The ``run_id`` of each run of ``target_runs`` in which no target failed."""
+    return runs(targets).where("clear_cache").select("run_id")
+
+
 def clearings(targets: DataFrame) -> DataFrame:
     """The ``target_id`` and ``run_id`` pairs of ``target_runs`` after which the target's cache is emptied."""
-    failed_runs = targets.where("has_failed").select("run_id").distinct()
-    return join_back(targets.select("target_id", "run_id"), failed_runs, ["run_id"], "left_anti")
+    return join_back(targets.select("target_id", "run_id"), clean_runs(targets), ["run_id"], "left_semi")
 
 
 def error_log(targets: DataFrame) -> DataFrame:

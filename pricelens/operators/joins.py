@@ -1,6 +1,8 @@
 """Joins that hold up when one key has a large share of all rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,11 @@ def join_stored(
     if is_small(table):
         return rows.join(F.broadcast(lookup), keys, how)
     hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    # The salt comes from the row's content, so a retried task deals its rows out the same way again.
+    # Rows with a null key match nothing and may go anywhere.
+    content, has_null_key = F.hash(*rows.columns), reduce(or_, [F.col(key).isNull() for key in keys])
+    salt = F.when(has_null_key, content).otherwise(F.pmod(content, salts))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -13,11 +13,6 @@ from pricelens.sources.scratch import materialize
 
 BASELINE_DAYS = 7
 
-# A frequent-items sketch of this size miscounts a value by at most 0.025 % of all rows.
-SKETCH_ITEMS = 10_000
-# Sketches merge in this many groups first, so no task receives one from every input split.
-SKETCH_GROUPS = 64
-
 
 def count_copies(listings: DataFrame) -> DataFrame:
     """One row per distinct record, compared exactly as stored, with its first id and ``n_copies``."""
@@ -63,27 +58,3 @@ def overwritten_sizes(listings: DataFrame) -> DataFrame:
         )
         .where("stated_gb != filled_gb")
     )
-
-
-def frequent_values(rows: DataFrame, fields: tuple[str, ...], min_share: float) -> DataFrame:
-    """The non-null values that about ``min_share`` of all rows or more hold in one of the text fields.
-
-    One scan fills sketches of fixed size, so the long tail of rare spellings is never shuffled.
-    """
-    most = min(SKETCH_ITEMS, int(2 / min_share))
-    partial = rows.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("sketch_group")).agg(
-        F.count("*").alias("total"),
-        *[F.expr(f"approx_top_k_accumulate({name}, {SKETCH_ITEMS}) AS {name}") for name in fields],
-    )
-    # Without a grouping, a task that gets no sketch would have to combine none, which Spark can't do.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.sum("total").alias("total"),
-        *[F.expr(f"approx_top_k_combine({name}, {SKETCH_ITEMS}) AS {name}") for name in fields],
-    )
-    return (
-        merged.selectExpr("total", *[f"approx_top_k_estimate({name}, {most}) AS {name}" for name in fields])
-        .unpivot("total", list(fields), "field_name", "leaders")
-        .select("field_name", "total", F.inline("leaders").alias("field_value", "n_rows"))
-        .where(F.col("field_value").isNotNull() & (F.col("n_rows") >= F.col("total") * min_share))
-        .drop("total")
-    )

@@ -8,11 +8,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.dates import week_start
 from pricelens.functions.exact import cents, mean_price, quotient, ratio_order
 from pricelens.operators.joins import join_back
 from pricelens.operators.tallies import QUARTILES, price_moments, quantiles
-from pricelens.schema import DISCOUNT, PRODUCT, SERIES, SHELF
+from pricelens.schema import DISCOUNT, SERIES, SHELF
 
 SHELF_DAY = (*SHELF, "scraping_date")
 
@@ -23,11 +22,6 @@ Z_95 = 1.96
 # Beyond this many bandwidths a Gaussian kernel is 0 in double precision.
 KERNEL_REACH = 39
 
-# Estimated quantiles are off by at most one part in this many of a group's rows.
-QUANTILE_ACCURACY = 10_000
-# Distinct counts use 2^15 registers, for a standard error of 0.6 %.
-HLL_PRECISION = 15
-
 
 def money_as_double(rows: DataFrame) -> DataFrame:
     """Turn the exact decimal columns of a finished result into doubles."""
@@ -177,32 +171,6 @@ def cube(offers: DataFrame) -> DataFrame:
     )
 
 
-def estimated_quartiles(offers: DataFrame) -> DataFrame:
-    """Per shelf, quartiles from a mergeable sketch, with the exact count and extremes, in one pass."""
-    price = F.col("price").cast("double")
-    estimates = F.percentile_approx(price, [float(fraction) for fraction in QUARTILES.values()], QUANTILE_ACCURACY)
-    return offers.groupBy(*SHELF).agg(
-        F.count("*").alias("n"),
-        F.min(price).alias("min_price"),
-        *[estimates[index].alias(name) for index, name in enumerate(QUARTILES)],
-        F.max(price).alias("max_price"),
-    )
-
-
-def estimated_product_counts(offers: DataFrame) -> DataFrame:
-    """Distinct products per shelf and week; a null week holds the shelf's total, merged from the weeks."""
-    sketch = F.hll_union_agg("sketch")
-    # United with itself, a sketch gives an estimate that doesn't depend on the order of the rows.
-    estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-    return (
-        offers.groupBy(*SHELF, week_start(F.col("scraping_date")).alias("week_start"))
-        .agg(F.count("*").alias("n_offers"), F.hll_sketch_agg(F.xxhash64(*PRODUCT), HLL_PRECISION).alias("sketch"))
-        .withColumn("week_start", F.explode(F.array("week_start", F.lit(None))))
-        .groupBy(*SHELF, "week_start")
-        .agg(F.sum("n_offers").alias("n_offers"), estimate.alias("n_products"))
-    )
-
-
 def _interval() -> tuple[Column, Column]:
     margin = Z_95 * F.col("std_price") / F.sqrt("n")
     return (F.col("mean_price") - margin).alias("ci_low"), (F.col("mean_price") + margin).alias("ci_high")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import crawl, extraction, fetch_log, membership
-from pricelens.operators.joins import join_stored
+from pricelens.operators.joins import join_back, join_stored
 from pricelens.schema import TABLES
 from pricelens.session import run_together
 from pricelens.sources.editions import publish
@@ -119,9 +119,10 @@ def scrape_resume_runs(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     visited = cache.read() if cache.exists() else load_visited(spark, data_dir)
     target_runs = stored_target_runs(spark, data_dir)
-    clearings = unseen(fetch_log.clearings(target_runs))
-    pages = unseen(load_table(spark, data_dir, "product_pages"))
-    new_runs = pages.select(crawl.TARGET_RUN).union(unseen(target_runs).select(crawl.TARGET_RUN)).distinct()
+    pages = unseen(load_table(spark, data_dir, "product_pages").drop("html"))
+    logged_runs = unseen(target_runs.select(crawl.TARGET_RUN))
+    new_runs = materialize(pages.select(crawl.TARGET_RUN).union(logged_runs).distinct())
+    clearings = join_back(new_runs, fetch_log.clean_runs(target_runs), ["run_id"], "left_semi")
     with ledger.commit() as commit:
         run_together(
             spark,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions import prices, specs
 from pricelens.functions.text import null_if_missing
-from pricelens.operators import cleaning, exchange, quality
+from pricelens.operators import cleaning, exchange, quality, sketches
 from pricelens.operators.report import money_as_double
 from pricelens.schema import ATTRIBUTES, SCRAPED_FIELDS, SIZE_FIELDS
 from pricelens.sources.stages import load_listings
@@ -102,7 +102,7 @@ def size_fill_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent raw spellings of each attribute: what cleaning must handle, and which keys are hot."""
-    return quality.frequent_values(load_listings(spark, data_dir), ATTRIBUTES, FREQUENT_SHARE)
+    return sketches.frequent_values(load_listings(spark, data_dir), ATTRIBUTES, FREQUENT_SHARE)
 
 
 def _scraped(name: str) -> Column:

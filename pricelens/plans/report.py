@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import bootstrap, report
+from pricelens.operators import bootstrap, report, sketches
 from pricelens.operators.tallies import tally
 from pricelens.schema import SHELF
 from pricelens.session import run_together
@@ -93,13 +93,13 @@ def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary's quartiles from a sketch: one pass and one small shuffle, however many prices there are."""
-    return report.estimated_quartiles(load_offers(spark, data_dir))
+    """The summary's quartiles from a sketch: a single pass, however many prices there are."""
+    return sketches.estimated_quartiles(load_offers(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct products each website offers, per week and over the whole archive."""
-    return report.estimated_product_counts(load_offers(spark, data_dir))
+    return sketches.estimated_product_counts(load_offers(spark, data_dir))
 
 
 def write_report_table(table: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:

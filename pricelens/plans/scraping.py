@@ -1,6 +1,6 @@
 """The scraping stage: from stored pages to raw listings.
 
-It appends listings to ``data/<website>/``, broken cards to ``broken_cards/<website>/`` and abandoned
+It appends listings to ``data/<website>/``, broken cards to ``quarantine/cards/<website>/`` and abandoned
 targets to ``logs/``, and rewrites ``cache/<website>/``. Each website commits on its own, and only what
 isn't stored yet, so the stage can be stopped and started again at any point.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.cards import card_defect
 from pricelens.functions.page_readers import CARDS, LABELLED, SPEC_TABLE
 from pricelens.operators import crawl, extraction, fetch_log
+from pricelens.operators.joins import join_stored
 from pricelens.plans.crawl import log_errors, stored_target_runs
 from pricelens.session import run_together
 from pricelens.sites import SITES, websites_with_layout
@@ -22,7 +23,7 @@ from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings
-from pricelens.sources.tables import broadcast_if_small, load_spread, load_table
+from pricelens.sources.tables import load_spread, load_table
 from pricelens.sources.visited_cache import load_visited, write_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
@@ -111,8 +112,8 @@ def _review_runs(spark: SparkSession, data_dir: str, websites: Sequence[str], fo
 
 def _next_site_cache(spark: SparkSession, data_dir: str, clearings: DataFrame, website: str) -> DataFrame:
     of_site = F.col("website") == website
-    targets = broadcast_if_small(load_table(spark, data_dir, "crawl_targets")).where(of_site)
-    visited = load_visited(spark, data_dir).join(targets, "target_id", "left_semi")
+    targets = load_table(spark, data_dir, "crawl_targets").where(of_site)
+    visited = join_stored(load_visited(spark, data_dir), targets, ["target_id"], "left_semi", columns=())
     return crawl.next_cache(visited, load_table(spark, data_dir, "product_pages").where(of_site), clearings)
 
 
@@ -147,4 +148,4 @@ def _product_page_listings(spark: SparkSession, data_dir: str, website: str, wal
 
 def _broken_card_store(ledger: Ledger, website: str) -> AppendTable:
     schema = f"{ORIGIN_SCHEMA}, reason string, category string, title string, bullets array<string>, price string"
-    return AppendTable(ledger, f"broken_cards/{website}", schema)
+    return AppendTable(ledger, f"quarantine/cards/{website}", schema)

@@ -1,4 +1,4 @@
--- Each listing's price text with the amount in it, where that is readable.
+-- Each listing's price text with the amount in it, where that is readable, to sixteen decimals.
 SELECT
     listing_id, price, real_date,
     CASE WHEN regexp_full_match(digits, '[0-9]+\.?[0-9]*|\.[0-9]+')

@@ -1,9 +1,12 @@
 """The visited cache: for each target, the product URLs that it need not fetch again."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.schema import TABLES
+from pricelens.sites import SITES
 from pricelens.sources.editions import current_edition, new_edition
 from pricelens.sources.tables import empty_table, has_table, load_table
 
@@ -12,10 +15,11 @@ _ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r"}
 
 
 def load_visited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``visited_urls`` input table. An absent cache counts as empty."""
+    """The folder's ``visited_urls`` table, or else the caches that jobs have left in it. An absent cache is empty."""
     if has_table(spark, data_dir, "visited_urls"):
         return load_table(spark, data_dir, "visited_urls")
-    return empty_table(spark, TABLES["visited_urls"])
+    paths = [f"{data_dir}/cache", *[f"{data_dir}/cache/{website}" for website in SITES]]
+    return reduce(DataFrame.unionByName, [read_cache(spark, path) for path in paths])
 
 
 def write_cache(cache: DataFrame, path: str, targets_per_folder: int = 1000) -> None:

@@ -7,7 +7,7 @@ from pricelens.operators import crawl, extraction
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import with_last_known
 from pricelens.schema import FIRST_ERROR_STATUS
-from pricelens.sources.ledger import AppendTable, KeyedTable
+from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.visited_cache import load_visited
 from pricelens.streaming.runner import StreamJob, first_arrivals, watch_table
 
@@ -33,7 +33,7 @@ def stream_first_visits(
 ) -> DataFrame:
     """Let each product URL into ``first_visits/`` once per target, unless the visited cache holds it."""
     job = StreamJob(spark, "first_visits", output_dir, every)
-    table = AppendTable(job.ledger, "first_visits", VISIT_SCHEMA)
+    table = first_visit_table(job.ledger)
     pages = crawl.arrived(watch_table(spark, data_dir, "product_pages"))
     firsts = first_arrivals(pages.select(*crawl.CACHE_LINE, "page_id", "fetched_at"), crawl.CACHE_LINE)
     job.run(crawl.unvisited(firsts, load_visited(spark, data_dir)), table.append, large_state=True)
@@ -45,7 +45,7 @@ def stream_fetch_error_rates(
 ) -> DataFrame:
     """Keep ``error_rates/``: each website's failures and throttling per sliding hour, to notice a block."""
     job = StreamJob(spark, "fetch_error_rates", output_dir, every)
-    table = KeyedTable(job.ledger, "error_rates", RATE_SCHEMA, key=("website", "period_start"))
+    table = error_rate_table(job.ledger)
     status = F.col("status")
     attempts = watch_table(spark, data_dir, "fetch_log").select("fetch_id", "website", "fetched_at", status)
     rates = (
@@ -72,7 +72,7 @@ def stream_link_page_match(
     """
     job = StreamJob(spark, "link_page_match", output_dir, every)
     log = AppendTable(job.ledger, "events", EVENT_SCHEMA)
-    pairs = KeyedTable(job.ledger, "link_pages", PAIR_SCHEMA, key=("page_id", "link_no"))
+    pairs = link_page_table(job.ledger)
 
     def pair_again(commit: str, batch: DataFrame) -> None:
         log.append(commit, batch)
@@ -93,6 +93,21 @@ def stream_link_page_match(
     return pairs.read()
 
 
+def first_visit_table(ledger: Ledger) -> AppendTable:
+    """The table that ``stream_first_visits`` keeps. It can be read while the stream runs."""
+    return AppendTable(ledger, "first_visits", VISIT_SCHEMA)
+
+
+def error_rate_table(ledger: Ledger) -> KeyedTable:
+    """The table that ``stream_fetch_error_rates`` keeps. It can be read while the stream runs."""
+    return KeyedTable(ledger, "error_rates", RATE_SCHEMA, key=("website", "period_start"))
+
+
+def link_page_table(ledger: Ledger) -> KeyedTable:
+    """The table that ``stream_link_page_match`` keeps. It can be read while the stream runs."""
+    return KeyedTable(ledger, "link_pages", PAIR_SCHEMA, key=("page_id", "link_no"))
+
+
 def _answered_links(events: DataFrame) -> DataFrame:
     """Each link with its next product page, found by walking back in time instead of pairing links with pages."""
     at, is_link = F.col("at"), F.col("link_no").isNotNull()

@@ -9,10 +9,10 @@ from pricelens.schema import RECORD_SCHEMA
 from pricelens.session import run_together
 from pricelens.sites import has_layout
 from pricelens.sources.deliveries import csv_folder
-from pricelens.sources.ledger import AppendTable
+from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import has_table, load_table, spread
-from pricelens.streaming.runner import FILES_PER_BATCH, StreamJob, watch_table
+from pricelens.streaming.runner import StreamJob, file_reader, watch_table
 
 __all__ = ["stream_listing_files", "stream_page_extraction"]
 
@@ -30,7 +30,7 @@ def stream_listing_files(
     complete when it appears there, so deliver it under another ending and rename it.
     """
     job = StreamJob(spark, "listing_files", output_dir, every)
-    raw = AppendTable(job.ledger, "raw", f"file_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
+    raw = file_listing_table(job.ledger)
     quarantine = AppendTable(job.ledger, "quarantine", MALFORMED_SCHEMA)
 
     def ingest(commit: str, files: DataFrame) -> None:
@@ -44,7 +44,7 @@ def stream_listing_files(
     if has_table(spark, data_dir, "listing_files"):
         deliveries = watch_table(spark, data_dir, "listing_files")
     else:
-        deliveries = csv_folder(spark, spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH), data_dir)
+        deliveries = csv_folder(spark, file_reader(spark), data_dir)
     job.run(deliveries, ingest)
     return raw.read()
 
@@ -57,7 +57,7 @@ def stream_page_extraction(
     A page that is delivered twice counts once, however far apart the deliveries are.
     """
     job = StreamJob(spark, "page_extraction", output_dir, every)
-    raw = AppendTable(job.ledger, "raw", f"page_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
+    raw = page_listing_table(job.ledger)
     quarantine = AppendTable(job.ledger, "quarantine", UNUSABLE_PAGE_SCHEMA)
     labels = load_table(spark, data_dir, "attribute_labels")
     reason = (
@@ -81,3 +81,13 @@ def stream_page_extraction(
 
     job.run(watch_table(spark, data_dir, "product_pages"), extract)
     return raw.read()
+
+
+def file_listing_table(ledger: Ledger) -> AppendTable:
+    """The table that ``stream_listing_files`` keeps. It can be read while the stream runs."""
+    return AppendTable(ledger, "raw", f"file_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)
+
+
+def page_listing_table(ledger: Ledger) -> AppendTable:
+    """The table that ``stream_page_extraction`` keeps. It can be read while the stream runs."""
+    return AppendTable(ledger, "raw", f"page_id bigint, {RECORD_SCHEMA}", RAW_FOLDERS)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.operators import history, report
 from pricelens.operators.joins import join_back
 from pricelens.schema import MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
-from pricelens.sources.ledger import AppendTable, KeyedTable
+from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.streaming.runner import StreamJob, watch_table
 
 __all__ = ["stream_price_trend", "stream_current_prices", "stream_record_low_alerts"]
@@ -27,7 +27,7 @@ def stream_price_trend(
 ) -> DataFrame:
     """Keep ``trend/``, the daily prices per category and website, rewriting only the days that a batch changes."""
     job = StreamJob(spark, "price_trend", output_dir, every)
-    trend = KeyedTable(job.ledger, "trend", TREND_SCHEMA, key=report.SHELF_DAY)
+    trend = trend_table(job.ledger)
     job.run(report.daily_prices(watch_table(spark, data_dir, "price_history")), trend.upsert)
     return trend.read()
 
@@ -37,7 +37,7 @@ def stream_current_prices(
 ) -> DataFrame:
     """Keep ``current_prices/``, each product's latest price per website. A late offer never overwrites a newer one."""
     job = StreamJob(spark, "current_prices", output_dir, every)
-    table = KeyedTable(job.ledger, "current_prices", CURRENT_PRICE_SCHEMA, key=SERIES)
+    table = current_price_table(job.ledger)
     newest_then_cheapest = F.struct((-F.unix_date("scraping_date")).alias("age"), "price", "offer_id", "promotion")
     current = watch_table(spark, data_dir, "price_history").groupBy(model_first(SERIES)).agg(
         F.min(newest_then_cheapest).alias("offer"),
@@ -60,7 +60,7 @@ def stream_record_low_alerts(
     """
     job = StreamJob(spark, "record_low_alerts", output_dir, every)
     day_prices = AppendTable(job.ledger, "day_prices", f"{SERIES_SCHEMA}, scraping_date date, price {MONEY}")
-    alerts = KeyedTable(job.ledger, "alerts", ALERT_SCHEMA, key=OFFER_KEY)
+    alerts = alert_table(job.ledger)
 
     def revise(commit: str, offers: DataFrame) -> None:
         day_prices.append(commit, history.day_prices(offers))
@@ -74,6 +74,21 @@ def stream_record_low_alerts(
     return alerts.read()
 
 
+def trend_table(ledger: Ledger) -> KeyedTable:
+    """The table that ``stream_price_trend`` keeps. It can be read while the stream runs."""
+    return KeyedTable(ledger, "trend", TREND_SCHEMA, key=report.SHELF_DAY)
+
+
+def current_price_table(ledger: Ledger) -> KeyedTable:
+    """The table that ``stream_current_prices`` keeps. It can be read while the stream runs."""
+    return KeyedTable(ledger, "current_prices", CURRENT_PRICE_SCHEMA, key=SERIES)
+
+
+def alert_table(ledger: Ledger) -> KeyedTable:
+    """The table that ``stream_record_low_alerts`` keeps. It can be read while the stream runs."""
+    return KeyedTable(ledger, "alerts", ALERT_SCHEMA, key=OFFER_KEY)
+
+
 def _alert_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         known.withColumn("old_price", F.col("price"))

@@ -7,6 +7,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import Ledger
@@ -20,6 +21,11 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip one dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table as a stream of its present and future files."""
     table = load_table(spark, data_dir, name)
@@ -27,7 +33,7 @@ def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not a plain file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return file_reader(spark, files_per_batch).schema(table.schema).parquet(path)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, folder: str) -> DataFrame:
@@ -45,7 +51,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, fo
         with ledger.commit() as commit:
             pieces = table.repartitionByRange(batches * files_per_batch, table.columns[0])
             pieces.write.parquet(f"{ledger.root}/{name}/{commit}")
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_reader(spark, files_per_batch).schema(table.schema)
     return reader.parquet(f"{ledger.root}/{name}/{ledger.partitions(name)[0]}")
 
 

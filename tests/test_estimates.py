@@ -12,7 +12,7 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from pricelens.operators import bootstrap
+from pricelens.operators import bootstrap, sketches
 from pricelens.plans import catalogue, crawl, estimates, fields, report
 from pricelens.schema import ATTRIBUTES, MODEL_NAME, PRODUCT, SHELF
 from tests import by_hand
@@ -46,6 +46,13 @@ def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, on_all_table
     on_all_tables(check)
 
 
+def test_estimated_quartiles_hold_when_the_sketches_overflow(spark):
+    n = 2_000_000
+    offers = spark.range(0, n, 1, 8).selectExpr("'c' AS category", "'w' AS website", f"id * 7919 % {n} AS price")
+    (quartiles,) = values(sketches.estimated_quartiles(offers), "p25", "p50", "p75")
+    assert quartiles == pytest.approx((n / 4, n / 2, 3 * n / 4), abs=0.001 * n)
+
+
 def test_estimated_product_counts_are_within_five_percent(spark, on_all_tables):
     def check(data_dir):
         offers = with_weeks(read_rows(data_dir, "price_history"))

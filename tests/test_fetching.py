@@ -6,6 +6,7 @@ from pricelens.plans.fetching import fetch_targets
 from pricelens.plans.scraping import scrape_labelled_site
 from pricelens.sources import http
 from pricelens.sources.tables import load_table
+from pricelens.sources.visited_cache import load_visited
 from tests.compare import values
 
 SHOP = "https://shop.example"
@@ -31,7 +32,7 @@ def test_only_http_addresses_are_opened():
         http.http_get("file:///made/up", 1)
 
 
-def test_targets_are_walked_until_they_stop_and_the_pages_can_be_scraped(spark, tables):
+def test_targets_are_walked_until_they_stop_and_the_pages_can_be_scraped(spark, tables, out):
     def results(*urls):
         return "<div class=results>" + "".join(f"<a class=item-link href='{url}'>x</a>" for url in urls)
 
@@ -53,4 +54,5 @@ def test_targets_are_walked_until_they_stop_and_the_pages_can_be_scraped(spark,
     inputs = (load_table(spark, tables.dir, name) for name in ("crawl_targets", "visited_urls"))
     log = fetch_targets(*inputs, client, tables.dir)
     assert values(log, "url") == sorted([*site, *[f"{SHOP}/gone", f"{SHOP}/down?x&page=1"] * 5])
-    assert values(scrape_labelled_site(spark, tables.dir), "price") == ["$1", "$2"]
+    assert values(scrape_labelled_site(spark, tables.dir, out), "price") == ["$1", "$2"]
+    assert values(load_visited(spark, str(out)), "url") == [f"{SHOP}/1", f"{SHOP}/2", f"{SHOP}/seen"]

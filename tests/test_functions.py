@@ -49,6 +49,8 @@ def test_prices_convert_by_the_first_currency_token(spark):
         "Rs. 12,999": "0.13",
         "$2.675": "2.68",
         "$0.00" + "4" + "9" * 40: "0",
+        "EUR 0.004" + "807692" + "307692" * 9: "0",
+        "EUR 0.004" + "807692" + "307692" * 9 + "4": "0.01",
         "GBP 999,999,999,999.995": "1239999999999.99",
         "$" + "0" * 50 + "7.": "7",
     }
@@ -194,6 +196,11 @@ def test_elements_are_found_by_class_in_untidy_markup(html, expected):
     assert [page.text(element) for element in page.of_class("x")] == expected
 
 
+def test_url_parameters_are_not_mistaken_for_character_references():
+    page = Page("<a class=x href='/p?a&amp;b&region=1&copy=2&#38;c&eacute;'>")
+    assert page.attribute(page.first("x"), "href") == "/p?a&b&region=1&copy=2&cé"
+
+
 def test_children_skip_grandchildren_and_count_void_elements():
     page = Page("<div class=x><p>a<b>b</b><p>c</p><br>d<i></i></div><p>e</p>")
     assert [page.name(child) for child in page.children(page.first("x"))] == ["p", "p", "br", "i"]

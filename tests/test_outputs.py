@@ -167,7 +167,7 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
     for website in ("site_a", "site_c"):
         own = [line for line in cache if websites.get(line["target_id"]) == website]
         assert_same(visited_cache.read_cache(spark, str(out / "cache" / website)), own)
-    broken = values(spark.read.parquet(str(out / "broken_cards" / "site_b")), "reason", "page_id", "card_no")
+    broken = values(spark.read.parquet(str(out / "quarantine" / "cards" / "site_b")), "reason", "page_id", "card_no")
     assert len(set(broken)) == len(broken)
     assert {reason for reason, *_ in broken} == {"no_title", "no_bullets", "too_few_bullets"}
 
@@ -193,6 +193,13 @@ def test_runs_resume_across_starts(spark, awkward_dir, tables, out):
         assert_matches_statement(crawl.scrape_resume_runs(spark, tables.dir, out), "scrape_resume_runs", tables.dir)
 
 
+def test_a_clean_run_clears_a_target_that_only_its_pages_show_but_an_unlogged_run_does_not(spark, tables):
+    tables.add("product_pages", *[{"run_id": run, "status": 503 if run == 3 else 200} for run in (1, 2, 3, 4)])
+    tables.add("fetch_log", {"run_id": 3, "target_id": 2})
+    visits = crawl.scrape_resume_runs(spark, tables.dir)
+    assert values(visits, "run_id", "outcome") == [(1, "read"), (2, "skipped"), (4, "read")]
+
+
 def test_the_cache_can_be_a_folder_per_target_and_cleared_targets_vanish(spark, out):
     assert visited_cache.read_cache(spark, str(out)).isEmpty()
     cache = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c\nd")], "target_id bigint, url string")

@@ -45,10 +45,11 @@ def plan_of(capsys):
     return explained
 
 
-def test_a_hot_key_is_dealt_out_when_the_summary_is_too_large_to_broadcast(spark, as_if_large):
-    keyed = spark.range(300_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_hot_key_is_dealt_out_when_the_summary_is_too_large_to_broadcast(spark, as_if_large, hot_key):
+    keyed = spark.range(300_000, numPartitions=8).withColumn("key", F.expr(f"if(id % 3 = 0, {hot_key}, id)"))
     with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        joined = join_back(keyed, keyed.groupBy("key").agg(F.max("id").alias("last_id")), ["key"])
+        joined = join_back(keyed, keyed.groupBy("key").agg(F.max("id").alias("last_id")), ["key"], "left")
         per_task = values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     assert sum(per_task) == 300_000 and max(per_task) < 2.5 * 300_000 / 32
 

@@ -1,5 +1,6 @@
 """The streams under shuffled, late and repeated arrivals, with stops in between."""
 
+import os
 import random
 import threading
 import time
@@ -17,7 +18,7 @@ from pricelens.sources.ledger import Ledger
 from pricelens.sources.tables import InputError
 from pricelens.streaming.cleaning import CleanedTable, stream_clean_listings
 from pricelens.streaming.listings import stream_listing_files
-from pricelens.streaming.prices import stream_price_trend, stream_record_low_alerts
+from pricelens.streaming.prices import stream_price_trend, stream_record_low_alerts, trend_table
 from tests import by_hand
 from tests.compare import assert_matches_statement, assert_same, rows, values
 from tests.stops import stopping_after_commit, stopping_before_commit
@@ -86,12 +87,14 @@ def test_a_late_offer_withdraws_an_alert(spark, tables, out):
     assert stream_record_low_alerts(spark, tables.dir, out).isEmpty()
 
 
-def test_a_watched_folder_takes_each_file_once_even_with_equal_content(spark, tmp_path, out):
+def test_a_watched_folder_takes_each_file_once_even_if_it_is_old_or_a_copy(spark, tmp_path, out):
     watched = tmp_path / "watched"
     watched.mkdir()
     for count in (1, 2):
-        (watched / f"drop-{count}").mkdir()
-        (watched / f"drop-{count}" / "site_a_laptops.csv").write_text("Acmo,N/A,,,,,site_a,laptops,,\ncut,")
+        file = watched / f"drop-{count}" / "site_a_laptops.csv"
+        file.parent.mkdir()
+        file.write_text("Acmo,N/A,,,,,site_a,laptops,,\ncut,")
+        os.utime(file, (0, time.time() / count))
         assert values(stream_listing_files(spark, str(watched), out), "brand", "model") == [("Acmo", None)] * count
     assert values(spark.read.parquet(str(out / "quarantine")), "line") == ["cut,"] * 2
     assert len(list(out.glob("raw/*/of_website=site_a/of_category=laptops/*.parquet"))) == 2
@@ -114,10 +117,12 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tabl
             query.processAllAvailable()
             tables.add("price_history", {"price": 30})
             query.processAllAvailable()
+            while_running = trend_table(Ledger(spark, str(out))).read()
             query.stop()
+            return while_running
 
-    trend, _ = run_together(spark, run, deliver_and_stop)
-    assert values(trend, "n", "mean_price") == [(2, 20)]
+    for trend in run_together(spark, run, deliver_and_stop):
+        assert values(trend, "n", "mean_price") == [(2, 20)]
 
 
 def test_a_stream_refuses_the_folder_of_another_job(spark, tables, tmp_path):
