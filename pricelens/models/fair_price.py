@@ -1,10 +1,8 @@
 """What a configuration usually costs: a ridge regression of log price on hashed attributes."""
 
-from datetime import date
-
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_back
@@ -28,7 +26,7 @@ FACTORS = (
 HASH_BUCKETS = 2**15
 
 
-def fit(training: DataFrame, as_of: date) -> LinearRegressionModel:
+def fit(training: DataFrame, as_of: Column) -> LinearRegressionModel:
     """Fit the model on offers up to ``as_of``.
 
     The optimizer iterates over one weighted row per configuration and week, which gives the same
@@ -41,7 +39,7 @@ def fit(training: DataFrame, as_of: date) -> LinearRegressionModel:
     return regression.fit(_with_features(materialize(configurations)))
 
 
-def predict(model: LinearRegressionModel, offers: DataFrame, as_of: date) -> DataFrame:
+def predict(model: LinearRegressionModel, offers: DataFrame, as_of: Column) -> DataFrame:
     """Add ``predicted_price``. Offers after ``as_of`` are priced as of that day: the trend isn't extended."""
     scored = model.transform(_with_features(_with_age(offers, as_of)))
     return scored.select(*offers.columns, F.exp("prediction").alias("predicted_price"))
@@ -57,8 +55,8 @@ def errors(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
-def _with_age(offers: DataFrame, as_of: date) -> DataFrame:
-    return offers.withColumn("weeks_old", F.greatest(F.floor(F.date_diff(F.lit(as_of), "scraping_date") / 7), F.lit(0)))
+def _with_age(offers: DataFrame, as_of: Column) -> DataFrame:
+    return offers.withColumn("weeks_old", F.greatest(F.floor(F.date_diff(as_of, "scraping_date") / 7), F.lit(0)))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Forecasting each shelf's daily mean price a week ahead."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.exact import mean_price
@@ -14,7 +12,7 @@ HORIZON_DAYS = 7
 MEMORIES = (7, 4, 14, 28)
 
 
-def forecast(days: DataFrame, as_of: date) -> DataFrame:
+def forecast(days: DataFrame, as_of: Column) -> DataFrame:
     """Forecast the week after ``as_of`` from the daily totals up to that day.
 
     A short memory follows a drifting price and a long one calms a noisy price. Each shelf gets the
@@ -25,7 +23,7 @@ def forecast(days: DataFrame, as_of: date) -> DataFrame:
     week_ahead = by_day.rangeBetween(1, HORIZON_DAYS)
     looks_back = [by_day.rowsBetween(1 - memory, 0) for memory in MEMORIES]
     return (
-        days.where(F.col("scraping_date") <= F.lit(as_of))
+        days.where(F.col("scraping_date") <= as_of)
         .select(
             *SHELF,
             "scraping_date",
@@ -38,15 +36,15 @@ def forecast(days: DataFrame, as_of: date) -> DataFrame:
         .groupBy(*SHELF)
         .agg(F.min_by("guess", F.struct("error", "memory")).alias("forecast_price"))
         .withColumn("days_ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-        .select(*SHELF, F.date_add(F.lit(as_of), "days_ahead").alias("scraping_date"), "forecast_price")
+        .select(*SHELF, F.date_add(as_of, "days_ahead").alias("scraping_date"), "forecast_price")
     )
 
 
-def errors(compared: DataFrame, days: DataFrame, as_of: date) -> DataFrame:
+def errors(compared: DataFrame, days: DataFrame, as_of: Column) -> DataFrame:
     """One row: the mean absolute error of the forecast, and of the mean over the seven latest known dates."""
     recency = F.row_number().over(Window.partitionBy(*SHELF).orderBy(F.desc("scraping_date")))
     baseline = (
-        days.where(F.col("scraping_date") <= F.lit(as_of))
+        days.where(F.col("scraping_date") <= as_of)
         .withColumn("recency", recency)
         .where(F.col("recency") <= HORIZON_DAYS)
         .groupBy(*SHELF)

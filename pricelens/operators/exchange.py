@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.prices import US_DOLLAR, converted, first_token
 from pricelens.operators.joins import join_back
+from pricelens.operators.sequences import date_range
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import broadcast_if_small
 
@@ -40,7 +41,7 @@ def convert_on_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
     join with one match per listing. Days after the table's end use its last day.
     """
     known = rates.where(F.col("rate").isNotNull()).dropDuplicates(["token", "valid_from"])
-    last_day = F.lit(rates.agg(F.max("valid_from")).first()[0]).cast("date")
+    _, last_day = date_range(rates, "valid_from")
     replaced_on = F.lead("valid_from").over(Window.partitionBy("token").orderBy("valid_from"))
     calendar = known.withColumn("valid_until", F.coalesce(F.date_sub(replaced_on, 1), last_day)).select(
         "token",

@@ -7,7 +7,7 @@ from pricelens.functions.dates import strict_date
 from pricelens.operators import cleaning, history
 from pricelens.operators.joins import join_back
 from pricelens.operators.report import money_as_double
-from pricelens.operators.sequences import split_by_id
+from pricelens.operators.sequences import date_range, split_by_id
 from pricelens.schema import CLEANED_SCHEMA, MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA
 from pricelens.session import run_together
 from pricelens.sources.editions import publish
@@ -75,8 +75,7 @@ class PriceArchive:
         """
         offers = cleaning.with_real_dates(cleaned)
         undated = cleaned.where(strict_date(F.col("scraping_date")).isNull())
-        first_day, last_day = offers.agg(F.min("scraping_date"), F.max("scraping_date")).first()
-        stored = self._offers.read().where(F.col("scraping_date").between(F.lit(first_day), F.lit(last_day)))
+        stored = self._offers.read().where(F.col("scraping_date").between(*date_range(offers)))
         merge_no, is_new = self._ledger.next_number(), F.col("stored_price").isNull()
         changes = (
             offers.join(stored.selectExpr(*OFFER_KEY, "price AS stored_price"), list(OFFER_KEY), "left")

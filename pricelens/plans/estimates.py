@@ -1,13 +1,12 @@
 """Price levels, tiers, fair prices and forecasts, learned from the price history."""
 
-from datetime import date, timedelta
-
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.models import fair_price, forecast, levels, tiers
 from pricelens.operators import history, report
+from pricelens.operators.sequences import date_range
 from pricelens.operators.tallies import tally
 from pricelens.schema import SHELF
 from pricelens.sources.editions import new_edition, publish
@@ -38,7 +37,7 @@ def fair_price_model(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     offers, folder = history.priced(load_offers(spark, data_dir)), output_folder(spark, output_dir)
     as_of = _last_training_day(offers, SCORED_DAYS)
-    is_training = F.col("scraping_date") <= F.lit(as_of)
+    is_training = F.col("scraping_date") <= as_of
     training, recent = offers.where(is_training), offers.where(~is_training)
     if training.isEmpty():
         scored = recent.withColumn("predicted_price", F.lit(None).cast("double"))
@@ -72,6 +71,6 @@ def write_metrics(metrics: DataFrame, path: str) -> None:
     publish(metrics.hint("rebalance"), path, CSV)
 
 
-def _last_training_day(rows: DataFrame, held_out_days: int) -> date:
-    last_day = rows.agg(F.max("scraping_date")).first()[0] or date.max
-    return last_day - timedelta(days=held_out_days)
+def _last_training_day(rows: DataFrame, held_out_days: int) -> Column:
+    _, last_day = date_range(rows)
+    return F.date_sub(last_day, held_out_days)

@@ -1,12 +1,12 @@
 WITH ranges AS (
-    SELECT category, min(price)::DOUBLE AS low, max(price)::DOUBLE AS high FROM price_history GROUP BY category
+    SELECT category, min(price) AS low, max(price) AS high FROM price_history GROUP BY category
 ), shelves AS (
     SELECT category, website, stddev_samp(price) * pow(count(*), -0.2) AS bandwidth
     FROM price_history
     GROUP BY category, website
     HAVING count(DISTINCT price) > 1
 ), grid AS (
-    SELECT *, low + point_no * (high - low) / 199 AS grid_price
+    SELECT *, (low * (199 - point_no) + high * point_no) / 199 AS grid_price
     FROM (SELECT *, unnest(range(200)) AS point_no FROM shelves JOIN ranges USING (category))
 )
 SELECT

@@ -42,8 +42,9 @@ class FileFormat:
 
 
 def _folder_label(value: Column) -> Column:
-    """A value spelt with characters that every file system accepts."""
-    return F.left(F.replace(F.url_encode(value), F.lit("%"), F.lit("~")), F.lit(LONGEST_FOLDER_LABEL))
+    """A value spelt so that every file system accepts it, and never like Spark's own folder name for null."""
+    encoded = F.replace(F.replace(F.url_encode(value), F.lit("%"), F.lit("~")), F.lit("__"), F.lit("_~5F"))
+    return F.left(encoded, F.lit(LONGEST_FOLDER_LABEL))
 
 
 _CSV_DIALECT = {

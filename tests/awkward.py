@@ -65,7 +65,8 @@ def raw_listings(rng, n):
         "promotion": ["discount", "no discount", "Discount"],
     }
     listings = [{name: rng.choice(values) for name, values in choices.items()} for _ in range(n)]
-    return [*listings, {"category": "cables", "ram": "1 TB"}, {"category": "cables", "ram": None, "price": "free"}]
+    sizeless = [{"category": "cables", "ram": "1 TB"}, {"category": "cables", "ram": None, "price": "free"}]
+    return [*listings, *sizeless, {"category": "__HIVE_DEFAULT_PARTITION__"}, {"scraping_date": "0001-01-01"}]
 
 
 def offers(rng, n):
