@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         for option in jobs.options(job):
             if option.name != "output_dir":
-                kind = str if option.default is None else type(option.default)
+                kind = int if option.annotation in (int, int | None) else str
                 command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
     return parser
 

@@ -25,11 +25,13 @@ ENDED_BY = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-           | (?i:script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z))
-           | (?i:style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z))
-           | (/?[a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >
-           | [!?/a-zA-Z][^>]*+>? )""",
+    r"""<(?: (?=[sS])(?i: script(?=[\s/>]).*?(?:</script\b[^>]*>|\Z)      # a script or a style, with its body
+                        | style(?=[\s/>]).*?(?:</style\b[^>]*>|\Z) )
+           | (/?[a-zA-Z][^\s/>]*+)                                        # a tag's name
+             ( | (?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)++ ) >            # and its attributes, if any
+           | !--(?:-?>|.*?(?:--!?>|\Z))                                   # a comment
+           | [!?/a-zA-Z][^>]*+>? )                                        # a declaration or a cut-off tag
+    """,
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _SELF_CLOSING = frozenset(("/", " /", '"/', "'/"))
@@ -105,9 +107,11 @@ class Page:
             if name is None:
                 continue
             if name[0] == "/":
-                closing, closed = name[1:], None
-                while closed != closing and closing in open_names:
-                    ends[open_tags.pop()], closed = tag, open_names.pop()
+                closing = name[1:]
+                while closing in open_names:
+                    ends[open_tags.pop()] = tag
+                    if open_names.pop() == closing:
+                        break
                 continue
             while name in ENDED_BY and open_names and open_names[-1] in ENDED_BY[name]:
                 ends[open_tags.pop()] = tag

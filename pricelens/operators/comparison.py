@@ -7,10 +7,11 @@ from pricelens.functions.exact import cents, mean_price
 from pricelens.functions.specs import cleaned_size_gb, names_a_model
 from pricelens.operators.history import day_prices, priced
 from pricelens.operators.joins import join_back
-from pricelens.operators.sequences import date_range, first_per, top_per
+from pricelens.operators.sequences import first_per, top_per
 from pricelens.operators.tallies import QUARTILES, quantiles, tally
 from pricelens.schema import DISCOUNT, MODEL_NAME, PRODUCT, SERIES, SHELF, model_first
 from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import date_range
 
 PRODUCT_DAY = (*PRODUCT, "scraping_date")
 
@@ -72,7 +73,7 @@ def cheapest_current(offers: DataFrame, k: int) -> DataFrame:
     The last date is looked up first, so the scan can skip everything older than that week.
     """
     _, last_day = date_range(offers)
-    recent = offers.where(F.col("scraping_date") > F.date_sub(last_day, CURRENT_DAYS)).select(
+    recent = offers.where(F.col("scraping_date") >= F.date_sub(last_day, CURRENT_DAYS - 1)).select(
         *SERIES, (-F.unix_date("scraping_date")).alias("age"), "price", "scraping_date"
     )
     spec, identity = ("category", "ram", "storage"), ("website", "brand", "model", "processor")

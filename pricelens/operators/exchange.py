@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.prices import US_DOLLAR, converted, first_token
 from pricelens.operators.joins import join_back
-from pricelens.operators.sequences import date_range
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small
+from pricelens.sources.tables import broadcast_if_small, date_range
 
 # Up to this many currency tokens are tested in one expression; more are found by a join.
 INLINE_TOKENS = 64

@@ -85,9 +85,3 @@ def split_by_id(rows: DataFrame, id_column: str, parts: int) -> list[DataFrame]:
         return [rows]
     starts = [lowest + (highest - lowest + 1) * part // parts for part in range(parts + 1)]
     return [rows.where(F.col(id_column).between(start, end - 1)) for start, end in zip(starts, starts[1:])]
-
-
-def date_range(rows: DataFrame, column: str = "scraping_date") -> tuple[Column, Column]:
-    """The first and last date as literals, so that a filter on them reaches the scan; null without rows."""
-    first, last = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")

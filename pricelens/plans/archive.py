@@ -7,13 +7,14 @@ from pricelens.functions.dates import strict_date
 from pricelens.operators import cleaning, history
 from pricelens.operators.joins import join_back
 from pricelens.operators.report import money_as_double
-from pricelens.operators.sequences import date_range, split_by_id
+from pricelens.operators.sequences import split_by_id
 from pricelens.schema import CLEANED_SCHEMA, MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA
 from pricelens.session import run_together
 from pricelens.sources.editions import publish
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import load_listings, load_offers
+from pricelens.sources.tables import date_range
 
 __all__ = ["price_history_compact", "price_history_upsert", "price_periods"]
 
@@ -58,7 +59,7 @@ class PriceArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = Ledger(spark, folder)
         schema = f"{DAY_OFFER_SCHEMA}, merge_action string, merge_no int"
-        self._offers = KeyedTable(self._ledger, "archive", schema, ["category"], key=OFFER_KEY)
+        self._offers = KeyedTable(self._ledger, "archive", schema, ["category"], key=OFFER_KEY, day="scraping_date")
         self._bad_dates = AppendTable(self._ledger, "bad_dates", f"listing_id bigint, {CLEANED_SCHEMA}")
 
     def start_from(self, exports: DataFrame) -> None:

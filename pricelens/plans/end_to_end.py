@@ -6,7 +6,7 @@ from pricelens.operators import report
 from pricelens.operators.tallies import tally
 from pricelens.plans.cleaning import write_cleaned
 from pricelens.plans.report import write_report_table
-from pricelens.plans.scraping import ScrapeError, append_listings
+from pricelens.plans.scraping import Scrape
 from pricelens.schema import SHELF
 from pricelens.sites import SITES
 from pricelens.sources.scratch import output_folder
@@ -35,8 +35,8 @@ def pages_to_price_trend(
     if start_at not in STAGES:
         raise InputError(f"start_at must be one of {', '.join(STAGES)}.")
     folder = output_folder(spark, output_dir)
-    if start_at == "scrape" and (failures := append_listings(spark, data_dir, list(SITES), folder)):
-        raise ScrapeError(failures)
+    if start_at == "scrape":
+        Scrape(spark, data_dir, folder).append_listings(list(SITES))
     if start_at != "trend":
         write_cleaned(scraped_listings(spark, folder), folder)
     days = report.daily_prices(cleaned_offers(spark, folder))

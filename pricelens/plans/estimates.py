@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from pricelens.models import fair_price, forecast, levels, tiers
 from pricelens.operators import history, report
-from pricelens.operators.sequences import date_range
 from pricelens.operators.tallies import tally
 from pricelens.schema import SHELF
 from pricelens.sources.editions import new_edition, publish
 from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import load_offers
+from pricelens.sources.tables import date_range
 
 __all__ = ["site_price_levels", "price_tiers", "fair_price_model", "price_trend_forecast"]
 

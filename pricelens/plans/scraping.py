@@ -2,7 +2,8 @@
 
 It appends listings to ``data/<website>/``, broken cards to ``quarantine/cards/<website>/`` and abandoned
 targets to ``logs/``, and rewrites ``cache/<website>/``. Each website commits on its own, and only what
-isn't stored yet, so the stage can be stopped and started again at any point.
+isn't stored yet, so the stage can be stopped and started again at any point. To save reading
+old pages again, ``first_run`` names the first run to look at.
 """
 
 import logging
@@ -23,12 +24,15 @@ from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import output_folder
 from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings
-from pricelens.sources.tables import load_spread, load_table
+from pricelens.sources.tables import load_table, spread
 from pricelens.sources.visited_cache import load_visited, write_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
 
 RECORD_ID = ("page_id", "card_no")
+BROKEN_CARD_SCHEMA = (
+    f"{ORIGIN_SCHEMA}, reason string, category string, title string, bullets array<string>, price string"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -41,111 +45,126 @@ class ScrapeError(Exception):
         self.failures = failures
 
 
-def scrape_all_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_all_sites(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+) -> DataFrame:
     """Scrape all websites from their stored pages, side by side, and append their raw listings."""
-    return scrape(spark, data_dir, list(SITES), output_dir)
+    return Scrape(spark, data_dir, output_dir, first_run).run(list(SITES))
 
 
-def scrape_labelled_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_labelled_site(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+) -> DataFrame:
     """Scrape the marketplace: one raw listing per unvisited product page, whatever its language."""
-    return scrape(spark, data_dir, websites_with_layout(LABELLED), output_dir).drop("card_no")
+    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(LABELLED)).drop("card_no")
 
 
-def scrape_card_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_card_site(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+) -> DataFrame:
     """Scrape the shop that shows products as cards: one raw listing per sound card of its search pages."""
-    return scrape(spark, data_dir, websites_with_layout(CARDS), output_dir)
+    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(CARDS))
 
 
-def scrape_spec_site(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scrape_spec_site(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+) -> DataFrame:
     """Scrape the shop with specification tables: one raw listing per unvisited product page."""
-    return scrape(spark, data_dir, websites_with_layout(SPEC_TABLE), output_dir).drop("card_no")
-
-
-def scrape(spark: SparkSession, data_dir: str, websites: Sequence[str], output_dir: str | None = None) -> DataFrame:
-    """Run the whole stage for some websites and return all their stored listings.
-
-    If a website fails, the others still finish, and ``ScrapeError`` is raised at the end.
-    """
-    folder = output_folder(spark, output_dir)
-    for part in ("data", "cache", "logs"):
-        Location(spark, f"{folder}/{part}").make_folder()
-    failures, caches = run_together(
-        spark,
-        partial(append_listings, spark, data_dir, websites, folder),
-        partial(_review_runs, spark, data_dir, websites, folder),
-    )
-    # A URL may count as visited only once its listing is stored.
-    finished = [website for website in caches if website not in failures]
-    failures |= _for_each_site(spark, finished, lambda site: write_cache(caches[site], f"{folder}/cache/{site}"))
-    if failures:
-        raise ScrapeError(failures)
-    return stored_listings(spark, folder, websites)
-
-
-def append_listings(spark: SparkSession, data_dir: str, websites: Sequence[str], folder: str) -> dict[str, Exception]:
-    """Append the new listings of each website, and return the cause for each website that failed."""
-    return _for_each_site(spark, websites, partial(_append_site, spark, data_dir, Ledger(spark, folder)))
-
-
-def _for_each_site(spark: SparkSession, websites: Sequence[str], work: Callable[[str], None]) -> dict[str, Exception]:
-    failures = {}
-
-    def attempt(website: str) -> None:
-        try:
-            work(website)
-        except Exception as cause:
-            logger.exception("Scraping %s failed", website)
-            failures[website] = cause
-
-    run_together(spark, *[partial(attempt, website) for website in websites])
-    return failures
-
-
-def _review_runs(spark: SparkSession, data_dir: str, websites: Sequence[str], folder: str) -> dict[str, DataFrame]:
-    """Log the websites' abandoned targets, and return the next cache of each website that keeps one."""
-    target_runs = stored_target_runs(spark, data_dir)
-    log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(*websites)), folder)
-    clearings = fetch_log.clearings(target_runs)
-    cached = (website for website in websites if SITES[website].has_product_pages)
-    return {website: _next_site_cache(spark, data_dir, clearings, website) for website in cached}
-
-
-def _next_site_cache(spark: SparkSession, data_dir: str, clearings: DataFrame, website: str) -> DataFrame:
-    of_site = F.col("website") == website
-    targets = load_table(spark, data_dir, "crawl_targets").where(of_site)
-    visited = join_stored(load_visited(spark, data_dir), targets, ["target_id"], "left_semi", columns=())
-    return crawl.next_cache(visited, load_table(spark, data_dir, "product_pages").where(of_site), clearings)
-
-
-def _append_site(spark: SparkSession, data_dir: str, ledger: Ledger, website: str) -> None:
-    pages = crawl.pages_deciding_on(load_table(spark, data_dir, "search_pages"), website).drop("url")
-    walked = crawl.walk(extraction.read_search_pages(pages), load_table(spark, data_dir, "crawl_targets"))
-    walked = walked.where(F.col("website") == website)
-    if SITES[website].has_product_pages:
-        outputs = [(listing_store(ledger, website), _product_page_listings(spark, data_dir, website, walked))]
-    else:
-        cards = extraction.cards(crawl.pages_read(walked))
+    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(SPEC_TABLE)).drop("card_no")
+
+
+class Scrape:
+    """One start of the stage. With ``first_run``, the pages of earlier runs are skipped at the scan."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, first_run: int | None = None):
+        self._spark, self._data_dir, self._first_run = spark, data_dir, first_run
+        self._folder = output_folder(spark, output_dir)
+        self._ledger = Ledger(spark, self._folder)
+        self._failures: dict[str, Exception] = {}
+
+    def run(self, websites: Sequence[str]) -> DataFrame:
+        """Store listings, error log and caches, and return all stored listings of the websites.
+
+        If a website fails, the others still finish, and ``ScrapeError`` is raised at the end.
+        """
+        for part in ("data", "cache", "logs"):
+            Location(self._spark, f"{self._folder}/{part}").make_folder()
+        _, caches = run_together(
+            self._spark, lambda: self._for_each(websites, self._append_site), lambda: self._review_runs(websites)
+        )
+        # A URL may count as visited only once its listing is stored.
+        finished = [website for website in caches if website not in self._failures]
+        self._for_each(finished, lambda website: write_cache(caches[website], f"{self._folder}/cache/{website}"))
+        self._raise_failures()
+        return stored_listings(self._spark, self._folder, websites)
+
+    def append_listings(self, websites: Sequence[str]) -> None:
+        """Store only the listings, which needs no attempt log."""
+        self._for_each(websites, self._append_site)
+        self._raise_failures()
+
+    def _for_each(self, websites: Sequence[str], work: Callable[[str], None]) -> None:
+        def attempt(website: str) -> None:
+            try:
+                work(website)
+            except Exception as cause:
+                logger.exception("Scraping %s failed", website)
+                self._failures[website] = cause
+
+        run_together(self._spark, *[partial(attempt, website) for website in websites])
+
+    def _raise_failures(self) -> None:
+        if self._failures:
+            raise ScrapeError(self._failures)
+
+    def _append_site(self, website: str) -> None:
+        pages = crawl.pages_deciding_on(self._pages("search_pages"), website).drop("url")
+        walked = crawl.walk(extraction.read_search_pages(pages), self._table("crawl_targets"))
+        walked = walked.where(F.col("website") == website)
+        append = self._append_product_pages if SITES[website].has_product_pages else self._append_cards
+        with self._ledger.commit() as commit:
+            append(commit, website, walked)
+
+    def _append_product_pages(self, commit: str, website: str, walked: DataFrame) -> None:
+        layout = SITES[website].layout
+        pages = spread(self._pages("product_pages").where(F.col("website") == website))
+        visited = load_visited(self._spark, self._data_dir)
+        followed = crawl.followed_pages(extraction.read_product_pages(pages, layout), walked, visited)
+        if layout == LABELLED:
+            listings = extraction.labelled_fields(followed, self._table("attribute_labels"))
+        else:
+            listings = extraction.spec_fields(followed)
+        listings = extraction.with_scraping_date(listings).withColumn("card_no", F.lit(0))
+        listing_store(self._ledger, website).append_new(commit, listings, RECORD_ID)
+
+    def _append_cards(self, commit: str, website: str, walked: DataFrame) -> None:
+        cards = extraction.with_scraping_date(extraction.cards(crawl.pages_read(walked)))
         cards = cards.withColumn("reason", card_defect(F.col("category"), F.col("title"), F.col("bullets")))
-        outputs = [
-            (listing_store(ledger, website), extraction.card_fields(cards.where(F.col("reason").isNull()))),
-            (_broken_card_store(ledger, website), cards.dropna(subset="reason")),
-        ]
-    with ledger.commit() as commit:
-        dated = [(store, extraction.with_scraping_date(rows)) for store, rows in outputs]
-        run_together(spark, *[partial(store.append_new, commit, rows, RECORD_ID) for store, rows in dated])
-
-
-def _product_page_listings(spark: SparkSession, data_dir: str, website: str, walked: DataFrame) -> DataFrame:
-    layout = SITES[website].layout
-    pages = load_spread(spark, data_dir, "product_pages").where(F.col("website") == website)
-    followed = crawl.followed_pages(extraction.read_product_pages(pages, layout), walked, load_visited(spark, data_dir))
-    if layout == LABELLED:
-        listings = extraction.labelled_fields(followed, load_table(spark, data_dir, "attribute_labels"))
-    else:
-        listings = extraction.spec_fields(followed)
-    return listings.withColumn("card_no", F.lit(0))
-
-
-def _broken_card_store(ledger: Ledger, website: str) -> AppendTable:
-    schema = f"{ORIGIN_SCHEMA}, reason string, category string, title string, bullets array<string>, price string"
-    return AppendTable(ledger, f"quarantine/cards/{website}", schema)
+        listings = extraction.card_fields(cards.where(F.col("reason").isNull()))
+        quarantine = AppendTable(self._ledger, f"quarantine/cards/{website}", BROKEN_CARD_SCHEMA)
+        run_together(
+            self._spark,
+            lambda: listing_store(self._ledger, website).append_new(commit, listings, RECORD_ID),
+            lambda: quarantine.append_new(commit, cards.dropna(subset="reason"), RECORD_ID),
+        )
+
+    def _review_runs(self, websites: Sequence[str]) -> dict[str, DataFrame]:
+        """Log the websites' abandoned targets, and return the next cache of each website that keeps one."""
+        target_runs = stored_target_runs(self._spark, self._data_dir)
+        log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(*websites)), self._folder)
+        clearings = fetch_log.clearings(target_runs)
+        cached = (website for website in websites if SITES[website].has_product_pages)
+        return {website: self._next_cache(website, clearings) for website in cached}
+
+    def _next_cache(self, website: str, clearings: DataFrame) -> DataFrame:
+        of_site = F.col("website") == website
+        visited, targets = load_visited(self._spark, self._data_dir), self._table("crawl_targets").where(of_site)
+        own_lines = join_stored(visited, targets, ["target_id"], "left_semi", columns=())
+        return crawl.next_cache(own_lines, self._table("product_pages").where(of_site), clearings)
+
+    def _pages(self, name: str) -> DataFrame:
+        pages = self._table(name)
+        return pages if self._first_run is None else pages.where(F.col("run_id") >= self._first_run)
+
+    def _table(self, name: str) -> DataFrame:
+        return load_table(self._spark, self._data_dir, name)

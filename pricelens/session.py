@@ -10,11 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings; they only make the jobs faster on skewed data.
+# Results never depend on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

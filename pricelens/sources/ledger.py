@@ -14,11 +14,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.schema import column_names
+from pricelens.schema import column_names, model_first
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import PARQUET, FileFormat
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small, empty_table
+from pricelens.sources.tables import broadcast_if_small, date_range, empty_table, is_small
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,6 @@ class _Table:
     folders: Sequence[str] = ()
     file_format: FileFormat = PARQUET
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = (column.split(maxsplit=1) for column in self.schema.split(", "))
-        return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns])
-
     def _write(self, rows: DataFrame, table: str, commit: str) -> None:
         self.file_format.write(rows, f"{self.ledger.root}/{table}/{commit}", self.folders)
 
@@ -85,7 +81,7 @@ class AppendTable(_Table):
 
     def append(self, commit: str, rows: DataFrame) -> None:
         """Add rows as part of a delivery."""
-        self._write(self._conform(rows), self.name, commit)
+        self._write(_conform(rows, self.schema), self.name, commit)
 
     def append_new(self, commit: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add those rows whose key the table doesn't hold yet, so that a rerun adds nothing twice.
@@ -113,9 +109,11 @@ class KeyedTable(_Table):
 
     An upsert writes only its changes, which readers lay over the last snapshot. After
     ``changes_per_snapshot`` of them the next upsert writes a new snapshot, so reading stays cheap.
+    If ``day`` names a date among the keys, rows on days without changes are read without being shuffled.
     """
 
     key: Sequence[str]
+    day: str | None = None
     changes_per_snapshot: int = 16
 
     def exists(self) -> bool:
@@ -124,18 +122,20 @@ class KeyedTable(_Table):
 
     def replace(self, commit: str, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(self._conform(rows), f"{self.name}/snapshots", commit)
+        self._write(_conform(rows, self.schema), f"{self.name}/snapshots", commit)
 
     def upsert(self, commit: str, rows: DataFrame) -> None:
         """Insert or replace rows by key. A row whose optional ``is_removed`` is true deletes its key."""
         is_removed = F.col("is_removed") if "is_removed" in rows.columns else F.lit(False)
-        change_log = AppendTable(self.ledger, f"{self.name}/changes", self._change_schema, self.folders)
-        changes = change_log._conform(rows.withColumn("is_removed", is_removed))
+        changes = _conform(rows.withColumn("is_removed", is_removed), self._change_schema)
         snapshot, pending = self._current_partitions()
         if snapshot and len(pending) < self.changes_per_snapshot:
-            change_log.append(commit, changes)
+            self._write(changes, f"{self.name}/changes", commit)
+        elif snapshot:
+            changes = materialize(changes)
+            self.replace(commit, self._standing(changes).unionByName(self._untouched(self.read(), changes)))
         else:
-            self.replace(commit, self._apply(self.read(), changes))
+            self.replace(commit, self._standing(changes))
 
     def read(self) -> DataFrame:
         """The table as the last complete delivery left it."""
@@ -144,10 +144,11 @@ class KeyedTable(_Table):
         if not pending:
             return rows
         changes = self._read(f"{self.name}/changes", pending, f"{self._change_schema}, commit string")
+        newest = changes
         if len(pending) > 1:
-            age = F.dense_rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            changes = changes.withColumn("age", age).where("age = 1")
-        return self._apply(rows, changes)
+            age = F.dense_rank().over(Window.partitionBy(model_first(self.key)).orderBy(F.desc("commit")))
+            newest = changes.withColumn("age", age).where("age = 1")
+        return self._standing(newest).unionByName(self._untouched(rows, changes))
 
     @property
     def _change_schema(self) -> str:
@@ -158,6 +159,18 @@ class KeyedTable(_Table):
         changes = self.ledger.partitions(f"{self.name}/changes") if snapshot else []
         return snapshot, [commit for commit in changes if commit > snapshot[0]]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")
-        return changes.where("NOT is_removed").select(*column_names(self.schema)).unionByName(untouched)
+    def _standing(self, changes: DataFrame) -> DataFrame:
+        return changes.where("NOT is_removed").select(*column_names(self.schema))
+
+    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        key, changed_keys = list(self.key), changes.select(*self.key)
+        if self.day is None or is_small(changes):
+            return rows.join(changed_keys, key, "left_anti")
+        is_near = F.col(self.day).between(*date_range(changes, self.day)).eqNullSafe(True)
+        return rows.where(is_near).join(changed_keys, key, "left_anti").unionByName(rows.where(~is_near))
+
+
+def _conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the schema's columns, in its order and with its types."""
+    columns = (column.split(maxsplit=1) for column in schema.split(", "))
+    return rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in columns])

@@ -28,11 +28,11 @@ def stream_clean_listings(
 ) -> DataFrame:
     """Keep ``cleaned/`` up to date while raw listings are appended, late and cheaper offers included.
 
-    The listings that are there at the start are worked off in about ``batches`` batches.
+    Without ``every``, the listings that are there are worked off in about ``batches`` batches.
     """
     job = StreamJob(spark, "clean_listings", output_dir, every)
     table = CleanedTable(job.ledger)
-    job.run(replay_table(spark, data_dir, "raw_listings", batches, job.ledger.root), table.add)
+    job.run(replay_table(spark, data_dir, "raw_listings", 1 if every else batches, job.ledger.root), table.add)
     return money_as_double(table.read())
 
 

@@ -43,7 +43,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, fo
     """
     table = load_table(spark, data_dir, name)
     if not Location(spark, table_path(data_dir, name)).is_file():
-        share = ceil(len(table.inputFiles()) / batches)
+        share = ceil(len(table.inputFiles()) / batches) if batches > 1 else FILES_PER_BATCH
         return watch_table(spark, data_dir, name, min(share, FILES_PER_BATCH))
     ledger = Ledger(spark, f"{folder}/replay")
     files_per_batch = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from pricelens.cli import main
@@ -12,6 +14,11 @@ def test_help_lists_every_job(capsys):
     assert all_jobs().keys() <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_takes_its_options_and_its_result_is_written(spark, tables, out, capsys):
     tables.add("price_history", {"model": "dear", "price": 9}, {"model": "cheap", "price": 5})
     assert main(["cheapest_by_spec", "--data-dir", tables.dir, "--output-dir", str(out), "--top", "1"], spark) == 0

@@ -172,6 +172,12 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
     assert {reason for reason, *_ in broken} == {"no_title", "no_bullets", "too_few_bullets"}
 
 
+def test_earlier_runs_can_be_left_out(spark, awkward_dir):
+    expected = [listing for listing in by_hand.scrape_spec_site(awkward_dir) if listing["run_id"] >= 5000]
+    assert expected
+    assert_same(scraping.scrape_spec_site(spark, awkward_dir, first_run=5000), expected)
+
+
 def test_later_stages_start_from_stored_output_and_an_absent_cache_is_empty(spark, small_dir, tables, out):
     with pytest.raises(InputError, match="scraped listings"):
         end_to_end.pages_to_price_trend(spark, small_dir, out, start_at="clean")

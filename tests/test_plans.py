@@ -61,7 +61,9 @@ def test_salting_leaves_a_join_unchanged(spark, as_if_large, how):
     assert_same(join_back(keyed, lookup, ["key"], how), rows(keyed.join(lookup, "key", how)))
 
 
-@pytest.mark.parametrize("name", ["clean_listings", "price_outliers", "best_value_offers", "scrape_resume_runs"])
+@pytest.mark.parametrize(
+    "name", ["clean_listings", "price_history_upsert", "price_outliers", "best_value_offers", "scrape_resume_runs"]
+)
 def test_results_are_the_same_without_broadcasts_and_ansi_mode(spark, awkward_dir, as_if_large, name):
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):
         assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
