@@ -1,17 +1,18 @@
 """A cross-validated decision list: each row takes the label that its most reliable clue points to.
 
-The model is a table of counts per clue, so it is built by aggregation, applied by a join, and grows with
+The model is a table of counts per clue, so it is built by aggregation, applied by joins, and grows with
 the vocabulary without ever having to fit on one machine. All folds are trained in the same pass.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import join_back
+from pricelens.operators.joins import join_stored
+from pricelens.session import run_together
 from pricelens.sources.scratch import materialize
 
 FOLDS = 5
@@ -26,20 +27,31 @@ def predict_held_out(rows: DataFrame, id_column: str, clues: Sequence[Sequence[s
     """
     described_by = sorted({name for clue in clues for name in clue})
     fold = F.pmod(F.xxhash64(*described_by), F.lit(FOLDS))
-    found = [_clue(index, clue, fold) for index, clue in enumerate(clues)]
-    last_resort = _clue(len(clues), (), F.pmod(id_column, F.lit(FOLDS)))
-    evidence = materialize(rows.select(id_column, "label", F.array(*found, last_resort).alias("clues")))
-    evidence = evidence.select(id_column, "label", F.inline("clues")).dropna(subset="clue")
-    return (
-        join_back(evidence, _rules(evidence), ("clue", "fold"), "left")
-        .groupBy(id_column, "label")
-        .agg(F.max(F.struct("confidence", "prediction"))["prediction"].alias("prediction"))
-    )
+    # The last clue is empty and applies to every row; its folds go by id, so it has rows to learn from.
+    folded = [*[(clue, fold) for clue in clues], ((), F.pmod(id_column, F.lit(FOLDS)))]
+    kinds = range(len(folded))
+    keys = [key for kind, (clue, its_fold) in enumerate(folded) for key in _clue_key(kind, clue, its_fold)]
+    evidence = materialize(rows.select(id_column, "label", *keys))
+    stacked = [F.expr(f"struct({kind} AS kind, clue_{kind} AS clue, fold_{kind} AS fold)") for kind in kinds]
+    rules = materialize(_rules(evidence.select("label", F.inline(F.array(*stacked)))))
+
+    # Each kind of clue is joined by itself, so that only those with a large vocabulary need a shuffle.
+    judged = evidence
+    for kind, table in enumerate(run_together(rows.sparkSession, *[partial(_rules_of, rules, kind) for kind in kinds])):
+        judged = join_stored(judged, table, (f"clue_{kind}", f"fold_{kind}"), "left", keys_from=evidence)
+    most_reliable = F.greatest(*[f"rule_{kind}" for kind in kinds])
+    return judged.select(id_column, "label", most_reliable["prediction"].alias("prediction"))
 
 
-def _clue(index: int, columns: Sequence[str], fold: Column) -> Column:
+def _clue_key(kind: int, columns: Sequence[str], fold: Column) -> tuple[Column, Column]:
     applies = reduce(and_, [F.col(name).isNotNull() for name in columns], F.lit(True))
-    return F.struct(F.when(applies, F.xxhash64(F.lit(index), *columns)).alias("clue"), fold.cast("int").alias("fold"))
+    clue = F.when(applies, F.xxhash64(F.lit(kind), *columns))
+    return clue.alias(f"clue_{kind}"), fold.cast("int").alias(f"fold_{kind}")
+
+
+def _rules_of(rules: DataFrame, kind: int) -> DataFrame:
+    renamed = (f"clue AS clue_{kind}", f"fold AS fold_{kind}", f"struct(confidence, prediction) AS rule_{kind}")
+    return materialize(rules.where(F.col("kind") == kind).selectExpr(*renamed))
 
 
 def _rules(evidence: DataFrame) -> DataFrame:
@@ -49,11 +61,11 @@ def _rules(evidence: DataFrame) -> DataFrame:
     # The lower end of the Wilson interval at one standard error: the leader's share, less its uncertainty.
     confidence = (hits + 0.5 - F.sqrt(hits / seen * (seen - hits) + 0.25)) / (seen + 1)
     return (
-        evidence.dropna(subset="label")
-        .groupBy("clue", "label")
+        evidence.dropna()
+        .groupBy("kind", "clue", "label")
         .agg(outside_fold.alias("counts"))
-        .select("clue", "label", F.posexplode("counts").alias("fold", "n"))
+        .select("kind", "clue", "label", F.posexplode("counts").alias("fold", "n"))
         .where("n > 0")
-        .groupBy("clue", "fold")
+        .groupBy("kind", "clue", "fold")
         .agg(F.min_by("label", F.struct(-F.col("n"), "label")).alias("prediction"), confidence.alias("confidence"))
     )

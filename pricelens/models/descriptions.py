@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from pricelens.functions.prices import usd_price
 from pricelens.functions.specs import standard_model, standard_processor, stated_gigabytes
 from pricelens.functions.text import non_empty, null_if_missing
+from pricelens.operators.joins import map_values
+from pricelens.schema import SIZE_FIELDS
 
 # What sellers enter when they don't state a brand.
 NO_BRAND = "unbranded"
@@ -20,19 +22,28 @@ def describe(listings: DataFrame, *kept: Column | str) -> DataFrame:
     ``brand`` and ``model`` hold only lower-case letters and digits. ``chip`` is the processor's type
     number and ``chip_family`` the words before it. Sizes are read more freely than cleaning reads them.
     """
-    brand, model, processor = (null_if_missing(F.col(name)) for name in ("brand", "model", "processor"))
-    chip_name = F.col("chip_name")
-    return listings.withColumn("chip_name", F.lower(standard_processor(processor))).select(
+    brand, model = null_if_missing(F.col("brand")), null_if_missing(F.col("model"))
+    read = map_values(listings, "processor", _chip, "processor_parts")
+    for size in SIZE_FIELDS:
+        read = map_values(read, size, stated_gigabytes, f"{size}_gb")
+    return read.select(
         *kept,
         F.nullif(_letters_and_digits(brand), F.lit(NO_BRAND)).alias("brand"),
         _letters_and_digits(standard_model(F.coalesce(brand, F.lit("")), model)).alias("model"),
-        non_empty(F.regexp_extract(chip_name, r"(?:\A| )([^ 0-9]*+[0-9][^ ]*)", 1)).alias("chip"),
-        non_empty(F.regexp_replace(chip_name, r"(?:\A| )[^ 0-9]*+[0-9].*", "")).alias("chip_family"),
-        stated_gigabytes(F.col("ram")).alias("ram_gb"),
-        stated_gigabytes(F.col("storage")).alias("storage_gb"),
+        "processor_parts.*",
+        "ram_gb",
+        "storage_gb",
         F.floor(F.log2(usd_price(F.col("price"))) * PRICE_BANDS_PER_DOUBLING).alias("price_band"),
     )
 
 
+def _chip(processor: Column) -> Column:
+    name = F.lower(standard_processor(null_if_missing(processor)))
+    return F.struct(
+        non_empty(F.regexp_extract(name, r"(?:\A| )([^ 0-9]*+[0-9][^ ]*)", 1)).alias("chip"),
+        non_empty(F.regexp_replace(name, r"(?:\A| )[^ 0-9]*+[0-9].*", "")).alias("chip_family"),
+    )
+
+
 def _letters_and_digits(text: Column) -> Column:
     return non_empty(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}+]+", ""))

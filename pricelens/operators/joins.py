@@ -1,18 +1,22 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import is_small
+from pricelens.sources.tables import is_small, scanned_bytes
 
 # The share of rows that is counted to find hot keys. It only decides where rows meet, never which do.
 HOT_KEY_SAMPLE = 0.01
 
+# A lookup of distinct values pays for its extra pass from this input size on, and up to this many values.
+LOOKUP_FROM_BYTES = 16 * 1024 * 1024
+LOOKUP_VALUES = 200_000
+
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a per-key summary to rows. The summary is stored first, so that its size is known."""
@@ -20,19 +24,25 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
 
 
 def join_stored(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", columns: Sequence[str] | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    columns: Sequence[str] | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of rows with uneven keys to a stored table with few rows per key.
 
     A small table is broadcast and the rows don't move. With a large one both sides are shuffled, the rows
     of each hot key are dealt out over many tasks, and the key's few lookup rows are repeated for each.
-    ``columns`` limits what the table adds.
+    ``columns`` limits what the table adds, and ``keys_from`` names a cheaper place to count the rows' keys.
     """
     keys = list(keys)
     lookup = table if columns is None else table.select(*keys, *columns)
     if is_small(table):
         return rows.join(F.broadcast(lookup), keys, how)
-    hot, salts = F.broadcast(_hot_keys(rows, keys)), F.coalesce("_salts", F.lit(1))
+    hot = F.broadcast(_hot_keys(rows if keys_from is None else keys_from, keys))
+    salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a retried task deals its rows out the same way again.
     # Rows with a null key match nothing and may go anywhere.
     content, has_null_key = F.hash(*rows.columns), reduce(or_, [F.col(key).isNull() for key in keys])
@@ -42,6 +52,19 @@ def join_stored(
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def map_values(rows: DataFrame, column: str, rule: Callable[[Column], Column], name: str) -> DataFrame:
+    """Add ``rule(column)``, for a costly rule that keeps null as null.
+
+    Where a large table has few distinct values, the rule runs once for each and the results are broadcast.
+    Otherwise it runs on every row.
+    """
+    if scanned_bytes(rows) >= LOOKUP_FROM_BYTES:
+        values = materialize(rows.select(column).distinct())
+        if is_small(values) and values.count() <= LOOKUP_VALUES:
+            return rows.join(F.broadcast(values.withColumn(name, rule(F.col(column)))), column, "left")
+    return rows.withColumn(name, rule(F.col(column)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that would fill over a quarter of a shuffle partition, with the number of parts to cut them into.
 

@@ -65,6 +65,11 @@ def stored_bytes(stored: DataFrame) -> int:
     return int(str(stored._jdf.queryExecution().analyzed().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the first table that a DataFrame reads, whatever is joined to it afterwards."""
+    return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

@@ -69,12 +69,12 @@ class CleanedTable:
         counts = materialize(cleaning.size_counts(spellings.unionByName(self._counts.read()), RAW_SHELF))
         modes = materialize(self._modes_with_changes(counts))
         screened = join_stored(listings, modes, RAW_SHELF, "left").withColumn("reason", cleaning.rejection_reason())
-        usable = screened.where(F.col("reason").isNull() | (F.col("reason") == cleaning.NO_SIZE))
+        is_usable = F.col("reason").isNull() | (F.col("reason") == cleaning.NO_SIZE)
         changed = modes.where("has_changed").select(*[F.lower(f"raw_{name}").alias(name) for name in SHELF])
         *_, modes_hold = run_together(
             self._spark,
             lambda: self._counts.replace(commit, counts),
-            lambda: self._candidates.append(commit, cleaning.normalize(usable)),
+            lambda: self._candidates.append(commit, cleaning.normalize(screened, is_usable)),
             lambda: self._quarantine.append(commit, cleaning.rejected(screened, "listing_id")),
             lambda: not self._offers.exists() or changed.isEmpty(),
         )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.specs import gigabytes
 from pricelens.jobs import all_jobs
-from pricelens.operators import cleaning, exchange, membership, sequences, tallies
+from pricelens.models.descriptions import describe
+from pricelens.operators import cleaning, exchange, joins, membership, sequences, tallies
 from pricelens.operators.components import component_roots
 from pricelens.schema import OFFER_KEY, SHELF
 from pricelens.sources import tables as input_tables
@@ -91,6 +92,16 @@ def test_aggregated_cleaning_equals_its_formulation_with_windows(spark, awkward_
     assert_same(cleaning.clean(listings.orderBy(F.desc("listing_id"))), rows(cheapest))
 
 
+@pytest.mark.parametrize("most_values", [1000, 3])
+def test_looking_up_distinct_values_equals_applying_the_rules_to_each_row(spark, awkward_dir, monkeypatch, most_values):
+    listings = input_tables.load_table(spark, awkward_dir, "raw_listings")
+    cleaned, described = rows(cleaning.clean(listings)), rows(describe(listings, "listing_id"))
+    monkeypatch.setattr(joins, "LOOKUP_FROM_BYTES", 0)
+    monkeypatch.setattr(joins, "LOOKUP_VALUES", most_values)
+    assert_same(cleaning.clean(listings), cleaned)
+    assert_same(describe(listings, "listing_id"), described)
+
+
 def test_many_currency_tokens_are_found_by_a_join(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(exchange, "INLINE_TOKENS", 2)
     assert_matches_statement(all_jobs()["price_to_usd_dated"](spark, awkward_dir), "price_to_usd_dated", awkward_dir)
