@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +15,14 @@ from pricelens.sources.editions import publish
 from pricelens.sources.tables import InputError
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job, print the first rows of its result, and return the exit status."""
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: dict[str, Callable] | None = None
+) -> int:
+    """Run one of the ``offered`` jobs, by default a price job, print its first rows, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    given = _parser().parse_args(arguments)
-    job = jobs.all_jobs()[given.job]
+    offered = offered or jobs.all_jobs()
+    given = _parser(offered).parse_args(arguments)
+    job = offered[given.job]
     options = {option.name: getattr(given, option.name) for option in jobs.options(job)}
     spark = spark or build_session(f"pricelens {given.job}", dict(given.conf))
     try:
@@ -34,10 +37,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricelens", description="Extract, clean and compare product prices.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs.all_jobs().items():
+    for name, job in offered.items():
         command = commands.add_parser(name, help=jobs.purpose(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--output-dir", help="folder to write to; without it nothing is kept")

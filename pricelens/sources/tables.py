@@ -29,11 +29,16 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table, raising ``InputError`` if it or one of its columns is missing."""
+    return load_columns(spark, data_dir, name, TABLES[name])
+
+
+def load_columns(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Read the schema's columns of any table in the folder, with the checks of ``load_table``."""
     path = table_path(data_dir, name)
     if not has_table(spark, data_dir, name):
         raise InputError(f"Input table {name} was not found at {path}.")
     table = spark.read.parquet(path)
-    wanted = column_names(TABLES[name])
+    wanted = column_names(schema)
     if missing := [column for column in wanted if column not in table.columns]:
         raise InputError(f"Input table {name} at {path} lacks the columns: {', '.join(missing)}.")
     return table if table.columns == wanted else table.select(*wanted)
