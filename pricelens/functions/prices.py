@@ -34,6 +34,9 @@ _USUAL_PRICE = rf"[^0-9.]*+[0-9][0-9,]{{0,{WHOLE_DIGITS - 1}}}+"
 _ANY_PRICE = rf"(?=[^0-9]*+[0-9])[^1-9.]*+(?:[0-9][^0-9.]*+){{0,{WHOLE_DIGITS}}}+"
 _READABLE = rf"\A(?:{_USUAL_PRICE}|{_ANY_PRICE})(?:\.[^.]*+)?\z"
 
+# A dollar that says whose it is, such as "HK $" or "SGD".
+_NAMED_DOLLAR = r"(?<![A-Za-z])(?:[A-Z]{1,3} ?\$|[A-Z]{2}D(?![A-Za-z]))"
+
 
 def has_amount(price: Column) -> Column:
     """Whether the text's digits and points form one number below 10^12; never null."""
@@ -72,12 +75,14 @@ def usd_price(price: Column) -> Column:
 def misreading(price: Column) -> Column:
     """Why the fixed rules probably get a readable price wrong; null if nothing speaks against them."""
     taken_for = currency(price)
+    is_other_dollar = price.rlike(_NAMED_DOLLAR) & ~price.contains("US")
     doubt = (
         F.when(price.rlike(r"\A[^0-9]*\p{L}\."), "abbreviation_point")
         .when(price.rlike(r",[0-9]{1,2}[^0-9.,]*\z"), "decimal_comma")
-        .when(price.rlike(r"[0-9][^0-9]*\p{L}[^0-9]*[0-9]"), "several_numbers")
-        .when((taken_for == "C") & ~price.rlike(r"CAD|C ?\$"), "not_canadian_dollars")
-        .when((taken_for == US_DOLLAR) & ~price.rlike(r"USD|\$"), "not_us_dollars")
+        .when(price.rlike(r"[0-9](?=[^0-9]*?[\p{L}\p{Pd}\p{Sc}~/(+])[^0-9]*+[0-9]"), "several_numbers")
+        .when(price.rlike(r"\A[^0-9]*+[1-9][0-9]{0,2}\.[0-9]{3}[^0-9]*+\z"), "thousands_point")
+        .when((taken_for == "C") & ~price.rlike(r"CAD|CA? ?\$"), "not_canadian_dollars")
+        .when((taken_for == US_DOLLAR) & (is_other_dollar | ~price.rlike(r"USD|\$")), "not_us_dollars")
     )
     return F.when(has_amount(price), doubt)
 

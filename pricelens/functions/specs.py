@@ -21,12 +21,15 @@ LEADING_CLOCK_SPEED = r"\A[0-9]+.[0-9]+"
 SIZE_WORDING = f"Up to|{SPACE}?GB"
 
 SIZE_LIMIT_GB = 1e9
-GB_PER_TB = 1024
+GB_PER_UNIT = {"m": 1 / 1024, "g": 1.0, "t": 1024.0}
 
-_STATED_SIZE = rf"(?i)\A(?:up to)?{SPACE}*([0-9]{{1,6}})(?:\.0+)?{SPACE}*(?:([gt])[bo](?:{SPACE}[^,]*)?)?\z"
+_STATED_SIZE = rf"(?i)\A(?:up to)?{SPACE}*([0-9]{{1,6}}(?:\.[0-9]+)?){SPACE}*(?:([mgt])[bo](?:{SPACE}[^,]*)?)?\z"
 _USUAL_SIZE = r"\A[0-9]++ ?GB\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
+# Each digit after the fifteen that a double holds exactly. Made zeros, they can't round up to a whole number.
+_EXCESS_DIGIT = r"(\A[+-]?[0.]*+(?:[0-9]\.?+){15}|(?!\A)\G\.?+)[0-9]"
+
 
 def standard_model(brand: Column, model: Column) -> Column:
     """The model without trailing details, the slogan and a leading brand; unchanged if the brand is null."""
@@ -56,14 +59,16 @@ def standard_processor(processor: Column) -> Column:
 def gigabytes(size: Column) -> Column:
     """The number in a size such as ``8 GB``, ``16GB`` or ``Up to 1.5 GB``; null for any other unit or text."""
     any_number = F.regexp_substr(strip(F.regexp_replace(size, SIZE_WORDING, "")), F.lit(_DECIMAL_NUMBER))
+    any_number = F.regexp_replace(any_number, _EXCESS_DIGIT, r"$1\0")
     number = F.when(size.rlike(_USUAL_SIZE), F.substring_index(size, "G", 1)).otherwise(any_number).cast("double")
     return F.when((number > -SIZE_LIMIT_GB) & (number < SIZE_LIMIT_GB), number)
 
 
 def stated_gigabytes(size: Column) -> Column:
-    """The whole size that a person would read from the text, also from ``1 TB``, ``8 Go`` or ``12 gb DDR5``."""
-    number = non_empty(F.regexp_extract(size, _STATED_SIZE, 1)).cast("int")
-    return number * F.when(F.regexp_extract(size, _STATED_SIZE, 2).isin("t", "T"), GB_PER_TB).otherwise(1)
+    """The one size that a person would read from the text, also from ``1.5 TB``, ``512 MB`` or ``12 Go DDR5``."""
+    number, unit = (F.lower(F.regexp_extract(size, _STATED_SIZE, group)) for group in (1, 2))
+    factors = [F.when(unit == initial, factor) for initial, factor in GB_PER_UNIT.items()]
+    return non_empty(number).cast("double") * F.coalesce(*factors, F.lit(1.0))
 
 
 def size_text(size_gb: Column, unit: str = "gb") -> Column:

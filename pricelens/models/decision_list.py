@@ -23,14 +23,12 @@ def predict_held_out(rows: DataFrame, id_column: str, clues: Sequence[Sequence[s
 
     A clue is a combination of columns and applies where none of them is null. Rows that agree in all
     clues share a fold, so that copies can't vouch for each other. A row without a known clue gets the
-    most common label.
+    most common label of all other rows.
     """
     described_by = sorted({name for clue in clues for name in clue})
     fold = F.pmod(F.xxhash64(*described_by), F.lit(FOLDS))
-    # The last clue is empty and applies to every row; its folds go by id, so it has rows to learn from.
-    folded = [*[(clue, fold) for clue in clues], ((), F.pmod(id_column, F.lit(FOLDS)))]
-    kinds = range(len(folded))
-    keys = [key for kind, (clue, its_fold) in enumerate(folded) for key in _clue_key(kind, clue, its_fold)]
+    kinds = range(len(clues))
+    keys = [key for kind, clue in enumerate(clues) for key in _clue_key(kind, clue, fold)]
     evidence = materialize(rows.select(id_column, "label", *keys))
     stacked = [F.expr(f"struct({kind} AS kind, clue_{kind} AS clue, fold_{kind} AS fold)") for kind in kinds]
     rules = materialize(_rules(evidence.select("label", F.inline(F.array(*stacked)))))
@@ -39,12 +37,20 @@ def predict_held_out(rows: DataFrame, id_column: str, clues: Sequence[Sequence[s
     judged = evidence
     for kind, table in enumerate(run_together(rows.sparkSession, *[partial(_rules_of, rules, kind) for kind in kinds])):
         judged = join_stored(judged, table, (f"clue_{kind}", f"fold_{kind}"), "left", keys_from=evidence)
-    most_reliable = F.greatest(*[f"rule_{kind}" for kind in kinds])
-    return judged.select(id_column, "label", most_reliable["prediction"].alias("prediction"))
+    most_reliable = F.array_max(F.array(*[f"rule_{kind}" for kind in kinds]))
+    prediction = F.coalesce(most_reliable["prediction"], _commonest_other_label(evidence))
+    return judged.select(id_column, "label", prediction.alias("prediction"))
+
+
+def _commonest_other_label(rows: DataFrame) -> Column:
+    """The leading label once the row's own is taken from the counts, which only the first two can be."""
+    leaders = rows.dropna(subset="label").groupBy("label").count().orderBy(F.desc("count"), "label").take(2)
+    counts = [F.struct(F.col("label").eqNullSafe(label).cast("int") - n, F.lit(label)) for label, n in leaders]
+    return F.array_min(F.array(*[F.when(each.col1 < 0, each) for each in counts])).col2 if leaders else F.lit(None)
 
 
 def _clue_key(kind: int, columns: Sequence[str], fold: Column) -> tuple[Column, Column]:
-    applies = reduce(and_, [F.col(name).isNotNull() for name in columns], F.lit(True))
+    applies = reduce(and_, [F.col(name).isNotNull() for name in columns])
     clue = F.when(applies, F.xxhash64(F.lit(kind), *columns))
     return clue.alias(f"clue_{kind}"), fold.cast("int").alias(f"fold_{kind}")
 

@@ -45,7 +45,10 @@ def field_losses(listings: DataFrame) -> DataFrame:
 
 
 def overwritten_sizes(listings: DataFrame) -> DataFrame:
-    """The spellings of a size that cleaning can't read and replaces with a mode that contradicts them."""
+    """The spellings of a size that cleaning can't read and replaces with a mode that contradicts them.
+
+    A spelling that has numbers but no single size, such as a list, is included with a null ``stated_gb``.
+    """
     spellings = materialize(size_spellings(listings))
     mode = F.when(F.col("field_name") == "ram", F.col("ram_mode")).otherwise(F.col("storage_mode"))
     return (
@@ -56,5 +59,6 @@ def overwritten_sizes(listings: DataFrame) -> DataFrame:
             mode.cast("int").alias("filled_gb"),
             F.col("n").alias("n_listings"),
         )
-        .where("stated_gb != filled_gb")
+        .where("filled_gb IS NOT NULL AND spelling RLIKE '[0-9]' AND NOT stated_gb <=> filled_gb")
+        .where(~is_missing(F.col("spelling")))
     )

@@ -3,12 +3,17 @@ WITH texts AS (
         listing_id, website, category, field_name,
         trim(regexp_replace(size, 'Up to|[\t\n\v\f\r\x{85}\pZ]?GB', '', 'g'), ${white_space}) AS bare
     FROM raw_listings UNPIVOT INCLUDE NULLS (size FOR field_name IN (ram, storage))
+), split AS (
+    SELECT *, regexp_extract(bare, '(?s)^([+-]?[0.]*(?:[0-9]\.?){0,15})([0-9.]*)(.*)', ['exact', 'excess', 'rest']) AS parts
+    FROM texts
+), shortened AS (
+    SELECT * REPLACE (parts.exact || translate(parts.excess, '123456789', '000000000') || parts.rest AS bare) FROM split
 ), numbers AS (
     SELECT
         *,
         CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
               AND abs(try_cast(bare AS DOUBLE)) < 1e9 THEN try_cast(bare AS DOUBLE) END AS gb
-    FROM texts
+    FROM shortened
 ), modes AS (
     SELECT website, category, field_name, gb AS usual_gb
     FROM numbers

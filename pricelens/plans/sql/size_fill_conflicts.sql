@@ -11,16 +11,17 @@ WITH filled AS (
         *,
         regexp_extract(
             lower(regexp_replace(spelling, '[\t\n\v\f\r\x{85}\pZ]', ' ', 'g')),
-            '^(?:up to)? *([0-9]{1,6})(?:\.0+)? *(?:([gt])[bo](?: [^,]*)?)?\z',
+            '^(?:up to)? *([0-9]{1,6}(?:\.[0-9]+)?) *(?:([mgt])[bo](?: [^,]*)?)?\z',
             ['number', 'unit']
         ) AS parts
     FROM filled
 )
 SELECT
     website, category, field_name, spelling,
-    try_cast(parts.number AS INTEGER) * if(parts.unit = 't', 1024, 1) AS stated_gb,
+    try_cast(parts.number AS DOUBLE) * CASE parts.unit WHEN 't' THEN 1024 WHEN 'm' THEN 1 / 1024 ELSE 1 END AS stated_gb,
     split_part(size, ' ', 1)::INTEGER AS filled_gb,
     count(*) AS n_listings
 FROM parsed
-WHERE stated_gb != filled_gb
+WHERE filled_gb IS NOT NULL AND stated_gb IS DISTINCT FROM filled_gb
+    AND regexp_matches(spelling, '[0-9]') AND NOT regexp_full_match(spelling, '-?1\.#(IND|QNAN)')
 GROUP BY ALL
