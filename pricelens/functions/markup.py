@@ -1,6 +1,7 @@
 """Finding elements in one HTML page: the one step that column expressions can't do, as tags nest."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from html import unescape
@@ -102,25 +103,27 @@ class Page:
     @cached_property
     def _ends(self) -> dict[int, int]:
         """For each element, the position of the tag at which it ends."""
-        ends, open_tags, open_names = {}, [], []
+        ends, open_tags, open_names, n_open = {}, [], [], defaultdict(int)
         for tag, name in enumerate(self._names):
             if name is None:
                 continue
             if name[0] == "/":
                 closing = name[1:]
-                while closing in open_names:
+                while n_open[closing]:
                     ends[open_tags.pop()] = tag
-                    if open_names.pop() == closing:
+                    n_open[ended := open_names.pop()] -= 1
+                    if ended == closing:
                         break
                 continue
             while name in ENDED_BY and open_names and open_names[-1] in ENDED_BY[name]:
                 ends[open_tags.pop()] = tag
-                open_names.pop()
+                n_open[open_names.pop()] -= 1
             if name in VOID_ELEMENTS or self._attributes[tag][-2:] in _SELF_CLOSING:
                 ends[tag] = tag
             else:
                 open_tags.append(tag)
                 open_names.append(name)
+                n_open[name] += 1
         return ends | dict.fromkeys(open_tags, len(self._names))
 
 

@@ -7,7 +7,7 @@ from pricelens.functions.dates import week_start
 from pricelens.functions.text import fingerprint
 from pricelens.operators.joins import join_stored
 from pricelens.schema import PRODUCT, SERIES, SHELF
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import ScratchLoop, materialize
 
 CELL = (*SHELF, "week_start")
 PASSES = 10
@@ -31,11 +31,12 @@ def price_levels(offers: DataFrame) -> DataFrame:
     product = Window.partitionBy("product")
     product_effect = F.sum(n * (log_price - F.col("effect"))).over(product) / F.sum(n).over(product)
     cell_effect = F.sum(n * (log_price - F.col("product_effect"))) / F.sum(n)
-    with_effects = observed.withColumn("effect", F.lit(0.0))
+    with_effects, loop = observed.withColumn("effect", F.lit(0.0)), ScratchLoop()
     try:
         for _ in range(PASSES):
             fitted = with_effects.withColumn("product_effect", product_effect)
-            cells = materialize(fitted.groupBy(*CELL).agg(F.sum(n).alias("n"), cell_effect.alias("effect")))
+            with loop.next_pass():
+                cells = materialize(fitted.groupBy(*CELL).agg(F.sum(n).alias("n"), cell_effect.alias("effect")))
             with_effects = join_stored(observed, cells, CELL, columns=["effect"])
         return cells.select(*CELL, n, F.exp("effect").alias("price_level"))
     finally:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.exact import cents, quotient, wide
 from pricelens.operators.joins import join_stored
 from pricelens.operators.tallies import values_at
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import ScratchLoop, materialize
 
 TIERS = (1, 2, 3)
 ASSIGNMENTS = 20
@@ -24,10 +24,11 @@ def price_tiers(counts: DataFrame, assignments: int = ASSIGNMENTS) -> DataFrame:
     """Per category, tier and website of a shelf tally: the tier's ``centre`` and the website's offers in it."""
     counts = counts.withColumn("cents", wide(cents(F.col("price"))))
     centres = materialize(_starting_centres(counts))
-    nearest, moves = _nearest_tier(), _moved_centres()
+    nearest, moves, loop = _nearest_tier(), _moved_centres(), ScratchLoop()
     for done in range(1, assignments):
         assigned = join_stored(counts, centres, ["category"]).withColumn("tier", nearest)
-        centres = materialize(assigned.groupBy("category").agg(*moves))
+        with loop.next_pass():
+            centres = materialize(assigned.groupBy("category").agg(*moves))
         if done % PASSES_PER_CHECK == 0 and centres.where("has_moved").isEmpty():
             break
 

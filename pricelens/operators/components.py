@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.joins import join_stored
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import ScratchLoop, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,15 +19,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
+    loop = ScratchLoop()
     while True:
-        links = materialize(links.distinct())
-        lower = links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_lower"))
-        lower = materialize(lower.withColumnRenamed("node", "root"))
-        raised = join_stored(links, lower, ["root"], "left")
-        # The links form stars once no node has two lower neighbours and no root has any.
-        if lower.where("n_lower > 1").select("root").union(raised.dropna(subset="least").select("root")).isEmpty():
-            return links
-        links = _small_star(raised.select("node", F.coalesce("least", "root").alias("root")))
+        with loop.next_pass():
+            links = materialize(links.distinct())
+            lower = links.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_lower"))
+            lower = materialize(lower.withColumnRenamed("node", "root"))
+            raised = join_stored(links, lower, ["root"], "left")
+            # The links form stars once no node has two lower neighbours and no root has any.
+            unsettled = lower.where("n_lower > 1").select("root").union(raised.dropna(subset="least").select("root"))
+            if unsettled.isEmpty():
+                return links
+            links = _small_star(raised.select("node", F.coalesce("least", "root").alias("root")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

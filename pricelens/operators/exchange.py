@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.prices import US_DOLLAR, converted, first_token
 from pricelens.operators.joins import join_back
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small, date_range
+from pricelens.sources.tables import broadcast_if_small
 
 # Up to this many currency tokens are tested in one expression; more are found by a join.
 INLINE_TOKENS = 64
@@ -36,21 +36,18 @@ def with_currency_token(listings: DataFrame, rates: DataFrame) -> DataFrame:
 def convert_on_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``token``, ``rate_date``, ``rate`` and ``price_usd`` by the rate in force on ``scraping_date``.
 
-    Each rate is repeated for the days on which it holds, which turns the as-of lookup into an equality
-    join with one match per listing. Days after the table's end use its last day.
+    The as-of lookup runs on the distinct tokens and dates of the listings, lined up with the rates, so a
+    token's window never holds more than two rows per day.
     """
+    marked, token_day = with_currency_token(listings, rates), ["token", "scraping_date"]
     known = rates.where(F.col("rate").isNotNull()).dropDuplicates(["token", "valid_from"])
-    _, last_day = date_range(rates, "valid_from")
-    replaced_on = F.lead("valid_from").over(Window.partitionBy("token").orderBy("valid_from"))
-    calendar = known.withColumn("valid_until", F.coalesce(F.date_sub(replaced_on, 1), last_day)).select(
-        "token",
-        F.col("valid_from").alias("rate_date"),
-        "rate",
-        F.explode(F.sequence("valid_from", "valid_until")).alias("rate_day"),
-    )
-    marked = with_currency_token(listings, rates).withColumn("rate_day", F.least("scraping_date", last_day))
+    change = "struct(valid_from AS rate_date, rate) AS change"
+    changes = known.selectExpr("token", "valid_from AS scraping_date", change)
+    timeline = marked.select(token_day).dropna().distinct().unionByName(changes, allowMissingColumns=True)
+    in_force = F.max("change").over(Window.partitionBy("token").orderBy("scraping_date"))
+    by_day = timeline.withColumn("in_force", in_force).where("change IS NULL").select(*token_day, "in_force.*")
     return (
-        join_back(marked, calendar, ["token", "rate_day"], "left")
+        join_back(marked, by_day, token_day, "left")
         .withColumns(
             {
                 "rate": F.when(F.col("token").isNull(), F.lit(1).cast("decimal(9,4)")).otherwise(F.col("rate")),
@@ -58,5 +55,4 @@ def convert_on_date(listings: DataFrame, rates: DataFrame) -> DataFrame:
             }
         )
         .withColumn("price_usd", converted(F.col("price"), F.col("rate")))
-        .drop("rate_day")
     )

@@ -58,9 +58,10 @@ def map_values(rows: DataFrame, column: str, rule: Callable[[Column], Column], n
     Where a large table has few distinct values, the rule runs once for each and the results are broadcast.
     Otherwise it runs on every row.
     """
-    if scanned_bytes(rows) >= LOOKUP_FROM_BYTES:
+    is_large = scanned_bytes(rows) >= LOOKUP_FROM_BYTES
+    if is_large and rows.agg(F.approx_count_distinct(column)).first()[0] <= LOOKUP_VALUES:
         values = materialize(rows.select(column).distinct())
-        if is_small(values) and values.count() <= LOOKUP_VALUES:
+        if is_small(values):
             return rows.join(F.broadcast(values.withColumn(name, rule(F.col(column)))), column, "left")
     return rows.withColumn(name, rule(F.col(column)))
 

@@ -131,14 +131,31 @@ def _slots(names: DataFrame, scope: Sequence[str], *kept: str) -> DataFrame:
     """One row per name and way of opening a slot in it: between two characters, or on one that isn't a digit.
 
     Names that share a slot differ only in what fills it, so they are one slip apart, and there can't be
-    more of them than there are characters.
+    more of them than there are characters. The text on each side of a slot is a running hash of its
+    characters and their distances from that end of the name, so the work is linear in a name's length.
     """
-    model, at, filler = F.col("model"), F.col("at"), F.col("filler")
-    before, after = F.left(model, at), F.substr(model, at + 1 + F.length(filler))
+    at, character, filler = F.col("at"), F.col("character"), F.col("filler")
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    characters = (
+        names.repartition(tasks, "name_id")
+        .select(*kept, fingerprint(*scope).alias("scope"), F.length("model").alias("length"), "model")
+        .select("*", F.posexplode(F.regexp_extract_all("model", F.lit("(?s).?"), 0)).alias("at", "character"))
+        .drop("model")
+    )
+    name = Window.partitionBy("name_id").orderBy("at")
+    earlier = name.rowsBetween(Window.unboundedPreceding, -1)
+    whole = name.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def sides(part: str) -> Column:
+        from_start, from_end = (F.xxhash64(F.lit(part), far, character) for far in (at, F.col("length") - at))
+        passed = F.zeroifnull(F.bit_xor(from_end).over(earlier))
+        onward = F.bit_xor(from_end).over(whole).bitwiseXOR(passed)
+        return F.array(F.zeroifnull(F.bit_xor(from_start).over(earlier)), onward, onward.bitwiseXOR(from_end))
+
+    slot = [F.xxhash64("scope", F.col(part)[0], F.col(part)[1 + F.length(filler)]).alias(part) for part in SLOT]
     return (
-        spread(names)
-        .select("*", F.posexplode(F.regexp_extract_all(model, F.lit("(?s).?"), 0)).alias("at", "character"))
-        .withColumn("filler", F.explode(F.array_distinct(F.array("character", F.lit("")))))
+        characters.withColumns({part: sides(part) for part in SLOT})
+        .withColumn("filler", F.explode(F.array_distinct(F.array(character, F.lit("")))))
         .where(~filler.between("0", "9"))
-        .select(*kept, *[F.xxhash64(F.lit(part), *scope, before, after).alias(part) for part in SLOT])
+        .select(*kept, *slot)
     )

@@ -24,14 +24,29 @@ def scratch_folder(spark: SparkSession) -> str:
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the scratch folders made inside the block at its end, so that a long run doesn't pile them up."""
-    made: list[TemporaryFolder] = []
-    token = _short_lived.set(made)
-    try:
-        yield
-    finally:
-        _short_lived.reset(token)
-        for folder in made:
+    with _noting_folders() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.remove()
+
+
+class ScratchLoop:
+    """Scratch storage for a loop in which each pass needs only what the pass before has left."""
+
+    def __init__(self):
+        self._before: list[TemporaryFolder] = []
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """Once the block is complete, remove the scratch folders that the pass before made."""
+        with _noting_folders() as made:
+            yield
+        for folder in self._before:
             folder.remove()
+        self._before = made
+        _short_lived.get([]).extend(made)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -51,6 +66,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _noting_folders() -> Iterator[list[TemporaryFolder]]:
+    token = _short_lived.set(made := [])
+    try:
+        yield made
+    finally:
+        _short_lived.reset(token)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

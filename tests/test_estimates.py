@@ -303,6 +303,18 @@ def test_neither_a_listing_nor_its_copies_vouch_for_its_category(spark, tables):
     assert set(values(result, "category", "predicted_category")) == {("laptops", "laptops"), ("tablets", "laptops")}
 
 
+def test_ids_that_step_evenly_leave_no_listing_without_a_guess(spark, tables):
+    stranger = dict.fromkeys(("brand", "model", "processor", "ram", "storage", "price")) | {"listing_id": 30}
+    tables.add("raw_listings", {"listing_id": 10}, {"listing_id": 20}, stranger)
+    assert values(catalogue.category_classifier(spark, tables.dir), "predicted_category") == ["laptops"] * 3
+
+
+def test_a_very_long_name_finds_its_misspelling(spark, tables):
+    name = "abcdefghij" * 10_000
+    tables.add("price_history", *[{"model": model} for model in (name, name, name[:-1], name[:-3])])
+    assert values(catalogue.model_name_clusters(spark, tables.dir), "n_spellings") == [1, 2, 2]
+
+
 def test_a_lone_label_teaches_other_listings_but_not_itself(spark, tables):
     tables.add("raw_listings", {"ram": "1.5 GB"}, {"ram": "1 TB", "model": None})
     assert values(catalogue.ram_size_model(spark, tables.dir), "ram_gb", "predicted_gb") == [(None, 1), (1, None)]

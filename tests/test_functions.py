@@ -2,6 +2,7 @@
 
 import re
 import sys
+import time
 from datetime import date
 from decimal import Decimal
 from fractions import Fraction
@@ -75,6 +76,12 @@ def test_likely_misreadings_are_named(spark):
         "Rs. 12,999": "abbreviation_point",
         "EUR 1.299,00": "decimal_comma",
         "$10 to $20": "several_numbers",
+        "$10 - $20": "several_numbers",
+        "10–20 USD": "several_numbers",
+        "EUR 1.299": "thousands_point",
+        "HK $900.00": "not_us_dollars",
+        "NZ $100": "not_us_dollars",
+        "$100 SGD": "not_us_dollars",
         "CHF 100": "not_canadian_dollars",
         "£5.00": "not_us_dollars",
     }
@@ -125,8 +132,13 @@ def test_sizes_are_read_only_in_gigabytes(spark):
 
 
 def test_stated_sizes_cover_other_spellings(spark):
-    cases = {"1 TB": 1024, "8 Go": 8, "12 gb DDR5": 12, "Up to 2.0TB": 2048, "4 GB, 8 GB": None, "512 MB": None}
-    check(spark, specs.stated_gigabytes, cases)
+    cases = {"1 TB": 1024, "8 Go": 8, "12 gb DDR5": 12, "Up to 2.0TB": 2048, "4 GB, 8 GB": None}
+    check(spark, specs.stated_gigabytes, cases | {"512 MB": 0.5, "1.5 TB": 1536})
+
+
+def test_long_decimals_are_cut_and_not_rounded_up(spark):
+    cases = {"7.99999999999999999 GB": "7 gb", "999999999.99999999 GB": "999999999 gb", f"-7{'9' * 30}.9e-30": "-7 gb"}
+    check(spark, lambda size: specs.size_text(specs.gigabytes(size)), cases | {f"0.{'0' * 20}8e21": "8 gb"})
 
 
 def test_only_exact_markers_are_missing(spark):
@@ -214,3 +226,9 @@ def test_a_very_long_and_deep_page_is_read_to_its_end():
 def test_white_space_is_unicode_white_space():
     every_character = "".join(map(chr, range(sys.maxunicode)))
     assert set(WHITE_SPACE) == set(re.findall(r"[^\S\x1c-\x1f]", every_character))
+
+
+def test_stray_end_tags_are_skipped_in_linear_time():
+    started = time.process_time()
+    page = Page("<div class='all'>" * 40_000 + "</i>" * 40_000 + "end")
+    assert page.text(page.first("all")) == "end" and time.process_time() - started < 2

@@ -1,6 +1,7 @@
 """The general building blocks, including the paths that they take only on large data."""
 
 import random
+from datetime import date
 from decimal import Decimal
 
 import numpy as np
@@ -18,6 +19,7 @@ from pricelens.schema import OFFER_KEY, SHELF
 from pricelens.sources import tables as input_tables
 from pricelens.sources.scratch import materialize
 from tests.compare import assert_matches_statement, assert_same, rows, values
+from tests.sessions import file_scans
 
 
 @pytest.fixture(scope="module")
@@ -105,3 +107,11 @@ def test_looking_up_distinct_values_equals_applying_the_rules_to_each_row(spark,
 def test_many_currency_tokens_are_found_by_a_join(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(exchange, "INLINE_TOKENS", 2)
     assert_matches_statement(all_jobs()["price_to_usd_dated"](spark, awkward_dir), "price_to_usd_dated", awkward_dir)
+
+
+def test_a_rate_in_the_far_future_costs_no_rows(spark, tables):
+    rates = [{"token": "EUR", "valid_from": start, "rate": rate} for start, rate in ((date.min, 2), (date.max, 3))]
+    tables.add("fx_rates", *rates).add("raw_listings", {"price": "EUR 5"})
+    with file_scans(spark) as scans:
+        assert values(all_jobs()["price_to_usd_dated"](spark, tables.dir), "price_usd") == [10]
+    assert 0 < sum(n_rows for _, n_rows in scans) < 20
