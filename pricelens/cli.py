@@ -16,7 +16,9 @@ from pricelens.sources.tables import InputError
 
 
 def main(
-    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: dict[str, Callable] | None = None
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: dict[str, Callable] | None = None,
 ) -> int:
     """Run one of the ``offered`` jobs, by default a price job, print its first rows, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -34,24 +34,36 @@ cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def search_content(layout: Column, html: Column) -> Column:
+def search_content(layout: Column, html: Column, with_problem: bool = False) -> Column:
     """Whether a search page has a result list, and the list's links or cards, by layout."""
-    return _read_pages(_search_page, SEARCH_CONTENT, layout, html)
+    return _read_pages(_search_page, SEARCH_CONTENT, layout, html, with_problem)
 
 
-def product_content(layout: Column, html: Column) -> Column:
+def product_content(layout: Column, html: Column, with_problem: bool = False) -> Column:
     """A product page's label and value pairs in document order, its price text and its discount mark."""
-    return _read_pages(_product_page, PRODUCT_CONTENT, layout, html)
+    return _read_pages(_product_page, PRODUCT_CONTENT, layout, html, with_problem)
 
 
-def _read_pages(reader: Callable[[str, Page], tuple], schema: str, layout: Column, html: Column) -> Column:
-    content_type = StructType.fromDDL(schema)
+def _read_pages(
+    reader: Callable[[str, Page], tuple], schema: str, layout: Column, html: Column, with_problem: bool
+) -> Column:
+    """If ``with_problem``, a page that can't be read counts as empty and names its error in a further field."""
+    content_type = StructType.fromDDL(f"{schema}, problem string" if with_problem else schema)
     arrow_type = to_arrow_type(content_type)
 
+    def read(kind: str, body: str | None) -> tuple:
+        return reader(kind, Page(body or ""))
+
+    def attempt(kind: str, body: str | None) -> tuple:
+        try:
+            return *read(kind, body), None
+        except ValueError as problem:
+            return *read(kind, None), str(problem)
+
     @F.arrow_udf(content_type)
     def read_pages(layouts: pa.Array, bodies: pa.Array) -> pa.Array:
-        pages = zip(layouts.to_pylist(), bodies)
-        return pa.array([reader(kind, Page(body.as_py() or "")) for kind, body in pages], arrow_type)
+        texts = (body.as_py() for body in bodies)
+        return pa.array(list(map(attempt if with_problem else read, layouts.to_pylist(), texts)), arrow_type)
 
     return read_pages(layout, html)
 

@@ -69,12 +69,12 @@ def walk(read_pages: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def pages_deciding_on(search_pages: DataFrame, website: str) -> DataFrame:
-    """A website's search pages, and any others that could stop its walks by sharing a run and a target."""
-    is_own = F.col("website") == website
+def pages_deciding_on(search_pages: DataFrame, websites: list[str]) -> DataFrame:
+    """The websites' search pages; or all, if others could stop their walks by sharing a run and a target."""
+    is_own = F.col("website").isin(websites)
     shared = search_pages.groupBy(TARGET_RUN).agg((F.bool_or(is_own) & F.bool_or(~is_own)).alias("is_shared"))
-    foreign = join_back(search_pages.where(~is_own), shared.where("is_shared"), TARGET_RUN, "left_semi")
-    return spread(search_pages.where(is_own)).unionByName(foreign)
+    are_apart = search_pages.where(~is_own).isEmpty() or shared.where("is_shared").isEmpty()
+    return spread(search_pages.where(is_own) if are_apart else search_pages)
 
 
 def pages_read(walked: DataFrame) -> DataFrame:

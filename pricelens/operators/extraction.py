@@ -31,10 +31,10 @@ def with_scraping_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn("scraping_date", utc_date(F.col("fetched_at")).cast("string"))
 
 
-def read_search_pages(pages: DataFrame, with_items: bool = True) -> DataFrame:
-    """Replace ``html`` by ``has_content``, ``has_results`` and, if wanted, ``hrefs`` and ``cards``."""
+def read_search_pages(pages: DataFrame, with_items: bool = True, with_problem: bool = False) -> DataFrame:
+    """Replace ``html`` by ``has_content``, ``has_results`` and, if wanted, ``hrefs``, ``cards`` and ``problem``."""
     layout = site_setting(lambda site: site.layout) if with_items else F.lit(None).cast("string")
-    content = search_content(layout, F.when(has_content(), F.col("html")))
+    content = search_content(layout, F.when(has_content(), F.col("html")), with_problem)
     read = pages.withColumns({"has_content": has_content(), "content": content})
     return read.select("*", "content.*").drop("html", "content")
 
@@ -77,9 +77,9 @@ def read_product_pages(pages: DataFrame, *layouts: str) -> DataFrame:
     return with_product_content(pages.where(has_layout(*layouts) & has_content()))
 
 
-def with_product_content(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``entries``, ``price`` and ``promotion``."""
-    content = product_content(site_setting(lambda site: site.layout), F.col("html"))
+def with_product_content(pages: DataFrame, with_problem: bool = False) -> DataFrame:
+    """Replace ``html`` by ``entries``, ``price``, ``promotion`` and, if wanted, a page's ``problem``."""
+    content = product_content(site_setting(lambda site: site.layout), F.col("html"), with_problem)
     return (
         pages.withColumn("content", content)
         .select("*", "content.*")

@@ -83,8 +83,8 @@ def clean_runs(targets: DataFrame) -> DataFrame:
 
 
 def clearings(targets: DataFrame) -> DataFrame:
-    """The ``target_id`` and ``run_id`` pairs of ``target_runs`` after which the target's cache is emptied."""
-    return join_back(targets.select("target_id", "run_id"), clean_runs(targets), ["run_id"], "left_semi")
+    """The ``target_id``, ``run_id`` and ``website`` of ``target_runs`` after which the target's cache is emptied."""
+    return join_back(targets.select("target_id", "run_id", "website"), clean_runs(targets), ["run_id"], "left_semi")
 
 
 def error_log(targets: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ Offers are always reduced to one row per series and day first. That aggregation
 with very many offers before the shuffle, and leaves every window at most one row per calendar day.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from pricelens.operators.sequences import first_per, top_per
 from pricelens.schema import DISCOUNT, OFFER_KEY, SERIES, SHELF, model_first
 
 DISCOUNT_LOOKBACK_DAYS = 30
-RECORD_LOW_SHARE = Decimal("0.9")
 
 
 def priced(offers: DataFrame) -> DataFrame:
@@ -90,12 +87,6 @@ def false_discounts(offers_by_day: DataFrame) -> DataFrame:
     return doubtful.select("offer_id", *OFFER_KEY, "price", "prior_low")
 
 
-def undercut_low(price: Column) -> Column:
-    """The series' lowest earlier day price, where ``price`` lies at least 10 % below it; otherwise null."""
-    low = F.min(price).over(_by_day().rowsBetween(Window.unboundedPreceding, -1))
-    return F.when(price <= low * RECORD_LOW_SHARE, low)
-
-
 def periods(offers_by_day: DataFrame) -> DataFrame:
     """The longest stretches of sightings in which a series kept its price and promotion.
 

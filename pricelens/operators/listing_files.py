@@ -1,4 +1,4 @@
-"""Turning delivered CSV files into records. A file is split within its own row, so none can spoil another."""
+"""Turning delivered CSV files into records. Each file is split on its own, so none can spoil another."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,18 @@ MALFORMED = ("open_quote", "field_count")
 _HEADER_LINE = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in RECORD) + r"\z"
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """One row per record of each file, and at least one per file, with ``line_no`` from 1 and ``kind``.
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """Each record of each ``csv_text`` as ``line``, with its ``line_no`` from 1 and whether the file ``is_cut``."""
+    text = F.col("csv_text")
+    marked = files.select("file_id", "file_path", ((text != "") & ~text.endswith("\n")).alias("is_cut"), text)
+    records = marked.select("*", F.posexplode(csv_records(text)).alias("line_no", "line")).drop("csv_text")
+    return records.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
-    The ten text columns are filled by position, with missing markers as null. A malformed record also
-    keeps its text, as ``line``.
+
+def split_lines(records: DataFrame) -> DataFrame:
+    """Add each record's ``kind`` and its ten text columns, filled by position, with missing markers as null.
+
+    Only a malformed record keeps its text, as ``line``.
     """
     line, fields = F.col("line"), F.col("fields")
     kind = (
@@ -33,12 +40,11 @@ def split_lines(files: DataFrame) -> DataFrame:
         .otherwise(GOOD)
     )
     return (
-        files.select("*", F.posexplode(csv_records(F.col("csv_text"))).alias("line_no", "line"))
-        .withColumn("fields", csv_fields(line))
+        records.withColumn("fields", csv_fields(line))
         .withColumns({"kind": kind} | {name: unquoted(F.get(fields, at)) for at, name in enumerate(RECORD)})
         .withColumns({name: null_if_missing(F.col(name)) for name in RECORD})
-        .withColumns({"line_no": F.col("line_no") + 1, "line": F.when(F.col("kind").isin(*MALFORMED), line)})
-        .drop("csv_text", "fields")
+        .withColumn("line", F.when(F.col("kind").isin(*MALFORMED), line))
+        .drop("fields")
     )
 
 
@@ -53,14 +59,14 @@ def malformed_records(lines: DataFrame) -> DataFrame:
     return malformed.select(*PLACE, F.col("kind").alias("reason"), "line")
 
 
-def audit(files: DataFrame) -> DataFrame:
+def audit(records: DataFrame) -> DataFrame:
     """Per file: its headers, good and malformed records, bad dates, and whether a stop cut it off."""
-    text, kind = F.col("csv_text"), F.col("kind")
-    date = strict_date(F.col("scraping_date"))
+    kind, date = F.col("kind"), strict_date(F.col("scraping_date"))
     counts = (
-        split_lines(files.withColumn("is_cut", (text != "") & ~text.endswith("\n")))
-        .groupBy("file_id", "file_path", "is_cut")
+        split_lines(records)
+        .groupBy("file_id", "file_path")
         .agg(
+            F.bool_or("is_cut").alias("is_cut"),
             F.count_if(kind == HEADER).alias("n_headers"),
             F.count_if(kind == GOOD).alias("n_good"),
             F.count_if(kind.isin(*MALFORMED)).alias("n_malformed"),

@@ -14,7 +14,6 @@ from pricelens.sources.editions import publish
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import load_listings, load_offers
-from pricelens.sources.tables import date_range
 
 __all__ = ["price_history_compact", "price_history_upsert", "price_periods"]
 
@@ -59,7 +58,9 @@ class PriceArchive:
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = Ledger(spark, folder)
         schema = f"{DAY_OFFER_SCHEMA}, merge_action string, merge_no int"
-        self._offers = KeyedTable(self._ledger, "archive", schema, ["category"], key=OFFER_KEY, day="scraping_date")
+        self._offers = KeyedTable(
+            self._ledger, "archive", schema, ["category"], lookup=["scraping_date"], key=OFFER_KEY, day="scraping_date"
+        )
         self._bad_dates = AppendTable(self._ledger, "bad_dates", f"listing_id bigint, {CLEANED_SCHEMA}")
 
     def start_from(self, exports: DataFrame) -> None:
@@ -72,11 +73,11 @@ class PriceArchive:
     def merge(self, cleaned: DataFrame) -> DataFrame:
         """Add the cleaned offers that are new or cheaper, and return the archive with each row's ``merge_action``.
 
-        Only the stored rows in the new offers' range of dates take part in the comparison.
+        Only the stored rows of the new offers' dates are read for the comparison.
         """
         offers = cleaning.with_real_dates(cleaned)
         undated = cleaned.where(strict_date(F.col("scraping_date")).isNull())
-        stored = self._offers.read().where(F.col("scraping_date").between(*date_range(offers)))
+        stored = self._offers.read(near=offers)
         merge_no, is_new = self._ledger.next_number(), F.col("stored_price").isNull()
         changes = (
             offers.join(stored.selectExpr(*OFFER_KEY, "price AS stored_price"), list(OFFER_KEY), "left")
@@ -106,7 +107,7 @@ class PeriodTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._ledger = Ledger(spark, folder)
-        self._days = AppendTable(self._ledger, "day_offers", f"{DAY_OFFER_SCHEMA}, offer_id bigint")
+        self._days = AppendTable(self._ledger, "day_offers", f"{DAY_OFFER_SCHEMA}, offer_id bigint", lookup=SERIES)
         self._periods = KeyedTable(self._ledger, "periods", PERIOD_SCHEMA, key=SERIES)
 
     def merge(self, offers: DataFrame) -> None:
@@ -115,7 +116,7 @@ class PeriodTable:
             self._days.append(commit, history.day_offers(offers))
             days = self._days.read_delivery(commit)
             if self._periods.exists():
-                earlier = join_back(self._days.read(), days.select(*SERIES).distinct(), SERIES, "left_semi")
+                earlier = join_back(self._days.read(near=days), days.select(*SERIES).distinct(), SERIES, "left_semi")
                 days = history.day_offers(days.unionByName(earlier))
             self._periods.upsert(commit, history.periods(days))
 

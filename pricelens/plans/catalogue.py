@@ -67,5 +67,5 @@ def category_classifier(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _model_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    named = load_offers(spark, data_dir).where(names_a_model(F.col("model")))
+    named = load_offers(spark, data_dir, need_date=False).where(names_a_model(F.col("model")))
     return named.groupBy(*MODEL_NAME).agg(F.count("*").alias("n_offers"))

@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import cleaning, listing_files
+from pricelens.operators import cleaning, listing_files, repair
 from pricelens.operators.report import money_as_double
 from pricelens.schema import OFFER_KEY, RECORD
 from pricelens.session import run_together
-from pricelens.sources.deliveries import load_listing_files
+from pricelens.sources.deliveries import load_records
 from pricelens.sources.editions import publish
 from pricelens.sources.formats import CSV
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import load_listings
+from pricelens.sources.tables import broadcast_if_small
 
-__all__ = ["clean_listings", "clean_listing_files", "listing_quarantine", "cleaning_reconciliation"]
+__all__ = [
+    "clean_listings",
+    "clean_listing_files",
+    "listing_quarantine",
+    "quarantine_replay",
+    "cleaning_reconciliation",
+]
 
 FILE_OFFER_KEY = ("file_id", "brand", "model", "processor", "ram", "storage", "scraping_date")
 
@@ -35,7 +42,7 @@ def clean_listing_files(spark: SparkSession, data_dir: str, output_dir: str | No
     ``data_dir`` is a folder of CSV files or holds the ``listing_files`` table. Size modes and cheapest
     offers are per file. Malformed and rejected records go to the quarantine with their file and reason.
     """
-    lines = materialize(listing_files.split_lines(load_listing_files(spark, data_dir)))
+    lines = materialize(listing_files.split_lines(load_records(spark, data_dir)))
     folder = output_folder(spark, output_dir)
     screened = cleaning.screen(listing_files.good_records(lines), ["file_id"]).withColumn(
         "reason", F.coalesce("reason", F.when(F.col("scraping_date").isNull(), "no_date"))
@@ -53,6 +60,28 @@ def listing_quarantine(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _write_quarantine(cleaning.rejected(screened, "listing_id"), output_folder(spark, output_dir))
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean the raw listings, filling a missing brand or processor from most other offers of the same model.
+
+    Returns each listing that plain cleaning rejects, with its ``outcome``: ``added`` to the cleaned table,
+    ``replaced`` a dearer offer there, ``beaten`` by another, or still ``rejected`` and so in the quarantine.
+    """
+    screened = cleaning.screen(load_listings(spark, data_dir))
+    rejects = cleaning.fill_sizes(cleaning.normalize(screened, F.col("reason").isNotNull()))
+    offers = materialize(cleaning.cheapest_offers(cleaning.accepted(screened, "listing_id"), "listing_id"))
+    repaired = materialize(repair.repair(rejects, offers))
+    merged = materialize(repair.merge_repaired(offers, repaired))
+    rejected = cleaning.rejected(screened, "listing_id")
+    lost = rejected.join(broadcast_if_small(repaired), "listing_id", "left_anti")
+    _publish(merged.drop("outcome"), OFFER_KEY, lost, output_folder(spark, output_dir))
+
+    winners = merged.select("listing_id", "outcome").dropna()
+    fates = repaired.join(winners, "listing_id", "left").fillna({"outcome": "beaten"})
+    fates = fates.select("listing_id", "brand", "processor", "price", "outcome")
+    report = rejected.select("listing_id", "reason").join(fates, "listing_id", "left")
+    return money_as_double(report.fillna({"outcome": "rejected"}))
+
+
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw listing of each shelf: rejected, an exact repeat, beaten by another offer, or kept."""
     return cleaning.reconcile(cleaning.screen(load_listings(spark, data_dir)))

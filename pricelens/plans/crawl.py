@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import crawl, extraction, fetch_log, membership
 from pricelens.operators.joins import join_back, join_stored
-from pricelens.schema import TABLES
+from pricelens.schema import TABLES, column_names
 from pricelens.session import run_together
 from pricelens.sources.editions import publish
 from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.tables import load_spread, load_table
-from pricelens.sources.visited_cache import load_visited, read_cache, write_cache
+from pricelens.sources.visited_cache import LINES, load_visited, read_cache, read_plain_files, write_cache
 
 __all__ = [
     "target_page_urls",
@@ -24,11 +24,14 @@ __all__ = [
     "run_status",
     "scrape_error_log",
     "visited_cache_update",
+    "load_visited_files",
     "visited_cache_audit",
     "scrape_resume_runs",
 ]
 
+TARGET = ["target_id"]
 RUN_SCHEMA = "run_id bigint, target_id bigint"
+PAGE_SCHEMA = f"page_id bigint, {RUN_SCHEMA}, url string, fetched_at timestamp, status int"
 
 
 def target_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +92,32 @@ def scrape_error_log(spark: SparkSession, data_dir: str, output_dir: str | None
     return log_errors(errors, output_folder(spark, output_dir))
 
 
-def visited_cache_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``cache/`` for the next start: the URLs read are added, and a run without failures clears its targets."""
+def visited_cache_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_layout: str = LINES
+) -> DataFrame:
+    """Write ``cache/`` for the next start: the URLs read are added, and a run without failures clears its targets.
+
+    The cache has plain files per target, or with ``cache_layout`` set to ``table``, Parquet files for all of them.
+    """
     clearings = fetch_log.clearings(stored_target_runs(spark, data_dir))
     cache = crawl.next_cache(load_visited(spark, data_dir), load_table(spark, data_dir, "product_pages"), clearings)
-    path = f"{output_folder(spark, output_dir)}/cache"
-    write_cache(cache, path)
-    return read_cache(spark, path)
+    folder = output_folder(spark, output_dir)
+    write_cache(cache, folder, cache_layout)
+    return read_cache(spark, folder)
+
+
+def load_visited_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cache_layout: str = LINES
+) -> DataFrame:
+    """Load the plain files of one URL per line that other scrapers leave, and add their URLs to ``cache/``.
+
+    ``data_dir`` is their folder, in which each is called ``<target_id>.txt`` or ends in ``_<target_id>.txt``. Jobs
+    that read ``output_dir`` then resume from them. Returns each target's distinct lines with their count.
+    """
+    lines = materialize(read_plain_files(spark, data_dir).groupBy(crawl.CACHE_LINE).agg(F.count("*").alias("n_lines")))
+    folder = output_folder(spark, output_dir)
+    write_cache(lines.select(crawl.CACHE_LINE).union(read_cache(spark, folder)).distinct(), folder, cache_layout)
+    return lines
 
 
 def visited_cache_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,29 +128,40 @@ def visited_cache_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_resume_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry each target's cache from run to run, and tell which product URLs each run reads and which it skips.
 
-    A start takes up the runs that earlier starts haven't seen, beginning with the cache that they left,
-    and commits its visits and the new cache together. Start it when no scraper run is under way.
+    A start takes up the pages and run results that earlier starts haven't seen, however late they come. The
+    targets that they belong to are worked out again, and committed together with their new cache.
     """
     ledger = Ledger(spark, output_folder(spark, output_dir))
-    visits = AppendTable(ledger, "visits", f"{RUN_SCHEMA}, url string, page_id bigint, outcome string")
-    done = AppendTable(ledger, "runs", RUN_SCHEMA)
-    cache = KeyedTable(ledger, "carried_cache", TABLES["visited_urls"], key=crawl.CACHE_LINE)
-
-    def unseen(rows: DataFrame) -> DataFrame:
-        return join_stored(rows, done.read(), crawl.TARGET_RUN, "left_anti")
-
-    visited = cache.read() if cache.exists() else load_visited(spark, data_dir)
-    target_runs = stored_target_runs(spark, data_dir)
-    pages = unseen(load_table(spark, data_dir, "product_pages").drop("html"))
-    logged_runs = unseen(target_runs.select(crawl.TARGET_RUN))
-    new_runs = materialize(pages.select(crawl.TARGET_RUN).union(logged_runs).distinct())
-    clearings = join_back(new_runs, fetch_log.clean_runs(target_runs), ["run_id"], "left_semi")
+    starting_cache = AppendTable(ledger, "starting_cache", TABLES["visited_urls"], lookup=TARGET)
+    pages = AppendTable(ledger, "pages", PAGE_SCHEMA, lookup=TARGET)
+    runs = KeyedTable(ledger, "runs", f"{RUN_SCHEMA}, clears boolean", key=crawl.TARGET_RUN)
+    visits = KeyedTable(ledger, "visits", f"{RUN_SCHEMA}, url string, page_id bigint, outcome string", key=TARGET)
+    cache = KeyedTable(ledger, "carried_cache", TABLES["visited_urls"], key=TARGET)
+
     with ledger.commit() as commit:
+        fetched = load_table(spark, data_dir, "product_pages").select(column_names(PAGE_SCHEMA))
+        first_lines = starting_cache.read().limit(0) if starting_cache.exists() else load_visited(spark, data_dir)
+        *_, target_runs = run_together(
+            spark,
+            lambda: pages.append_new(commit, fetched, ["page_id"]),
+            lambda: starting_cache.append(commit, first_lines),
+            lambda: stored_target_runs(spark, data_dir),
+        )
+        results = materialize(_run_results(runs.read(), pages.read_delivery(commit), target_runs))
+        news = results.where("has_changed")
+        touched = materialize(pages.read_delivery(commit).select(TARGET).union(news.select(TARGET)).distinct())
+
+        def of_touched(table: AppendTable) -> DataFrame:
+            nearby = table.read(near=touched).union(table.read_delivery(commit))
+            return join_stored(nearby, touched, TARGET, "left_semi")
+
+        history = (of_touched(starting_cache), of_touched(pages), results.where("clears").select(crawl.TARGET_RUN))
+        emptied = touched.withColumn("is_removed", F.lit(True))
         run_together(
             spark,
-            lambda: visits.append(commit, crawl.resumed_visits(visited, pages, clearings)),
-            lambda: cache.replace(commit, crawl.next_cache(visited, pages, clearings)),
-            lambda: done.append(commit, new_runs),
+            lambda: visits.upsert(commit, crawl.resumed_visits(*history)),
+            lambda: cache.upsert(commit, crawl.next_cache(*history).unionByName(emptied, allowMissingColumns=True)),
+            lambda: runs.upsert(commit, news),
         )
     return visits.read()
 
@@ -144,3 +177,17 @@ def log_errors(errors: DataFrame, folder: str) -> DataFrame:
     with log.ledger.commit() as commit:
         log.append_new(commit, errors, crawl.TARGET_RUN)
     return log.read()
+
+
+def _run_results(stored: DataFrame, new_pages: DataFrame, target_runs: DataFrame) -> DataFrame:
+    """Every known run and target, whether the run ``clears`` its cache, and whether that ``has_changed``.
+
+    A run that the attempt log no longer holds keeps its stored result.
+    """
+    met = new_pages.select(crawl.TARGET_RUN).union(target_runs.select(crawl.TARGET_RUN))
+    known = stored.unionByName(met, allowMissingColumns=True)
+    pairs = known.groupBy(crawl.TARGET_RUN).agg(F.max("clears").alias("was"))
+    logged = fetch_log.runs(target_runs).select("run_id", "clear_cache")
+    clears = F.coalesce(F.max("clear_cache"), F.max("clears"), F.lit(False)).alias("clears")
+    by_run = stored.unionByName(logged, allowMissingColumns=True).groupBy("run_id").agg(clears)
+    return join_back(pairs, by_run, ["run_id"]).withColumn("has_changed", ~F.col("clears").eqNullSafe(F.col("was")))

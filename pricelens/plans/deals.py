@@ -45,7 +45,7 @@ def best_value_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers priced far from the rest of their model, such as misread amounts and bulk lots."""
-    return money_as_double(comparison.outliers(load_offers(spark, data_dir)))
+    return money_as_double(comparison.outliers(load_offers(spark, data_dir, need_date=False)))
 
 
 def promotion_effect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,18 @@ from pricelens.sources.scratch import output_folder
 from pricelens.sources.stages import cleaned_offers, load_listings, scraped_listings
 from pricelens.sources.tables import InputError
 
-__all__ = ["raw_to_price_report", "pages_to_price_trend"]
+__all__ = ["scrape_to_cleaned_files", "raw_to_price_report", "pages_to_price_trend"]
 
 STAGES = ("scrape", "clean", "trend")
 
 
+def scrape_to_cleaned_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scrape the stored pages to ten-column CSV files and clean those. The offer scraped first wins a price tie."""
+    folder = output_folder(spark, output_dir)
+    Scrape(spark, data_dir, folder, list(SITES)).append_listings()
+    return report.money_as_double(write_cleaned(scraped_listings(spark, folder), folder).drop("listing_id"))
+
+
 def raw_to_price_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the raw listings and summarise their prices in US dollars per category and website."""
     listings, folder = load_listings(spark, data_dir), output_folder(spark, output_dir)
@@ -36,9 +43,9 @@ def pages_to_price_trend(
         raise InputError(f"start_at must be one of {', '.join(STAGES)}.")
     folder = output_folder(spark, output_dir)
     if start_at == "scrape":
-        Scrape(spark, data_dir, folder).append_listings(list(SITES))
+        Scrape(spark, data_dir, folder, list(SITES)).append_listings()
     if start_at != "trend":
         write_cleaned(scraped_listings(spark, folder), folder)
-    days = report.daily_prices(cleaned_offers(spark, folder))
+    days = report.daily_prices(cleaned_offers(spark, folder).dropna(subset="scraping_date"))
     trend = days.select(*report.SHELF_DAY, "n", "mean_price", "min_price", "max_price")
     return write_report_table(trend, folder, "trend", ["scraping_date", "website"])

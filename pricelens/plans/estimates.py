@@ -26,7 +26,7 @@ def site_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget, middle and premium tiers found in each category's prices, with each website's offers per tier."""
-    return tiers.price_tiers(tally(load_offers(spark, data_dir), SHELF))
+    return tiers.price_tiers(tally(load_offers(spark, data_dir, need_date=False), SHELF))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

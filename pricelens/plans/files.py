@@ -1,5 +1,7 @@
 """Taking in raw CSV deliveries, and keeping raw listings in CSV storage."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from pricelens.functions.text import non_empty
 from pricelens.operators import listing_files
 from pricelens.operators.sequences import split_by_id
 from pricelens.schema import RECORD, RECORD_SCHEMA
-from pricelens.sources.deliveries import load_listing_files
+from pricelens.session import run_together
+from pricelens.sources.deliveries import load_records
 from pricelens.sources.editions import publish
 from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, Ledger
@@ -24,7 +27,7 @@ def read_listing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     ``data_dir`` is a folder of CSV files or holds the ``listing_files`` table. Malformed records are
     written to ``quarantine/records/`` with their file.
     """
-    lines = materialize(listing_files.split_lines(load_listing_files(spark, data_dir)))
+    lines = materialize(listing_files.split_lines(load_records(spark, data_dir)))
     malformed = listing_files.malformed_records(lines).hint("rebalance")
     publish(malformed, f"{output_folder(spark, output_dir)}/quarantine/records")
     return listing_files.good_records(lines).select("file_id", *RECORD)
@@ -32,7 +35,7 @@ def read_listing_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def listing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered CSV file for its header, malformed records, bad dates and a cut-off end."""
-    return listing_files.audit(load_listing_files(spark, data_dir))
+    return listing_files.audit(load_records(spark, data_dir))
 
 
 def append_raw_listings(
@@ -40,11 +43,19 @@ def append_raw_listings(
 ) -> DataFrame:
     """Append the raw listings to CSV storage per website and category, and return all that it then holds.
 
-    The table is appended in several deliveries, each of which appears whole or not at all.
+    The table is appended in several deliveries, each of which appears whole or not at all. ``receipts/`` notes
+    the id and a hash of each listing with it, so a rerun appends only those that the storage lacks.
     """
     store = raw_store(spark, output_folder(spark, output_dir))
-    for delivery in split_by_id(load_listings(spark, data_dir), "listing_id", deliveries):
-        append_delivery(store, spread(delivery))
+    receipts = AppendTable(store.ledger, "receipts", "listing_id bigint, content bigint")
+    listings = load_listings(spark, data_dir).withColumn("content", F.xxhash64(*RECORD))
+    for delivery in split_by_id(receipts.absent(listings, ["listing_id", "content"]), "listing_id", deliveries):
+        with store.ledger.commit() as commit:
+            run_together(
+                spark,
+                partial(store.append, commit, _stored_form(spread(delivery))),
+                partial(receipts.append, commit, delivery),
+            )
     return store.read()
 
 
@@ -56,4 +67,8 @@ def raw_store(spark: SparkSession, folder: str) -> AppendTable:
 def append_delivery(store: AppendTable, records: DataFrame) -> None:
     """Append records without touching earlier ones. Every text is kept as it is, but an empty one becomes null."""
     with store.ledger.commit() as commit:
-        store.append(commit, records.select(*[non_empty(F.col(name)).alias(name) for name in RECORD]))
+        store.append(commit, _stored_form(records))
+
+
+def _stored_form(records: DataFrame) -> DataFrame:
+    return records.select(*[non_empty(F.col(name)).alias(name) for name in RECORD])

@@ -36,8 +36,9 @@ def price_report(
 
     ``report/`` gets the tables ``summary``, ``histogram``, ``density``, ``means`` and ``trend``, and a
     rerun replaces them. The offers are scanned twice: for the tally of prices and for the daily means.
+    An offer without a readable date counts in all tables but the trend.
     """
-    offers = load_offers(spark, data_dir)
+    offers = load_offers(spark, data_dir, need_date=False)
     if category is not None:
         offers = offers.where(F.col("category") == category)
     folder, counts = output_folder(spark, output_dir), tally(offers, SHELF)
@@ -51,7 +52,7 @@ def price_report(
         partial(write, "histogram", report.histogram, counts, "website", "bin_no"),
         partial(write, "density", report.density, counts, "website", "point_no"),
         partial(write, "means", report.site_means, counts, "website"),
-        partial(write, "trend", report.trend, offers, "scraping_date", "website"),
+        partial(write, "trend", report.trend, offers.dropna(subset="scraping_date"), "scraping_date", "website"),
     )
     return summary
 
@@ -89,12 +90,12 @@ def price_trend_moving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, range and discount figures by category, brand and website, with every subtotal."""
-    return report.cube(load_offers(spark, data_dir))
+    return report.cube(load_offers(spark, data_dir, need_date=False))
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary's quartiles from a sketch: a single pass, however many prices there are."""
-    return sketches.estimated_quartiles(load_offers(spark, data_dir))
+    return sketches.estimated_quartiles(load_offers(spark, data_dir, need_date=False))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +109,4 @@ def write_report_table(table: DataFrame, folder: str, name: str, order: Sequence
 
 
 def _shelf_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally(load_offers(spark, data_dir), SHELF)
+    return tally(load_offers(spark, data_dir, need_date=False), SHELF)

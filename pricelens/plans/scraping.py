@@ -1,14 +1,16 @@
 """The scraping stage: from stored pages to raw listings.
 
-It appends listings to ``data/<website>/``, broken cards to ``quarantine/cards/<website>/`` and abandoned
-targets to ``logs/``, and rewrites ``cache/<website>/``. Each website commits on its own, and only what
-isn't stored yet, so the stage can be stopped and started again at any point. To save reading
-old pages again, ``first_run`` names the first run to look at.
+It appends listings to ``data/<website>/`` as ten-column CSV files and to ``scraped/<website>/`` with their pages,
+broken cards to ``quarantine/cards/<website>/`` and abandoned targets to ``logs/``, and rewrites ``cache/`` in the
+``cache_layout`` of ``visited_cache_update``. The HTML of all websites is read in one pass. Each website then commits
+on its own, and only what isn't stored yet, so the stage can be stopped and started again at any point. To save
+reading old pages again, ``first_run`` names the first run to look at.
 """
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +18,15 @@ from pyspark.sql import functions as F
 from pricelens.functions.cards import card_defect
 from pricelens.functions.page_readers import CARDS, LABELLED, SPEC_TABLE
 from pricelens.operators import crawl, extraction, fetch_log
-from pricelens.operators.joins import join_stored
 from pricelens.plans.crawl import log_errors, stored_target_runs
 from pricelens.session import run_together
 from pricelens.sites import SITES, websites_with_layout
 from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import AppendTable, Ledger
-from pricelens.sources.scratch import output_folder
-from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings
+from pricelens.sources.scratch import materialize, output_folder
+from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings, write_raw_files
 from pricelens.sources.tables import load_table, spread
-from pricelens.sources.visited_cache import load_visited, write_cache
+from pricelens.sources.visited_cache import LINES, load_visited, write_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
 
@@ -46,64 +47,86 @@ class ScrapeError(Exception):
 
 
 def scrape_all_sites(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: int | None = None,
+    cache_layout: str = LINES,
 ) -> DataFrame:
     """Scrape all websites from their stored pages, side by side, and append their raw listings."""
-    return Scrape(spark, data_dir, output_dir, first_run).run(list(SITES))
+    return Scrape(spark, data_dir, output_dir, list(SITES), first_run).run(cache_layout)
 
 
 def scrape_labelled_site(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: int | None = None,
+    cache_layout: str = LINES,
 ) -> DataFrame:
     """Scrape the marketplace: one raw listing per unvisited product page, whatever its language."""
-    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(LABELLED)).drop("card_no")
+    scrape = Scrape(spark, data_dir, output_dir, websites_with_layout(LABELLED), first_run)
+    return scrape.run(cache_layout).drop("card_no")
 
 
 def scrape_card_site(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
 ) -> DataFrame:
     """Scrape the shop that shows products as cards: one raw listing per sound card of its search pages."""
-    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(CARDS))
+    return Scrape(spark, data_dir, output_dir, websites_with_layout(CARDS), first_run).run()
 
 
 def scrape_spec_site(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: int | None = None,
+    cache_layout: str = LINES,
 ) -> DataFrame:
     """Scrape the shop with specification tables: one raw listing per unvisited product page."""
-    return Scrape(spark, data_dir, output_dir, first_run).run(websites_with_layout(SPEC_TABLE)).drop("card_no")
+    scrape = Scrape(spark, data_dir, output_dir, websites_with_layout(SPEC_TABLE), first_run)
+    return scrape.run(cache_layout).drop("card_no")
 
 
 class Scrape:
     """One start of the stage. With ``first_run``, the pages of earlier runs are skipped at the scan."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, first_run: int | None = None):
-        self._spark, self._data_dir, self._first_run = spark, data_dir, first_run
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        websites: list[str],
+        first_run: int | None = None,
+    ):
+        self._spark, self._data_dir, self._websites, self._first_run = spark, data_dir, websites, first_run
         self._folder = output_folder(spark, output_dir)
         self._ledger = Ledger(spark, self._folder)
         self._failures: dict[str, Exception] = {}
+        self._walked, self._products = _shared(self._walk), _shared(self._read_product_pages)
 
-    def run(self, websites: Sequence[str]) -> DataFrame:
-        """Store listings, error log and caches, and return all stored listings of the websites.
+    def run(self, cache_layout: str = LINES) -> DataFrame:
+        """Store listings, error log and cache, and return all stored listings of the websites.
 
         If a website fails, the others still finish, and ``ScrapeError`` is raised at the end.
         """
-        for part in ("data", "cache", "logs"):
-            Location(self._spark, f"{self._folder}/{part}").make_folder()
-        _, caches = run_together(
-            self._spark, lambda: self._for_each(websites, self._append_site), lambda: self._review_runs(websites)
-        )
+        _, clearings = run_together(self._spark, partial(self._for_each, self._append_site), self._review_runs)
         # A URL may count as visited only once its listing is stored.
-        finished = [website for website in caches if website not in self._failures]
-        self._for_each(finished, lambda website: write_cache(caches[website], f"{self._folder}/cache/{website}"))
+        renew_cache = partial(self._renew_cache, self._finished(), clearings, cache_layout)
+        run_together(self._spark, partial(self._for_each, partial(write_raw_files, self._ledger)), renew_cache)
         self._raise_failures()
-        return stored_listings(self._spark, self._folder, websites)
+        return stored_listings(self._spark, self._folder, self._websites)
 
-    def append_listings(self, websites: Sequence[str]) -> None:
+    def append_listings(self) -> None:
         """Store only the listings, which needs no attempt log."""
-        self._for_each(websites, self._append_site)
+        self._for_each(self._append_site)
+        self._for_each(partial(write_raw_files, self._ledger))
         self._raise_failures()
 
-    def _for_each(self, websites: Sequence[str], work: Callable[[str], None]) -> None:
+    def _finished(self) -> list[str]:
+        return [website for website in self._websites if website not in self._failures]
+
+    def _for_each(self, work: Callable[[str], None]) -> None:
         def attempt(website: str) -> None:
             try:
                 work(website)
@@ -111,34 +134,38 @@ class Scrape:
                 logger.exception("Scraping %s failed", website)
                 self._failures[website] = cause
 
-        run_together(self._spark, *[partial(attempt, website) for website in websites])
+        run_together(self._spark, *[partial(attempt, website) for website in self._finished()])
 
     def _raise_failures(self) -> None:
         if self._failures:
             raise ScrapeError(self._failures)
 
+    def _walk(self) -> DataFrame:
+        pages = crawl.pages_deciding_on(self._pages("search_pages"), self._websites).drop("url")
+        return crawl.walk(extraction.read_search_pages(pages, with_problem=True), self._table("crawl_targets"))
+
+    def _read_product_pages(self) -> DataFrame:
+        websites = [website for website in self._websites if SITES[website].has_product_pages]
+        pages = self._pages("product_pages").where(F.col("website").isin(websites) & extraction.has_content())
+        return materialize(extraction.with_product_content(spread(pages), with_problem=True))
+
     def _append_site(self, website: str) -> None:
-        pages = crawl.pages_deciding_on(self._pages("search_pages"), website).drop("url")
-        walked = crawl.walk(extraction.read_search_pages(pages), self._table("crawl_targets"))
-        walked = walked.where(F.col("website") == website)
         append = self._append_product_pages if SITES[website].has_product_pages else self._append_cards
         with self._ledger.commit() as commit:
-            append(commit, website, walked)
-
-    def _append_product_pages(self, commit: str, website: str, walked: DataFrame) -> None:
-        layout = SITES[website].layout
-        pages = spread(self._pages("product_pages").where(F.col("website") == website))
-        visited = load_visited(self._spark, self._data_dir)
-        followed = crawl.followed_pages(extraction.read_product_pages(pages, layout), walked, visited)
-        if layout == LABELLED:
+            append(commit, website)
+
+    def _append_product_pages(self, commit: str, website: str) -> None:
+        products, walked = (_own(pages, website) for pages in run_together(self._spark, self._products, self._walked))
+        followed = crawl.followed_pages(products, walked, load_visited(self._spark, self._data_dir))
+        if SITES[website].layout == LABELLED:
             listings = extraction.labelled_fields(followed, self._table("attribute_labels"))
         else:
             listings = extraction.spec_fields(followed)
         listings = extraction.with_scraping_date(listings).withColumn("card_no", F.lit(0))
         listing_store(self._ledger, website).append_new(commit, listings, RECORD_ID)
 
-    def _append_cards(self, commit: str, website: str, walked: DataFrame) -> None:
-        cards = extraction.with_scraping_date(extraction.cards(crawl.pages_read(walked)))
+    def _append_cards(self, commit: str, website: str) -> None:
+        cards = extraction.with_scraping_date(extraction.cards(crawl.pages_read(_own(self._walked(), website))))
         cards = cards.withColumn("reason", card_defect(F.col("category"), F.col("title"), F.col("bullets")))
         listings = extraction.card_fields(cards.where(F.col("reason").isNull()))
         quarantine = AppendTable(self._ledger, f"quarantine/cards/{website}", BROKEN_CARD_SCHEMA)
@@ -148,19 +175,18 @@ class Scrape:
             lambda: quarantine.append_new(commit, cards.dropna(subset="reason"), RECORD_ID),
         )
 
-    def _review_runs(self, websites: Sequence[str]) -> dict[str, DataFrame]:
-        """Log the websites' abandoned targets, and return the next cache of each website that keeps one."""
+    def _review_runs(self) -> DataFrame:
+        """Log the websites' abandoned targets, and return the runs after which a cache is emptied."""
         target_runs = stored_target_runs(self._spark, self._data_dir)
-        log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(*websites)), self._folder)
-        clearings = fetch_log.clearings(target_runs)
-        cached = (website for website in websites if SITES[website].has_product_pages)
-        return {website: self._next_cache(website, clearings) for website in cached}
+        log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(self._websites)), self._folder)
+        return fetch_log.clearings(target_runs)
 
-    def _next_cache(self, website: str, clearings: DataFrame) -> DataFrame:
-        of_site = F.col("website") == website
-        visited, targets = load_visited(self._spark, self._data_dir), self._table("crawl_targets").where(of_site)
-        own_lines = join_stored(visited, targets, ["target_id"], "left_semi", columns=())
-        return crawl.next_cache(own_lines, self._table("product_pages").where(of_site), clearings)
+    def _renew_cache(self, finished: list[str], clearings: DataFrame, layout: str) -> None:
+        """The pages and runs of websites that failed or weren't asked for change nothing; all their lines stay."""
+        if any(SITES[website].has_product_pages for website in finished):
+            counts = ~F.col("website").isin([website for website in SITES if website not in finished])
+            visited, pages = load_visited(self._spark, self._data_dir), self._table("product_pages").where(counts)
+            write_cache(crawl.next_cache(visited, pages, clearings.where(counts)), self._folder, layout)
 
     def _pages(self, name: str) -> DataFrame:
         pages = self._table(name)
@@ -168,3 +194,21 @@ class Scrape:
 
     def _table(self, name: str) -> DataFrame:
         return load_table(self._spark, self._data_dir, name)
+
+
+def _shared(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Let the first website that needs a result compute it, and the others wait for it."""
+    lock, remembered = Lock(), cache(compute)
+
+    def result() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return result
+
+
+def _own(pages: DataFrame, website: str) -> DataFrame:
+    """A website's pages. One of them that couldn't be read fails this website, and no other."""
+    failure = F.raise_error(F.format_string("Page %d can't be read: %s", "page_id", "problem"))
+    is_sound = F.when(F.col("website") != website, False).when(F.col("problem").isNull(), True).otherwise(failure)
+    return pages.where(is_sound).drop("problem")

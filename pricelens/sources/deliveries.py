@@ -4,38 +4,36 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pricelens.operators.csv_chunks import records_of_lines
+from pricelens.operators.listing_files import records_of_texts
 from pricelens.sources.filesystem import Location
-from pricelens.sources.tables import InputError, has_table, load_spread
+from pricelens.sources.tables import InputError, has_table, load_spread, numbered_files
 
 
-def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivered file, with ``file_id``, ``file_path``, ``delivered_at`` and ``csv_text``.
+def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unsplit records of all delivered files, and at least a blank one for each file, even an empty one.
 
     They come from the folder's ``listing_files`` table if it has one, and otherwise from all ``*.csv``
     files in it and below it.
     """
     if has_table(spark, data_dir, "listing_files"):
-        return load_spread(spark, data_dir, "listing_files")
-    files = csv_folder(spark, spark.read, data_dir)
-    if files.isEmpty():
-        raise InputError(f"{data_dir} holds neither a listing_files table nor CSV files with content.")
-    return files
+        return records_of_texts(load_spread(spark, data_dir, "listing_files"))
+    lines = csv_lines(spark, spark.read, data_dir)
+    if not (addresses := lines.inputFiles()):
+        raise InputError(f"{data_dir} holds neither a listing_files table nor CSV files.")
+    # Spark lists a file of no bytes, but never reads it.
+    blanks = numbered_files(spark, addresses).selectExpr("*", "xxhash64(file_path) AS file_id", "'' AS csv_text")
+    return records_of_lines(lines).unionByName(records_of_texts(blanks))
 
 
-def csv_folder(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Read or watch a folder of UTF-8 CSV files. A file's id is a hash of its path."""
+def csv_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Read or watch a folder of UTF-8 CSV files line by line, in ranges of bytes. A file's id is a hash of its path."""
     if not Location(spark, str(folder)).exists():
         raise InputError(f"The folder of CSV files {folder} was not found.")
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        .load(str(folder))
-    )
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")).alias("csv_text"),
+    lines = reader.text(str(folder), lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return lines.select(
+        F.col("_metadata.file_path").alias("address"),
+        F.col("_metadata.file_size"),
+        F.col("_metadata.file_block_start").alias("range_start"),
+        F.col("value").cast("binary").alias("line"),
     )

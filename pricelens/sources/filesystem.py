@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on whatever file system Spark itself would use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +40,14 @@ class Location:
         """Create an empty file; fails if it exists."""
         self._files.create(self._path, False).close()
 
+    @contextmanager
+    def drafted(self) -> Iterator[str]:
+        """Yield a hidden folder to write to, which takes this new path once the block ends without an error."""
+        draft = self._path.getParent().suffix(f"/_draft-{uuid4().hex}")
+        yield draft.toString()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise OSError(f"{self._path.toString()} could not be made.")
+
 
 class TemporaryFolder(Location):
     """A folder that is created here under a random name, and is removed at the latest when the application ends."""

@@ -23,17 +23,24 @@ class FileFormat:
     write_options: dict = field(default_factory=dict)
     read_options: dict = field(default_factory=dict)
 
-    def write(self, rows: DataFrame, path: str, folders: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+    def write(
+        self,
+        rows: DataFrame,
+        path: str,
+        folders: Sequence[str] = (),
+        order: Sequence[str] = (),
+        omit: Sequence[str] = (),
+    ) -> None:
         """Write the rows with a subfolder ``of_<column>=<value>`` for each column in ``folders``.
 
         Those columns also stay in the files, so every file is complete on its own. Each file holds
-        its rows in ``order``. The path must be new.
+        its rows in ``order``, even if that is by columns which it is told to ``omit``. The path must be new.
         """
         labels = {f"of_{name}": _folder_label(F.col(name)) for name in folders}
         labelled = rows.withColumns(labels)
         if order:
             labelled = labelled.sortWithinPartitions(*labels, *order)
-        labelled.write.format(self.name).options(**self.write_options).partitionBy(*labels).save(path)
+        labelled.drop(*omit).write.format(self.name).options(**self.write_options).partitionBy(*labels).save(path)
 
     def read(self, spark: SparkSession, path: str, schema: str, parts: Sequence[str] = ()) -> DataFrame:
         """Read a written folder, or only the named subfolders of it, with a fixed schema."""
@@ -42,9 +49,13 @@ class FileFormat:
 
 
 def _folder_label(value: Column) -> Column:
-    """A value spelt so that every file system accepts it, and never like Spark's own folder name for null."""
+    """A value spelt so that every file system accepts it, and never like Spark's own folder name for null.
+
+    A spelling that is too long for a folder name ends in a digest of the whole value.
+    """
     encoded = F.replace(F.replace(F.url_encode(value), F.lit("%"), F.lit("~")), F.lit("__"), F.lit("_~5F"))
-    return F.left(encoded, F.lit(LONGEST_FOLDER_LABEL))
+    shortened = F.concat(F.left(encoded, F.lit(LONGEST_FOLDER_LABEL)), F.lit("-"), F.md5(value))
+    return F.when(F.length(encoded) <= LONGEST_FOLDER_LABEL, encoded).otherwise(shortened)
 
 
 _CSV_DIALECT = {

@@ -9,16 +9,18 @@ writer at a time.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.schema import column_names, model_first
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import PARQUET, FileFormat
 from pricelens.sources.scratch import materialize
-from pricelens.sources.tables import broadcast_if_small, date_range, empty_table, is_small
+from pricelens.sources.slots import SLOT, in_slots_of, write_by_slot
+from pricelens.sources.tables import broadcast_if_small, date_range, empty_table, is_small, stored_bytes
 
 
 @dataclass(frozen=True)
@@ -56,19 +58,30 @@ class Ledger:
 
 @dataclass(frozen=True)
 class _Table:
+    """Rows are stored so that those with given values in the ``lookup`` columns can be read without the others."""
+
     ledger: Ledger
     name: str
     schema: str
     folders: Sequence[str] = ()
     file_format: FileFormat = PARQUET
+    lookup: Sequence[str] = ()
 
     def _write(self, rows: DataFrame, table: str, commit: str) -> None:
-        self.file_format.write(rows, f"{self.ledger.root}/{table}/{commit}", self.folders)
+        path = f"{self.ledger.root}/{table}/{commit}"
+        if self.lookup:
+            write_by_slot(rows, path, self.lookup, self.folders)
+        else:
+            self.file_format.write(rows, path, self.folders)
 
-    def _read(self, table: str, commits: Sequence[str], schema: str) -> DataFrame:
+    def _read(self, table: str, commits: Sequence[str], schema: str, slots: Column | None = None) -> DataFrame:
         if not commits:
             return empty_table(self.ledger.spark, schema)
-        return self.file_format.read(self.ledger.spark, f"{self.ledger.root}/{table}", schema, commits)
+        read = partial(self.file_format.read, self.ledger.spark, f"{self.ledger.root}/{table}", parts=commits)
+        return read(schema) if slots is None else read(f"{schema}, {SLOT} int").where(slots).drop(SLOT)
+
+    def _slots(self, near: DataFrame | None) -> Column | None:
+        return None if near is None else in_slots_of(near, self.lookup)
 
 
 @dataclass(frozen=True)
@@ -84,19 +97,24 @@ class AppendTable(_Table):
         self._write(_conform(rows, self.schema), self.name, commit)
 
     def append_new(self, commit: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those rows whose key the table doesn't hold yet, so that a rerun adds nothing twice.
+        """Add those rows whose key the table doesn't hold yet, so that a rerun adds nothing twice."""
+        self.append(commit, self.absent(rows, key))
 
-        The table is first narrowed to the new rows' keys, so a small delivery doesn't shuffle a large table.
+    def absent(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the table doesn't hold.
+
+        Only the rows' range of the first key column is read, and it is narrowed to their keys before any shuffle.
         """
-        if self.exists():
-            rows = materialize(rows)
-            held = self.read().join(broadcast_if_small(rows).select(*key), list(key), "left_semi")
-            rows = rows.join(held, list(key), "left_anti")
-        self.append(commit, rows)
+        if not self.exists():
+            return rows
+        rows = materialize(rows)
+        nearby = self.read().where(F.col(key[0]).between(*rows.agg(F.min(key[0]), F.max(key[0])).first()))
+        held = nearby.join(broadcast_if_small(rows).select(*key), list(key), "left_semi")
+        return rows.join(held, list(key), "left_anti")
 
-    def read(self) -> DataFrame:
-        """The rows of all complete deliveries."""
-        return self._read(self.name, self.ledger.partitions(self.name), self.schema)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete deliveries, or little more than those with the lookup values of ``near``."""
+        return self._read(self.name, self.ledger.partitions(self.name), self.schema, self._slots(near))
 
     def read_delivery(self, commit: str) -> DataFrame:
         """The rows that one delivery has added, even while it is still open."""
@@ -105,10 +123,11 @@ class AppendTable(_Table):
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(_Table):
-    """A table in which a delivery replaces all rows of the keys that it mentions.
+    """A table in which a delivery replaces all rows of the keys that it mentions. Lookup columns must be keys.
 
-    An upsert writes only its changes, which readers lay over the last snapshot. After
-    ``changes_per_snapshot`` of them the next upsert writes a new snapshot, so reading stays cheap.
+    An upsert writes only its changes, which readers lay over the last snapshot. Once there are
+    ``changes_per_snapshot`` of them and they have a quarter of its size, the next upsert writes a new snapshot,
+    so rewriting never costs more than a few times the changes that led to it.
     If ``day`` names a date among the keys, rows on days without changes are read without being shuffled.
     """
 
@@ -126,30 +145,39 @@ class KeyedTable(_Table):
 
     def upsert(self, commit: str, rows: DataFrame) -> None:
         """Insert or replace rows by key. A row whose optional ``is_removed`` is true deletes its key."""
-        is_removed = F.col("is_removed") if "is_removed" in rows.columns else F.lit(False)
+        is_removed = F.col("is_removed").eqNullSafe(True) if "is_removed" in rows.columns else F.lit(False)
         changes = _conform(rows.withColumn("is_removed", is_removed), self._change_schema)
         snapshot, pending = self._current_partitions()
-        if snapshot and len(pending) < self.changes_per_snapshot:
-            self._write(changes, f"{self.name}/changes", commit)
-        elif snapshot:
+        if not snapshot:
+            self.replace(commit, self._standing(changes))
+        elif len(pending) >= self.changes_per_snapshot and self._is_worn(snapshot, pending):
             changes = materialize(changes)
             self.replace(commit, self._standing(changes).unionByName(self._untouched(self.read(), changes)))
         else:
-            self.replace(commit, self._standing(changes))
+            self._write(changes, f"{self.name}/changes", commit)
 
-    def read(self) -> DataFrame:
-        """The table as the last complete delivery left it."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as the last delivery left it, or little more than its rows with the lookup values of ``near``."""
         snapshot, pending = self._current_partitions()
-        rows = self._read(f"{self.name}/snapshots", snapshot, self.schema)
+        rows, changes = self._layers(snapshot, pending, self._slots(near))
         if not pending:
             return rows
-        changes = self._read(f"{self.name}/changes", pending, f"{self._change_schema}, commit string")
         newest = changes
         if len(pending) > 1:
             age = F.dense_rank().over(Window.partitionBy(model_first(self.key)).orderBy(F.desc("commit")))
             newest = changes.withColumn("age", age).where("age = 1")
         return self._standing(newest).unionByName(self._untouched(rows, changes))
 
+    def _layers(self, snapshot: list[str], pending: list[str], slots: Column | None = None) -> tuple[DataFrame, ...]:
+        return (
+            self._read(f"{self.name}/snapshots", snapshot, self.schema, slots),
+            self._read(f"{self.name}/changes", pending, f"{self._change_schema}, commit string", slots),
+        )
+
+    def _is_worn(self, snapshot: list[str], pending: list[str]) -> bool:
+        snapshot_bytes, change_bytes = map(stored_bytes, self._layers(snapshot, pending))
+        return 4 * change_bytes >= snapshot_bytes
+
     @property
     def _change_schema(self) -> str:
         return f"{self.schema}, is_removed boolean"

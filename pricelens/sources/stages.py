@@ -1,20 +1,25 @@
 """Listings and offers, taken from an input table or else from the output of the stage that makes them."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.dates import strict_date
+from pricelens.operators.joins import join_back
 from pricelens.schema import CLEANED_SCHEMA, RECORD, RECORD_SCHEMA
 from pricelens.sites import SITES
 from pricelens.sources.editions import current_edition
-from pricelens.sources.formats import CSV
+from pricelens.sources.filesystem import Location
+from pricelens.sources.formats import CSV, RECORDS_PER_CSV_FILE
 from pricelens.sources.ledger import AppendTable, Ledger
-from pricelens.sources.tables import InputError, has_table, load_table, table_path
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import InputError, has_table, load_table, numbered_files, plain_path, table_path
 
 ORIGIN_SCHEMA = "page_id bigint, card_no int, run_id bigint, target_id bigint"
+SCRAPE_ORDER = ("fetched_at", "page_id", "card_no")
 
 
 def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,36 +29,67 @@ def load_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scraped_listings(spark, data_dir)
 
 
-def load_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``price_history`` table, or else what the cleaning stage has written to it."""
+def load_offers(spark: SparkSession, data_dir: str, need_date: bool = True) -> DataFrame:
+    """The folder's ``price_history`` table, or else what the cleaning stage has written to it.
+
+    Cleaning keeps offers whose date is unreadable. They come with a null date, unless the job has ``need_date``.
+    """
     if has_table(spark, data_dir, "price_history"):
         return load_table(spark, data_dir, "price_history")
-    return cleaned_offers(spark, data_dir)
+    offers = cleaned_offers(spark, data_dir)
+    return offers.dropna(subset="scraping_date") if need_date else offers
 
 
 def listing_store(ledger: Ledger, website: str) -> AppendTable:
-    """The CSV files that scraping appends a website's listings to, each with the page that it came from."""
-    return AppendTable(ledger, f"data/{website}", f"{ORIGIN_SCHEMA}, {RECORD_SCHEMA}", ("category",), CSV)
+    """The table that scraping appends a website's listings to, each with the page that it came from."""
+    return AppendTable(ledger, f"scraped/{website}", f"{ORIGIN_SCHEMA}, {RECORD_SCHEMA}, fetched_at timestamp")
 
 
 def stored_listings(spark: SparkSession, folder: str, websites: Iterable[str] = SITES) -> DataFrame:
     """Everything that scraping has stored for the websites."""
-    ledger = Ledger(spark, folder)
-    return reduce(DataFrame.unionByName, [listing_store(ledger, website).read() for website in websites])
+    stored = [listing_store(Ledger(spark, folder), website).read() for website in websites]
+    return reduce(DataFrame.unionByName, stored).drop("fetched_at")
+
+
+def write_raw_files(ledger: Ledger, website: str) -> None:
+    """Write each of the website's deliveries that isn't in ``data/`` yet, as ten-column CSV files in scrape order.
+
+    A delivery's files appear together and once, so any program may read or watch that folder.
+    """
+    store, folder = listing_store(ledger, website), f"{ledger.root}/data/{website}"
+    written = set(Location(ledger.spark, folder).names())
+    for commit in ledger.partitions(store.name):
+        if commit not in written:
+            records = store.read_delivery(commit).select(*RECORD, *SCRAPE_ORDER)
+            records = records.repartitionByRange("category", *SCRAPE_ORDER)
+            with Location(ledger.spark, f"{folder}/{commit}").drafted() as draft:
+                CSV.write(records, draft, ["category"], order=SCRAPE_ORDER, omit=SCRAPE_ORDER)
 
 
 def scraped_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of scraping in the shape of ``raw_listings``."""
-    if not any(listing_store(Ledger(spark, folder), website).exists() for website in SITES):
+    """The CSV files in ``data/`` in the shape of ``raw_listings``. Ids grow in the order that the files hold."""
+    if not any(Location(spark, f"{folder}/data/{website}").exists() for website in SITES):
         raise InputError(f"{table_path(folder, 'raw_listings')} was not found, nor scraped listings beside it.")
-    listing_id = F.xxhash64("website", "page_id", "card_no").alias("listing_id")
-    return stored_listings(spark, folder).select(listing_id, *RECORD)
+    reader = spark.read.schema(RECORD_SCHEMA).options(**CSV.read_options)
+    files = reader.csv(f"{folder}/data", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    path = plain_path(F.col("_metadata.file_path")).alias("file_path")
+    records = files.select(*RECORD, path, F.monotonically_increasing_id().alias("read_at"))
+    records = records.withColumn("row_no", F.row_number().over(Window.partitionBy("file_path").orderBy("read_at")))
+    numbered = join_back(records, numbered_files(spark, sorted(files.inputFiles(), key=_append_order)), ["file_path"])
+    listing_id = (F.col("file_no") * RECORDS_PER_CSV_FILE + F.col("row_no")).alias("listing_id")
+    return materialize(numbered.select(listing_id, *RECORD))
 
 
 def cleaned_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of cleaning in the shape of ``price_history``, which has only offers with a real date."""
+    """The output of cleaning in the shape of ``price_history``, with null for a date that is unreadable."""
     edition = current_edition(spark, f"{folder}/cleaned")
     if edition is None:
         raise InputError(f"{table_path(folder, 'price_history')} was not found, nor cleaned offers beside it.")
     offers = CSV.read(spark, edition, f"listing_id bigint, {CLEANED_SCHEMA}").toDF("offer_id", *RECORD)
-    return offers.withColumn("scraping_date", strict_date(F.col("scraping_date"))).dropna(subset="scraping_date")
+    return offers.withColumn("scraping_date", strict_date(F.col("scraping_date")))
+
+
+def _append_order(address: str) -> tuple[list[int], str]:
+    """A file's delivery, the task that wrote it and its number in that task. Files of other names come first."""
+    found = re.search(r"/commit=(\d+)-[^/]*/[^/]*/part-(\d+)-[^/]*\.c(\d+)\.csv$", address)
+    return [int(number) for number in found.groups()] if found else [], address

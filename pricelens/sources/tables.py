@@ -1,5 +1,8 @@
 """The Parquet input tables, checked before any work starts."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +78,18 @@ def scanned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()))
 
 
+def plain_path(address: Column) -> Column:
+    """A file's path from the encoded address that Spark gives for it."""
+    return F.url_decode(F.replace(F.regexp_replace(address, r"\A([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+
+
+def numbered_files(spark: SparkSession, addresses: Sequence[str]) -> DataFrame:
+    """A ``file_no`` from 0 and the ``file_path`` for each of the files that a DataFrame names as its input."""
+    files = pa.table({"file_no": range(len(addresses)), "address": pa.array(addresses, pa.string())})
+    table = spark.createDataFrame(files, "file_no bigint, address string")
+    return table.select("file_no", plain_path(F.col("address")).alias("file_path"))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,53 +1,75 @@
-"""The visited cache: for each target, the product URLs that it need not fetch again."""
+"""The visited cache: for each target, the product URLs that it need not fetch again.
 
-from functools import reduce
+All jobs keep it in one place, ``cache/``, as plain files of one URL per line in a folder ``target_id=<id>`` each.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.schema import TABLES
-from pricelens.sites import SITES
+from pricelens.session import run_together
 from pricelens.sources.editions import current_edition, new_edition
-from pricelens.sources.tables import empty_table, has_table, load_table
+from pricelens.sources.filesystem import Location
+from pricelens.sources.formats import PARQUET
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import InputError, empty_table, has_table, load_table
 
-# How characters that would break a line are spelt in the cache files.
-_ESCAPES = {"\\": r"\b", "\n": r"\n", "\r": r"\r"}
+LINES, TABLE = "lines", "table"
+
+# A URL with a line break or a leading byte order mark can't be read back from a line, and always goes to the table.
+_NO_PLAIN_LINE = "[\r\n]|\\A\N{BYTE ORDER MARK}"
+_TARGET_IN_PATH = r"(?:/target_id=(?=-?[0-9]+/[^/]*\z)|[/_](?=-?[0-9]+\.txt\z))(-?[0-9]+)"
 
 
 def load_visited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``visited_urls`` table, or else the caches that jobs have left in it. An absent cache is empty."""
+    """The folder's ``visited_urls`` table, or else the cache that a job has left in it. An absent cache is empty."""
     if has_table(spark, data_dir, "visited_urls"):
         return load_table(spark, data_dir, "visited_urls")
-    paths = [f"{data_dir}/cache", *[f"{data_dir}/cache/{website}" for website in SITES]]
-    return reduce(DataFrame.unionByName, [read_cache(spark, path) for path in paths])
+    return read_cache(spark, data_dir)
 
 
-def write_cache(cache: DataFrame, path: str, targets_per_folder: int = 1000) -> None:
-    """Replace the stored cache with lines of ``<target_id> <url>``, target by target.
+def write_cache(cache: DataFrame, folder: str, layout: str = LINES) -> None:
+    """Replace the folder's cache. A huge target is split over several files.
 
-    Neighbouring targets share a folder ``from_target=<id>``, which keeps millions of targets from
-    becoming millions of tiny files; pass 1 for a folder each. A huge cache is split over several files.
+    The layout ``table`` puts all targets into shared Parquet files instead, which keeps millions of targets
+    from becoming millions of tiny files.
     """
-    url = F.col("url")
-    for character, spelling in _ESCAPES.items():
-        url = F.replace(url, F.lit(character), F.lit(spelling))
-    lines = (
-        cache.withColumn("from_target", F.col("target_id") - F.pmod("target_id", F.lit(targets_per_folder)))
-        .hint("rebalance", "from_target")
-        .sortWithinPartitions("from_target", "target_id", "url")
-        .select("from_target", F.concat_ws(" ", "target_id", url).alias("line"))
-    )
-    with new_edition(cache.sparkSession, path) as edition:
-        lines.write.partitionBy("from_target").text(edition)
-
-
-def read_cache(spark: SparkSession, path: str) -> DataFrame:
-    """The ``target_id`` and ``url`` of a stored cache. An absent cache counts as empty."""
-    edition = current_edition(spark, path)
+    if layout not in (LINES, TABLE):
+        raise InputError(f"The cache layout must be {LINES} or {TABLE}.")
+    spark = cache.sparkSession
+    with new_edition(spark, f"{folder}/cache") as edition:
+        if layout == TABLE:
+            PARQUET.write(cache, f"{edition}/{TABLE}")
+            return
+        cache, is_odd = materialize(cache), F.col("url").rlike(_NO_PLAIN_LINE)
+        tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ["target_id", "url"]
+        lines = cache.where(~is_odd).repartitionByRange(tasks, *order).sortWithinPartitions(order)
+        run_together(
+            spark,
+            lambda: lines.write.partitionBy("target_id").text(f"{edition}/{LINES}"),
+            lambda: PARQUET.write(cache.where(is_odd), f"{edition}/{TABLE}"),
+        )
+
+
+def read_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``target_id`` and ``url`` of the folder's cache. An absent cache counts as empty."""
+    edition = current_edition(spark, f"{folder}/cache")
     if edition is None:
         return empty_table(spark, TABLES["visited_urls"])
-    parts = F.split("value", " ", 2)
-    url = parts[1]
-    for character, spelling in reversed(_ESCAPES.items()):
-        url = F.replace(url, F.lit(spelling), F.lit(character))
-    return spark.read.text(edition).select(parts[0].cast("bigint").alias("target_id"), url.alias("url"))
+    table = PARQUET.read(spark, f"{edition}/{TABLE}", TABLES["visited_urls"])
+    return read_plain_files(spark, f"{edition}/{LINES}").unionByName(table)
+
+
+def read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``target_id`` and ``url`` of each line of the UTF-8 ``*.txt`` files below a folder, which may be absent.
+
+    A file is called ``<id>.txt`` or ``<anything>_<id>.txt``, or lies in a folder ``target_id=<id>``. A line ends at
+    LF, CRLF or CR, and only that ending is removed.
+    """
+    if not Location(spark, str(folder)).exists():
+        return empty_table(spark, TABLES["visited_urls"])
+    path = F.col("_metadata.file_path")
+    target = F.regexp_extract(path, _TARGET_IN_PATH, 1).try_cast("bigint")
+    unnamed = F.raise_error(F.concat(F.lit("The path of a cache file must name its target: "), path))
+    lines = spark.read.text(str(folder), pathGlobFilter="*.txt", recursiveFileLookup=True)
+    return lines.select(F.coalesce(target, unnamed).alias("target_id"), F.col("value").alias("url"))

@@ -45,8 +45,10 @@ class CleanedTable:
 
     def __init__(self, ledger: Ledger):
         self._spark = ledger.spark
-        self._offers = KeyedTable(ledger, "cleaned", f"listing_id bigint, {CLEANED_SCHEMA}", key=OFFER_KEY)
-        self._candidates = AppendTable(ledger, "candidates", CANDIDATE_SCHEMA)
+        self._offers = KeyedTable(
+            ledger, "cleaned", f"listing_id bigint, {CLEANED_SCHEMA}", lookup=["scraping_date"], key=OFFER_KEY
+        )
+        self._candidates = AppendTable(ledger, "candidates", CANDIDATE_SCHEMA, lookup=SHELF)
         self._quarantine = AppendTable(ledger, "quarantine", f"listing_id bigint, reason string, {RECORD_SCHEMA}")
         self._counts = KeyedTable(
             ledger, "size_counts", f"{RAW_SHELF_SCHEMA}, field_name string, gb double, n bigint", key=RAW_SHELF
@@ -93,11 +95,8 @@ class CleanedTable:
         return modes.withColumn("has_changed", ~both_modes.eqNullSafe(F.col("before"))).drop("before")
 
     def _improvements(self, arrived: DataFrame, modes: DataFrame) -> DataFrame:
-        """The batch's offers that beat the stored one or have none. Only stored days that it touches are compared."""
-        rank = F.struct("price", "listing_id")
-        stored = self.read()
-        if self._offers.exists():
-            stored = join_back(stored, arrived.select("scraping_date").distinct(), ["scraping_date"], "left_semi")
+        """The batch's offers that beat the stored one or have none. Only stored days that it touches are read."""
+        rank, stored = F.struct("price", "listing_id"), self._offers.read(near=arrived)
         return (
             _cheapest(arrived, modes)
             .join(stored.select(*OFFER_KEY, rank.alias("stored")), list(OFFER_KEY), "left")
@@ -107,7 +106,7 @@ class CleanedTable:
 
     def _chosen_again(self, shelves: DataFrame, arrived: DataFrame, modes: DataFrame) -> DataFrame:
         """How the shelves' offers under the new modes differ from the stored ones, removals included."""
-        candidates = join_stored(self._candidates.read().unionByName(arrived), shelves, SHELF, "left_semi")
+        candidates = join_stored(self._candidates.read(near=shelves).unionByName(arrived), shelves, SHELF, "left_semi")
         stored = join_stored(self.read(), shelves, SHELF, "left_semi").selectExpr(*OFFER_KEY, "listing_id AS stored_id")
         return (
             _cheapest(candidates, modes)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pricelens.operators import crawl, extraction
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import with_last_known
-from pricelens.schema import FIRST_ERROR_STATUS
+from pricelens.schema import FIRST_ERROR_STATUS, TABLES, column_names
+from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
 from pricelens.sources.visited_cache import load_visited
 from pricelens.streaming.runner import StreamJob, first_arrivals, watch_table
@@ -31,12 +32,25 @@ PAIR_SCHEMA = "page_id bigint, link_no int, url string, product_page_id bigint,
 def stream_first_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Let each product URL into ``first_visits/`` once per target, unless the visited cache holds it."""
+    """Let each product URL into ``first_visits/`` once per target, unless the visited cache holds it.
+
+    The cache is copied at the first start and enters the stream's state with the first batch. Only that batch,
+    in which a page may get ahead of its cache line, is also checked against the copy.
+    """
     job = StreamJob(spark, "first_visits", output_dir, every)
-    table = first_visit_table(job.ledger)
-    pages = crawl.arrived(watch_table(spark, data_dir, "product_pages"))
-    firsts = first_arrivals(pages.select(*crawl.CACHE_LINE, "page_id", "fetched_at"), crawl.CACHE_LINE)
-    job.run(crawl.unvisited(firsts, load_visited(spark, data_dir)), table.append, large_state=True)
+    table, copy = first_visit_table(job.ledger), f"{job.ledger.root}/starting_cache"
+    if not Location(spark, copy).exists():
+        with Location(spark, copy).drafted() as draft:
+            load_visited(spark, data_dir).write.parquet(draft)
+
+    def let_through(commit: str, firsts: DataFrame) -> None:
+        firsts = firsts.dropna(subset="page_id")
+        table.append(commit, firsts if table.exists() else crawl.unvisited(firsts, spark.read.parquet(copy)))
+
+    pages = crawl.arrived(watch_table(spark, data_dir, "product_pages")).select(column_names(VISIT_SCHEMA))
+    lines = spark.readStream.schema(TABLES["visited_urls"]).parquet(copy)
+    arrivals = pages.unionByName(lines, allowMissingColumns=True)
+    job.run(first_arrivals(arrivals, crawl.CACHE_LINE), let_through, large_state=True)
     return table.read()
 
 
@@ -71,7 +85,7 @@ def stream_link_page_match(
     that share a URL with it and lie within an hour of it.
     """
     job = StreamJob(spark, "link_page_match", output_dir, every)
-    log = AppendTable(job.ledger, "events", EVENT_SCHEMA)
+    log = AppendTable(job.ledger, "events", EVENT_SCHEMA, lookup=crawl.TARGET_RUN)
     pairs = link_page_table(job.ledger)
 
     def pair_again(commit: str, batch: DataFrame) -> None:
@@ -81,7 +95,7 @@ def stream_link_page_match(
         if earliest is None:
             return
         if pairs.exists():
-            nearby = log.read().where(at.between(earliest - ANSWER_WAIT_MICROS, latest + ANSWER_WAIT_MICROS))
+            nearby = log.read(near=events).where(at.between(earliest - ANSWER_WAIT_MICROS, latest + ANSWER_WAIT_MICROS))
             touched = events.select(crawl.VISIT).distinct()
             events = events.unionByName(join_back(nearby, touched, crawl.VISIT, "left_semi"))
         pairs.upsert(commit, _answered_links(events).where(at <= latest))

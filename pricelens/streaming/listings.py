@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.functions.page_readers import LABELLED, SPEC_TABLE
-from pricelens.operators import extraction, listing_files
+from pricelens.operators import csv_chunks, extraction, listing_files
 from pricelens.schema import RECORD_SCHEMA
 from pricelens.session import run_together
 from pricelens.sites import has_layout
-from pricelens.sources.deliveries import csv_folder
+from pricelens.sources.deliveries import csv_lines
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import has_table, load_table, spread
-from pricelens.streaming.runner import StreamJob, file_reader, watch_table
+from pricelens.streaming.runner import StreamJob, file_reader, first_arrivals, watch_table
 
 __all__ = ["stream_listing_files", "stream_page_extraction"]
 
 RAW_FOLDERS = ("website", "category")
-MALFORMED_SCHEMA = "file_id bigint, file_path string, line_no int, reason string, line string"
+MALFORMED_SCHEMA = "file_id bigint, file_path string, line_no bigint, reason string, line string"
 UNUSABLE_PAGE_SCHEMA = "page_id bigint, website string, url string, fetched_at timestamp, status int, reason string"
 
 
@@ -32,19 +32,21 @@ def stream_listing_files(
     job = StreamJob(spark, "listing_files", output_dir, every)
     raw = file_listing_table(job.ledger)
     quarantine = AppendTable(job.ledger, "quarantine", MALFORMED_SCHEMA)
+    is_packed = has_table(spark, data_dir, "listing_files")
 
-    def ingest(commit: str, files: DataFrame) -> None:
-        lines = materialize(listing_files.split_lines(spread(files)))
+    def ingest(commit: str, batch: DataFrame) -> None:
+        records = listing_files.records_of_texts(spread(batch)) if is_packed else csv_chunks.records_of_lines(batch)
+        lines = materialize(listing_files.split_lines(records))
         run_together(
             spark,
             lambda: raw.append(commit, listing_files.good_records(lines)),
             lambda: quarantine.append(commit, listing_files.malformed_records(lines)),
         )
 
-    if has_table(spark, data_dir, "listing_files"):
+    if is_packed:
         deliveries = watch_table(spark, data_dir, "listing_files")
     else:
-        deliveries = csv_folder(spark, file_reader(spark), data_dir)
+        deliveries = csv_lines(spark, file_reader(spark), data_dir)
     job.run(deliveries, ingest)
     return raw.read()
 
@@ -54,7 +56,8 @@ def stream_page_extraction(
 ) -> DataFrame:
     """Append one raw listing per stored product page to ``raw/``, and unusable pages to ``quarantine/``.
 
-    A page that is delivered twice counts once, however far apart the deliveries are.
+    A page that is delivered twice counts once, however far apart the deliveries are; the stream's state
+    remembers its id.
     """
     job = StreamJob(spark, "page_extraction", output_dir, every)
     raw = page_listing_table(job.ledger)
@@ -66,20 +69,21 @@ def stream_page_extraction(
         .when(~has_layout(LABELLED, SPEC_TABLE), "unknown_layout")
     )
 
-    def append_listings(commit: str, pages: DataFrame) -> None:
-        read = extraction.with_scraping_date(extraction.read_product_pages(spread(pages), LABELLED, SPEC_TABLE))
-        read = materialize(read.drop("run_id", "target_id", "url", "fetched_at", "status"))
+    def extract(commit: str, new_pages: DataFrame) -> None:
+        new_pages = materialize(new_pages)
+        read = extraction.with_scraping_date(new_pages.where("reason IS NULL"))
+        read = read.drop("url", "fetched_at", "status", "reason")
         labelled = extraction.labelled_fields(read.where(has_layout(LABELLED)), labels)
-        tabled = extraction.spec_fields(read.where(has_layout(SPEC_TABLE))).distinct()
-        raw.append_new(commit, labelled.unionByName(tabled), ["page_id"])
-
-    def extract(commit: str, pages: DataFrame) -> None:
-        unusable = pages.withColumn("reason", reason).dropna(subset="reason").drop("html").distinct()
+        tabled = extraction.spec_fields(read.where(has_layout(SPEC_TABLE)))
         run_together(
-            spark, lambda: append_listings(commit, pages), lambda: quarantine.append_new(commit, unusable, ["page_id"])
+            spark,
+            lambda: raw.append(commit, labelled.unionByName(tabled)),
+            lambda: quarantine.append(commit, new_pages.dropna(subset="reason")),
         )
 
-    job.run(watch_table(spark, data_dir, "product_pages"), extract)
+    pages = watch_table(spark, data_dir, "product_pages").drop("run_id", "target_id")
+    pages = pages.withColumns({"reason": reason, "html": F.when(reason.isNull(), F.col("html"))})
+    job.run(first_arrivals(extraction.with_product_content(pages), ["page_id"]), extract, large_state=True)
     return raw.read()
 
 

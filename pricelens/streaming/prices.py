@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import history, report
-from pricelens.operators.joins import join_back
-from pricelens.schema import MONEY, OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
-from pricelens.sources.ledger import AppendTable, KeyedTable, Ledger
+from pricelens.schema import OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
+from pricelens.sources.ledger import KeyedTable, Ledger
+from pricelens.streaming.record_lows import alert_changes
 from pricelens.streaming.runner import StreamJob, watch_table
 
 __all__ = ["stream_price_trend", "stream_current_prices", "stream_record_low_alerts"]
@@ -59,18 +59,9 @@ def stream_record_low_alerts(
     both with and without it, and only the differences are written.
     """
     job = StreamJob(spark, "record_low_alerts", output_dir, every)
-    day_prices = AppendTable(job.ledger, "day_prices", f"{SERIES_SCHEMA}, scraping_date date, price {MONEY}")
     alerts = alert_table(job.ledger)
-
-    def revise(commit: str, offers: DataFrame) -> None:
-        day_prices.append(commit, history.day_prices(offers))
-        arrived = day_prices.read_delivery(commit)
-        known = day_prices.read()
-        if alerts.exists():
-            known = join_back(known, arrived.select(*SERIES).distinct(), SERIES, "left_semi")
-        alerts.upsert(commit, _alert_changes(known, arrived))
-
-    job.run(history.priced(watch_table(spark, data_dir, "price_history")), revise)
+    offers = history.priced(watch_table(spark, data_dir, "price_history"))
+    job.run(alert_changes(offers), alerts.upsert, large_state=True)
     return alerts.read()
 
 
@@ -87,17 +78,3 @@ def current_price_table(ledger: Ledger) -> KeyedTable:
 def alert_table(ledger: Ledger) -> KeyedTable:
     """The table that ``stream_record_low_alerts`` keeps. It can be read while the stream runs."""
     return KeyedTable(ledger, "alerts", ALERT_SCHEMA, key=OFFER_KEY)
-
-
-def _alert_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    return (
-        known.withColumn("old_price", F.col("price"))
-        .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*OFFER_KEY)
-        .agg(F.min("price").alias("price"), F.min("old_price").alias("old_price"))
-        .withColumns(
-            {"previous_low": history.undercut_low(F.col("price")), "old_low": history.undercut_low(F.col("old_price"))}
-        )
-        .where("NOT previous_low <=> old_low OR (previous_low IS NOT NULL AND price != old_price)")
-        .withColumn("is_removed", F.col("previous_low").isNull())
-    )

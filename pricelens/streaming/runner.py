@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from pricelens.schema import TABLES
 from pricelens.sources.filesystem import Location
 from pricelens.sources.ledger import Ledger
 from pricelens.sources.scratch import output_folder, short_lived_scratch
-from pricelens.sources.tables import InputError, load_table, table_path
+from pricelens.sources.tables import InputError, empty_table, load_table, table_path
 
 # A backlog is worked off in batches of at most this many files, so a failure loses little work.
 FILES_PER_BATCH = 10_000
@@ -27,32 +28,32 @@ def file_reader(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """An input table as a stream of its present and future files."""
-    table = load_table(spark, data_dir, name)
+    """An input table as a stream of its present and future files. Its folder may still be empty."""
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, but not a plain file.
         path = table_path(data_dir, f"{{{name}}}")
-    return file_reader(spark, files_per_batch).schema(table.schema).parquet(path)
+    return file_reader(spark, files_per_batch).schema(_present_rows(spark, data_dir, name).schema).parquet(path)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int, folder: str) -> DataFrame:
     """Like ``watch_table``, but the rows that are there already come in about ``batches`` batches.
 
-    A table that is one single file is first cut into pieces along its leading id, in ``replay/``.
+    A table that is one single file is cut into pieces along its leading id, in ``replay/``. If the file is
+    replaced, the next start takes up its rows with new ids.
     """
-    table = load_table(spark, data_dir, name)
+    table = _present_rows(spark, data_dir, name)
     if not Location(spark, table_path(data_dir, name)).is_file():
         share = ceil(len(table.inputFiles()) / batches) if batches > 1 else FILES_PER_BATCH
-        return watch_table(spark, data_dir, name, min(share, FILES_PER_BATCH))
-    ledger = Ledger(spark, f"{folder}/replay")
+        return watch_table(spark, data_dir, name, min(share or 1, FILES_PER_BATCH))
+    replay, row_id = f"{folder}/replay/{name}", table.columns[0]
+    n_copies = sum(entry.startswith("copy-") for entry in Location(spark, replay).names())
     files_per_batch = max(table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    if not ledger.partitions(name):
-        with ledger.commit() as commit:
-            pieces = table.repartitionByRange(batches * files_per_batch, table.columns[0])
-            pieces.write.parquet(f"{ledger.root}/{name}/{commit}")
-    reader = file_reader(spark, files_per_batch).schema(table.schema)
-    return reader.parquet(f"{ledger.root}/{name}/{ledger.partitions(name)[0]}")
+    unseen = table.join(spark.read.parquet(f"{replay}/copy-*"), row_id, "left_anti") if n_copies else table
+    if not n_copies or not unseen.isEmpty():
+        with Location(spark, f"{replay}/copy-{n_copies}").drafted() as draft:
+            unseen.repartitionByRange(batches * files_per_batch, row_id).write.parquet(draft)
+    return file_reader(spark, files_per_batch).schema(table.schema).parquet(f"{replay}/copy-*")
 
 
 def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,6 +106,13 @@ class StreamJob:
             query.stop()
 
 
+def _present_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    location = Location(spark, table_path(data_dir, name))
+    if location.exists() and all(entry.startswith(("_", ".")) for entry in location.names()):
+        return empty_table(spark, TABLES[name])
+    return load_table(spark, data_dir, name)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep their state in RocksDB, unless the session names another store."""

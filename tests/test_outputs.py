@@ -2,24 +2,30 @@
 
 import csv
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pricelens import statements
 from pricelens.operators import cleaning as cleaning_rules
+from pricelens.operators import csv_chunks
+from pricelens.operators.listing_files import records_of_texts
 from pricelens.plans import archive, cleaning, crawl, end_to_end, files, report, scraping
 from pricelens.schema import OFFER_KEY, RECORD, RECORD_SCHEMA
 from pricelens.sources import scratch, visited_cache
+from pricelens.sources.deliveries import csv_lines, load_records
 from pricelens.sources.editions import publish
 from pricelens.sources.ledger import KeyedTable, Ledger
-from pricelens.sources.stages import stored_listings
+from pricelens.sources.stages import load_offers, stored_listings
 from pricelens.sources.tables import InputError, empty_table, load_table
 from tests import by_hand
 from tests.awkward import HEADER
-from tests.compare import assert_matches_statement, assert_same, edition, rows, values
-from tests.stops import Stop, stopping_before_commit
+from tests.compare import assert_matches_statement, assert_same, edition, rows, run_sql, values
+from tests.sessions import changed_settings
+from tests.stops import Stop, stopping_after_commit, stopping_before_commit
 from tests.tables import day, read_rows
 
 
@@ -100,6 +106,85 @@ def test_a_folder_of_csv_files_is_cleaned_and_every_loss_is_quarantined(spark, t
     ]
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 300])
+def test_files_that_many_tasks_share_give_the_records_of_whole_files(spark, tmp_path, monkeypatch, chunk_bytes):
+    # Made-up files: random separators and quotes, which put quoted line breaks across the edges of ranges.
+    random, parts = Random(1), ["a", "é", ",", ',"', '"', '""', "\n", "\r\n", "\r", ",x" * 9]
+    texts = ["".join(random.choices(parts, k=size)) for size in (0, 1, 2, 3, 5, 8, 30, 30, 30, 3000, 3000)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"drop +%{number}.csv").write_bytes(("\N{BYTE ORDER MARK}" * (number % 2) + text).encode())
+    monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", chunk_bytes)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+        assert csv_lines(spark, spark.read, str(tmp_path)).select("range_start").distinct().count() > 5
+        in_ranges = load_records(spark, str(tmp_path)).where("line != ''").drop("file_id")
+    whole = [(0, f"file:{tmp_path}/drop +%{number}.csv", text) for number, text in enumerate(texts)]
+    expected = records_of_texts(spark.createDataFrame(whole, ["file_id", "file_path", "csv_text"]))
+    assert_same(in_ranges, rows(expected.where("line != ''")))
+
+
+def test_the_audit_of_a_folder_shows_empty_and_cut_files(spark, tmp_path):
+    for name, text in {"a b": "", "b": f"{HEADER}\n", "c": HEADER}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    audit = values(files.listing_file_audit(spark, str(tmp_path)), "file_path", "n_headers", "is_cut", "is_sound")
+    assert [(Path(path).stem, *rest) for path, *rest in audit] == [
+        ("a b", 0, False, False),
+        ("b", 1, False, True),
+        ("c", 1, True, False),
+    ]
+
+
+def test_long_categories_with_one_start_get_a_folder_each(spark, tables, out):
+    tables.add("raw_listings", *[{"category": "स्मार्टफ़ोन" * 9 + end} for end in "कख"])
+    cleaning.clean_listings(spark, tables.dir, out)
+    assert len({path.parent for path in csv_files(edition(spark, out / "cleaned"))}) == 2
+
+
+def test_a_restarted_append_stores_each_listing_once(spark, tables, out):
+    tables.add("raw_listings", {}, {}, {}, {"brand": "Other"})
+    with stopping_after_commit(), pytest.raises(Stop):
+        files.append_raw_listings(spark, tables.dir, out)
+    assert values(files.append_raw_listings(spark, tables.dir, out), "brand") == ["Acmo"] * 3 + ["Other"]
+
+
+def test_the_staged_report_counts_offers_without_a_date(spark, tables, out):
+    tables.add("raw_listings", {}, {"scraping_date": "2025-02-30", "price": "$50"})
+    in_one_run = rows(end_to_end.raw_to_price_report(spark, tables.dir, out))
+    assert_same(report.price_report(spark, str(out)), in_one_run)
+    assert in_one_run[0]["n"] == 2 and values(report.price_trend(spark, str(out)), "n") == [1]
+
+
+def test_replayed_listings_reach_the_cleaned_table_and_the_rest_stay_in_quarantine(spark, tables, out):
+    gaps = [{"brand": None, "price": "$1"}, {"processor": "N/A"}, {"brand": None, "ram": "4 GB"}]
+    tables.add("raw_listings", {}, *gaps, {"brand": "Other", "processor": None})
+    outcomes = values(cleaning.quarantine_replay(spark, tables.dir, out), "listing_id", "outcome")
+    assert outcomes == [(2, "replaced"), (3, "beaten"), (4, "added"), (5, "rejected")]
+    assert values(load_offers(spark, str(out)), "offer_id", "brand") == [(2, "acmo"), (4, "acmo")]
+    assert values(quarantined(spark, out, "listings"), "listing_id", "reason") == [(5, "no_processor")]
+
+
+def test_scraped_files_keep_their_order_and_suit_the_file_reader(spark, awkward_dir, tables, out):
+    scraped = by_hand.scrape_all_sites(awkward_dir)
+    scraped.sort(key=lambda listing: (listing["fetched_at"], listing["page_id"], listing["card_no"]))
+    tables.add("raw_listings", *[{name: listing[name] for name in RECORD} for listing in scraped])
+    cleaned = end_to_end.scrape_to_cleaned_files(spark, awkward_dir, out)
+    assert_same(cleaned, run_sql(statements.statement("clean_listings"), tables.dir).to_pylist())
+
+    written = [record for _, (_, records) in sorted(csv_files(out / "data").items()) for record in records]
+    expected = [{name: listing[name] or "" for name in RECORD} for listing in scraped]
+    assert by_hand.grouped(written, "website", "category") == by_hand.grouped(expected, "website", "category")
+    audit = rows(files.listing_file_audit(spark, str(out / "data")))
+    assert all(file["is_sound"] for file in audit) and sum(file["n_good"] for file in audit) == len(scraped)
+
+
+def test_an_unreadable_page_fails_only_its_website(spark, tables, out):
+    # Made up for the test: a character reference with more digits than Python converts.
+    card = "<div class='results'><div class='card'><b class='card-title'>&#" + "9" * 5000 + ";</b></div></div>"
+    tables.add("crawl_targets", {}, {}).add("search_pages", {}, {"website": "site_b", "target_id": 2, "html": card})
+    with pytest.raises(scraping.ScrapeError, match="Page 2 can't be read") as failure:
+        scraping.scrape_all_sites(spark, tables.complete().dir, out)
+    assert list(failure.value.failures) == ["site_b"]
+
+
 def test_a_huge_field_is_read_whole(spark, tables, out):
     model = 'a "quoted", line\n' * 20_000
     tables.add("listing_files", {"csv_text": 'Acmo,"' + model.replace('"', '""') + '"' + ",x" * 8 + "\nshort\n"})
@@ -151,7 +236,10 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
     expected = by_hand.scrape_all_sites(awkward_dir)
     with pytest.raises(scraping.ScrapeError, match="attribute_labels") as failure:
         scraping.scrape_all_sites(spark, tables.dir, out)
-    assert list(failure.value.failures) == ["site_a"] and not (out / "cache" / "site_a").exists()
+    assert list(failure.value.failures) == ["site_a"]
+    pages = load_table(spark, tables.dir, "product_pages").where("website != 'site_a'")
+    known = visited_cache.load_visited(spark, tables.dir).union(pages.select("target_id", "url"))
+    assert visited_cache.read_cache(spark, str(out)).subtract(known).isEmpty()
     stored = stored_listings(spark, str(out))
     assert_same(stored, [listing for listing in expected if listing["website"] != "site_a"])
 
@@ -162,11 +250,11 @@ def test_a_failed_website_spares_the_others_and_a_restart_adds_nothing_twice(spa
 
     errors = crawl.scrape_error_log(spark, tables.dir).where("website != 'site_d'")
     assert_same(crawl.log_errors(errors.limit(0), str(out)), rows(errors))
-    websites = {page["target_id"]: page["website"] for page in read_rows(awkward_dir, "search_pages")}
-    cache = rows(crawl.visited_cache_update(spark, tables.dir))
-    for website in ("site_a", "site_c"):
-        own = [line for line in cache if websites.get(line["target_id"]) == website]
-        assert_same(visited_cache.read_cache(spark, str(out / "cache" / website)), own)
+    assert_matches_statement(visited_cache.read_cache(spark, str(out)), "visited_cache_update", tables.dir)
+    written = [record for _, records in csv_files(out / "data").values() for record in records]
+    assert sorted(tuple(record.values()) for record in written) == sorted(
+        tuple(listing[name] or "" for name in RECORD) for listing in expected
+    )
     broken = values(spark.read.parquet(str(out / "quarantine" / "cards" / "site_b")), "reason", "page_id", "card_no")
     assert len(set(broken)) == len(broken)
     assert {reason for reason, *_ in broken} == {"no_title", "no_bullets", "too_few_bullets"}
@@ -206,13 +294,44 @@ def test_a_clean_run_clears_a_target_that_only_its_pages_show_but_an_unlogged_ru
     assert values(visits, "run_id", "outcome") == [(1, "read"), (2, "skipped"), (4, "read")]
 
 
-def test_the_cache_can_be_a_folder_per_target_and_cleared_targets_vanish(spark, out):
+def test_late_pages_and_late_failures_give_the_rows_of_a_fresh_start(spark, tables, out):
+    tables.add("visited_urls").add("product_pages", {"run_id": 2}, {"run_id": 3}).add("fetch_log", {"run_id": 2})
+    crawl.scrape_resume_runs(spark, tables.dir, out)
+    tables.add("product_pages", {"run_id": 2, "url": "late"}, {"run_id": 1})
+    assert_matches_statement(crawl.scrape_resume_runs(spark, tables.dir, out), "scrape_resume_runs", tables.dir)
+    tables.add("fetch_log", {"run_id": 2, "target_id": 2, "status": 503})
+    assert values(crawl.scrape_resume_runs(spark, tables.dir, out).where("run_id = 3"), "outcome") == ["skipped"]
+
+
+def test_the_cache_is_bare_urls_per_target_and_cleared_targets_vanish(spark, out):
     assert visited_cache.read_cache(spark, str(out)).isEmpty()
-    cache = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c\nd")], "target_id bigint, url string")
-    for kept, lines in ((cache, {"from_target=2": "2 c\\nd\n"}), (cache.where("target_id = 1"), {})):
-        visited_cache.write_cache(kept, str(out), targets_per_folder=1)
-        written = {path.parent.name: path.read_text() for path in edition(spark, out).rglob("*.txt")}
-        assert written == lines | {"from_target=1": "1 a\n1 b\n"}
+    cache = spark.createDataFrame([(1, "b\\"), (1, "a"), (2, "c\nd"), (2, "")], "target_id bigint, url string")
+    for kept, lines in ((cache, {"target_id=2": "\n"}), (cache.where("target_id = 1"), {})):
+        visited_cache.write_cache(kept, str(out))
+        targets = edition(spark, out / "cache").glob("lines/target_id=*")
+        texts = {target.name: "".join(map(Path.read_text, sorted(target.glob("*.txt")))) for target in targets}
+        assert texts == lines | {"target_id=1": "a\nb\\\n"}
+        assert_same(visited_cache.read_cache(spark, str(out)), rows(kept))
+    visited_cache.write_cache(cache, str(out), visited_cache.TABLE)
+    assert_same(visited_cache.read_cache(spark, str(out)), rows(cache))
+
+
+def test_all_jobs_share_the_cache_that_plain_files_started(spark, tables, tmp_path):
+    assert crawl.load_visited_files(spark, str(tmp_path / "absent")).isEmpty()
+    (tmp_path / "left").mkdir()
+    for name, content in {"1.txt": b"old\r\nold\r\r \"A\",", "visited_77.txt": b"kept\n", "3.txt": b""}.items():
+        (tmp_path / "left" / name).write_bytes(content)
+    loaded = crawl.load_visited_files(spark, str(tmp_path / "left"), tables.dir)
+    assert values(loaded, *loaded.columns) == [(1, "", 1), (1, ' "A",', 1), (1, "old", 2), (77, "kept", 1)]
+
+    def cached():
+        return values(visited_cache.load_visited(spark, tables.dir), "url")
+
+    tables.add("crawl_targets", {}).add("search_pages", {}).add("attribute_labels").add("product_pages", {"url": "new"})
+    scraping.scrape_labelled_site(spark, tables.add("fetch_log", {"status": 503}).dir, tables.dir)
+    assert cached() == ["", ' "A",', "kept", "new", "old"]
+    crawl.visited_cache_update(spark, tables.add("fetch_log", {"run_id": 2}).dir, tables.dir)
+    assert cached() == ["kept"]
 
 
 def test_a_stopped_merge_leaves_the_archive_readable_and_a_repeat_changes_nothing(spark, tables, out):
@@ -268,6 +387,14 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
     assert not inner.exists() and kept.count() == 3
 
 
+def test_a_loop_keeps_only_the_scratch_tables_of_its_last_pass(spark):
+    loop, folders = scratch.ScratchLoop(), []
+    for _ in range(3):
+        with loop.next_pass():
+            folders.append(Path(scratch.scratch_folder(spark).removeprefix("file:")))
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

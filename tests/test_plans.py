@@ -1,7 +1,6 @@
 """The shape of the physical plans, which decides how the jobs behave on large data."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,28 +10,18 @@ from pricelens.operators import cleaning
 from pricelens.operators.joins import join_back
 from pricelens.sources import tables as input_tables
 from tests.compare import assert_matches_statement, assert_same, rows, values
+from tests.sessions import changed_settings, file_scans
 
 JOBS = all_jobs()
 
 
-@contextmanager
-def settings(spark, changed):
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """No table counts as small: nothing is broadcast, and no scan is spread."""
     monkeypatch.setattr(input_tables, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(input_tables, "SPLIT_BYTES", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with changed_settings(spark, changed):
         yield
 
 
@@ -48,7 +37,7 @@ def plan_of(capsys):
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_hot_key_is_dealt_out_when_the_summary_is_too_large_to_broadcast(spark, as_if_large, hot_key):
     keyed = spark.range(300_000, numPartitions=8).withColumn("key", F.expr(f"if(id % 3 = 0, {hot_key}, id)"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         joined = join_back(keyed, keyed.groupBy("key").agg(F.max("id").alias("last_id")), ["key"], "left")
         per_task = values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
     assert sum(per_task) == 300_000 and max(per_task) < 2.5 * 300_000 / 32
@@ -65,13 +54,13 @@ def test_salting_leaves_a_join_unchanged(spark, as_if_large, how):
     "name", ["clean_listings", "price_history_upsert", "price_outliers", "best_value_offers", "scrape_resume_runs"]
 )
 def test_results_are_the_same_without_broadcasts_and_ansi_mode(spark, awkward_dir, as_if_large, name):
-    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": "false"}):
         assert_matches_statement(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_cleaning_is_one_shuffle_of_compiled_code(spark, small_dir, plan_of, monkeypatch):
     monkeypatch.setattr(input_tables, "SPLIT_BYTES", 0)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         cleaned = cleaning.clean(input_tables.load_table(spark, small_dir, "raw_listings"))
         plan, code = plan_of(cleaned), plan_of(cleaned, "codegen")
     assert plan.count("Exchange hashpartitioning") == 1 and "partial_min" in plan and "Python" not in plan
@@ -111,3 +100,10 @@ def test_scans_read_only_the_needed_columns_and_dates(spark, small_dir, as_if_la
     trend = plan_of(JOBS["price_trend"](spark, small_dir))
     assert "ReadSchema: struct<price:decimal(14,2),website:string,category:string,scraping_date:date>" in trend
     assert "GreaterThanOrEqual(scraping_date" in plan_of(JOBS["cheapest_by_spec"](spark, small_dir))
+
+
+def test_scraping_reads_the_html_of_each_page_table_once(spark, awkward_dir):
+    with file_scans(spark) as scans:
+        JOBS["scrape_all_sites"](spark, awkward_dir)
+    with_html = [re.search(r"\w+_pages", scan)[0] for scan, _ in scans if "html:string" in scan]
+    assert sorted(with_html) == ["product_pages", "search_pages"]

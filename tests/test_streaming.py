@@ -7,20 +7,25 @@ import time
 from contextlib import nullcontext
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pricelens import statements
 from pricelens.jobs import all_jobs
+from pricelens.operators.cleaning import clean
+from pricelens.plans.archive import PeriodTable, PriceArchive
 from pricelens.plans.files import append_raw_listings
 from pricelens.session import run_together
 from pricelens.sources.ledger import Ledger
-from pricelens.sources.tables import InputError
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import InputError, load_table
 from pricelens.streaming.cleaning import CleanedTable, stream_clean_listings
 from pricelens.streaming.listings import stream_listing_files
 from pricelens.streaming.prices import stream_price_trend, stream_record_low_alerts, trend_table
 from tests import by_hand
 from tests.compare import assert_matches_statement, assert_same, rows, values
+from tests.sessions import file_scans
 from tests.stops import stopping_after_commit, stopping_before_commit
 from tests.tables import Tables, day, read_rows
 
@@ -131,3 +136,48 @@ def test_a_stream_refuses_the_folder_of_another_job(spark, tables, tmp_path):
         other(spark, tables.dir, tmp_path / other.__name__)
         with pytest.raises(InputError, match="folder of its own"):
             stream_price_trend(spark, tables.dir, tmp_path / other.__name__)
+
+
+def test_a_stream_starts_on_an_empty_folder(spark, tables, out):
+    os.mkdir(f"{tables.dir}/price_history.parquet")
+    assert stream_price_trend(spark, tables.dir, out).isEmpty()
+    assert values(stream_price_trend(spark, tables.add("price_history", {}).dir, out), "n") == [1]
+
+
+def test_new_rows_of_a_replaced_single_file_are_taken_up(spark, tables, tmp_path, out):
+    for count in (1, 2):
+        tables.add("raw_listings", {"model": f"Zed {count}"})
+        pq.write_table(pq.read_table(f"{tables.dir}/raw_listings.parquet"), tmp_path / "raw_listings.parquet")
+        assert values(stream_clean_listings(spark, str(tmp_path), out), "listing_id") == [1, 2][:count]
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_record_low_alerts", "price_history"),
+        ("stream_clean_listings", "raw_listings"),
+        ("stream_link_page_match", "product_pages"),
+        ("stream_page_extraction", "product_pages"),
+        ("stream_first_visits", "product_pages"),
+    ],
+)
+def test_a_batch_of_one_row_reads_little_of_the_history(spark, sample_dir, tables, out, name, table):
+    for loaded in (table, "search_pages", "visited_urls", "attribute_labels"):
+        tables.add(loaded, *read_rows(sample_dir, loaded))
+    n_stored = STREAMS[name](spark, tables.dir, out).count()
+    tables.add(table, {"page_id": 10**9, "listing_id": 10**9})
+    with file_scans(spark) as scans:
+        STREAMS[name](spark, tables.dir, out)
+    assert sum(n_rows for _, n_rows in scans) < n_stored / 3
+
+
+def test_merging_one_offer_reads_little_of_the_archive_and_the_periods(spark, sample_dir, tables, out):
+    history = load_table(spark, sample_dir, "price_history")
+    archive, periods = PriceArchive(spark, str(out)), PeriodTable(spark, str(out))
+    archive.start_from(history)
+    periods.merge(history)
+    tables.add("raw_listings", {"scraping_date": "2024-12-24"}).add("price_history", {})
+    with file_scans(spark) as scans:
+        archive.merge(materialize(clean(load_table(spark, tables.dir, "raw_listings"))))
+        periods.merge(load_table(spark, tables.dir, "price_history"))
+    assert 0 < sum(n_rows for _, n_rows in scans) < history.count() / 10
