@@ -75,7 +75,9 @@ def compare_texts(old: Column, new: Column, width: int = WIDTH) -> Column:
     )
 
 
-def compare_versions(versions: DataFrame, old: str = "old_text", new: str = "new_text", width: int = WIDTH) -> DataFrame:
+def compare_versions(
+    versions: DataFrame, old: str = "old_text", new: str = "new_text", width: int = WIDTH
+) -> DataFrame:
     """Add ``old_fingerprint``, ``new_fingerprint`` and the ``difference`` that ``compare_texts`` gives.
 
     Every row is answered on its own, whatever else it holds, and earlier columns of those names are replaced.

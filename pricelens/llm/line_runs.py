@@ -85,7 +85,7 @@ class LineRuns:
         with self._table_name() as name:
             writer = rows.write.format("parquet").bucketBy(self._buckets, *HASH).sortBy(*HASH)
             writer.saveAsTable(name, path=self._path(commit, level))
-            return Run(level, self._spark.table(name))
+            return Run(level, self._scan(name))
 
     def _open(self, commit: str, level: int) -> DataFrame:
         location = self._path(commit, level).replace("\\", "\\\\").replace("'", "\\'")
@@ -94,7 +94,11 @@ class LineRuns:
                 f"CREATE TABLE {name} (high bigint, low bigint, doc_id bigint) USING parquet "
                 f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {self._buckets} BUCKETS LOCATION '{location}'"
             )
-            return self._spark.table(name)
+            return self._scan(name)
+
+    def _scan(self, name: str) -> DataFrame:
+        # The filter drops nothing. Without it, Spark 4.1 claims that a union of runs keeps their buckets, but doesn't.
+        return self._spark.table(name).where("doc_id IS NOT NULL")
 
     def _path(self, commit: str, level: int) -> str:
         return Location(self._spark, f"{self._ledger.root}/level={level}/{commit}").qualified()

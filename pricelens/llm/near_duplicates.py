@@ -90,7 +90,8 @@ def _confirmed_roots(circles: DataFrame, texts: DataFrame, min_percent: int, shi
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
     overlaps = materialize(pairs.select("pivot", "doc_id", common.alias("common"), sizes.alias("sizes")))
-    roots = component_roots(overlaps.where(f"100 * common >= {min_percent} * (sizes - common)").select("pivot", "doc_id"))
+    links = overlaps.where(f"100 * common >= {min_percent} * (sizes - common)")
+    roots = component_roots(links.select("pivot", "doc_id"))
 
     further = materialize(links_between_components(circles, roots, sets, min_percent))
     return roots if further.isEmpty() else component_roots(roots.union(further))

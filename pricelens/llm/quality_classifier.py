@@ -109,7 +109,8 @@ def _describe(examples: DataFrame, signals: Sequence[str]) -> tuple[int, int, Fe
     values = [F.col("logs")[at] for at in range(len(signals))]
     good = [F.when(F.col("is_trusted"), value) for value in values]
     means = [F.coalesce(F.avg(value), F.lit(0.0)) for value in good]
-    deviations = [F.greatest(F.stddev_pop(own), F.stddev_pop(any_) / 10, F.lit(1e-6)) for own, any_ in zip(good, values)]
+    floors = [F.greatest(F.stddev_pop(value) / 10, F.lit(1e-6)) for value in values]
+    deviations = [F.greatest(F.stddev_pop(value), floor) for value, floor in zip(good, floors)]
     row = examples.agg(F.count("*"), F.count_if("is_trusted"), F.array(*means), F.array(*deviations)).first()
     return row[0], row[1], Features(tuple(signals), np.array(row[2]), np.array(row[3]))
 
@@ -165,8 +166,8 @@ def _gather(examples: DataFrame, features: Features, weights: np.ndarray) -> tup
     def sums(rows: np.ndarray) -> np.ndarray:
         margins = rows @ weights
         scores = _sigmoid(margins)
-        curvature = rows.T * (scores * (1 - scores)) @ rows
-        return np.hstack([len(rows), np.logaddexp(0, margins).sum(), rows.sum(axis=0), scores @ rows, curvature.ravel()])
+        loss, curvature = np.logaddexp(0, margins).sum(), rows.T * (scores * (1 - scores)) @ rows
+        return np.hstack([len(rows), loss, rows.sum(axis=0), scores @ rows, curvature.ravel()])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * (2 + 2 * size + size**2))

@@ -148,7 +148,8 @@ def _options(statistic: str, bins: list[Row]) -> Iterator[tuple[tuple[float, flo
         for is_above, (n_bad, n_good) in sides.items():
             if n_bad * all_good > n_good * all_bad:
                 gain = n_bad * math.log2(n_bad / (n_bad + n_good) * (all_bad + all_good) / all_bad)
-                yield (gain, margin), Condition(statistic, is_above, _round_between(lower.greatest, upper.least)), n_good
+                threshold = _round_between(lower.greatest, upper.least)
+                yield (gain, margin), Condition(statistic, is_above, threshold), n_good
 
 
 def _round_between(low: float, high: float) -> float:

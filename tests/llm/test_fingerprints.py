@@ -18,7 +18,8 @@ def digests(text):
 
 @pytest.fixture(scope="module")
 def compared(spark):
-    random, pairs = Random(1), [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:]), ("a\nb\na", " b\r\n\na")] * 2
+    random = Random(1)
+    pairs = [*zip(ODD_TEXTS, ODD_TEXTS), *zip(ODD_TEXTS, ODD_TEXTS[1:]), ("a\nb\na", " b\r\n\na")] * 2
     for seed in range(200):
         paragraphs = prose(seed, random.choice([1, 5, 40, 300]))
         share = random.random()

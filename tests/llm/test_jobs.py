@@ -45,7 +45,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path
     original = max((doc for doc in docs if doc["text"].count("\n") > 9), key=lambda doc: len(set(doc["text"].split())))
     passage = max(original["text"].split("\n"), key=len)
     # Made up for the test: no letters, an unknown script, a borrowed passage, and a copy with other spacing.
-    planted = ["12 34", "Ο καιρός είναι καλός σήμερα", f"{passage}\nThe end of it.", original["text"].replace(" ", "  ")]
+    respaced = original["text"].replace(" ", "  ")
+    planted = ["12 34", "Ο καιρός είναι καλός σήμερα", f"{passage}\nThe end of it.", respaced]
     docs += [original | {"doc_id": 1000 + at, "text": text} for at, text in enumerate(planted)]
 
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=docs), str(out))

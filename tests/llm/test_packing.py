@@ -42,7 +42,7 @@ def fewest_bins(lengths, rooms=()):
 
 
 def bins_of(patterns):
-    return [[size for size, times in content for _ in range(times)] for content, count in patterns for _ in range(count)]
+    return [[size for size, times in content for _ in range(times)] for content, n in patterns for _ in range(n)]
 
 
 def sequence_lengths(placed):

@@ -33,11 +33,14 @@ def test_pairs_equal_a_plain_version_however_they_are_cut(spark, turns_per_part)
     random = Random(1)
 
     def turns():
-        return [(random.choice(["user", "assistant"]), random.choice(["hi", "😀é", ""])) for _ in range(random.randrange(6))]
+        roles = random.choices(["user", "assistant"], k=random.randrange(6))
+        return [(role, random.choice(["hi", "😀é", ""])) for role in roles]
+
+    def numbered(conversations):
+        return [(at, number, *turn) for at, turns in enumerate(conversations) for number, turn in enumerate(turns)]
 
     pairs = [(shared + turns(), shared + turns()) for shared in ([("system", "s"), *turns()] for _ in range(150))]
-    sides = ([(at, number, *turn) for at, pair in enumerate(pairs) for number, turn in enumerate(pair[side])] for side in (0, 1))
-    found = formatted(spark, *sides, turns_per_part=turns_per_part)
+    found = formatted(spark, *map(numbered, zip(*pairs)), turns_per_part=turns_per_part)
     for pair_id, pair in enumerate(pairs):
         parts = [row for row in found if row["pair_id"] == pair_id]
         shared = max(length for length in range(min(map(len, pair)) + 1) if pair[0][:length] == pair[1][:length])
