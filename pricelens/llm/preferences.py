@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.expressions import or_empty
+from pricelens.operators.joins import join_back
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -39,22 +40,21 @@ def format_preferences(
 
     Both inputs have a row per turn: ``pair_id``, ``turn`` (its number), ``role`` and ``text``. The result has:
 
-    - ``pair_id`` and ``part``. A pair is one row, part 0, unless its turn numbers reach ``turns_per_part``. A
-      longer one continues in further rows, so no task holds all of it; join their texts in the order of ``part``.
+    - ``pair_id`` and ``part``. A pair is one row, part 0, unless its turns or their numbers pass ``turns_per_part``.
+      A longer one continues in further rows, so no task holds all of it; join their texts in the order of ``part``.
     - ``prompt``, ``chosen`` and ``rejected``: the prompt and a completion together are that whole conversation.
     - ``chosen_mask`` and ``rejected_mask``: the spans of code points in the row's completions that count for the
       loss, which are the trained role's texts with their end markers. ``start`` is from 0, ``end`` is exclusive.
     - ``fork_turn``: the first turn number at which the two differ; null if they are equal.
     - ``is_trainable``: whether both completions of the pair have something that counts for the loss.
 
-    Repeated rows count once, and different rows with one number are ordered by role and text. A null number
+    Repeated rows count once, and different rows with one number all stay, in a fixed order. A null number
     counts as -1, a null role as ``unknown`` and a null text as empty. Rows without ``pair_id`` belong to no pair
     and are left out. If one side is missing, the prompt and that completion are empty. Other columns are ignored.
     """
-    turns = _turns(chosen, True).union(_turns(rejected, False))
-    turns = turns.withColumn("part", F.expr(f"turn div {turns_per_part}"))
+    turns = _with_stretch(_turns(chosen, True).union(_turns(rejected, False)), turns_per_part)
     turn, is_chosen = F.struct("turn", "role", "text"), F.col("is_chosen")
-    parts = turns.groupBy("pair_id", "part").agg(
+    parts = turns.groupBy("pair_id", "stretch").agg(
         F.sort_array(F.collect_set(F.when(is_chosen, turn))).alias("chosen"),
         F.sort_array(F.collect_set(F.when(~is_chosen, turn))).alias("rejected"),
     )
@@ -62,7 +62,7 @@ def format_preferences(
     def is_shared(turn: Column) -> Column:
         return F.col("fork_turn").isNull() | (turn["turn"] < F.col("fork_turn"))
 
-    rendered = parts.join(_forks(turns, template.trained_role), ["pair_id", "part"]).withColumns(
+    rendered = parts.join(_forks(turns, template.trained_role), ["pair_id", "stretch"]).withColumns(
         {
             "prompt": _rendered(F.filter("chosen", is_shared), template),
             "chosen": _rendered(F.filter("chosen", lambda turn: ~is_shared(turn)), template),
@@ -89,13 +89,23 @@ def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _with_stretch(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the ``stretch`` of turn numbers that makes a part. One that ties have overfilled is cut further."""
+    blocked = turns.withColumn("block", F.expr(f"turn div {turns_per_part}"))
+    content = F.xxhash64("turn", "role", "text")
+    n_slices = F.ceil(F.count_distinct(content) / (2 * turns_per_part)).alias("n_slices")
+    overfull = blocked.groupBy("pair_id", "block").agg(n_slices).where("n_slices > 1")
+    within = F.when(F.col("n_slices").isNotNull(), F.struct("turn", F.pmod(content, "n_slices")))
+    return join_back(blocked, overfull, ["pair_id", "block"], "left").withColumn("stretch", F.struct("block", within))
+
+
 def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
-    """For each part of each pair, where the pair's conversations first differ. Only digests of the texts move."""
-    sides = turns.groupBy("pair_id", "part", "turn", "role", F.unhex(F.sha2("text", 256))).agg(
+    """Each stretch's ``part``, and where its pair's conversations first differ. Only digests of the texts move."""
+    sides = turns.groupBy("pair_id", "stretch", "turn", "role", F.unhex(F.sha2("text", 256))).agg(
         F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
     )
     is_trained = F.col("role") == trained_role
-    parts = sides.groupBy("pair_id", "part").agg(
+    parts = sides.groupBy("pair_id", "stretch").agg(
         F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), F.col("turn"))).alias("first_difference"),
         F.max(F.when(is_trained & F.col("in_chosen"), F.col("turn"))).alias("last_chosen"),
         F.max(F.when(is_trained & F.col("in_rejected"), F.col("turn"))).alias("last_rejected"),
@@ -103,7 +113,8 @@ def _forks(turns: DataFrame, trained_role: str) -> DataFrame:
     pair = Window.partitionBy("pair_id")
     fork = F.min("first_difference").over(pair)
     is_trainable = (F.max("last_chosen").over(pair) >= fork) & (F.max("last_rejected").over(pair) >= fork)
-    return parts.select("pair_id", "part", fork.alias("fork_turn"), is_trainable.eqNullSafe(True).alias("is_trainable"))
+    part = F.row_number().over(pair.orderBy("stretch")) - 1
+    return parts.withColumns({"part": part, "fork_turn": fork, "is_trainable": is_trainable.eqNullSafe(True)})
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
