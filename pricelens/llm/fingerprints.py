@@ -156,8 +156,10 @@ def _peel(difference: Column, width: Column) -> Column:
         return F.when(F.size(state["cells"]) > 0, let(freed, lambda both: take_out(state, both))).otherwise(state)
 
     def outcome(state: Column) -> Column:
-        found = _struct(removed=F.sort_array(state["removed"]), added=F.sort_array(state["added"]))
-        return F.when(F.size(state["cells"]) == 0, found)
+        # A mixed cell that passed the check by chance gave a false digest, which was then peeled from the other side.
+        sides = (state["removed"], state["added"])
+        removed, added = (F.sort_array(F.array_except(*order)) for order in (sides, sides[::-1]))
+        return F.when(F.size(state["cells"]) == 0, _struct(removed=removed, added=added))
 
     # Every step that isn't stuck empties a cell for good, so one step for each cell is enough.
     none = F.array().cast(_DIGESTS)
