@@ -25,8 +25,8 @@ _COLUMNS_AT_ONCE = 4096
 def links_between_components(circles: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Rows of ``node`` and ``root`` that join all components with similar documents in one circle."""
     crowds = materialize(_crowds(circles, roots))
-    rivals = _rivals(sets, crowds.select("doc_id", "component").distinct(), min_percent)
-    tiles = _tiles(materialize(crowds.join(rivals, ["doc_id", "component"])))
+    rivals = join_back(sets, _rivals(crowds, sets, min_percent), ["doc_id"])
+    tiles = _tiles(rivals.withColumn("n_shingles", F.size("shingles")))
     return tiles.groupBy("leader", "low", "high").applyInArrow(
         lambda tile: _tile_links(tile, min_percent), "node bigint, root bigint"
     )
@@ -41,16 +41,17 @@ def _crowds(circles: DataFrame, roots: DataFrame) -> DataFrame:
     return join_back(circles, unsettled, ["pivot"]).select("leader", "doc_id", "component").distinct()
 
 
-def _rivals(sets: DataFrame, components: DataFrame, min_percent: int) -> DataFrame:
-    """The documents that may have a link out of their component, with the shingles that they could share there."""
-    held = join_back(sets, components, ["doc_id"]).select(
-        "doc_id", "component", "shingles", F.size("shingles").alias("n_shingles"), F.xxhash64("shingles").alias("set")
+def _rivals(crowds: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The crowds without those outside their leading component that share too few shingles with any other."""
+    members = crowds.groupBy("doc_id", "component").agg(F.bool_or(F.expr("component != leader")).alias("is_outside"))
+    held = join_back(sets, members, ["doc_id"]).select(
+        "doc_id", "component", "is_outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    reach = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_crossing"))
-    crossing = join_back(held, reach.where("is_crossing").select("shingle"), ["shingle"])
-    rivals = crossing.groupBy("doc_id", "component", "n_shingles", "set").agg(F.collect_set("shingle").alias("shingles"))
-    return rivals.where(F.size("shingles") * 100.0 >= F.col("n_shingles") * float(min_percent)).drop("set")
+    is_crossing = (F.min("component") < F.max("component")) & F.bool_or("is_outside")
+    crossing = held.groupBy("shingle").agg(is_crossing.alias("is_crossing")).where("is_crossing").select("shingle")
+    shared = join_back(held.where("is_outside").select("doc_id", "size", "shingle"), crossing, ["shingle"])
+    hopeful = shared.groupBy("doc_id").agg((100 * F.count("*") / F.min("size") >= min_percent).alias("may_link"))
+    return crowds.join(hopeful, "doc_id", "left").where("component = leader OR may_link").drop("may_link")
 
 
 def _tiles(rivals: DataFrame) -> DataFrame:
