@@ -34,6 +34,7 @@ def test_a_missing_input_is_reported_without_a_traceback(spark, tables, capsys):
 def test_each_stage_runs_on_the_output_folder_of_the_one_before(spark, small_dir, out):
     for job, data_dir in (("scrape_card_site", small_dir), ("clean_listings", out), ("price_report", out)):
         assert main([job, "--data-dir", str(data_dir), "--output-dir", str(out), "--show", "0"], spark) == 0
+    assert all((out / part).is_dir() for part in ("data", "cache", "logs"))
     summary = spark.read.csv(str(edition(spark, out / "report" / "summary")), header=True)
     assert set(values(summary, "website")) == {"site_b"}
     assert sum(map(int, values(summary, "n"))) == load_offers(spark, str(out)).count() > 0
