@@ -82,11 +82,12 @@ def _circles(signed: DataFrame, banding: Banding) -> DataFrame:
 
 def _confirmed_roots(circles: DataFrame, texts: DataFrame, min_percent: int, shingle_words: int) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its group. Full sets are made only for the members of circles."""
-    members = broadcast_if_small(materialize(circles.select("doc_id").distinct()))
-    sets = materialize(shingle_sets(texts.join(members, "doc_id", "left_semi"), shingle_words))
+    members = broadcast_if_small(materialize(circles.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))))
+    sets = materialize(shingle_sets(texts.join(members, "doc_id"), shingle_words))
 
-    spokes = circles.where("pivot != doc_id").join(sets, "doc_id")
-    pairs = join_stored(spokes, sets.toDF("pivot", "pivot_shingles"), ["pivot"], keys_from=circles)
+    spokes = sets.select("doc_id", "shingles", F.explode("pivots").alias("pivot")).where("pivot != doc_id")
+    hubs = sets.where("array_contains(pivots, doc_id)").selectExpr("doc_id AS pivot", "shingles AS pivot_shingles")
+    pairs = join_stored(spokes, materialize(hubs), ["pivot"], keys_from=circles)
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
     overlaps = materialize(pairs.select("pivot", "doc_id", common.alias("common"), sizes.alias("sizes")))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pricelens.llm.batches import coded_words, text_parts
 
@@ -44,30 +45,33 @@ def signatures(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFr
         return (minima * mixers).reshape(-1, banding.minima_per_half).sum(axis=1).view(np.int64)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, sets in _hashed_sets(batches, shingle_words):
+        for rest, sets in _hashed_sets(batches, shingle_words):
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids,
+                    "doc_id": rest["doc_id"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "digest": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "halves": [half_keys(shingles) for shingles in sets],
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>")
+    schema = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
+    return texts.mapInArrow(sign, schema)
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """For rows of ``doc_id`` and ``text``: the 64-bit hashes of all distinct ``shingles``."""
+    """Replace ``text`` by the 64-bit hashes of all its distinct ``shingles``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, sets in _hashed_sets(batches, shingle_words):
-            yield pa.record_batch({"doc_id": doc_ids, "shingles": pa.array(sets, pa.list_(pa.int64()))})
+        for rest, sets in _hashed_sets(batches, shingle_words):
+            yield rest.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    return texts.mapInArrow(collect, "doc_id bigint, shingles array<bigint>")
+    schema = StructType([*texts.drop("text").schema, StructField("shingles", ArrayType(LongType()))])
+    return texts.mapInArrow(collect, schema)
 
 
-def _hashed_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def _hashed_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """A few rows at a time: their other columns, and the sorted shingle hashes of each text."""
     place_weights = _odd_numbers(shingle_words, seed=0)
     for batch in batches:
         done = 0
@@ -76,7 +80,7 @@ def _hashed_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Itera
             spellings = map(bytes.lower, vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
             hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(vocabulary))
             sets = [_distinct_shingles(hashes[codes], place_weights) for codes in coded_texts]
-            yield batch["doc_id"].slice(done, len(texts)), sets
+            yield batch.drop_columns("text").slice(done, len(texts)), sets
             done += len(texts)
 
 
