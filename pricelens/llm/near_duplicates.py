@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.shingles import Banding, shingle_sets, signatures
-from pricelens.llm.unsettled_circles import links_between_components
+from pricelens.llm.unsettled_circles import settle_circles
 from pricelens.operators.components import component_roots
 from pricelens.operators.joins import join_back, join_stored
 from pricelens.sources.scratch import materialize
@@ -92,7 +92,4 @@ def _confirmed_roots(circles: DataFrame, texts: DataFrame, min_percent: int, shi
     sizes = F.size("shingles").cast("bigint") + F.size("pivot_shingles")
     overlaps = materialize(pairs.select("pivot", "doc_id", common.alias("common"), sizes.alias("sizes")))
     links = overlaps.where(f"100 * common >= {min_percent} * (sizes - common)")
-    roots = component_roots(links.select("pivot", "doc_id"))
-
-    further = materialize(links_between_components(circles, roots, sets, min_percent))
-    return roots if further.isEmpty() else component_roots(roots.union(further))
+    return settle_circles(circles, component_roots(links.select("pivot", "doc_id")), sets, min_percent)

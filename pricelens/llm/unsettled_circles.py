@@ -1,8 +1,10 @@
 """The exact search for links that don't pass through a circle's pivot.
 
 Only links between different components matter, and only a document that shares enough shingles with other components
-can have one. That rules out the crowds that merely have a passage in common. What is left is compared in tiles of
-bounded size, each of which reports no more links than it takes to join its components.
+can have one. That rules out the crowds that merely have a passage in common, and the copies that were edited too much.
+What is left is compared in tiles of bounded size, each of which reports no more links than it takes to join its
+components. A first round puts each document into one random tile of its crowd, which joins whatever is densely linked
+at linear cost. Only what is still apart after that meets the whole crowd.
 """
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.expressions import indexes
+from pricelens.operators.components import component_roots
 from pricelens.operators.joins import join_back, join_stored
 from pricelens.sources.scratch import materialize
 
@@ -22,14 +25,23 @@ LEAST_SHINGLES = 200
 _COLUMNS_AT_ONCE = 4096
 
 
-def links_between_components(circles: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Rows of ``node`` and ``root`` that join all components with similar documents in one circle."""
-    crowds = materialize(_crowds(circles, roots))
-    rivals = join_back(sets, _rivals(crowds, sets, min_percent), ["doc_id"])
-    tiles = _tiles(rivals.withColumn("n_shingles", F.size("shingles")))
-    return tiles.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: _tile_links(tile, min_percent), "node bigint, root bigint"
-    )
+def settle_circles(circles: DataFrame, roots: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The rows of ``node`` and ``root`` once all components with similar documents in one circle are joined.
+
+    The pivots have been compared with all members of their circles already, and take no part there.
+    """
+    circles = circles.where("pivot != doc_id")
+    for lay_out in (_random_tiles, _all_tiles):
+        crowds = materialize(_crowds(circles, roots))
+        if crowds.isEmpty():
+            break
+        rivals = materialize(_with_block_counts(_rivals(crowds, sets, min_percent)))
+        tiles = lay_out(join_stored(sets, rivals, ["doc_id"])).groupBy("leader", "low", "high")
+        links = materialize(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), "node bigint, root bigint"))
+        if not links.isEmpty():
+            roots = component_roots(roots.union(links))
+        circles = rivals.where("n_tiles > 1").select(F.col("leader").alias("pivot"), "doc_id")
+    return roots
 
 
 def _crowds(circles: DataFrame, roots: DataFrame) -> DataFrame:
@@ -37,48 +49,68 @@ def _crowds(circles: DataFrame, roots: DataFrame) -> DataFrame:
     for member, name in (("doc_id", "component"), ("pivot", "leader")):
         circles = join_stored(circles, roots.toDF(member, name), [member], "left")
         circles = circles.withColumn(name, F.coalesce(name, member))
-    unsettled = circles.where("component != leader").select("pivot").distinct()
+    unsettled = circles.groupBy("pivot").agg(F.expr("min(component) < max(component) AS is_mixed")).where("is_mixed")
     return join_back(circles, unsettled, ["pivot"]).select("leader", "doc_id", "component").distinct()
 
 
 def _rivals(crowds: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The crowds without those outside their leading component that share too few shingles with any other."""
+    """The crowds with each document's ``size``, less those outside the leading component that can't have a link.
+
+    At best a document has all its shingles that other components hold in common with the smallest rival.
+    """
     members = crowds.groupBy("doc_id", "component").agg(F.bool_or(F.expr("component != leader")).alias("is_outside"))
-    held = join_back(sets, members, ["doc_id"]).select(
-        "doc_id", "component", "is_outside", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    sized = join_back(sets, members, ["doc_id"]).withColumn("size", F.size("shingles").cast("bigint"))
+    held = sized.select("doc_id", "component", "is_outside", F.explode("shingles").alias("shingle"))
     is_crossing = (F.min("component") < F.max("component")) & F.bool_or("is_outside")
     crossing = held.groupBy("shingle").agg(is_crossing.alias("is_crossing")).where("is_crossing").select("shingle")
-    shared = join_back(held.where("is_outside").select("doc_id", "size", "shingle"), crossing, ["shingle"])
-    hopeful = shared.groupBy("doc_id").agg((100 * F.count("*") / F.min("size") >= min_percent).alias("may_link"))
-    return crowds.join(hopeful, "doc_id", "left").where("component = leader OR may_link").drop("may_link")
+    shared = join_back(held.where("is_outside").select("doc_id", "shingle"), crossing, ["shingle"])
+    facts = shared.unionByName(sized.select("doc_id", "size"), allowMissingColumns=True)
+    counts = facts.groupBy("doc_id").agg(F.count("shingle").alias("shared"), F.min("size").alias("size"))
 
+    def may_link(least_union: str) -> str:
+        return f"component = leader OR 100 * shared >= {min_percent} * ({least_union})"
 
-def _tiles(rivals: DataFrame) -> DataFrame:
-    """Cut each crowd into blocks, and repeat a document for each pair of blocks, ``low`` and ``high``, that it is in.
+    hopeful = materialize(crowds.join(counts, "doc_id").where(may_link("size")))
+    smallest = hopeful.groupBy("leader").agg(F.min("size").alias("smallest"))
+    return join_back(hopeful, smallest, ["leader"]).where(may_link("size + smallest - shared"))
 
-    Documents outside the leading component fill the first blocks. The others need not meet each other.
-    """
+
+def _with_block_counts(rivals: DataFrame) -> DataFrame:
+    """The crowds that still have outsiders, with how many blocks these and the others fill, and how many tiles all."""
     is_outside = F.col("component") != F.col("leader")
-    load = F.least(F.greatest(F.size("shingles"), F.lit(LEAST_SHINGLES)), F.lit(BLOCK_SHINGLES))
-    layout = rivals.groupBy("leader").agg(
+    load = F.least(F.greatest("size", F.lit(LEAST_SHINGLES)), F.lit(BLOCK_SHINGLES))
+    counts = rivals.groupBy("leader").agg(
         F.ceil(F.sum(load * is_outside.cast("int")) / BLOCK_SHINGLES).alias("n_outer"),
         F.ceil(F.sum(load * (~is_outside).cast("int")) / BLOCK_SHINGLES).alias("n_inner"),
+        F.ceil(F.sum(load) / (2 * BLOCK_SHINGLES)).alias("n_tiles"),
     )
+    return join_back(rivals.select("leader", "doc_id", "component"), counts.where("n_outer > 0"), ["leader"])
+
+
+def _random_tiles(rivals: DataFrame) -> DataFrame:
+    """Put each document into one tile of its crowd, where it is on both sides."""
+    return rivals.withColumns(dict.fromkeys(("low", "high", "block"), F.pmod(F.xxhash64("doc_id"), "n_tiles")))
+
+
+def _all_tiles(rivals: DataFrame) -> DataFrame:
+    """Cut each crowd into blocks, and repeat a document for each pair of blocks, ``low`` and ``high``, that it is in.
+
+    Documents outside the leading component fill the first blocks. The others need not meet each other.
+    """
+    is_outside = F.col("component") != F.col("leader")
     n_outer, n_inner, lot = F.col("n_outer"), F.col("n_inner"), F.xxhash64("doc_id")
     return (
-        join_back(rivals, layout.where("n_outer > 0"), ["leader"])
-        .withColumn("block", F.when(is_outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner)))
+        rivals.withColumn("block", F.when(is_outside, F.pmod(lot, n_outer)).otherwise(n_outer + F.pmod(lot, n_inner)))
         .withColumn("other", F.explode(indexes(F.when(is_outside, n_outer + n_inner).otherwise(n_outer))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("leader", "low", "high", "block", "component", "n_shingles", "shingles")
     )
 
 
 def _tile_links(tile: pa.Table, min_percent: int) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high"))
-    common = _common_counts(left["shingles"].combine_chunks(), right["shingles"].combine_chunks())
-    sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy(), dtype=np.int64)
+    sets = [side["shingles"].combine_chunks() for side in (left, right)]
+    common = _common_counts(*sets)
+    sizes = np.add.outer(*[side.value_lengths().to_numpy() for side in sets], dtype=np.int64)
     rows, columns = np.nonzero(100 * common >= min_percent * (sizes - common))
     nodes, roots = _stars(np.stack([left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]]))
     return pa.table({"node": nodes, "root": roots})

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from pricelens.llm import unsettled_circles
 from pricelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from pricelens.llm.shingles import Banding, signatures
+from pricelens.llm.shingles import Banding, shingle_sets, signatures
 from pricelens.sources import tables
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import empty_table
 from tests.compare import values
 from tests.llm.corpus import by_id, documents, prose
 
@@ -48,6 +50,24 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, as_if_large):
     assert values(groups, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts)
 
 
+def test_links_that_miss_the_pivot_are_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(unsettled_circles, "BLOCK_SHINGLES", 8000)
+    texts = ["a pivot like no other text", *hard_texts()]
+    sets = materialize(shingle_sets(documents(spark, texts), 5))
+    no_links = empty_table(spark, "node bigint, root bigint")
+    roots = unsettled_circles.settle_circles(sets.selectExpr("0L AS pivot", "doc_id"), no_links, sets, 75)
+    assert values(roots, "node", "root") == [(at, group) for at, _, group, kept in brute_force(texts) if not kept]
+
+
+def test_an_outsider_meets_every_block_of_the_leading_component(spark, monkeypatch):
+    monkeypatch.setattr(unsettled_circles, "BLOCK_SHINGLES", 1000)
+    texts = [" ".join(prose(seed, length)) for length in (104, 79) for seed in range(40)]
+    sets = materialize(shingle_sets(documents(spark, texts), 5))
+    leading = spark.range(1, 40).selectExpr("id AS node", "0L AS root")
+    roots = unsettled_circles.settle_circles(sets.selectExpr("0L AS pivot", "doc_id"), leading, sets, 75)
+    assert values(roots, "node", "root") == [(node, 0) for node in range(1, 80) if node != 40]
+
+
 def test_half_keys_agree_as_often_as_the_promised_recall_assumes(spark):
     texts = [" ".join(prose(seed, length)) for seed in range(300) for length in (104, 79)]
     signed = by_id(signatures(documents(spark, texts), 5, Banding()))
