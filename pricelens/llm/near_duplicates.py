@@ -60,13 +60,16 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 def _circles(signed: DataFrame, banding: Banding) -> DataFrame:
     """Rows of ``pivot`` and ``doc_id``. Any two documents that share a table key are in some circle together."""
     halves = signed.select("doc_id", F.posexplode("halves").alias("place", "half"))
-    # A table key can only be shared if both of its halves are, and most documents share none.
-    shared = join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
+    # A table key can only be shared if both of its halves are, and most documents share none. Halves with the same
+    # holders give the same buckets, so a hash of the holders stands for them: two lone copies meet once, not 576 times.
+    holders = F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(19,0)"))).alias("holders")
+    usage = halves.groupBy("half").agg(holders, F.count("*").alias("count"))
+    shared = join_back(halves, usage.where("count > 1"), ["half"])
     is_first = F.col("place") < banding.halves
     tie_break = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
     collections = shared.groupBy("doc_id").agg(
-        F.collect_set(F.when(is_first, F.col("half"))).alias("firsts"),
-        F.collect_set(F.when(~is_first, F.col("half"))).alias("seconds"),
+        F.collect_set(F.when(is_first, F.col("holders"))).alias("firsts"),
+        F.collect_set(F.when(~is_first, F.col("holders"))).alias("seconds"),
         (F.sum("count") + tie_break).alias("typicality"),
     )
     entries = (
