@@ -1,10 +1,24 @@
-"""Cutting a task's Arrow batches into parts of bounded size."""
+"""Handing texts to a task's Python code in parts of bounded size."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, with the session's Arrow batches limited to a few megabytes unless it has chosen a size.
+
+    A batch is held several times over outside the heap, so Spark's default size takes hundreds of megabytes per task.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return docs
 
 
 def text_parts(texts: pa.Array, most_bytes: int, most_rows: int | None = None) -> Iterator[pa.Array]:

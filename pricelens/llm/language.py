@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.batches import text_parts
+from pricelens.llm.batches import in_small_batches, text_parts
 
 UNDETERMINED = "und"
 
@@ -52,7 +52,7 @@ def learn_profiles(examples: DataFrame, dimensions: int = 2048, max_languages: i
         for language, total in totals.items():
             yield pa.record_batch({"lang": [language], "total": [total]})
 
-    labelled = examples.where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
+    labelled = in_small_batches(examples).where("lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
     parts = labelled.mapInArrow(bundle, "lang string, total array<bigint>").select("lang", F.posexplode("total"))
     sums = parts.groupBy("lang", "pos").agg(F.sum("col").alias("sum"))
     vectors = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("vector"))
@@ -86,7 +86,7 @@ def nearest_language(text: Column, profiles: LanguageProfiles) -> Column:
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     """Add ``lang_pred`` and ``score`` of ``nearest_language`` to every row, replacing earlier columns so named."""
-    found = docs.drop("lang_pred", "score").withColumn("lang_pred", nearest_language(F.col("text"), profiles))
+    found = in_small_batches(docs).withColumn("lang_pred", nearest_language(F.col("text"), profiles))
     return found.withColumns({"lang_pred": found["lang_pred.lang_pred"], "score": found["lang_pred.score"]})
 
 
@@ -99,7 +99,7 @@ def keep_known_languages(
     """
     nearest = nearest_language(F.col("text"), profiles)
     wanted = list(profiles.languages if languages is None else languages)
-    return docs.where(nearest["lang_pred"].isin(wanted) & (nearest["score"] >= min_score))
+    return in_small_batches(docs).where(nearest["lang_pred"].isin(wanted) & (nearest["score"] >= min_score))
 
 
 def text_vectors(texts: pa.Array, dimensions: int) -> Iterator[np.ndarray]:

@@ -9,9 +9,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from pricelens.llm.batches import coded_words, text_parts
+from pricelens.llm.batches import coded_words, in_small_batches, text_parts
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -56,7 +56,7 @@ def signatures(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFr
             )
 
     schema = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
-    return texts.mapInArrow(sign, schema)
+    return in_small_batches(texts).mapInArrow(sign, schema)
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -67,7 +67,7 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             yield rest.append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
     schema = StructType([*texts.drop("text").schema, StructField("shingles", ArrayType(LongType()))])
-    return texts.mapInArrow(collect, schema)
+    return in_small_batches(texts).mapInArrow(collect, schema)
 
 
 def _hashed_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list]]:

@@ -2,23 +2,25 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm.batches import coded_words, text_parts
+from pricelens.llm.batches import coded_words, in_small_batches, text_parts
 from pricelens.llm.expressions import WHITE_SPACE
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# The more text is read at once, the more of its words repeat and need no second encoding.
-_TEXT_BYTES_AT_ONCE = 32 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 5 * 1024 * 1024
+_REMEMBERED_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 500
 _PIECES_PER_BATCH = 1000
 
@@ -40,10 +42,10 @@ def token_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = _load(definition.value)
-        encode = _encode_by_word if _reads_words_alone(tokenizer) else _encode_whole
+        encode = _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
         for batch in batches:
-            encoded = chain.from_iterable(encode(tokenizer, part) for part in text_parts(batch[1], _TEXT_BYTES_AT_ONCE))
-            for doc_id, text_ids in zip(batch[0].to_pylist(), encoded):
+            encoded = chain.from_iterable(map(encode, text_parts(batch["text"], _TEXT_BYTES_AT_ONCE)))
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids = np.append(text_ids, end_id).astype("<u4")
                 for number, start in enumerate(range(0, len(ids), piece_length)):
                     piece = ids[start : start + piece_length]
@@ -54,7 +56,8 @@ def token_pieces(
         for rows in batched(pieces(batches), _PIECES_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(piece_batches, PIECE_SCHEMA)
+    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
+    return texts.mapInArrow(piece_batches, PIECE_SCHEMA)
 
 
 def _load(definition: str) -> Tokenizer:
@@ -78,15 +81,38 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
         yield np.array(tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0].ids, np.uint32)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Encode each distinct word once, and put the texts together from the results."""
-    vocabulary, coded_texts = coded_words(texts)
-    ids, counts = _encode_words(tokenizer, vocabulary)
-    ends = np.cumsum(counts)
-    for codes in coded_texts:
-        lengths = counts[codes]
-        shifts = np.repeat(ends[codes] - np.cumsum(lengths), lengths)
-        yield ids[shifts + np.arange(len(shifts))]
+class _WordEncoder:
+    """Puts texts together from the ids of their words, and encodes a word only when it is new to the task."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        vocabulary, coded_texts = coded_words(texts)
+        places = self._learn(vocabulary.cast(pa.string()))
+        counts, ends = self._counts[places], np.cumsum(self._counts)[places]
+        for codes in coded_texts:
+            lengths = counts[codes]
+            shifts = np.repeat(ends[codes] - np.cumsum(lengths), lengths)
+            yield self._ids[shifts + np.arange(len(shifts))]
+
+    def _forget(self) -> None:
+        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place among the remembered ones, to which the new ones are added."""
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        met = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new_words = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        ids, counts = _encode_words(self._tokenizer, new_words)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
+        return places
 
 
 def _encode_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
