@@ -26,7 +26,7 @@ from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import ORIGIN_SCHEMA, listing_store, stored_listings, write_raw_files
 from pricelens.sources.tables import load_table, spread
-from pricelens.sources.visited_cache import LINES, load_visited, write_cache
+from pricelens.sources.visited_cache import LINES, load_visited, new_cache
 
 __all__ = ["scrape_all_sites", "scrape_labelled_site", "scrape_card_site", "scrape_spec_site"]
 
@@ -104,6 +104,7 @@ class Scrape:
         self._ledger = Ledger(spark, self._folder)
         self._failures: dict[str, Exception] = {}
         self._walked, self._products = _shared(self._walk), _shared(self._read_product_pages)
+        self._clearings = _shared(self._review_runs)
 
     def run(self, cache_layout: str = LINES) -> DataFrame:
         """Store listings, error log and cache, and return all stored listings of the websites.
@@ -112,11 +113,11 @@ class Scrape:
         """
         for part in ("data", "cache", "logs"):
             Location(self._spark, f"{self._folder}/{part}").make_folder()
-        _, clearings = run_together(self._spark, partial(self._for_each, self._append_site), self._review_runs)
-        # A URL may count as visited only once its listing is stored.
-        renew_cache = partial(self._renew_cache, self._finished(), clearings, cache_layout)
-        run_together(self._spark, partial(self._for_each, partial(write_raw_files, self._ledger)), renew_cache)
-        self._raise_failures()
+        try:
+            self._renew_cache(self._websites, cache_layout, self.append_listings)
+        except ScrapeError:
+            self._renew_cache(self._finished(), cache_layout)
+            raise
         return stored_listings(self._spark, self._folder, self._websites)
 
     def append_listings(self) -> None:
@@ -183,12 +184,22 @@ class Scrape:
         log_errors(fetch_log.error_log(target_runs).where(F.col("website").isin(self._websites)), self._folder)
         return fetch_log.clearings(target_runs)
 
-    def _renew_cache(self, finished: list[str], clearings: DataFrame, layout: str) -> None:
-        """The pages and runs of websites that failed or weren't asked for change nothing; all their lines stay."""
-        if any(SITES[website].has_product_pages for website in finished):
-            counts = ~F.col("website").isin([website for website in SITES if website not in finished])
-            visited, pages = load_visited(self._spark, self._data_dir), self._table("product_pages").where(counts)
-            write_cache(crawl.next_cache(visited, pages, clearings.where(counts)), self._folder, layout)
+    def _renew_cache(self, websites: list[str], layout: str, *storing: Callable[[], None]) -> None:
+        """Write the log and the cache beside ``storing``. A URL counts as visited only once that has succeeded.
+
+        The pages and runs of the other scraped websites change nothing, so all their lines stay.
+        """
+        if not any(SITES[website].has_product_pages for website in websites):
+            run_together(self._spark, *storing, self._clearings)
+            return
+        counts = ~F.col("website").isin([website for website in SITES if website not in websites])
+
+        def next_cache() -> DataFrame:
+            visited, pages = load_visited(self._spark, self._data_dir), self._table("product_pages")
+            return crawl.next_cache(visited, pages.where(counts), self._clearings().where(counts))
+
+        with new_cache(self._spark, self._folder, layout) as write:
+            run_together(self._spark, *storing, lambda: write(next_cache()))
 
     def _pages(self, name: str) -> DataFrame:
         pages = self._table(name)
@@ -199,7 +210,7 @@ class Scrape:
 
 
 def _shared(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """Let the first website that needs a result compute it, and the others wait for it."""
+    """Let the first step that needs a result compute it, and the others wait for it."""
     lock, remembered = Lock(), cache(compute)
 
     def result() -> DataFrame:

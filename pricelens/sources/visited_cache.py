@@ -3,6 +3,10 @@
 All jobs keep it in one place, ``cache/``, as plain files of one URL per line in a folder ``target_id=<id>`` each.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,21 +38,18 @@ def write_cache(cache: DataFrame, folder: str, layout: str = LINES) -> None:
     The layout ``table`` puts all targets into shared Parquet files instead, which keeps millions of targets
     from becoming millions of tiny files.
     """
-    if layout not in (LINES, TABLE):
+    with new_cache(cache.sparkSession, folder, layout) as write:
+        write(cache)
+
+
+@contextmanager
+def new_cache(spark: SparkSession, folder: str, layout: str = LINES) -> Iterator[Callable[[DataFrame], None]]:
+    """Yield a function that writes the next cache. It replaces the folder's once the block ends without an error."""
+    writers = {LINES: _write_lines, TABLE: _write_table}
+    if layout not in writers:
         raise InputError(f"The cache layout must be {LINES} or {TABLE}.")
-    spark = cache.sparkSession
     with new_edition(spark, f"{folder}/cache") as edition:
-        if layout == TABLE:
-            PARQUET.write(cache, f"{edition}/{TABLE}")
-            return
-        cache, is_odd = materialize(cache), F.col("url").rlike(_NO_PLAIN_LINE)
-        tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ["target_id", "url"]
-        lines = cache.where(~is_odd).repartitionByRange(tasks, *order).sortWithinPartitions(order)
-        run_together(
-            spark,
-            lambda: lines.write.partitionBy("target_id").text(f"{edition}/{LINES}"),
-            lambda: PARQUET.write(cache.where(is_odd), f"{edition}/{TABLE}"),
-        )
+        yield partial(writers[layout], edition)
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,18 @@ def read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
     unnamed = F.raise_error(F.concat(F.lit("The path of a cache file must name its target: "), path))
     lines = spark.read.text(str(folder), pathGlobFilter="*.txt", recursiveFileLookup=True)
     return lines.select(F.coalesce(target, unnamed).alias("target_id"), F.col("value").alias("url"))
+
+
+def _write_lines(edition: str, cache: DataFrame) -> None:
+    spark, cache, is_odd = cache.sparkSession, materialize(cache), F.col("url").rlike(_NO_PLAIN_LINE)
+    tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ["target_id", "url"]
+    lines = cache.where(~is_odd).repartitionByRange(tasks, *order).sortWithinPartitions(order)
+    run_together(
+        spark,
+        lambda: lines.write.partitionBy("target_id").text(f"{edition}/{LINES}"),
+        lambda: _write_table(edition, cache.where(is_odd)),
+    )
+
+
+def _write_table(edition: str, cache: DataFrame) -> None:
+    PARQUET.write(cache, f"{edition}/{TABLE}")
