@@ -1,5 +1,7 @@
 """Handing texts to a task's Python code in parts of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
@@ -21,6 +23,13 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     return docs
 
 
+def release_free_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its tasks, and would keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_parts(texts: pa.Array, most_bytes: int, most_rows: int | None = None) -> Iterator[pa.Array]:
     """Successive slices of the texts, nulls made empty. A text over ``most_bytes`` is a slice of its own."""
     texts = texts.fill_null("")

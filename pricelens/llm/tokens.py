@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricelens.llm.batches import coded_words, in_small_batches, text_parts
+from pricelens.llm.batches import coded_words, in_small_batches, release_free_memory, text_parts
 from pricelens.llm.expressions import WHITE_SPACE
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_TEXT_BYTES_AT_ONCE = 5 * 1024 * 1024
-_REMEMBERED_BYTES = 16 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
+_REMEMBERED_BYTES = 12 * 1024 * 1024
 _WORDS_PER_CALL = 500
-_PIECES_PER_BATCH = 1000
+_PIECES_PER_BATCH = 200
 
 
 def token_pieces(
@@ -37,11 +37,14 @@ def token_pieces(
     ``tokenizer_path`` is a file of the ``tokenizers`` library on the submitting machine. The default lies in
     the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
+    # A worker keeps a broadcast value between tasks. That matters, since a tokenizer never frees its word cache.
+    shared = docs.sparkSession.sparkContext.broadcast(_load(str(path)))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        tokenizer = _load(definition.value)
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = shared.value
         encode = _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
         for batch in batches:
             encoded = chain.from_iterable(map(encode, text_parts(batch["text"], _TEXT_BYTES_AT_ONCE)))
@@ -50,20 +53,20 @@ def token_pieces(
                 for number, start in enumerate(range(0, len(ids), piece_length)):
                     piece = ids[start : start + piece_length]
                     yield doc_id, number, start, len(piece), piece.tobytes()
+            release_free_memory()
 
     def piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"})
         for rows in batched(pieces(batches), _PIECES_PER_BATCH):
             yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+        release_free_memory()
 
     texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
     return texts.mapInArrow(piece_batches, PIECE_SCHEMA)
 
 
-def _load(definition: str) -> Tokenizer:
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+def _load(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
