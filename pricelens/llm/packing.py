@@ -7,6 +7,8 @@ of at most ``capacity`` rows, and each piece then finds its place from its rank
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from pricelens.sources.scratch import materialize
 # The pieces of one length are ranked in so many separate slices, since one length may hold a third of them.
 SLICES_PER_LENGTH = 1024
 
-_PLACE_SCHEMA = (
-    "length bigint, first_rank bigint, n_pieces bigint, per_sequence bigint, first_sequence bigint, first_offset bigint"
-)
+_STORED_AT = ["file_name", "row_index"]
+_PLACE = ["length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset"]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
@@ -32,17 +33,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     keyed = pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row"))
     stored = materialize(keyed.withColumn("key", F.xxhash64("row")))
-    stored = stored.withColumn("slice", F.pmod("key", F.lit(SLICES_PER_LENGTH)))
-    patterns = pack_histogram(_histogram(stored, capacity), capacity)
-    # There are a few places for each distinct length, however many pieces there are.
-    places = F.broadcast(pieces.sparkSession.createDataFrame(_places(patterns), _PLACE_SCHEMA))
-    nth = F.col("rank") - F.col("first_rank")
-    placed = _ranked(stored).join(places, "length").where((nth >= 0) & (nth < F.col("n_pieces")))
-    return placed.withColumn("nth", nth).selectExpr(
-        "row.*",
-        "first_sequence + nth div per_sequence AS sequence_id",
-        "first_offset + nth % per_sequence * length AS offset",
-    )
+    stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+    # Places are worked out on lengths alone. The other columns, such as the token ids, only meet the result.
+    placed = _placed(stored.drop("row"), capacity)
+    return stored.join(placed, _STORED_AT).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -60,6 +54,20 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _placed(stored: DataFrame, capacity: int) -> DataFrame:
+    patterns = pack_histogram(_histogram(stored, capacity), capacity)
+    # The number of places depends on the distinct lengths, however many pieces there are.
+    columns = np.array(list(_places(patterns)), np.int64).reshape(-1, len(_PLACE)).T
+    places = F.broadcast(stored.sparkSession.createDataFrame(pa.table(list(columns), names=_PLACE)))
+    nth = F.col("rank") - F.col("first_rank")
+    placed = _ranked(stored).join(places, "length").where((nth >= 0) & (nth < F.col("n_pieces")))
+    return placed.withColumn("nth", nth).selectExpr(
+        *_STORED_AT,
+        "first_sequence + nth div per_sequence AS sequence_id",
+        "first_offset + nth % per_sequence * length AS offset",
+    )
+
+
 def _histogram(stored: DataFrame, capacity: int) -> dict[int, int]:
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(valid_length).count().collect())
@@ -70,6 +78,7 @@ def _histogram(stored: DataFrame, capacity: int) -> dict[int, int]:
 
 def _ranked(stored: DataFrame) -> DataFrame:
     """Add each piece's ``rank``, from 0, among the pieces of its length."""
+    stored = stored.withColumn("slice", F.pmod("key", F.lit(SLICES_PER_LENGTH)))
     up_to_slice = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
     slices = stored.groupBy("length", "slice").count().withColumn("before", up_to_slice - F.col("count"))
     in_slice = F.row_number().over(Window.partitionBy("length", "slice").orderBy("key"))
