@@ -57,20 +57,30 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return rows.join(affected.select("doc_id"), "doc_id", "left_anti").union(once).select("row.*")
 
 
-def _circles(signed: DataFrame, banding: Banding) -> DataFrame:
-    """Rows of ``pivot`` and ``doc_id``. Any two documents that share a table key are in some circle together."""
+def _shared_halves(signed: DataFrame, banding: Banding) -> DataFrame:
+    """A row for each half key that a document shares. Its ``typicality`` is how often all of them are held.
+
+    A table key can only be shared if both of its halves are, and most documents share none.
+    """
     halves = signed.select("doc_id", F.posexplode("halves").alias("place", "half"))
-    # A table key can only be shared if both of its halves are, and most documents share none. Halves with the same
-    # holders give the same buckets, so a hash of the holders stands for them: two lone copies meet once, not 576 times.
-    holders = F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(19,0)"))).alias("holders")
-    usage = halves.groupBy("half").agg(holders, F.count("*").alias("count"))
-    shared = join_back(halves, usage.where("count > 1"), ["half"])
-    is_first = F.col("place") < banding.halves
+    shared = join_back(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
+    held = F.collect_set(F.struct("half", (F.col("place") < banding.halves).alias("is_first"))).alias("held")
     tie_break = F.pmod(F.xxhash64("doc_id"), F.lit(2**20)) / 2**20
-    collections = shared.groupBy("doc_id").agg(
-        F.collect_set(F.when(is_first, F.col("holders"))).alias("firsts"),
-        F.collect_set(F.when(~is_first, F.col("holders"))).alias("seconds"),
-        (F.sum("count") + tie_break).alias("typicality"),
+    documents = shared.groupBy("doc_id").agg(held, (F.sum("count") + tie_break).alias("typicality"))
+    return materialize(documents).select("doc_id", "typicality", F.inline("held"))
+
+
+def _circles(signed: DataFrame, banding: Banding) -> DataFrame:
+    """Rows of ``pivot`` and ``doc_id``. Any two documents that share a table key are in some circle together.
+
+    Each half key goes by the name of its most typical holder. That only ever merges buckets, and leaves the members
+    of a group of copies with a few table keys each instead of hundreds that all say the same.
+    """
+    halves = _shared_halves(signed, banding)
+    named = join_back(halves, halves.groupBy("half").agg(F.max_by("doc_id", "typicality").alias("name")), ["half"])
+    collections = named.groupBy("doc_id", "typicality").agg(
+        F.collect_set(F.when(F.col("is_first"), F.col("name"))).alias("firsts"),
+        F.collect_set(F.when(~F.col("is_first"), F.col("name"))).alias("seconds"),
     )
     entries = (
         materialize(collections)
