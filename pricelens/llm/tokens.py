@@ -20,7 +20,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
-_REMEMBERED_BYTES = 12 * 1024 * 1024
+_REMEMBERED_BYTES = 8 * 1024 * 1024
 _WORDS_PER_CALL = 500
 _PIECES_PER_BATCH = 200
 
@@ -38,14 +38,15 @@ def token_pieces(
     the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
-    # A worker keeps a broadcast value between tasks. That matters, since a tokenizer never frees its word cache.
-    shared = docs.sparkSession.sparkContext.broadcast(_load(str(path)))
+    # A worker keeps its copy of a broadcast value between tasks, so it needs one tokenizer and remembers its words.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": _load(str(path))})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = shared.value
-        encode = _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
+        tokenizer = shared.value["tokenizer"]
+        fresh = _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
+        encode = shared.value.setdefault("encode", fresh)
         for batch in batches:
             encoded = chain.from_iterable(map(encode, text_parts(batch["text"], _TEXT_BYTES_AT_ONCE)))
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
@@ -85,11 +86,11 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]
 
 
 class _WordEncoder:
-    """Puts texts together from the ids of their words, and encodes a word only when it is new to the task."""
+    """Puts texts together from the ids of their words, and encodes a word only when it is new."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._forget()
+        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         vocabulary, coded_texts = coded_words(texts)
@@ -101,11 +102,14 @@ class _WordEncoder:
             yield self._ids[shifts + np.arange(len(shifts))]
 
     def _forget(self) -> None:
-        self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
+        """Drop the quarter of the words that came last, which are mostly the rare ones."""
+        kept = len(self._words) * 3 // 4
+        self._words, self._counts = self._words[:kept], self._counts[:kept]
+        self._ids = self._ids[: self._counts.sum()]
 
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, to which the new ones are added."""
-        if self._words.nbytes > _REMEMBERED_BYTES:
+        while self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         met = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)

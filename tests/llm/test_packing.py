@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricelens.llm import tokens
 from pricelens.llm.bin_patterns import best_fit, fix_dominant_bins, pack_histogram
 from pricelens.llm.packing import assemble_sequences, pack_pieces
 from pricelens.llm.queries import packed_documents
@@ -95,6 +96,14 @@ def test_pieces_join_to_the_ids_of_the_whole_text(spark, name):
     assert list(found.values()) == plain_ids(ODD_TEXTS, name)
 
 
+def test_forgetting_words_leaves_the_ids_unchanged(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tokens, "_TEXT_BYTES_AT_ONCE", 5000)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 20_000)
+    texts = [doc["text"] for doc in read_rows(small_dir, "documents")]
+    pieces = values(token_pieces(documents(spark, texts), piece_length=10**6), "doc_id", "ids")
+    assert [np.frombuffer(ids, "<u4").tolist() for _, ids in pieces] == plain_ids(texts)
+
+
 def test_job_packs_every_piece_into_almost_the_fewest_sequences(spark, sample_dir):
     docs = read_rows(sample_dir, "documents")
     expected = [
