@@ -351,6 +351,16 @@ def test_reworded_listings_of_a_made_up_catalogue_find_their_products(spark, tab
     assert nameless[1:] == (None, "unidentified")
 
 
+def test_matches_agree_with_what_people_decided(spark, sample_dir):
+    product = dict(values(catalogue.cross_site_product_matching(spark, sample_dir), "listing_id", "product_id"))
+    outcomes = Counter()
+    for pair in read_rows(sample_dir, "match_reviews"):
+        first, second = product.get(pair["first_listing_id"]), product.get(pair["second_listing_id"])
+        outcomes[pair["is_same"], first is not None and first == second] += 1
+    assert outcomes[True, True] > 0.95 * (outcomes[True, True] + outcomes[False, True])
+    assert outcomes[True, True] > 0.6 * (outcomes[True, True] + outcomes[True, False])
+
+
 def test_learning_from_empty_tables_gives_no_rows(spark, empty_dir):
     jobs = (catalogue.ram_size_model, catalogue.category_classifier, catalogue.cross_site_product_matching)
     for job in (*jobs, estimates.fair_price_model, estimates.price_trend_forecast, report.bootstrap_trend_bands):
