@@ -77,13 +77,14 @@ def test_best_fit_on_counts_equals_best_fit_item_by_item(lengths):
     assert sorted(sum(bins, [])) == sorted(lengths) and all(sum(content) <= CAPACITY for content in bins)
 
 
-def test_reduction_saves_bins_that_best_fit_alone_wastes():
-    counts = {12: 2 * 10**12, 9: 4 * 10**12}
-    assert sum(pattern.n_bins for pattern in pack_histogram(counts, CAPACITY)) <= sum(
-        pattern.n_bins for pattern in best_fit(counts, CAPACITY)
-    )
-    counts = {13: 1, 11: 1, 10: 1, 9: 2, 8: 1, 22: 1}
-    assert fix_dominant_bins(counts, CAPACITY)[0][0].content == ((22, 1), (8, 1))
+def test_reduction_saves_a_bin_that_best_fit_alone_wastes():
+    counts = Counter([17, 15, 11, 10, 3, 3])
+    assert [len(bins_of(pack(counts, CAPACITY))) for pack in (pack_histogram, best_fit)] == [2, 3]
+
+
+def test_trillions_of_items_need_only_a_few_patterns():
+    patterns = pack_histogram({21: 10**12, 9: 4 * 10**12}, CAPACITY)
+    assert patterns == [(((21, 1), (9, 1)), 10**12), (((9, 3),), 10**12)]
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
