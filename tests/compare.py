@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 
 from pricelens import statements
-from pricelens.schema import TABLES
 from pricelens.sources.editions import current_edition
 
 
@@ -43,10 +42,8 @@ def assert_matches_statement(result, name, data_dir):
 def run_sql(sql, data_dir):
     """Run SQL in DuckDB on a folder's tables and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
