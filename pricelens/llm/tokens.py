@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain
 from pathlib import Path
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from pricelens.llm.batches import coded_words, in_small_batches, release_free_memory, text_parts
 from pricelens.llm.expressions import WHITE_SPACE
+from pricelens.llm.word_merges import WordMerges
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -39,16 +40,13 @@ def token_pieces(
     """
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
     # A worker keeps its copy of a broadcast value between tasks, so it needs one tokenizer and remembers its words.
-    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": _load(str(path))})
+    shared = docs.sparkSession.sparkContext.broadcast(_encoder(_load(str(path))))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = shared.value["tokenizer"]
-        fresh = _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
-        encode = shared.value.setdefault("encode", fresh)
         for batch in batches:
-            encoded = chain.from_iterable(map(encode, text_parts(batch["text"], _TEXT_BYTES_AT_ONCE)))
+            encoded = chain.from_iterable(map(shared.value, text_parts(batch["text"], _TEXT_BYTES_AT_ONCE)))
             for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
                 ids = np.append(text_ids, end_id).astype("<u4")
                 for number, start in enumerate(range(0, len(ids), piece_length)):
@@ -73,6 +71,10 @@ def _load(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    return _WordEncoder(tokenizer) if _reads_words_alone(tokenizer) else partial(_encode_whole, tokenizer)
+
+
 def _reads_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer marks word ends and drops white space, so that a word's ids never depend on others."""
     marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
@@ -89,7 +91,7 @@ class _WordEncoder:
     """Puts texts together from the ids of their words, and encodes a word only when it is new."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._merges = tokenizer, WordMerges.of(tokenizer)
         self._words, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -114,13 +116,20 @@ class _WordEncoder:
         met = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         places = np.full(len(vocabulary), -1)
         places[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids, counts = _encode_words(self._tokenizer, new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
+        new = np.flatnonzero(places < 0)
+        if self._merges:
+            is_ordinary = self._merges.takes(vocabulary.take(new))
+            places[new[is_ordinary]] = self._remember(vocabulary.take(new[is_ordinary]), self._merges.encode)
+            new = new[~is_ordinary]
+        places[new] = self._remember(vocabulary.take(new), partial(_encode_words, self._tokenizer))
         return places
 
+    def _remember(self, words: pa.Array, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        ids, counts = encode(words)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._counts = np.concatenate([self._ids, ids]), np.concatenate([self._counts, counts])
+        return np.arange(len(self._words) - len(words), len(self._words))
+
 
 def _encode_words(tokenizer: Tokenizer, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all the words in a row, and how many belong to each word."""
