@@ -13,6 +13,9 @@ from pricelens.sources.tables import is_small, scanned_bytes
 # The share of rows that is counted to find hot keys. It only decides where rows meet, never which do.
 HOT_KEY_SAMPLE = 0.01
 
+# Rows that must all meet each other are cut into blocks of about so many.
+BLOCK_ROWS = 2000
+
 # A lookup of distinct values pays for its extra pass from this input size on, and up to this many values.
 LOOKUP_FROM_BYTES = 16 * 1024 * 1024
 LOOKUP_VALUES = 200_000
@@ -52,6 +55,30 @@ def join_stored(
     return dealt.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to themselves on the keys. Their other columns come twice, as ``first_...`` and ``second_...``.
+
+    The rows of a crowded key are cut into blocks, and every two blocks meet in a tile of their own, so no task gets
+    a whole key. Both sides share one shuffle, and a filter on the result is applied within the join.
+    """
+    keys, others = list(keys), [name for name in rows.columns if name not in keys]
+    counts = rows.select(keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(keys).count()
+    cut = counts.select(*keys, F.ceil(F.col("count") / (HOT_KEY_SAMPLE * BLOCK_ROWS)).alias("_blocks"))
+    blocks, other = F.coalesce("_blocks", F.lit(1)), F.col("_other")
+    own = F.pmod(F.hash(*others), blocks)
+    tiled = (
+        join_back(rows, cut.where("_blocks > 1"), keys, "left")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(*keys, F.least(own, other) * blocks + F.greatest(own, other), own - other, *others)
+    )
+    first, second = (
+        tiled.toDF(*keys, "_tile", f"_{side}_lead", *[f"{side}_{name}" for name in others])
+        for side in ("first", "second")
+    )
+    facing = first.join(second, [*keys, "_tile"]).where("_first_lead + _second_lead = 0")
+    return facing.drop("_tile", "_first_lead", "_second_lead")
+
+
 def map_values(rows: DataFrame, column: str, rule: Callable[[Column], Column], name: str) -> DataFrame:
     """Add ``rule(column)``, for a costly rule that keeps null as null.
 

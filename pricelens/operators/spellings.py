@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.exact import quotient
 from pricelens.functions.text import fingerprint
 from pricelens.operators.components import component_roots
-from pricelens.operators.joins import join_back
+from pricelens.operators.joins import join_back, pairs_within
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import broadcast_if_small, spread
 
@@ -39,11 +39,6 @@ def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -
         )
     )
     signed = _with_signatures(spread(ordered), scope, threshold)
-    compared = ("model", "size", "bits", "room")
-    first, second = (
-        signed.selectExpr(*scope, "signature", *[f"{name} AS {side}_{name}" for name in compared])
-        for side in ("first", "second")
-    )
     sizes, shared = F.col("first_size") + F.col("second_size"), F.col("shared")
 
     def is_enough(overlap: Column) -> Column:
@@ -53,7 +48,7 @@ def similar_names(names: DataFrame, scope: Sequence[str], threshold: Fraction) -
     differing = F.expr("bit_count(first_bits ^ second_bits)")
     at_most = F.least("first_room", "second_room", F.shiftright(sizes - differing, 1))
     candidates = materialize(
-        first.join(second, ["signature", *scope])
+        pairs_within(signed.select("signature", *scope, "model", "size", "bits", "room"), ["signature", *scope])
         .where(is_enough(at_most) & F.expr("first_model < second_model"))
         .select(*scope, "first_model", "second_model", "first_size", "second_size")
         .distinct()

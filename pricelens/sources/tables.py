@@ -5,12 +5,17 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from pricelens.schema import TABLES, column_names
 from pricelens.sources.filesystem import Location
 
-# The most that a table may take in storage and still be sent to every executor.
+# The most that a table may take in storage, and as rows in memory, and still be sent to every executor.
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+BROADCAST_LIMIT_ROW_BYTES = 64 * 1024 * 1024
+
+# Files that would have to unpack to more than so many times their size to pass that limit aren't read to find out.
+ASSUMED_MOST_COMPRESSION = 1000
 
 # With less than this per core, Spark makes too few input splits to keep half of the cores busy.
 SPLIT_BYTES = 2 * 1024 * 1024
@@ -59,13 +64,37 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether the files behind a DataFrame are within the broadcast limit."""
-    return stored_bytes(stored) <= BROADCAST_LIMIT_BYTES
+    """Whether a stored table is within the broadcast limits, both as files and as the rows that they unpack to."""
+    size = stored_bytes(stored)
+    if size > BROADCAST_LIMIT_BYTES:
+        return False
+    is_tiny = size * ASSUMED_MOST_COMPRESSION <= BROADCAST_LIMIT_ROW_BYTES
+    return is_tiny or row_bytes(stored) <= BROADCAST_LIMIT_ROW_BYTES
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its size allows; otherwise leave it to a shuffle join."""
-    return F.broadcast(stored) if is_small(stored) else stored
+    if is_small(stored):
+        return F.broadcast(stored)
+    # Spark goes by the size of the files alone, and would broadcast small ones of its own accord.
+    return stored.hint("merge") if stored_bytes(stored) <= BROADCAST_LIMIT_BYTES else stored
+
+
+def row_bytes(rows: DataFrame) -> int:
+    """About how much memory all the rows take, found by reading them."""
+    return rows.agg(F.sum(_value_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """A word of eight bytes for every value, and beyond it what the value holds."""
+    held = nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        held = sum((_value_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, nothing, lambda so_far, element: so_far + _value_bytes(element, kind.elementType))
+    return F.coalesce(held, nothing) + 8
 
 
 def stored_bytes(stored: DataFrame) -> int:

@@ -19,7 +19,7 @@ from pricelens.schema import OFFER_KEY, SHELF
 from pricelens.sources import tables as input_tables
 from pricelens.sources.scratch import materialize
 from tests.compare import assert_matches_statement, assert_same, rows, values
-from tests.sessions import file_scans
+from tests.sessions import changed_settings, file_scans
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,32 @@ def test_components_span_long_shuffled_chains_and_stars(spark):
     assert values(component_roots(graph), "node", "root") == expected
 
 
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_crowded_key_is_paired_in_many_tasks_and_loses_no_pair(spark, steps, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 40)
+    members = values(steps, "key", "step")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = joins.pairs_within(materialize(steps.select("key", "step")), ["key"])
+        found = values(pairs.withColumn("task", F.spark_partition_id()), "first_step", "second_step", "task")
+        assert "ReusedExchange" in physical_plan(pairs)
+    assert [row[:2] for row in found] == sorted((a, b) for key, a in members for other, b in members if key == other)
+    assert np.bincount([task for *_, task in found]).max() < len(found) / 3
+
+
+@pytest.mark.parametrize("payload", ["repeat('x', 500)", "array(named_struct('text', repeat('x', 500)))"])
+def test_small_files_that_unpack_to_much_are_not_broadcast(spark, payload):
+    def joined(n_rows):
+        table = materialize(spark.range(n_rows).selectExpr("id", f"{payload} AS payload"))
+        assert input_tables.stored_bytes(table) < input_tables.BROADCAST_LIMIT_BYTES
+        return physical_plan(spark.range(10**8).join(input_tables.broadcast_if_small(table), "id"))
+
+    assert "BroadcastHashJoin" in joined(50_000) and "BroadcastHashJoin" not in joined(200_000)
+
+
 def test_the_filter_keeps_out_every_member_and_hardly_anything_else(spark):
     summary = materialize(membership.summarize(spark.range(100_000), ["id"]))
     passed = membership.surely_absent(spark.range(300_000), summary, ["id"]).agg(F.min("id"), F.count("*")).first()
