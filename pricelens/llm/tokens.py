@@ -20,8 +20,8 @@ from pricelens.llm.word_merges import WordMerges
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-_TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
-_REMEMBERED_BYTES = 8 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
+_REMEMBERED_BYTES = 2 * 1024 * 1024
 _WORDS_PER_CALL = 500
 _PIECES_PER_BATCH = 200
 
