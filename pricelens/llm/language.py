@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.batches import in_small_batches, text_parts
+from pricelens.llm.batches import in_small_batches, release_free_memory, text_parts
 
 UNDETERMINED = "und"
 
@@ -49,6 +49,7 @@ def learn_profiles(examples: DataFrame, dimensions: int = 2048, max_languages: i
             for vectors in text_vectors(batch["text"], dimensions):
                 for signs, language in zip(np.sign(vectors).astype(np.int64), languages):
                     totals[language] += signs
+        release_free_memory()
         for language, total in totals.items():
             yield pa.record_batch({"lang": [language], "total": [total]})
 
@@ -79,6 +80,7 @@ def nearest_language(text: Column, profiles: LanguageProfiles) -> Column:
             cosines = vectors @ prototypes.T / np.maximum(lengths, 1)[:, None]
             best = np.column_stack([cosines, np.where(lengths > 0, -np.inf, np.inf)]).argmax(axis=1)
             answers += zip(names[best], cosines.max(axis=1, initial=0).round(9).tolist())
+        release_free_memory()
         return pa.array(answers, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     return nearest(text)

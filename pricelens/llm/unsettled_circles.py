@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.llm.batches import release_free_memory
 from pricelens.llm.expressions import indexes
 from pricelens.operators.components import component_roots
 from pricelens.operators.joins import join_back, join_stored
@@ -113,6 +114,7 @@ def _tile_links(tile: pa.Table, min_percent: int) -> pa.Table:
     sizes = np.add.outer(*[side.value_lengths().to_numpy() for side in sets], dtype=np.int64)
     rows, columns = np.nonzero(100 * common >= min_percent * (sizes - common))
     nodes, roots = _stars(np.stack([left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]]))
+    release_free_memory()
     return pa.table({"node": nodes, "root": roots})
 
 
