@@ -19,7 +19,7 @@ from pricelens.schema import column_names, model_first
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import PARQUET, FileFormat
 from pricelens.sources.scratch import materialize
-from pricelens.sources.slots import SLOT, in_slots_of, write_by_slot
+from pricelens.sources.slots import ROWS_PER_PAGE, SLOT, in_slots_of, write_by_slot
 from pricelens.sources.tables import broadcast_if_small, date_range, empty_table, is_small, stored_bytes
 
 
@@ -66,11 +66,12 @@ class _Table:
     folders: Sequence[str] = ()
     file_format: FileFormat = PARQUET
     lookup: Sequence[str] = ()
+    rows_per_page: int = ROWS_PER_PAGE
 
     def _write(self, rows: DataFrame, table: str, commit: str) -> None:
         path = f"{self.ledger.root}/{table}/{commit}"
         if self.lookup:
-            write_by_slot(rows, path, self.lookup, self.folders)
+            write_by_slot(rows, path, self.lookup, self.folders, self.rows_per_page)
         else:
             self.file_format.write(rows, path, self.folders)
 

@@ -20,12 +20,15 @@ SLOTS = 65_536
 # A filter has at most this many ranges. With more slots than that, it also lets the smallest gaps through.
 RANGES = 64
 
-_SMALL_PAGES = FileFormat("parquet", write_options={"parquet.page.row.count.limit": 256})
+ROWS_PER_PAGE = 256
 
 
-def write_by_slot(rows: DataFrame, path: str, key: Sequence[str], folders: Sequence[str] = ()) -> None:
+def write_by_slot(
+    rows: DataFrame, path: str, key: Sequence[str], folders: Sequence[str] = (), rows_per_page: int = ROWS_PER_PAGE
+) -> None:
     """Write the rows with their slot, and sorted by it within each file."""
-    _SMALL_PAGES.write(rows.withColumn(SLOT, _slot(key)), path, folders, order=[SLOT])
+    small_pages = FileFormat("parquet", write_options={"parquet.page.row.count.limit": rows_per_page})
+    small_pages.write(rows.withColumn(SLOT, _slot(key)), path, folders, order=[SLOT])
 
 
 def in_slots_of(rows: DataFrame, key: Sequence[str]) -> Column:

@@ -61,7 +61,7 @@ def stream_record_low_alerts(
     job = StreamJob(spark, "record_low_alerts", output_dir, every)
     alerts = alert_table(job.ledger)
     offers = history.priced(watch_table(spark, data_dir, "price_history"))
-    job.run(alert_changes(offers), alerts.upsert, large_state=True)
+    job.run(offers, lambda commit, batch: alerts.upsert(commit, alert_changes(job.ledger, commit, batch)))
     return alerts.read()
 
 

@@ -1,67 +1,68 @@
-"""Record lows in a stream of offers. Each series' day prices are state, so a batch reads only those of its own."""
+"""Record lows in a stream of offers.
 
-import sys
-from collections.abc import Iterator
-from itertools import accumulate
+Of each series only its *lows* are stored: the days that were cheaper than all earlier ones. A late offer can only
+lower a price or add a day, so no other price can ever raise an alert or be the lowest before one.
+"""
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.functions.exact import cents
-from pricelens.schema import SERIES, SERIES_SCHEMA, column_names
+from pricelens.schema import OFFER_KEY, SERIES, SERIES_SCHEMA, model_first
+from pricelens.sources.ledger import AppendTable, Ledger
+from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import broadcast_if_small
 
 # A day price of at most this share of the lowest earlier one is a record low.
 RECORD_LOW_PERCENT = 90
 
-_CHANGE_SCHEMA = f"{SERIES_SCHEMA}, day int, cents bigint, low_cents bigint, is_removed boolean"
-_CHANGE_COLUMNS = column_names(_CHANGE_SCHEMA)
+LOW_SCHEMA = f"{SERIES_SCHEMA}, scraping_date date, cents bigint"
 
-# The functions travel with the tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A series has only a few lows, and looking it up reads a whole page.
+LOWS_PER_PAGE = 32
 
 
-def alert_changes(offers: DataFrame) -> DataFrame:
-    """The alerts that each batch raises or changes, and with ``is_removed`` those that it withdraws."""
-    prices = offers.select(*SERIES, F.unix_date("scraping_date").alias("day"), cents(F.col("price")).alias("cents"))
-    changes = (
-        prices.mapInArrow(_cheapest_per_day, prices.schema)
-        .groupBy(*SERIES)
-        .applyInPandasWithState(
-            _revise, _CHANGE_SCHEMA, "days array<int>, cents array<bigint>", "update", GroupStateTimeout.NoTimeout
-        )
-    )
-    return changes.selectExpr(
-        "*", "date_from_unix_date(day) AS scraping_date", "cents / 100 AS price", "low_cents / 100 AS previous_low"
+def alert_changes(ledger: Ledger, commit: str, offers: DataFrame) -> DataFrame:
+    """The alerts that a batch raises or changes, and with ``is_removed`` those that it withdraws.
+
+    The batch's new lows are added to ``lows/`` as part of the commit.
+    """
+    lows = AppendTable(ledger, "lows", LOW_SCHEMA, lookup=SERIES, rows_per_page=LOWS_PER_PAGE)
+    days = _with_earlier_lows(_day_prices(offers, lows))
+    before, after = _alert("old_cents", "old_low_cents"), _alert("cents", "low_cents")
+    is_changed = ~before.eqNullSafe(after)
+    is_new_low = F.expr("NOT cents <=> old_cents AND (low_cents IS NULL OR cents < low_cents)")
+    news = materialize(days.where(is_changed | is_new_low))
+    lows.append(commit, news.where(is_new_low))
+    return news.where(is_changed).withColumns(
+        {"price": F.col("cents") / 100, "previous_low": F.col("low_cents") / 100, "is_removed": after.isNull()}
     )
 
 
-def _cheapest_per_day(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A series with very many offers is reduced before the shuffle."""
-    for batch in batches:
-        cheapest = pa.table(batch).group_by([*SERIES, "day"], use_threads=False).aggregate([("cents", "min")])
-        yield from cheapest.rename_columns({"cents_min": "cents"}).to_batches()
+def _day_prices(offers: DataFrame, lows: AppendTable) -> DataFrame:
+    """The days of the series that the offers touch, with their lowest ``cents`` now and the stored ``old_cents``."""
+    stored = lows.read()
+    if lows.exists():
+        series = F.struct(*SERIES).alias("series")
+        touched = materialize(offers.select(*SERIES).distinct())
+        nearby = lows.read(near=touched).select("*", series)
+        stored = nearby.join(broadcast_if_small(touched).select(series), "series", "left_semi")
+    return (
+        offers.select(*OFFER_KEY, cents(F.col("price")).alias("cents"))
+        .unionByName(stored.selectExpr(*OFFER_KEY, "cents", "cents AS old_cents"), allowMissingColumns=True)
+        .groupBy(*OFFER_KEY)
+        .agg(F.min("cents").alias("cents"), F.min("old_cents").alias("old_cents"))
+    )
 
 
-def _revise(series: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    prices = dict(zip(*state.get)) if state.exists else {}
-    before = _alerts(prices)
-    for batch in batches:
-        for day, price in zip(batch["day"].tolist(), batch["cents"].tolist()):
-            prices[day] = min(price, prices.get(day, price))
-    state.update((list(prices), list(prices.values())))
-    after = _alerts(prices)
-    changed = [(day, alert) for day, alert in (before | after).items() if before.get(day) != after.get(day)]
-    if changed:
-        changes = [(*series, day, *alert, day not in after) for day, alert in changed]
-        yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+def _with_earlier_lows(days: DataFrame) -> DataFrame:
+    by_day = Window.partitionBy(model_first(SERIES)).orderBy("scraping_date")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns(
+        {"low_cents": F.min("cents").over(earlier), "old_low_cents": F.min("old_cents").over(earlier)}
+    )
 
 
-def _alerts(prices: dict[int, int]) -> dict[int, tuple[int, int]]:
-    """The price and the lowest earlier price of each day with a record low."""
-    days = sorted(prices)
-    lows = zip(days[1:], accumulate((prices[day] for day in days), min))
-    return {day: (prices[day], low) for day, low in lows if 100 * prices[day] <= RECORD_LOW_PERCENT * low}
+def _alert(price: str, low: str) -> Column:
+    """The price and the lowest earlier price if they make a record low; otherwise null."""
+    return F.when(100 * F.col(price) <= RECORD_LOW_PERCENT * F.col(low), F.array(price, low))

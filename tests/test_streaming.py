@@ -92,6 +92,17 @@ def test_a_late_offer_withdraws_an_alert(spark, tables, out):
     assert stream_record_low_alerts(spark, tables.dir, out).isEmpty()
 
 
+def test_only_the_lows_of_a_series_are_stored_and_other_days_can_still_raise_alerts(spark, tables, out):
+    def after(prices):
+        tables.add("price_history", *[{"scraping_date": day(at), "price": price} for at, price in prices.items()])
+        return values(stream_record_low_alerts(spark, tables.dir, out), "scraping_date", "price", "previous_low")
+
+    assert after({at: 100 + at for at in range(30)} | {20: 80}) == [(day(20), 80, 100)]
+    assert values(spark.read.parquet(str(out / "lows")), "cents") == [8000, 10000]
+    assert after({10: 90, 20: 85}) == [(day(10), 90, 100), (day(20), 80, 90)]
+    assert after({0: 95, 20: 70}) == [(day(20), 70, 90)]
+
+
 def test_a_watched_folder_takes_each_file_once_even_if_it_is_old_or_a_copy(spark, tmp_path, out):
     watched = tmp_path / "watched"
     watched.mkdir()
