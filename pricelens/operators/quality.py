@@ -7,6 +7,7 @@ from pricelens.functions.exact import wide
 from pricelens.functions.specs import stated_gigabytes
 from pricelens.functions.text import is_missing
 from pricelens.operators.cleaning import size_counts, size_modes, size_spellings, with_real_dates
+from pricelens.operators.grouping import aggregate_in_shares
 from pricelens.operators.joins import join_back
 from pricelens.schema import RECORD, SCRAPED_FIELDS, SHELF
 from pricelens.sources.scratch import materialize
@@ -16,8 +17,8 @@ BASELINE_DAYS = 7
 
 def count_copies(listings: DataFrame) -> DataFrame:
     """One row per distinct record, compared exactly as stored, with its first id and ``n_copies``."""
-    copies = listings.groupBy(*RECORD).agg(F.min("listing_id").alias("listing_id"), F.count("*").alias("n_copies"))
-    return copies.select("listing_id", *RECORD, "n_copies")
+    first_id, n_copies = F.min("listing_id").alias("listing_id"), F.count("*").alias("n_copies")
+    return aggregate_in_shares(listings, RECORD, first_id, n_copies).select("listing_id", *RECORD, "n_copies")
 
 
 def field_losses(listings: DataFrame) -> DataFrame:

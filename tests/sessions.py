@@ -1,4 +1,4 @@
-"""Changing a session's settings for a while, and seeing which files it scans."""
+"""Changing a session's settings for a while, and seeing which files it scans and how many rows it shuffles."""
 
 from contextlib import contextmanager
 
@@ -15,9 +15,18 @@ def changed_settings(spark, changed):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-@contextmanager
 def file_scans(spark):
     """Yields a list that gets, at the end of the block, the description and rows read of each scan that ran in it."""
+    return _row_counts(spark, "Scan parquet", "number of output rows")
+
+
+def shuffles(spark):
+    """Like ``file_scans``, for each shuffle and the rows that it moved."""
+    return _row_counts(spark, "Exchange", "shuffle records written")
+
+
+@contextmanager
+def _row_counts(spark, node_name, metric_name):
     store, scans, counted = spark._jsparkSession.sharedState().statusStore(), [], set()
 
     def each(sequence):
@@ -34,8 +43,8 @@ def file_scans(spark):
         entries = store.executionMetrics(execution).mkString("|").split("|")
         totals = dict(entry.split(" -> ", 1) for entry in entries if entry)
         for node in each(store.planGraph(execution).allNodes()):
-            for metric in each(node.metrics()) if node.name().startswith("Scan parquet") else ():
+            for metric in each(node.metrics()) if node.name().startswith(node_name) else ():
                 key = str(metric.accumulatorId())
-                if metric.name() == "number of output rows" and key in totals.keys() - counted:
+                if metric.name() == metric_name and key in totals.keys() - counted:
                     counted.add(key)
                     scans.append((node.desc(), int(totals[key].replace(",", ""))))

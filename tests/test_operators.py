@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pricelens.functions.specs import gigabytes
 from pricelens.jobs import all_jobs
 from pricelens.models.descriptions import describe
-from pricelens.operators import cleaning, exchange, joins, membership, sequences, tallies
+from pricelens.operators import cleaning, exchange, grouping, joins, membership, quality, sequences, tallies
 from pricelens.operators.components import component_roots
-from pricelens.schema import OFFER_KEY, SHELF
+from pricelens.schema import OFFER_KEY, RECORD, SHELF
 from pricelens.sources import tables as input_tables
 from pricelens.sources.scratch import materialize
 from tests.compare import assert_matches_statement, assert_same, rows, values
-from tests.sessions import changed_settings, file_scans
+from tests.sessions import changed_settings, file_scans, shuffles
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +141,16 @@ def test_a_rate_in_the_far_future_costs_no_rows(spark, tables):
     with file_scans(spark) as scans:
         assert values(all_jobs()["price_to_usd_dated"](spark, tables.dir), "price_usd") == [10]
     assert 0 < sum(n_rows for _, n_rows in scans) < 20
+
+
+@pytest.mark.parametrize("hot_model", ["'hot'", "NULL"])
+def test_copies_are_counted_in_bounded_tasks_and_a_hot_record_is_not_shuffled(spark, monkeypatch, hot_model):
+    record = dict.fromkeys(RECORD, F.lit("x")) | {"model": F.expr(f"if(id % 3 = 0, {hot_model}, string(id DIV 2))")}
+    listings = materialize(spark.range(30_000).withColumns(record).withColumnRenamed("id", "listing_id"))
+    expected = rows(quality.count_copies(listings))
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", 2000)
+    copies = quality.count_copies(listings)
+    with shuffles(spark) as moved:
+        assert_same(copies, expected)
+    assert 20_000 <= sum(n_rows for _, n_rows in moved) < 21_000
+    assert max(values(copies.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")) <= 2000
