@@ -13,7 +13,7 @@ from pricelens.functions.dates import strict_date
 from pricelens.functions.prices import has_amount, usd_price
 from pricelens.functions.specs import gigabytes, size_text, standard_model, standard_processor
 from pricelens.functions.text import is_missing, null_if_missing
-from pricelens.operators.joins import join_back, map_values
+from pricelens.operators.joins import join_back, map_columns
 from pricelens.operators.sequences import first_per
 from pricelens.schema import NO_MODEL, OFFER_KEY, RECORD, SHELF, SIZE_FIELDS
 from pricelens.sources.tables import spread
@@ -84,23 +84,25 @@ def rejected(screened: DataFrame, *ids: str) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).select(*ids, "reason", *RECORD)
 
 
-def with_standard_processor(listings: DataFrame) -> DataFrame:
-    """Add ``standard_processor`` in lower case. It is the costliest rule, and processors have few spellings."""
-    return map_values(
-        listings, "processor", lambda text: F.lower(standard_processor(null_if_missing(text))), "standard_processor"
-    )
+def with_standard_values(listings: DataFrame) -> DataFrame:
+    """Add ``standard_processor`` in lower case and ``usd_price``. These rules cost most, and spellings repeat."""
+    rules = {
+        "standard_processor": ("processor", lambda text: F.lower(standard_processor(null_if_missing(text)))),
+        "usd_price": ("price", usd_price),
+    }
+    return map_columns(listings, rules)
 
 
 def normalize(listings: DataFrame, wanted: Column) -> DataFrame:
     """Clean each wanted record by itself: lower-case standard texts, dollars, and sizes as numbers or null."""
     brand, model = null_if_missing(F.col("brand")), null_if_missing(F.col("model"))
-    records = with_standard_processor(listings).where(wanted)
+    records = with_standard_values(listings).where(wanted)
     return records.withColumns(
         {
             "brand": F.lower(brand),
             "model": F.coalesce(F.lower(standard_model(brand, model)), F.lit(NO_MODEL)),
             "processor": F.col("standard_processor"),
-            "price": usd_price(F.col("price")),
+            "price": F.col("usd_price"),
             **{size: gigabytes(F.col(size)) for size in SIZE_FIELDS},
             **{name: F.lower(name) for name in ("website", "category", "scraping_date", "promotion")},
         }

@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -85,12 +85,28 @@ def map_values(rows: DataFrame, column: str, rule: Callable[[Column], Column], n
     Where a large table has few distinct values, the rule runs once for each and the results are broadcast.
     Otherwise it runs on every row.
     """
-    is_large = scanned_bytes(rows) >= LOOKUP_FROM_BYTES
-    if is_large and rows.agg(F.approx_count_distinct(column)).first()[0] <= LOOKUP_VALUES:
-        values = materialize(rows.select(column).distinct())
+    return map_columns(rows, {name: (column, rule)})
+
+
+def map_columns(rows: DataFrame, rules: Mapping[str, tuple[str, Callable[[Column], Column]]]) -> DataFrame:
+    """``map_values`` for each new name with its text column and rule. All share the passes that find the values."""
+    sources = {name: column for name, (column, _) in rules.items()}
+    few = []
+    if scanned_bytes(rows) >= LOOKUP_FROM_BYTES:
+        counts = rows.agg(*map(F.approx_count_distinct, sources.values())).first()
+        few = [name for name, count in zip(sources, counts) if count <= LOOKUP_VALUES]
+    lookups = {}
+    if few:
+        stacked = rows.select(*[F.col(sources[name]).alias(name) for name in few]).unpivot([], few, "_name", "_value")
+        values = materialize(stacked.distinct())
         if is_small(values):
-            return rows.join(F.broadcast(values.withColumn(name, rule(F.col(column)))), column, "left")
-    return rows.withColumn(name, rule(F.col(column)))
+            lookups = {name: values.where(F.col("_name") == name).select("_value").toDF(sources[name]) for name in few}
+    for name, (column, rule) in rules.items():
+        if name in lookups:
+            rows = rows.join(F.broadcast(lookups[name].withColumn(name, rule(F.col(column)))), column, "left")
+        else:
+            rows = rows.withColumn(name, rule(F.col(column)))
+    return rows
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

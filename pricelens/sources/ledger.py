@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.operators.sieve import KeySieve
 from pricelens.schema import column_names, model_first
 from pricelens.sources.filesystem import Location
 from pricelens.sources.formats import PARQUET, FileFormat
@@ -130,11 +131,14 @@ class KeyedTable(_Table):
     ``changes_per_snapshot`` of them and they have a quarter of its size, the next upsert writes a new snapshot,
     so rewriting never costs more than a few times the changes that led to it.
     If ``day`` names a date among the keys, rows on days without changes are read without being shuffled.
+    With ``marks_new``, upserts say in ``is_new`` which keys the table lacks, and rows that no later change
+    has touched are read without being shuffled either.
     """
 
     key: Sequence[str]
     day: str | None = None
     changes_per_snapshot: int = 16
+    marks_new: bool = False
 
     def exists(self) -> bool:
         """Whether a complete delivery has written the table."""
@@ -161,6 +165,22 @@ class KeyedTable(_Table):
         """The table as the last delivery left it, or little more than its rows with the lookup values of ``near``."""
         snapshot, pending = self._current_partitions()
         rows, changes = self._layers(snapshot, pending, self._slots(near))
+        if not (pending and self.marks_new):
+            return self._overlaid(rows, changes, pending)
+        is_revision = " OR ".join(["is_new IS NOT TRUE", *[f"{name} IS NULL" for name in self.key]])
+        revised = KeySieve(changes.where(is_revision), self.key)
+        settled = revised.others(rows.unionByName(self._standing(changes)))
+        return settled.unionByName(self._overlaid(revised.matches(rows), revised.matches(changes), pending))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """Little more than the rows with the keys of ``wanted``. The rest are dropped before any shuffle."""
+        snapshot, pending = self._current_partitions()
+        if not snapshot:
+            return self.read()
+        layers = self._layers(snapshot, pending, self._slots(wanted))
+        return self._overlaid(*map(KeySieve(wanted, self.key).matches, layers), pending)
+
+    def _overlaid(self, rows: DataFrame, changes: DataFrame, pending: list[str]) -> DataFrame:
         if not pending:
             return rows
         newest = changes
@@ -181,7 +201,8 @@ class KeyedTable(_Table):
 
     @property
     def _change_schema(self) -> str:
-        return f"{self.schema}, is_removed boolean"
+        marks = "is_removed boolean, is_new boolean" if self.marks_new else "is_removed boolean"
+        return f"{self.schema}, {marks}"
 
     def _current_partitions(self) -> tuple[list[str], list[str]]:
         snapshot = self.ledger.partitions(f"{self.name}/snapshots")[-1:]

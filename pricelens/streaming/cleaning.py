@@ -45,9 +45,8 @@ class CleanedTable:
 
     def __init__(self, ledger: Ledger):
         self._spark = ledger.spark
-        self._offers = KeyedTable(
-            ledger, "cleaned", f"listing_id bigint, {CLEANED_SCHEMA}", lookup=["scraping_date"], key=OFFER_KEY
-        )
+        schema = f"listing_id bigint, {CLEANED_SCHEMA}"
+        self._offers = KeyedTable(ledger, "cleaned", schema, lookup=["scraping_date"], key=OFFER_KEY, marks_new=True)
         self._candidates = AppendTable(ledger, "candidates", CANDIDATE_SCHEMA, lookup=SHELF)
         self._quarantine = AppendTable(ledger, "quarantine", f"listing_id bigint, reason string, {RECORD_SCHEMA}")
         self._counts = KeyedTable(
@@ -96,12 +95,13 @@ class CleanedTable:
 
     def _improvements(self, arrived: DataFrame, modes: DataFrame) -> DataFrame:
         """The batch's offers that beat the stored one or have none. Only stored days that it touches are read."""
-        rank, stored = F.struct("price", "listing_id"), self._offers.read(near=arrived)
+        offers, is_new = _filled(arrived, modes), F.col("stored").isNull()
+        rank, stored = F.struct("price", "listing_id"), self._offers.read_keys(offers)
         return (
-            _cheapest(arrived, modes)
+            cleaning.cheapest_offers(offers, "listing_id")
             .join(stored.select(*OFFER_KEY, rank.alias("stored")), list(OFFER_KEY), "left")
-            .where(F.col("stored").isNull() | (rank < F.col("stored")))
-            .select("listing_id", *RECORD, F.lit(False).alias("is_removed"))
+            .where(is_new | (rank < F.col("stored")))
+            .select("listing_id", *RECORD, F.lit(False).alias("is_removed"), is_new.alias("is_new"))
         )
 
     def _chosen_again(self, shelves: DataFrame, arrived: DataFrame, modes: DataFrame) -> DataFrame:
@@ -109,10 +109,10 @@ class CleanedTable:
         candidates = join_stored(self._candidates.read(near=shelves).unionByName(arrived), shelves, SHELF, "left_semi")
         stored = join_stored(self.read(), shelves, SHELF, "left_semi").selectExpr(*OFFER_KEY, "listing_id AS stored_id")
         return (
-            _cheapest(candidates, modes)
+            cleaning.cheapest_offers(_filled(candidates, modes), "listing_id")
             .join(stored, list(OFFER_KEY), "full")
             .where("NOT listing_id <=> stored_id")
-            .select("listing_id", *RECORD, F.col("listing_id").isNull().alias("is_removed"))
+            .selectExpr("listing_id", *RECORD, "listing_id IS NULL AS is_removed", "stored_id IS NULL AS is_new")
         )
 
 
@@ -120,6 +120,6 @@ def _with_raw_shelf(listings: DataFrame) -> DataFrame:
     return listings.withColumns({f"raw_{name}": F.col(name) for name in SHELF})
 
 
-def _cheapest(candidates: DataFrame, modes: DataFrame) -> DataFrame:
+def _filled(candidates: DataFrame, modes: DataFrame) -> DataFrame:
     filled = cleaning.fill_sizes(join_stored(candidates, modes, RAW_SHELF).where(~cleaning.lacks_size_modes()))
-    return cleaning.cheapest_offers(filled.select("listing_id", *RECORD), "listing_id")
+    return filled.select("listing_id", *RECORD)

@@ -13,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from pricelens import statements
 from pricelens.jobs import all_jobs
+from pricelens.operators import sieve
 from pricelens.operators.cleaning import clean
 from pricelens.plans.archive import PeriodTable, PriceArchive
 from pricelens.plans.files import append_raw_listings
 from pricelens.session import run_together
-from pricelens.sources.ledger import Ledger
+from pricelens.sources.ledger import KeyedTable, Ledger
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import InputError, load_table
 from pricelens.streaming.cleaning import CleanedTable, stream_clean_listings
@@ -25,7 +26,7 @@ from pricelens.streaming.listings import stream_listing_files
 from pricelens.streaming.prices import stream_price_trend, stream_record_low_alerts, trend_table
 from tests import by_hand
 from tests.compare import assert_matches_statement, assert_same, rows, values
-from tests.sessions import file_scans
+from tests.sessions import changed_settings, file_scans, shuffles
 from tests.stops import stopping_after_commit, stopping_before_commit
 from tests.tables import Tables, day, read_rows
 
@@ -192,3 +193,28 @@ def test_merging_one_offer_reads_little_of_the_archive_and_the_periods(spark, sa
         archive.merge(materialize(clean(load_table(spark, tables.dir, "raw_listings"))))
         periods.merge(load_table(spark, tables.dir, "price_history"))
     assert 0 < sum(n_rows for _, n_rows in scans) < history.count() / 10
+
+
+def test_cleaned_offers_that_nothing_has_beaten_are_never_shuffled_again(spark, tables, out):
+    for first in (0, 300, 600):
+        tables.add("raw_listings", *[{"model": f"Zed {first + at}"} for at in range(300)])
+    stream_clean_listings(spark, tables.dir, out)
+    tables.add("raw_listings", *[{"model": f"Zed {at}", "price": "$1"} for at in (0, 300, 600)])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        kept = values(stream_clean_listings(spark, tables.dir, out), "listing_id")
+    assert kept == [at for at in range(1, 904) if at not in (1, 301, 601)]
+    assert 0 < sum(n_rows for _, n_rows in moved) < 200
+
+
+@pytest.mark.parametrize("words", [sieve.WORDS, 1])
+def test_a_table_that_marks_new_keys_follows_removals_and_returns(spark, out, monkeypatch, words):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    ledger, rng, held = Ledger(spark, str(out)), random.Random(3), {}
+    table = KeyedTable(ledger, "table", "id int, step int", key=["id"], changes_per_snapshot=3, marks_new=True)
+    for step in range(5):
+        changes = [(at, step, rng.random() < 0.3, at not in held) for at in rng.sample(range(60), 25)]
+        with ledger.commit() as commit:
+            table.upsert(commit, spark.createDataFrame(changes, ["id", "step", "is_removed", "is_new"]).coalesce(1))
+        removed = {at for at, _, is_removed, _ in changes if is_removed}
+        held = {at: since for at, since in (held | {at: step for at, *_ in changes}).items() if at not in removed}
+        assert values(table.read(), "id", "step") == sorted(held.items())
