@@ -16,7 +16,6 @@ from pricelens.sources.formats import CSV
 from pricelens.sources.ledger import AppendTable, Ledger
 from pricelens.sources.scratch import materialize, output_folder
 from pricelens.sources.stages import load_listings
-from pricelens.sources.tables import spread
 
 __all__ = ["read_listing_files", "listing_file_audit", "append_raw_listings"]
 
@@ -53,7 +52,7 @@ def append_raw_listings(
         with store.ledger.commit() as commit:
             run_together(
                 spark,
-                partial(store.append, commit, _stored_form(spread(delivery))),
+                partial(store.append, commit, _stored_form(delivery)),
                 partial(receipts.append, commit, delivery),
             )
     return store.read()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.sieve import KeySieve
 from pricelens.schema import column_names, model_first
 from pricelens.sources.filesystem import Location
-from pricelens.sources.formats import PARQUET, FileFormat
+from pricelens.sources.formats import PARQUET, FileFormat, gathered_by_folder
 from pricelens.sources.scratch import materialize
 from pricelens.sources.slots import ROWS_PER_PAGE, SLOT, in_slots_of, write_by_slot
 from pricelens.sources.tables import broadcast_if_small, date_range, empty_table, is_small, stored_bytes
@@ -74,7 +74,7 @@ class _Table:
         if self.lookup:
             write_by_slot(rows, path, self.lookup, self.folders, self.rows_per_page)
         else:
-            self.file_format.write(rows, path, self.folders)
+            self.file_format.write(gathered_by_folder(rows, self.folders), path, self.folders)
 
     def _read(self, table: str, commits: Sequence[str], schema: str, slots: Column | None = None) -> DataFrame:
         if not commits:

@@ -399,3 +399,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_large_input_split_is_appended_by_several_tasks(spark, out):
+    columns = [f"'one' AS {name}" if name in ("website", "category") else f"string(id) AS {name}" for name in RECORD]
+    records, store = spark.range(20_000, numPartitions=1).selectExpr(*columns), files.raw_store(spark, str(out))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with changed_settings(spark, small_tasks):
+        files.append_delivery(store, records)
+    assert max(len(written) for _, written in csv_files(out).values()) < 20_000 / 2
+    assert_same(store.read(), rows(records))
