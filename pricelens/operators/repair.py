@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from pricelens.functions.specs import names_a_model
 from pricelens.operators.joins import join_back
 from pricelens.operators.sequences import first_per
+from pricelens.operators.sieve import KeySieve
 from pricelens.schema import OFFER_KEY, RECORD
+from pricelens.sources.scratch import materialize
+
+# Spark sorts structs slowly, so a hash goes in front and settles nearly all comparisons.
+_KNOWN = ["known_hash", "known"]
 
 
 def repair(rejects: DataFrame, offers: DataFrame) -> DataFrame:
@@ -18,24 +23,34 @@ def repair(rejects: DataFrame, offers: DataFrame) -> DataFrame:
     pairs = offers.where(names_a_model(F.col("model"))).groupBy("category", "model", brand, processor).count()
     gaps = F.explode(F.array(_known(unknown, unknown), _known(brand, unknown), _known(unknown, processor)))
     majorities = (
-        pairs.withColumn("known", gaps)
-        .groupBy("known")
+        _with_known(pairs, gaps)
+        .groupBy(_KNOWN)
         .agg(F.max(F.struct("count", brand, processor)).alias("leader"), F.sum("count").alias("n_donors"))
         .where("2 * leader.count > n_donors")
     )
-    usable = rejects.dropna(subset=["price", "ram", "storage"]).withColumn("known", _known(brand, processor))
-    filled = join_back(usable, majorities, ["known"])
+    usable = _with_known(rejects.dropna(subset=["price", "ram", "storage"]), _known(brand, processor))
+    filled = join_back(usable, majorities, _KNOWN)
     return filled.withColumns({"brand": filled["leader.brand"], "processor": filled["leader.processor"]}).select(
         "listing_id", *RECORD
     )
 
 
 def merge_repaired(offers: DataFrame, repaired: DataFrame) -> DataFrame:
-    """The cheapest of both per key. A repaired winner has the ``outcome`` added or replaced, any other null."""
-    rivals = offers.withColumn("is_old", F.lit(True)).unionByName(repaired.withColumn("is_old", F.lit(False)))
+    """The cheapest of both per key. A repaired winner has the ``outcome`` added or replaced, any other null.
+
+    Offers that no repaired one competes with pass through without being shuffled.
+    """
+    contested = KeySieve(repaired, OFFER_KEY)
+    holders = contested.matches(offers).withColumn("is_old", F.lit(True))
+    rivals = holders.unionByName(repaired.withColumn("is_old", F.lit(False)))
     winners = first_per(rivals, OFFER_KEY, ("price", "listing_id"), F.bool_or("is_old").alias("had_offer"))
     outcome = F.when(~F.col("is_old"), F.when(F.col("had_offer"), "replaced").otherwise("added"))
-    return winners.select("listing_id", *RECORD, outcome.alias("outcome"))
+    decided = materialize(winners.select("listing_id", *RECORD, outcome.alias("outcome")))
+    return decided.unionByName(contested.others(offers).select("listing_id", *RECORD), allowMissingColumns=True)
+
+
+def _with_known(rows: DataFrame, known: Column) -> DataFrame:
+    return rows.withColumn("known", known).withColumn("known_hash", F.xxhash64("known"))
 
 
 def _known(brand: Column, processor: Column) -> Column:

@@ -67,10 +67,14 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None
     ``replaced`` a dearer offer there, ``beaten`` by another, or still ``rejected`` and so in the quarantine.
     """
     screened = cleaning.screen(load_listings(spark, data_dir))
-    rejects = cleaning.fill_sizes(cleaning.normalize(screened, F.col("reason").isNotNull()))
-    offers = materialize(cleaning.cheapest_offers(cleaning.accepted(screened, "listing_id"), "listing_id"))
+    cleaned = cleaning.fill_sizes(cleaning.normalize(screened, F.lit(True))).select("listing_id", "reason", *RECORD)
+    offers, rejects = run_together(
+        spark,
+        lambda: materialize(cleaning.cheapest_offers(cleaned.where("reason IS NULL").drop("reason"), "listing_id")),
+        lambda: materialize(cleaned.where("reason IS NOT NULL")),
+    )
     repaired = materialize(repair.repair(rejects, offers))
-    merged = materialize(repair.merge_repaired(offers, repaired))
+    merged = repair.merge_repaired(offers, repaired)
     rejected = cleaning.rejected(screened, "listing_id")
     lost = rejected.join(broadcast_if_small(repaired), "listing_id", "left_anti")
     _publish(merged.drop("outcome"), OFFER_KEY, lost, output_folder(spark, output_dir))
@@ -78,7 +82,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None
     winners = merged.select("listing_id", "outcome").dropna()
     fates = repaired.join(winners, "listing_id", "left").fillna({"outcome": "beaten"})
     fates = fates.select("listing_id", "brand", "processor", "price", "outcome")
-    report = rejected.select("listing_id", "reason").join(fates, "listing_id", "left")
+    report = rejects.select("listing_id", "reason").join(fates, "listing_id", "left")
     return money_as_double(report.fillna({"outcome": "rejected"}))
 
 

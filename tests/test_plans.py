@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.jobs import all_jobs
-from pricelens.operators import cleaning
+from pricelens.operators import cleaning, repair
 from pricelens.operators.joins import join_back
+from pricelens.schema import RECORD
 from pricelens.sources import tables as input_tables
 from tests.compare import assert_matches_statement, assert_same, rows, values
-from tests.sessions import changed_settings, file_scans
+from tests.sessions import changed_settings, file_scans, shuffles
 
 JOBS = all_jobs()
 
@@ -107,3 +108,16 @@ def test_scraping_reads_the_html_of_each_page_table_once(spark, awkward_dir):
         JOBS["scrape_all_sites"](spark, awkward_dir)
     with_html = [re.search(r"\w+_pages", scan)[0] for scan, _ in scans if "html:string" in scan]
     assert sorted(with_html) == ["product_pages", "search_pages"]
+
+
+def test_merging_repaired_listings_shuffles_only_the_offers_that_they_compete_with(spark):
+    def listings(ids, model, price):
+        record = dict.fromkeys(RECORD, F.lit("x")) | {"model": F.expr(f"string({model})"), "price": F.expr(price)}
+        return ids.withColumns(record).withColumnRenamed("id", "listing_id")
+
+    offers = listings(spark.range(5000), "id", "10")
+    repaired = listings(spark.range(5000, 5003), "id - 2", "if(id = 5000, 11, 9)")
+    with shuffles(spark) as moved:
+        merged = values(repair.merge_repaired(offers, repaired), "listing_id", "outcome")
+    assert merged == [(at, None) for at in range(4999)] + [(5001, "replaced"), (5002, "added")]
+    assert 0 < sum(n_rows for _, n_rows in moved) < 50
