@@ -11,12 +11,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.operators.joins import join_stored
+from pricelens.operators.joins import join_back, join_stored
 from pricelens.session import run_together
 from pricelens.sources.scratch import materialize
+from pricelens.sources.tables import stored_bytes
 
 FOLDS = 5
 
+_PER_FOLD = [f"fold_{fold}" for fold in range(FOLDS)]
+
 
 def predict_held_out(rows: DataFrame, id_column: str, clues: Sequence[Sequence[str]]) -> DataFrame:
     """Each row's id, ``label`` and ``prediction``, made only from labelled rows of other folds.
@@ -26,19 +29,22 @@ def predict_held_out(rows: DataFrame, id_column: str, clues: Sequence[Sequence[s
     most common label of all other rows.
     """
     described_by = sorted({name for clue in clues for name in clue})
-    fold = F.pmod(F.xxhash64(*described_by), F.lit(FOLDS))
-    kinds = range(len(clues))
-    keys = [key for kind, clue in enumerate(clues) for key in _clue_key(kind, clue, fold)]
-    evidence = materialize(rows.select(id_column, "label", *keys))
-    stacked = [F.expr(f"struct({kind} AS kind, clue_{kind} AS clue, fold_{kind} AS fold)") for kind in kinds]
-    rules = materialize(_rules(evidence.select("label", F.inline(F.array(*stacked)))))
-
-    # Each kind of clue is joined by itself, so that only those with a large vocabulary need a shuffle.
-    judged = evidence
-    for kind, table in enumerate(run_together(rows.sparkSession, *[partial(_rules_of, rules, kind) for kind in kinds])):
-        judged = join_stored(judged, table, (f"clue_{kind}", f"fold_{kind}"), "left", keys_from=evidence)
-    most_reliable = F.array_max(F.array(*[f"rule_{kind}" for kind in kinds]))
-    prediction = F.coalesce(most_reliable["prediction"], _commonest_other_label(evidence))
+    fold = F.pmod(F.xxhash64(*described_by), F.lit(FOLDS)).cast("int")
+    evidence = materialize(rows.select(id_column, "label", fold.alias("fold"), *described_by))
+
+    # Clues that begin with the same column form a family, and are weighed once for each combination of their
+    # values. The rows meet only the outcome, so a large vocabulary moves them once, however many clues it is in.
+    families = {
+        f"combination_{lead}": F.array(*[_clue_key(kind, clue) for kind, clue in enumerate(clues) if clue[0] == lead])
+        for lead, *_ in clues
+    }
+    tables = run_together(rows.sparkSession, *[partial(_best_rules, evidence, keys) for keys in families.values()])
+    keyed = evidence.select(id_column, "label", "fold", *[F.xxhash64(families[name]).alias(name) for name in families])
+    judged = keyed.withColumn("rule", F.lit(None))
+    for name, table in sorted(zip(families, tables), key=lambda family: stored_bytes(family[1])):
+        judged = join_stored(judged, table.toDF(name, "rules"), [name], "left", keys_from=keyed)
+        judged = judged.withColumn("rule", F.greatest("rule", F.get("rules", "fold"))).drop(name, "rules")
+    prediction = F.coalesce("rule.prediction", _commonest_other_label(evidence))
     return judged.select(id_column, "label", prediction.alias("prediction"))
 
 
@@ -49,29 +55,38 @@ def _commonest_other_label(rows: DataFrame) -> Column:
     return F.array_min(F.array(*[F.when(each.col1 < 0, each) for each in counts])).col2 if leaders else F.lit(None)
 
 
-def _clue_key(kind: int, columns: Sequence[str], fold: Column) -> tuple[Column, Column]:
+def _clue_key(kind: int, columns: Sequence[str]) -> Column:
     applies = reduce(and_, [F.col(name).isNotNull() for name in columns])
-    clue = F.when(applies, F.xxhash64(F.lit(kind), *columns))
-    return clue.alias(f"clue_{kind}"), fold.cast("int").alias(f"fold_{kind}")
+    return F.when(applies, F.xxhash64(F.lit(kind), *columns))
 
 
-def _rules_of(rules: DataFrame, kind: int) -> DataFrame:
-    renamed = (f"clue AS clue_{kind}", f"fold AS fold_{kind}", f"struct(confidence, prediction) AS rule_{kind}")
-    return materialize(rules.where(F.col("kind") == kind).selectExpr(*renamed))
+def _best_rules(evidence: DataFrame, clue_keys: Column) -> DataFrame:
+    """For each ``combination`` of the clues that occurs, the most reliable of their ``rules`` in each fold."""
+    outside_fold = [F.count_if(F.col("fold") != fold).alias(name) for fold, name in enumerate(_PER_FOLD)]
+    counts = materialize(evidence.groupBy(clue_keys.alias("clues"), "label").agg(*outside_fold))
+    clue = F.explode(F.array_compact("clues")).alias("clue")
+    combinations = counts.select("clues").distinct().select(F.xxhash64("clues").alias("combination"), clue)
+    ruled = join_back(combinations, _rules(counts.select(clue, "label", *_PER_FOLD)), ["clue"])
+    return materialize(ruled.groupBy("combination").agg(F.array(*map(F.max, _PER_FOLD)).alias("rules")))
 
 
-def _rules(evidence: DataFrame) -> DataFrame:
-    """Per clue and fold, the leading label among the other folds and the confidence in it."""
-    outside_fold = F.array(*[F.count_if(F.col("fold") != fold) for fold in range(FOLDS)])
-    hits, seen = F.max("n"), F.sum("n")
-    # The lower end of the Wilson interval at one standard error: the leader's share, less its uncertainty.
-    confidence = (hits + 0.5 - F.sqrt(hits / seen * (seen - hits) + 0.25)) / (seen + 1)
+def _rules(counts: DataFrame) -> DataFrame:
+    """Per clue, a column for each fold: the leading label among the other folds and the confidence in it.
+
+    A clue's few counts are brought together before any rule is formed, since they are smaller than half-made rules.
+    """
     return (
-        evidence.dropna()
-        .groupBy("kind", "clue", "label")
-        .agg(outside_fold.alias("counts"))
-        .select("kind", "clue", "label", F.posexplode("counts").alias("fold", "n"))
-        .where("n > 0")
-        .groupBy("kind", "clue", "fold")
-        .agg(F.min_by("label", F.struct(-F.col("n"), "label")).alias("prediction"), confidence.alias("confidence"))
+        counts.dropna(subset="label")
+        .groupBy("clue", "label")
+        .agg(*[F.sum(name).alias(name) for name in _PER_FOLD])
+        .repartition("clue")
+        .groupBy("clue")
+        .agg(*[_rule(F.col(name)).alias(name) for name in _PER_FOLD])
     )
+
+
+def _rule(n: Column) -> Column:
+    hits, seen, leader = F.max(n), F.sum(n), F.min_by("label", F.struct(-n, "label"))
+    # The lower end of the Wilson interval at one standard error: the leader's share, less its uncertainty.
+    confidence = (hits + 0.5 - F.sqrt(F.try_divide(hits, seen) * (seen - hits) + 0.25)) / (seen + 1)
+    return F.when(seen > 0, F.struct(confidence.alias("confidence"), leader.alias("prediction")))

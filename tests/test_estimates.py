@@ -12,12 +12,15 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
+from pricelens.models.decision_list import predict_held_out
 from pricelens.operators import bootstrap, sketches
 from pricelens.plans import catalogue, crawl, estimates, fields, report
 from pricelens.schema import ATTRIBUTES, MODEL_NAME, PRODUCT, SHELF
+from pricelens.sources import tables as input_tables
 from tests import by_hand
 from tests.by_hand import grouped
 from tests.compare import assert_same, edition, rows, values
+from tests.sessions import changed_settings, shuffles
 from tests.tables import Tables, day, read_rows
 
 
@@ -365,3 +368,13 @@ def test_learning_from_empty_tables_gives_no_rows(spark, empty_dir):
     jobs = (catalogue.ram_size_model, catalogue.category_classifier, catalogue.cross_site_product_matching)
     for job in (*jobs, estimates.fair_price_model, estimates.price_trend_forecast, report.bootstrap_trend_bands):
         assert job(spark, empty_dir).isEmpty()
+
+
+def test_rows_are_shuffled_once_for_all_clues_that_begin_with_the_same_column(spark, monkeypatch):
+    monkeypatch.setattr(input_tables, "BROADCAST_LIMIT_BYTES", -1)
+    described = spark.range(20_000).selectExpr("id", "id % 11 AS model", "id % 5 AS chip", "id % 7 AS storage_gb")
+    clues = [("model", "chip", "storage_gb"), ("model", "storage_gb"), ("model", "chip"), ("model",)]
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as moved:
+        predictions = rows(predict_held_out(described.selectExpr("*", "2 * model AS label"), "id", clues))
+    assert len(predictions) == 20_000 and all(row["prediction"] == row["label"] for row in predictions)
+    assert 20_000 <= sum(n_rows for _, n_rows in moved) < 2 * 20_000
