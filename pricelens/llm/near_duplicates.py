@@ -12,7 +12,7 @@ from pricelens.llm.shingles import Banding, shingle_sets, signatures
 from pricelens.llm.unsettled_circles import settle_circles
 from pricelens.operators.components import component_roots
 from pricelens.operators.joins import join_back, join_stored
-from pricelens.sources.scratch import materialize
+from pricelens.sources.scratch import ScratchLoop, materialize
 from pricelens.sources.tables import broadcast_if_small
 
 
@@ -49,8 +49,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """One unchanged row of each group of ``near_duplicate_groups``, and all rows without ``doc_id``."""
-    affected = materialize(near_duplicate_groups(docs, **settings).where("NOT kept OR n_rows > 1"))
-    affected = broadcast_if_small(affected)
+    # The signatures and shingle sets are nearly as large as the texts, and go as soon as the verdicts are stored.
+    scratch = ScratchLoop()
+    with scratch.next_pass():
+        groups = near_duplicate_groups(docs, **settings)
+    with scratch.next_pass():
+        affected = broadcast_if_small(materialize(groups.where("NOT kept OR n_rows > 1")))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     repeated = rows.join(affected.where("kept").select("doc_id"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))

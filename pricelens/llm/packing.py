@@ -32,7 +32,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     keyed = pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("row"))
-    stored = materialize(keyed.withColumn("key", F.xxhash64("row")))
+    # Token ids use few of their 32 bits but seldom repeat in runs, so it takes an entropy coder to shrink them.
+    stored = materialize(keyed.withColumn("key", F.xxhash64("row")), compression="zstd")
     stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
     # Places are worked out on lengths alone. The other columns, such as the token ids, only meet the result.
     placed = _placed(stored.drop("row"), capacity)

@@ -54,15 +54,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark) if output_dir is None else str(output_dir).rstrip("/")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write the rows to scratch storage and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and tells the optimizer the
-    true size of the rows.
+    true size of the rows. ``compression`` names a Parquet codec other than the session's.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

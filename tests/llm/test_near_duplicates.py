@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pricelens.llm import unsettled_circles
 from pricelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pricelens.llm.shingles import Banding, shingle_sets, signatures
-from pricelens.sources import tables
+from pricelens.sources import scratch, tables
 from pricelens.sources.scratch import materialize
 from pricelens.sources.tables import empty_table
 from tests.compare import values
@@ -83,3 +83,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "kept") == [(doc_id, "kept") for doc_id in (None, 1, 3, 4, 5)]
+
+
+def test_dropping_near_duplicates_leaves_only_the_verdicts_in_scratch_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: tmp_path.as_uri())
+    kept = drop_near_duplicates(documents(spark, [" ".join(prose(1, length)) for length in (104, 100, 20)]))
+    assert values(kept, "doc_id") == [0, 2]
+    assert len(list(tmp_path.rglob("rows"))) == 1
